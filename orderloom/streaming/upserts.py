@@ -1,0 +1,62 @@
+"""A sink that takes frequent small upserts without rewriting the whole table each time."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.operators.joins import lookup
+from orderloom.sources.versioned import VersionedTable
+
+MAX_PATCHES = 24
+
+
+class UpsertTable:
+    """A versioned table in which the newest rows of a key replace its earlier ones.
+
+    An upsert appends its rows as a patch, and reading lays the patches over the base. Once there are
+    ``max_patches`` of them, the next upsert writes a new base instead.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], max_patches: int = MAX_PATCHES
+    ):
+        self.versions = VersionedTable(spark, path)
+        self.keys = list(keys)
+        self.max_patches = max_patches
+
+    def has_batch(self, batch: int) -> bool:
+        """Whether this micro-batch is committed."""
+        return self.versions.has_batch(batch)
+
+    def upsert(self, rows: DataFrame, batch: int) -> None:
+        """Replace all stored rows of the keys in ``rows``, as one version."""
+        layers = self._layers() if self.versions.exists() else []
+        if len(layers) > self.max_patches:
+            self.versions.overwrite(self._overlay(*layers, rows), "COMPACT", batch=batch)
+        else:
+            self.versions.append(rows, batch=batch)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest."""
+        return self._overlay(*self._layers(version))
+
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The newest rows, or no rows with the columns of ``like`` before the first commit."""
+        return self.read() if self.versions.exists() else like.limit(0)
+
+    def _layers(self, version: int | None = None) -> list[DataFrame]:
+        commit = self.versions.describe(version)
+        return [self.versions.read_folders(commit, [folder]) for folder in commit.folders]
+
+    def _overlay(self, base: DataFrame, *patches: DataFrame) -> DataFrame:
+        if not patches:
+            return base
+        numbered = [rows.withColumn("_patch", F.lit(n)) for n, rows in enumerate(patches)]
+        patched = reduce(DataFrame.unionByName, numbered)
+        newest = patched.groupBy(*self.keys).agg(F.max("_patch").alias("_newest"))
+        is_newest = F.col("_patch") == F.col("_newest")
+        return lookup(base, newest, self.keys, "left_anti").unionByName(
+            lookup(patched, newest, self.keys, "left_semi", is_newest).drop("_patch")
+        )

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
 from orderloom.functions.text import null_if_empty
-from orderloom.jobs.maintenance import batch_numbers
+from orderloom.jobs.maintenance import pending_batches
 from orderloom.operators import scd
+from orderloom.operators.mutations import Change
 from orderloom.operators.ranking import top_per_group
 from orderloom.rules import CHANGE_ORDER, CUSTOMER_KEY, DIMENSION_START, ORDER_KEY, TRACKED_COLUMNS
 from orderloom.session import run_together
 from orderloom.sources.parquet import store
 from orderloom.sources.versioned import VersionedTable
-from orderloom.sources.views import cached_scan
 
 ADDRESS = ("street", "ward", "district", "city")
 
@@ -24,7 +24,7 @@ def initial_history(orders: DataFrame) -> DataFrame:
     return scd.scd2_init(orders, DIMENSION_START)
 
 
-def extend_history(history: DataFrame, changes: DataFrame) -> DataFrame:
+def extend_history(history: DataFrame, changes: DataFrame) -> Change:
     """Apply changes of status, refund status and city to type 2 order history."""
     return scd.scd2_apply(history, changes, [ORDER_KEY], TRACKED_COLUMNS, CHANGE_ORDER)
 
@@ -62,50 +62,40 @@ def load_dimension(orders: VersionedTable, folder: str, version: int = 0) -> Ver
 
 
 class BatchedHistory:
-    """Type 2 order history that is maintained batch by batch.
+    """Type 2 order history that is maintained batch by batch, one version for each.
 
-    Current rows and closed rows are kept in tables of their own, so a batch neither reads nor
-    rewrites closed rows: it only appends to them. Each batch adds one version to both, and to the
-    table of late changes. ``current`` is committed last, and its version is the dimension's.
+    ``dimension`` is partitioned by its current flag, so a batch neither reads nor rewrites closed
+    rows. Changes that come too late to be applied are appended to ``late_changes``.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self.current = VersionedTable(spark, f"{folder}/current")
-        self.closed = VersionedTable(spark, f"{folder}/closed")
-        self.late = VersionedTable(spark, f"{folder}/late_changes")
+        self.dimension = VersionedTable(spark, f"{folder}/dimension")
+        self.late_changes = VersionedTable(spark, f"{folder}/late_changes")
 
     def start(self, orders: DataFrame) -> None:
         """Make the initial load, unless an earlier run has."""
-        if not self.current.exists():
-            self.current.create(initial_history(orders))
+        if not self.dimension.exists():
+            self.dimension.create(initial_history(orders), partition_by=scd.IS_CURRENT)
 
     def catch_up(self, changes: DataFrame) -> None:
         """Apply the batches that come after the last committed one."""
-        for number in batch_numbers(changes):
-            if not self.current.has_batch(number):
-                self._apply(changes.where(F.col("batch_no") == number), number)
-
-    def read(self, version: int | None = None) -> DataFrame:
-        """All periods as of a version, by default the newest. Version 0 is the initial load."""
-        version = self.current.describe(version).version
-        current = self.current.read(version)
-        return current.unionByName(self.closed.read(version - 1)) if version else current
-
-    def _apply(self, changes: DataFrame, batch: int) -> None:
-        before = self.current.read()
-        late = scd.scd2_late_changes(before, changes, [ORDER_KEY], "changed_at")
-        is_current = F.col(scd.IS_CURRENT) == 1
-        with cached_scan(extend_history(before, changes)) as periods:
-            additions = [(self.late, late), (self.closed, periods.where(~is_current))]
-            run_together(
+        for number, batch in pending_batches(self.dimension, changes):
+            extend = partial(extend_history, changes=batch)
+            # The dimension is published last, so a stop before that repeats the whole batch.
+            staged, _ = run_together(
                 changes.sparkSession,
                 [
-                    partial(table.append, rows, batch=batch)
-                    for table, rows in additions
-                    if not table.has_batch(batch)
+                    partial(self.dimension.stage, extend, partition=1, batch=number),
+                    partial(self._set_late_aside, batch, number),
                 ],
             )
-            self.current.overwrite(periods.where(is_current), "MERGE", batch=batch)
+            self.dimension.publish(staged)
+
+    def _set_late_aside(self, batch: DataFrame, number: int) -> None:
+        if not self.late_changes.has_batch(number):
+            current = self.dimension.read(partition=1)
+            late = scd.scd2_late_changes(current, batch, [ORDER_KEY], "changed_at")
+            self.late_changes.append(late, batch=number)
 
 
 def customer_orders(orders: DataFrame) -> DataFrame:

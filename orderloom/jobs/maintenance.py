@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from orderloom import rules
 from orderloom.functions.times import local_time
 from orderloom.jobs.orders import export_orders
+from orderloom.operators.joins import lookup
 from orderloom.operators.mutations import (
     Change,
     delete_where,
@@ -21,7 +22,9 @@ from orderloom.operators.mutations import (
 from orderloom.operators.scd import scd1_apply, source_is_later
 from orderloom.rules import ORDER_KEY
 from orderloom.session import run_together
-from orderloom.sources.versioned import Commit, VersionedTable
+from orderloom.sources.history import Commit
+from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.workspace import materialize
 
 # Added to a table that takes the feed in portions: it decides between changes at one instant.
 LAST_CHANGE = "last_change_id"
@@ -92,30 +95,38 @@ def apply_change_batch(orders: DataFrame, changes: DataFrame) -> Change:
     return apply_changes(orders, changes)
 
 
-def latest_loads(orders: DataFrame) -> DataFrame:
-    """One whole row per order number, with the number of ``copies`` that were stored.
+def double_loads(orders: DataFrame) -> DataFrame:
+    """The order numbers stored more than once, with their ``copies`` and the ``survivor``.
 
-    The most recently updated row survives, and among those the smallest surrogate key.
+    That is the key of the most recently updated row, and among those the smallest. The list is
+    written out, so that Spark knows its size and need not shuffle the orders when it is short.
     """
     updated = F.col("updated_at")
     staleness = F.struct(updated.isNull(), local_time(rules.OPEN_END) - updated, ORDER_KEY)
-    survivors = orders.groupBy("source_order_id").agg(
-        F.min_by(F.struct("*"), staleness).alias("survivor"), F.count("*").alias("copies")
+    loads = orders.groupBy("source_order_id").agg(
+        F.count("*").alias("copies"), F.min(staleness)[ORDER_KEY].alias("survivor")
     )
-    return survivors.select("survivor.*", "copies")
+    return materialize(loads.where(F.col("copies") > 1), "double-loads")
 
 
-def batch_numbers(changes: DataFrame) -> list[int]:
-    """The feed's batches in ascending order; each becomes one commit."""
-    return sorted(row.batch_no for row in changes.select("batch_no").distinct().collect())
+def remove_double_loads(orders: DataFrame, found: DataFrame) -> Change:
+    """Delete all rows but the survivor of each order that ``double_loads`` has found."""
+    marked = lookup(orders, found, ["source_order_id"])
+    change = delete_where(marked, F.col(ORDER_KEY) != F.col("survivor"))
+    return Change(change.operation, change.rows.drop("copies", "survivor"))
+
+
+def pending_batches(table: VersionedTable, changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
+    """The number and the changes of each batch that the table lacks, in ascending order."""
+    for (number,) in sorted(changes.select("batch_no").distinct().collect()):
+        if not table.has_batch(number):
+            yield number, changes.where(F.col("batch_no") == number)
 
 
 def stage_batches(table: VersionedTable, changes: DataFrame) -> Iterator[Commit]:
     """Write the data of each batch that the table lacks. Publish one before asking for the next."""
-    for number in batch_numbers(changes):
-        if not table.has_batch(number):
-            batch = changes.where(F.col("batch_no") == number)
-            yield table.stage(partial(apply_change_batch, changes=batch), batch=number)
+    for number, batch in pending_batches(table, changes):
+        yield table.stage(partial(apply_change_batch, changes=batch), batch=number)
 
 
 def commit_batches(table: VersionedTable, changes: DataFrame) -> None:

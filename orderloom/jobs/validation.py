@@ -13,6 +13,7 @@ from orderloom.operators.timeline import Timeline, sum_before
 from orderloom.schemas import ORDER_LINES
 from orderloom.session import run_together
 from orderloom.sources.parquet import store
+from orderloom.sources.workspace import materialize
 
 
 def order_faults() -> dict[str, Column]:
@@ -34,7 +35,9 @@ def order_faults() -> dict[str, Column]:
 
 def check_orders(orders: DataFrame) -> DataFrame:
     """The orders with ``broken_rules``, an array that is empty for a sound order."""
-    repeated = orders.groupBy("source_order_id").count().where(F.col("count") > 1)
+    # Written out, a short list of repeats is known to be short, and the orders need no shuffle.
+    loads = orders.groupBy("source_order_id").count()
+    repeated = materialize(loads.where(F.col("count") > 1), "repeated-orders")
     faults = {"repeated_order": F.col("count").isNotNull(), **order_faults()}
     return lookup(orders, repeated, ["source_order_id"]).select(
         *orders.columns, names_that_hold(faults).alias("broken_rules")

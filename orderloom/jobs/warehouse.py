@@ -13,7 +13,8 @@ from orderloom.jobs.lines import clean_lines
 from orderloom.jobs.maintenance import note_deliveries, prune_orders
 from orderloom.jobs.orders import build_orders
 from orderloom.reports.standard import revenue_by_city
-from orderloom.sources.versioned import Commit, VersionedTable
+from orderloom.sources.history import Commit
+from orderloom.sources.versioned import VersionedTable
 
 
 class _Stage(NamedTuple):

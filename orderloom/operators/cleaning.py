@@ -46,10 +46,11 @@ def normalize_null_tokens(
     rows: DataFrame, tokens: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
     """Turn text that is exactly one of the tokens into null, by default in all columns."""
-    text_columns = [column for column in columns or rows.columns if _is_text(rows, column)]
-    if not tokens or not text_columns:
+    texts = {column: F.col(column) for column in columns or rows.columns if _is_text(rows, column)}
+    if not tokens:
         return rows
-    return rows.replace(dict.fromkeys(tokens), subset=text_columns)
+    listed = F.lit(list(tokens))
+    return rows.withColumns({c: F.when(~F.array_contains(listed, t), t) for c, t in texts.items()})
 
 
 def fill_defaults(rows: DataFrame, defaults: Mapping[str, str | int | float]) -> DataFrame:

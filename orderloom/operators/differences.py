@@ -21,22 +21,29 @@ def column_differences(old: DataFrame, new: DataFrame, key: str) -> DataFrame:
 
     A key in only one of the states gives a single row, for the key column itself.
     """
-    in_both = F.col("old").isNotNull() & F.col("new").isNotNull()
 
-    def difference(name: str) -> Column:
-        before, after, kind = F.col(f"old.{name}"), F.col(f"new.{name}"), old.schema[name].dataType
-        return F.when(
-            ~in_both if name == key else in_both & ~before.eqNullSafe(after),
-            F.array(F.lit(name), value_text(before, kind), value_text(after, kind)),
-        )
+    def texts(row: Column) -> Column:
+        return F.array(*[value_text(row[field.name], field.dataType) for field in old.schema])
 
-    changed = _side_by_side(old, new, key).where(~F.col("old").eqNullSafe(F.col("new")))
-    found = F.col("found")
+    changed = (
+        _side_by_side(old, new, key)
+        .where(~F.col("old").eqNullSafe(F.col("new")))
+        .select(
+            key,
+            (F.col("old").isNotNull() & F.col("new").isNotNull()).alias("in_both"),
+            F.transform(F.array("old", "new"), texts).alias("texts"),
+        )
+    )
+    cells = F.arrays_zip(
+        F.lit(old.columns).alias("column_name"),
+        F.col("texts")[0].alias("old_value"),
+        F.col("texts")[1].alias("new_value"),
+    )
     return (
-        changed.select(key, F.explode(F.array(*map(difference, old.columns))).alias("found"))
-        .where(found.isNotNull())
-        .select(key, found[0], found[1], found[2])
-        .toDF(key, "column_name", "old_value", "new_value")
+        changed.select(key, "in_both", F.inline(cells))
+        .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+        .where(F.col("in_both") | (F.col("column_name") == key))
+        .drop("in_both")
     )
 
 

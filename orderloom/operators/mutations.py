@@ -20,7 +20,8 @@ SAME = "same"
 KEEP = "keep"
 DELETE = "delete"
 
-Assignments = Mapping[str, Column]
+# For each column to set, an expression or the name of the column to take the value from.
+Assignments = Mapping[str, Column | str]
 
 
 @dataclass(frozen=True)
@@ -52,7 +53,7 @@ def insert_all(rows: DataFrame, operation: str) -> Change:
     return Change(operation, rows.select(F.lit(INSERT).alias(ACTION), "*"))
 
 
-def update_where(rows: DataFrame, condition: Column, assignments: Assignments) -> Change:
+def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, Column]) -> Change:
     """Assign values where the condition is true, not null. All expressions read the old row."""
     _require_columns(rows, assignments)
     columns = [
@@ -73,9 +74,9 @@ def delete_where(rows: DataFrame, condition: Column) -> Change:
     return Change("DELETE", rows.select(action.alias(ACTION), "*"))
 
 
-def from_source(columns: Sequence[str]) -> dict[str, Column]:
+def from_source(columns: Sequence[str]) -> Assignments:
     """Merge assignments that copy these columns from the source."""
-    return {column: F.col(f"source.{column}") for column in columns}
+    return {column: f"source.{column}" for column in columns}
 
 
 def merge(
@@ -106,10 +107,14 @@ def merge(
     assigned = ~is_gone if condition is None else ~is_gone & condition
 
     def row(assignments: Assignments) -> Column:
-        values = [assignments[c] if c in assignments else f"target.{c}" for c in target.columns]
-        return F.struct(*values).cast(target.schema.toNullable())
-
-    new = F.when(is_new, row(on_insert)).when(assigned, row(on_match)).otherwise(old)
+        values = {c: assignments.get(c, f"target.{c}") for c in target.columns}
+        fields = [v if isinstance(v, str) else v.alias(c) for c, v in values.items()]
+        return F.struct(*fields).cast(target.schema.toNullable())
+
+    if on_match is on_insert:
+        new = F.when(is_new | assigned, row(on_match)).otherwise(old)
+    else:
+        new = F.when(is_new, row(on_insert)).when(assigned, row(on_match)).otherwise(old)
     action = (
         F.when(is_new, INSERT)
         .when(is_gone, DELETE if delete_unmatched else KEEP)
@@ -153,7 +158,8 @@ def _pair_up(
     keyed = all_of(F.col(key).isNotNull() for key in keys)
     unkeyed = packed(target.where(~keyed), "target")
     if not source_is_keyed:
-        unkeyed = unkeyed.unionByName(packed(source.where(~keyed), "source"), True)
+        strays = packed(source.where(~keyed), "source")
+        unkeyed = unkeyed.unionByName(strays, allowMissingColumns=True)
         source = one_row_per_key(source.where(keyed), keys)
     pairs = packed(target.where(keyed), "target").join(packed(source, "source"), [*keys], "full")
     return pairs.unionByName(unkeyed, allowMissingColumns=True).drop(*keys)

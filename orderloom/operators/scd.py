@@ -19,10 +19,11 @@ from orderloom.operators.cleaning import add_placeholder_columns
 from orderloom.operators.joins import lookup
 from orderloom.operators.mutations import (
     ACTION,
+    INSERT,
     KEEP,
+    UPDATE,
     Change,
     from_source,
-    insert_all,
     merge,
     one_row_per_key,
     update_where,
@@ -121,7 +122,7 @@ def scd2_apply(
     keys: Sequence[str],
     tracked: Sequence[str],
     order_by: Sequence[str],
-) -> DataFrame:
+) -> Change:
     """Extend a type 2 dimension that has at most one current row per key.
 
     A change whose tracked values differ from the current row's closes that row and opens a new one.
@@ -142,7 +143,7 @@ def scd2_apply(
     timeline = Timeline(feed, keys, [EFFECTIVE])
     state, stored = F.struct(*tracked), F.col(_STORED)
 
-    steps = timeline.break_ties(_behind_stored(current, feed), [stored, "_ties", state])
+    steps = timeline.break_ties(_with_stored(current, feed), [stored, "_ties", state])
     steps = timeline.scan(steps, _before=previous(state))
     runs = timeline.scan(
         steps.where(stored | ~state.eqNullSafe(F.col("_before"))),
@@ -150,13 +151,15 @@ def scd2_apply(
         _stored_later=sum_after(stored.cast("int")),
         _heritage=max_before(F.when(stored, F.struct(*inherited))),
     )
+    action = F.when(~stored, INSERT).when(F.col("_end").isNotNull(), UPDATE).otherwise(KEEP)
     periods = runs.where(F.col("_stored_later") == 0).select(
+        action.alias(ACTION),
         *keys,
         *fed,
         *[F.coalesce(column, F.col("_heritage")[column]).alias(column) for column in inherited],
         *_period(F.col(EFFECTIVE), F.col("_end")),
     )
-    return dimension.where(~is_current).unionByName(periods)
+    return Change("MERGE", _closed_rows(dimension).unionByName(periods))
 
 
 def scd2_late_changes(
@@ -184,17 +187,17 @@ def scd2_apply_snapshot(
     snapshot = one_row_per_key(snapshot.dropna(subset=list(keys)), keys)
     state, is_current = F.struct(*tracked), F.col(IS_CURRENT) == 1
 
-    compared = lookup(dimension.where(is_current), snapshot.select(*keys, state.alias("_now")), keys)
+    extracted = snapshot.select(*keys, state.alias("_now"))
+    compared = lookup(dimension.where(is_current), extracted, keys)
     outdated = (F.col(EFFECTIVE) < local_time(at)) & (state != F.col("_now"))
     closing = {IS_CURRENT: F.lit(0), EXPIRY: local_time(at)}
-    reviewed = update_where(compared, outdated, closing).rows.drop("_now")
+    checked = update_where(compared, outdated, closing).rows.drop("_now")
 
-    still_current = reviewed.where(is_current).select(*keys).distinct()
+    still_current = checked.where(is_current).select(*keys).distinct()
     opened = scd2_init(snapshot.join(still_current, list(keys), "left_anti"), at)
     opened = add_placeholder_columns(opened, dimension.schema).select(*dimension.columns)
-    closed_earlier = dimension.where(~is_current).withColumn(ACTION, F.lit(KEEP))
-    rows = reviewed.unionByName(closed_earlier).unionByName(insert_all(opened, "MERGE").rows)
-    return Change("MERGE", rows)
+    stored = checked.unionByName(_closed_rows(dimension))
+    return Change("MERGE", stored.unionByName(opened.withColumn(ACTION, F.lit(INSERT))))
 
 
 def scd3_apply(
@@ -222,7 +225,7 @@ def scd3_apply(
 
     timeline = Timeline(feed, keys, [time])
     state, stored, position = F.struct(*tracked), F.col(_STORED), F.struct(time)
-    steps = timeline.break_ties(_behind_stored(dimension, feed), [stored, "_ties", state])
+    steps = timeline.break_ties(_with_stored(dimension, feed), [stored, "_ties", state])
     steps = timeline.scan(steps, _before=previous(state))
 
     before = F.col("_before")
@@ -233,8 +236,8 @@ def scd3_apply(
         # The stored row outranks switches among the skipped changes before it.
         rank = F.when(stored | switches, position)
         values[column] = F.max_by(column, position)
-        values[old_value] = F.max_by(F.when(switches, before[column]).otherwise(F.col(old_value)), rank)
-        values[switch_time] = F.max_by(F.when(switches, F.col(time)).otherwise(F.col(switch_time)), rank)
+        for name, at_switch in ((old_value, before[column]), (switch_time, F.col(time))):
+            values[name] = F.max_by(F.when(switches, at_switch).otherwise(F.col(name)), rank)
     result = steps.groupBy(*keys).agg(*[value.alias(name) for name, value in values.items()])
     return result.select(*dimension.columns)
 
@@ -244,7 +247,11 @@ def periods_as_text(dimension: DataFrame) -> DataFrame:
     return dimension.withColumns({c: time_text(F.col(c)) for c in (EFFECTIVE, EXPIRY)})
 
 
-def _behind_stored(stored: DataFrame, feed: DataFrame) -> DataFrame:
+def _closed_rows(dimension: DataFrame) -> DataFrame:
+    return dimension.where(F.col(IS_CURRENT) != 1).select(F.lit(KEEP).alias(ACTION), "*")
+
+
+def _with_stored(stored: DataFrame, feed: DataFrame) -> DataFrame:
     """Stored rows and changes as one table, so that a single pass in time order replaces a join."""
     return stored.withColumn(_STORED, F.lit(True)).unionByName(
         feed.withColumn(_STORED, F.lit(False)), allowMissingColumns=True

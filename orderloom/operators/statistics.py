@@ -11,7 +11,7 @@ from orderloom.operators.joins import lookup
 QUARTILES = (25, 50, 75)
 
 # An approximate quantile is off by at most one row in this many.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 4000
 
 # Exact quantiles look at ranges of this width first, and only then at single values.
 _RANGE_WIDTH = 4096
@@ -63,62 +63,66 @@ def summary_stats(
     Nulls are ignored. The quartiles are values of the column, approximate unless ``exact``.
     """
     columns = columns or [f.name for f in rows.schema if isinstance(f.dataType, NumericType)]
-    values = rows.unpivot([], list(columns), "column_name", "value").dropna()
-    seeded = values.unionByName(column_names(rows.sparkSession, columns), allowMissingColumns=True)
-    fractions = [percent / 100 for percent in QUARTILES]
-    estimates = F.percentile_approx("value", fractions, QUANTILE_ACCURACY)
-    summary = seeded.groupBy("column_name").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("stddev"),
-        F.min("value").alias("min_value"),
-        *[estimates[index].alias(f"p{percent}") for index, percent in enumerate(QUARTILES)],
-        F.max("value").alias("max_value"),
+    values = rows.unpivot([], list(columns), "column_name", "value")
+    names = column_names(rows.sparkSession, columns)
+    if exact:
+        summary = exact_summary(values, ["column_name"], "value", QUARTILES)
+        return names.join(summary, "column_name", "left").fillna({"n": 0})
+
+    estimates = F.percentile_approx("value", [p / 100 for p in QUARTILES], QUANTILE_ACCURACY)
+    return (
+        values.unionByName(names, allowMissingColumns=True)
+        .groupBy("column_name")
+        .agg(
+            F.count("value").alias("n"),
+            F.avg("value").alias("mean"),
+            F.stddev_samp("value").alias("stddev"),
+            F.min("value").alias("min_value"),
+            *[estimates[index].alias(f"p{percent}") for index, percent in enumerate(QUARTILES)],
+            F.max("value").alias("max_value"),
+        )
     )
-    if not exact:
-        return summary
-    names = [f"p{percent}" for percent in QUARTILES]
-    quartiles = exact_quantiles(values, ["column_name"], "value", QUARTILES)
-    return summary.drop(*names).join(
-        quartiles.select("column_name", *names), "column_name", "left"
-    ).select(*summary.columns)
 
 
-def exact_quantiles(
-    rows: DataFrame, groups: Sequence[str], value: str, percents: Sequence[int]
+def exact_summary(
+    rows: DataFrame, groups: Sequence[str], column: str, percents: Sequence[int]
 ) -> DataFrame:
-    """Per group: ``n``, ``mean``, and as ``p50`` and so on the smallest value that at least that
-    share of the non-null values doesn't exceed.
+    """The figures of ``summary_stats`` for each group with values, with exact percentiles.
 
-    No task holds a group's values. They are counted per distinct value and per range of values.
-    Running counts over a group's ranges, and over the values within each range, give the ranks.
+    ``p50`` is the smallest value that at least 50 percent of the values don't exceed. No task holds
+    a group's values: they are counted per distinct value and per range of values, and running counts
+    over a group's ranges and within each range give the ranks.
     """
+    value, count = F.col(column), F.col("count")
     counts = (
-        rows.where(F.col(value).isNotNull())
-        .groupBy(*groups, value)
+        rows.where(value.isNotNull())
+        .groupBy(*groups, column)
         .count()
-        .withColumn("range", F.floor(F.col(value) / _RANGE_WIDTH))
+        .withColumn("range", F.floor(value / _RANGE_WIDTH))
     )
     group = Window.partitionBy(*groups)
     ranges = (
         counts.groupBy(*groups, "range")
-        .agg(F.sum("count").alias("size"))
+        .agg(F.sum(count).alias("size"), F.sum(value.cast("double") * count).alias("sum"))
         .select(
             *groups,
             "range",
             (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("below"),
             F.sum("size").over(group).alias("n"),
+            (F.sum("sum").over(group) / F.sum("size").over(group)).alias("mean"),
         )
     )
-    in_range = Window.partitionBy(*groups, "range").orderBy(value)
-    ranked = lookup(
-        counts.withColumn("within", F.sum("count").over(in_range)), ranges, [*groups, "range"]
-    )
+    within = F.sum(count).over(Window.partitionBy(*groups, "range").orderBy(column))
+    ranked = lookup(counts.withColumn("within", within), ranges, [*groups, "range"])
     reached = (F.col("below") + F.col("within")) * 100
+    squares = F.sum(F.pow(value - F.col("mean"), 2) * count)
     return ranked.groupBy(*groups).agg(
-        F.sum("count").alias("n"),
-        (F.sum(F.col(value).cast("double") * F.col("count")) / F.sum("count")).alias("mean"),
-        *[F.min(F.when(reached >= F.col("n") * p, F.col(value))).alias(f"p{p}") for p in percents],
+        F.sum(count).alias("n"),
+        F.max("mean").alias("mean"),
+        F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("stddev"),
+        F.min(value).alias("min_value"),
+        *[F.min(F.when(reached >= F.col("n") * p, value)).alias(f"p{p}") for p in percents],
+        F.max(value).alias("max_value"),
     )
 
 

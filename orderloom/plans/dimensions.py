@@ -47,7 +47,7 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build type 2 order history from the whole feed, placing late changes where they belong."""
     orders = load_table(spark, data_dir, "purchase_orders").select(ORDER_KEY, *TRACKED_COLUMNS)
     changes = load_table(spark, data_dir, "order_changes")
-    history = dimensions.extend_history(dimensions.initial_history(orders), changes)
+    history = dimensions.extend_history(dimensions.initial_history(orders), changes).result()
     return periods_as_text(store(history, new_folder(spark, "type2-dimension")))
 
 
@@ -73,7 +73,7 @@ def scd2_apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     history = dimensions.BatchedHistory(spark, new_folder(spark, "batched-dimension"))
     history.start(orders)
     history.catch_up(load_table(spark, data_dir, "order_changes"))
-    return periods_as_text(history.read())
+    return periods_as_text(history.dimension.read())
 
 
 SCD2_APPLY_BATCHES_SQL = f"""
@@ -118,7 +118,7 @@ def scd2_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 SCD2_APPLY_SNAPSHOT_SQL = f"""
-    WITH reviewed AS (
+    WITH checked AS (
         SELECT h.*, is_current = 1 AND effective_ts < TIMESTAMP '2023-10-01'
                AND e.purchase_order_id IS NOT NULL AND [h.status, h.refund_status, h.city]
                    IS DISTINCT FROM [e.status, e.refund_status, e.city] AS closes
@@ -126,12 +126,12 @@ SCD2_APPLY_SNAPSHOT_SQL = f"""
     SELECT purchase_order_id, status, refund_status, city, total_payment,
            if(closes, 0, is_current) AS is_current, {sql.time_text("effective_ts")} AS effective_ts,
            {sql.time_text("if(closes, TIMESTAMP '2023-10-01', expiry_ts)")} AS expiry_ts
-    FROM reviewed
+    FROM checked
     UNION ALL
     SELECT purchase_order_id, status, refund_status, city, total_payment, 1,
            '2023-10-01 00:00:00.000000', '9999-12-31 23:59:59.999000'
     FROM {sql.EXTRACT} WHERE purchase_order_id NOT IN (
-        SELECT purchase_order_id FROM reviewed WHERE is_current = 1 AND NOT closes)"""
+        SELECT purchase_order_id FROM checked WHERE is_current = 1 AND NOT closes)"""
 
 
 def scd2_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,37 +1,32 @@
 """Updates, deletes and merges, each committed as a new version of the order table."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import maintenance
-from orderloom.operators.mutations import INSERT, Change
+from orderloom.operators.mutations import INSERT
 from orderloom.plans import shared_sql as sql
 from orderloom.plans.tables import adopted_table
 from orderloom.rules import ORDER_KEY
 from orderloom.sources.parquet import load_table
+from orderloom.sources.versioned import MakeChange
 from orderloom.sources.workspace import new_folder
 
 
-def _orders_after(
-    spark: SparkSession, data_dir: str, make_change: Callable[[DataFrame], Change]
-) -> DataFrame:
+def _orders_after(spark: SparkSession, data_dir: str, make_change: MakeChange) -> DataFrame:
     """Commit a change to the order table and return the new version."""
     table = adopted_table(spark, data_dir)
     table.apply(make_change)
     return table.read()
 
 
-def _actions_of(
-    spark: SparkSession, data_dir: str, make_change: Callable[[DataFrame], Change]
-) -> DataFrame:
+def _actions_of(spark: SparkSession, data_dir: str, make_change: MakeChange) -> DataFrame:
     """Commit a change to the order table and return what it did to each row."""
     table = adopted_table(spark, data_dir)
-    change = make_change(table.read())
-    table.apply(lambda _: change)
-    return change.report()
+    table.apply(make_change, keep_actions=True)
+    return table.read_change().report()
 
 
 def update_delivered_note(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +123,12 @@ UPSERT_EXPORT_ORDERS_SQL = f"""
 def remove_reloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repair double loads: keep one row per order number, and say how many there were."""
     table = adopted_table(spark, data_dir)
-    survivors = maintenance.latest_loads(table.read())
-    table.overwrite(survivors.drop("copies"), "DEDUPLICATE")
-    return survivors
+    found = maintenance.double_loads(table.read())
+    table.apply(partial(maintenance.remove_double_loads, found=found))
+    survivors = table.read()
+    return survivors.join(found, "source_order_id", "left").select(
+        *survivors.columns, F.coalesce("copies", F.lit(1)).alias("copies")
+    )
 
 
 REMOVE_RELOADED_ORDERS_SQL = """

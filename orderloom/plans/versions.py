@@ -75,7 +75,7 @@ READ_AS_OF_TIMESTAMP_SQL = f"SELECT 1::BIGINT AS version, * FROM {sql.NOTED_ORDE
 def read_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read version 0 of the order table, and its newest version, after later changes."""
     table = _maintained_orders(spark, data_dir)
-    return _numbered(table.read(0), 0).union(_numbered(table.read(), table.describe().version))
+    return _numbered(table.read(0), 0).union(_numbered(table.read(), table.newest_version()))
 
 
 READ_AS_OF_VERSION_SQL = f"""

@@ -1,6 +1,6 @@
 """What is wrong with an export, and what cleaning does about it."""
 
-from functools import reduce
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,8 @@ from orderloom.functions.text import is_decimal, is_integer
 from orderloom.functions.times import month_start, month_text, parse_time
 from orderloom.jobs.lines import clean_lines, missing_required, usable_lines
 from orderloom.operators.cleaning import drop_missing_required, is_missing
-from orderloom.operators.statistics import column_names, count_by, row_count
+from orderloom.operators.joins import lookup
+from orderloom.operators.statistics import column_names, count_by
 from orderloom.schemas import ORDER_LINES
 from orderloom.sources.csv_records import accepted, split_records
 from orderloom.sources.views import sql_view_scan
@@ -62,36 +63,41 @@ def missing_values(raw: DataFrame) -> DataFrame:
     )
 
 
-def cleaning_row_counts(raw: DataFrame) -> DataFrame:
-    """The rows left after each cleaning filter and after the rollup, and how many each removed.
+def cleaning_steps(raw: DataFrame) -> Iterator[str]:
+    """Walk through the steps of cleaning, yielding each one's name.
 
-    Each step in turn becomes the view ``cleaning_step``, on which the next is defined.
+    At each stop the view ``cleaning_step`` shows that step's rows to SQL.
     """
-    steps = {"raw": sql_view_scan(raw, STEP_VIEW)}
-    rows = steps["raw"]
+    rows = sql_view_scan(raw, STEP_VIEW)
+    yield "raw"
     for column in rules.REQUIRED_COLUMNS:
-        rows = sql_view_scan(drop_missing_required(rows, [column], rules.NULL_TOKENS), STEP_VIEW)
-        steps[f"has_{column}"] = rows
-    steps["orders"] = sql_view_scan(count_by(rows, "order_number", "n_lines"), STEP_VIEW)
+        rows = drop_missing_required(rows, [column], rules.NULL_TOKENS)
+        sql_view_scan(rows, STEP_VIEW)
+        yield f"has_{column}"
+    sql_view_scan(count_by(rows, "order_number", "n_lines"), STEP_VIEW)
+    yield "orders"
 
-    counts = reduce(
-        DataFrame.union,
-        [row_count(rows).withColumn("step", F.lit(name)) for name, rows in steps.items()],
-    )
-    names = list(steps)
-    side_by_side = counts.agg(
-        *[F.max(F.when(F.col("step") == name, F.col("row_count"))).alias(name) for name in names]
+
+def cleaning_row_counts(raw: DataFrame) -> DataFrame:
+    """The rows left after each of the ``cleaning_steps`` and how many it removed, in one pass."""
+    lacking = list(missing_required(raw).values())
+    passes = [~any_of(lacking[:filters]) for filters in range(len(lacking) + 1)]
+    *line_steps, order_step = steps = list(cleaning_steps(raw))
+    counts = (
+        raw.groupBy(F.when(passes[-1], F.col("order_number")).alias("order"))
+        .agg(*[F.count_if(passed).alias(step) for step, passed in zip(line_steps, passes)])
+        .agg(*[sum_or_zero(s).alias(s) for s in line_steps], F.count("order").alias(order_step))
     )
-    lines = [
+    report = [
         F.struct(
             F.lit(number).alias("step_no"),
-            F.lit(name).alias("step"),
-            F.col(name).alias("row_count"),
-            (F.col(before) - F.col(name)).alias("removed"),
+            F.lit(step).alias("step"),
+            F.col(step).alias("row_count"),
+            (F.col(before) - F.col(step)).alias("removed"),
         )
-        for number, (before, name) in enumerate(zip(names[:1] + names, names), start=1)
+        for number, (before, step) in enumerate(zip(steps[:1] + steps, steps), start=1)
     ]
-    return side_by_side.select(F.inline(F.array(*lines)))
+    return counts.select(F.inline(F.array(*report)))
 
 
 def column_profile(raw: DataFrame) -> DataFrame:
@@ -134,10 +140,18 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 
 def line_conflicts(raw: DataFrame) -> DataFrame:
-    """Orders whose lines disagree in a column, where the rollup's maximum hides a value."""
+    """Orders whose lines disagree in a column, where the rollup's maximum hides a value.
+
+    Lines that agree in all checked columns are counted together first. Most orders are then down to
+    one variant, and only the others are taken apart column by column.
+    """
     variants = usable_lines(raw).groupBy("order_number", *ORDER_WIDE_COLUMNS).count()
+    # Asking in terms of the counts lets both uses of the variants share one shuffle.
+    is_mixed = (F.max("count") < F.sum("count")).alias("is_mixed")
+    mixed = variants.groupBy("order_number").agg(is_mixed).where("is_mixed")
     values = (
-        variants.unpivot(["order_number", "count"], [*ORDER_WIDE_COLUMNS], "column_name", "value")
+        lookup(variants, mixed, ["order_number"], "left_semi")
+        .unpivot(["order_number", "count"], [*ORDER_WIDE_COLUMNS], "column_name", "value")
         .groupBy("order_number", "column_name", "value")
         .agg(F.sum("count").alias("n_lines"))
     )

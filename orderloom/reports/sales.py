@@ -13,7 +13,7 @@ from orderloom.functions.times import (
     month_start,
     month_text,
 )
-from orderloom.operators.statistics import exact_quantiles, with_subtotals
+from orderloom.operators.statistics import exact_summary, with_subtotals
 
 AREA = ("city", "district", "ward")
 
@@ -97,8 +97,10 @@ def delivery_time_by_city(orders: DataFrame) -> DataFrame:
     durations = orders.where((F.col("status") == rules.DELIVERED) & arrived).select(
         *groups, minutes.alias("minutes")
     )
-    return exact_quantiles(durations, groups, "minutes", [50, 90]).withColumnsRenamed(
-        {"n": "n_orders", "mean": "mean_minutes", "p50": "p50_minutes", "p90": "p90_minutes"}
+    return exact_summary(durations, groups, "minutes", [50, 90]).select(
+        *groups,
+        F.col("n").alias("n_orders"),
+        *[F.col(figure).alias(f"{figure}_minutes") for figure in ("mean", "p50", "p90")],
     )
 
 

@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line behind every column expression slows down building wide plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Sizing is left to the cluster's own configuration."""
-    builder = SparkSession.builder.appName("orderloom").config("spark.ui.enabled", "false")
+    builder = SparkSession.builder.appName("orderloom").config(map=_SETTINGS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -1,52 +1,32 @@
 """Parquet tables with numbered versions, a history and time travel.
 
-``<path>/data`` holds Parquet folders that never change once written. ``<path>/history`` holds one
-small JSON record per version, naming the folders that make it up. A version exists from the moment
-its record does, so readers never see half-written data and a failed write changes nothing.
+Every write goes to a new folder under ``<path>/data`` and only then enters the history. So readers
+never see half-written data, a failed write changes nothing, and old versions stay as they were.
 
 A table has one writer at a time. Nothing is ever deleted.
 """
 
-import json
 import uuid
-from bisect import bisect_right
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass
-from datetime import datetime, timedelta, timezone
+from dataclasses import replace
+from datetime import datetime
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.mutations import ACTION, DELETE, INSERT, SAME, UPDATE, Change, insert_all
 from orderloom.sources.files import Folder
+from orderloom.sources.history import Commit, TableHistory
 
-HISTORY_SCHEMA = (
-    "version bigint, committed_at timestamp_ntz, operation string, num_rows bigint, "
-    "rows_inserted bigint, rows_updated bigint, rows_deleted bigint, batch bigint, label string"
-)
+MakeChange = Callable[[DataFrame], Change]
 
 _DATA = "data"
+_PARTITION = "_partition"
 
 
-@dataclass(frozen=True)
-class Commit:
-    """What the history records about one version."""
-
-    version: int
-    committed_at: str
-    operation: str
-    schema: dict
-    folders: list[str]
-    num_rows: int
-    rows_inserted: int = 0
-    rows_updated: int = 0
-    rows_deleted: int = 0
-    batch: int | None = None
-    label: str | None = None
-
-
-class VersionedTable:
+class VersionedTable(TableHistory):
     """A table addressed by its path.
 
     Every writing method adds exactly one version and takes these optional details:
@@ -56,71 +36,10 @@ class VersionedTable:
     - ``label``: a name by which ``find`` returns the version.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark = spark
-        self.path = str(path).rstrip("/")
-        self._history = Folder(spark, f"{self.path}/history")
-        self._versions_seen = 0
-
-    def version_count(self) -> int:
-        """The number of committed versions; 0 if the table doesn't exist."""
-        while self._history.has(_record_name(self._versions_seen)):
-            self._versions_seen += 1
-        return self._versions_seen
-
-    def exists(self) -> bool:
-        """Whether any version has been committed."""
-        return self.version_count() > 0
-
-    def require_absent(self) -> None:
-        """Fail if the table exists."""
-        if self.exists():
-            raise FileExistsError(f"there is a table at {self.path} already")
-
-    def describe(self, version: int | None = None) -> Commit:
-        """The record of a version, by default the newest."""
-        count = self.version_count()
-        if count == 0:
-            raise FileNotFoundError(f"there is no table at {self.path}")
-        version = count - 1 if version is None else version
-        if not 0 <= version < count:
-            raise LookupError(f"{self.path} has versions 0 to {count - 1}, not {version}")
-        return Commit(**json.loads(self._history.read_text(_record_name(version))))
-
-    def commits(self) -> list[Commit]:
-        """The records of all versions, oldest first."""
-        return [self.describe(version) for version in range(self.version_count())]
-
-    def find(self, label: str) -> Commit | None:
-        """The first version committed under this label, if any."""
-        return next((commit for commit in self.commits() if commit.label == label), None)
-
-    def has_batch(self, batch: int) -> bool:
-        """Whether this batch, or a later one, is committed. Lets a restarted job skip it."""
-        last = self.describe().batch if self.exists() else None
-        return last is not None and batch <= last
-
-    def history(self) -> DataFrame:
-        """One row per version, newest first."""
-        self.describe()
-        records = self.spark.read.schema(HISTORY_SCHEMA).json(self._history.path)
-        return records.orderBy(F.desc("version"))
-
-    def version_at(self, time: datetime | str) -> int:
-        """The newest version committed at or before a time. A bare date means midnight."""
-        earlier = bisect_right(
-            range(self.describe().version + 1),
-            _as_time(time),
-            key=lambda version: _as_time(self.describe(version).committed_at),
-        )
-        if earlier == 0:
-            raise LookupError(f"{self.path} did not exist at {time}")
-        return earlier - 1
-
-    def read(self, version: int | None = None) -> DataFrame:
+    def read(self, version: int | None = None, partition: int | str | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits don't affect the result."""
         commit = self.describe(version)
-        return self.read_folders(commit, commit.folders)
+        return self.read_folders(commit, _folders_of(commit, partition))
 
     def read_as_of(self, time: datetime | str) -> DataFrame:
         """The rows of the table as it stood at a time."""
@@ -135,135 +54,147 @@ class VersionedTable:
         paths = [f"{self.path}/{f}" if f.startswith(f"{_DATA}/") else f for f in folders]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
+    def read_change(self, version: int | None = None) -> Change:
+        """The change that made a version, if it was applied with ``keep_actions``."""
+        commit = self.describe(version)
+        if commit.actions_folder is None:
+            raise LookupError(f"version {commit.version} of {self.path} did not keep its actions")
+        schema = StructType([*StructType().add(ACTION, "string"), *StructType.fromJson(commit.schema)])
+        rows = self.spark.read.schema(schema).parquet(f"{self.path}/{commit.actions_folder}")
+        return Change(commit.operation, rows.select(*schema.names))
+
     def uncommitted_folders(self) -> list[str]:
         """Data folders that belong to no version: staged, or left by an interrupted write."""
-        used = {folder for commit in self.commits() for folder in commit.folders}
-        written = [f"{_DATA}/{n}" for n in Folder(self.spark, f"{self.path}/{_DATA}").names()]
-        return [f"{self.path}/{folder}" for folder in written if folder not in used]
+        named = [f for commit in self.commits() for f in (*commit.folders, commit.actions_folder)]
+        used = {folder.split("/")[1] for folder in named if folder}
+        data = Folder(self.spark, f"{self.path}/{_DATA}")
+        return [f"{data.path}/{name}" for name in data.names() if name not in used]
 
-    def create(self, rows: DataFrame, **details) -> Commit:
-        """Store rows as version 0. Fails if the table exists."""
+    def create(self, rows: DataFrame, partition_by: str | None = None, **details) -> Commit:
+        """Store rows as version 0. Fails if the table exists.
+
+        ``partition_by`` names an integer or text column with few values. A change that concerns one
+        of them then rewrites only those rows.
+        """
         self.require_absent()
-        return self.overwrite(rows, **details)
+        draft = replace(self._draft(**details), partition_by=partition_by)
+        return self.publish(self._write(draft, insert_all(rows, "WRITE")))
 
     def adopt(self, parquet_path: str, **details) -> Commit:
         """Make existing Parquet data version 0 without copying it. It must not change later."""
         self.require_absent()
-        heading = _heading(None, **details)
         rows = self.spark.read.parquet(parquet_path)
         count = rows.count()
         return self.publish(
-            Commit(
-                **heading,
+            replace(
+                self._draft(**details),
                 operation="ADOPT",
-                schema=rows.schema.jsonValue(),
-                folders=[Folder(self.spark, parquet_path).full_path()],
                 num_rows=count,
                 rows_inserted=count,
+                schema=rows.schema.jsonValue(),
+                folders=[Folder(self.spark, parquet_path).full_path()],
             )
         )
 
     def overwrite(self, rows: DataFrame, operation: str = "WRITE", **details) -> Commit:
         """Commit rows as the table's whole new content, creating the table if need be."""
-        last = self.describe() if self.exists() else None
-        heading = _heading(last, **details)
-        written = self._write(insert_all(rows, operation))
-        written["rows_deleted"] = last.num_rows if last else 0
-        return self.publish(Commit(**heading, **written))
+        draft = self._draft(**details)
+        written = self._write(replace(draft, num_rows=0, folders=[]), insert_all(rows, operation))
+        return self.publish(replace(written, rows_deleted=draft.num_rows))
 
     def append(self, rows: DataFrame, **details) -> Commit:
         """Add rows without rewriting the stored ones, creating the table if need be.
 
         The rows need all stored columns. They may bring new ones, which are null in older rows.
         """
-        if not self.exists():
-            return self.create(rows, **details)
-        last = self.describe()
-        heading = _heading(last, **details)
-        stored = {field.simpleString() for field in StructType.fromJson(last.schema)}
-        if absent := stored - {field.simpleString() for field in rows.schema}:
+        draft = self._draft(**details)
+        stored = StructType.fromJson(draft.schema) if draft.schema else []
+        absent = {f.simpleString() for f in stored} - {f.simpleString() for f in rows.schema}
+        if absent:
             raise ValueError(f"rows for {self.path} lack {', '.join(sorted(absent))}")
-        written = self._write(insert_all(rows, "APPEND"))
-        written["folders"] = last.folders + written["folders"]
-        written["num_rows"] += last.num_rows
-        return self.publish(Commit(**heading, **written))
-
-    def apply(self, make_change: Callable[[DataFrame], Change], **details) -> Commit:
-        """Commit an update, delete or merge, given as a function of the newest rows."""
-        return self.publish(self.stage(make_change, **details))
-
-    def stage(self, make_change: Callable[[DataFrame], Change], **details) -> Commit:
-        """Write the data of the next version but leave it invisible until ``publish``."""
-        last = self.describe()
-        heading = _heading(last, **details)
-        return Commit(**heading, **self._write(make_change(self.read(last.version))))
+        return self.publish(self._write(draft, insert_all(rows, "APPEND")))
+
+    def apply(self, make_change: MakeChange, **options) -> Commit:
+        """Commit an update, delete or merge. The arguments are those of ``stage``."""
+        return self.publish(self.stage(make_change, **options))
+
+    def stage(
+        self,
+        make_change: MakeChange,
+        partition: int | str | None = None,
+        keep_actions: bool = False,
+        **details,
+    ) -> Commit:
+        """Write the data of the next version, but leave it invisible until ``publish``.
+
+        ``make_change`` gets the newest rows, or only those of one ``partition``. With
+        ``keep_actions``, what happened to each row is stored for ``read_change`` in the same pass.
+        """
+        self.newest_version()
+        draft = self._draft(**details)
+        affected = _folders_of(draft, partition)
+        change = make_change(self.read_folders(draft, affected))
+        untouched = [folder for folder in draft.folders if folder not in affected]
+        return self._write(replace(draft, folders=untouched), change, keep_actions)
 
     def restore(self, version: int, **details) -> Commit:
         """Make an earlier version the newest again. No data is copied and no history is lost."""
-        last, earlier = self.describe(), self.describe(version)
+        earlier, draft = self.describe(version), self._draft(**details)
         return self.publish(
-            Commit(
-                **_heading(last, **details),
+            replace(
+                draft,
                 operation="RESTORE",
-                schema=earlier.schema,
-                folders=earlier.folders,
                 num_rows=earlier.num_rows,
                 rows_inserted=earlier.num_rows,
-                rows_deleted=last.num_rows,
+                rows_deleted=draft.num_rows,
+                schema=earlier.schema,
+                folders=earlier.folders,
             )
         )
 
-    def publish(self, commit: Commit) -> Commit:
-        """Make a staged version visible. Fails if another has taken its number meanwhile."""
-        self._history.publish_text(_record_name(commit.version), json.dumps(asdict(commit)))
-        return commit
-
-    def _write(self, change: Change) -> dict:
-        """Write a change's result to a new folder, counting its actions in the same pass."""
-        action = F.col(ACTION)
-        counts = Observation()
-        counted = change.rows.observe(
+    def _write(self, draft: Commit, change: Change, keep_actions: bool = False) -> Commit:
+        """Add a change's rows to a draft in a new folder, counting its actions in the same pass."""
+        action, counts = F.col(ACTION), Observation()
+        rows = change.rows.observe(
             counts,
-            F.count_if(action != DELETE).alias("num_rows"),
             F.count_if(action == INSERT).alias("rows_inserted"),
             F.count_if(action.isin(UPDATE, SAME)).alias("rows_updated"),
             F.count_if(action == DELETE).alias("rows_deleted"),
         )
-        rows = Change(change.operation, counted).result()
+        result = Change(change.operation, rows).result()
+        output, levels = (rows, [ACTION]) if keep_actions else (result, [])
+        if draft.partition_by:
+            output = output.withColumn(_PARTITION, F.col(draft.partition_by))
+            levels.append(_PARTITION)
+
         folder = f"{_DATA}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.path}/{folder}")
-        return {
-            "operation": change.operation,
-            "schema": rows.schema.jsonValue(),
-            "folders": [folder],
-            **counts.get,
-        }
-
-
-def _record_name(version: int) -> str:
-    return f"{version:012d}.json"
-
-
-def _as_time(time: datetime | str) -> datetime:
-    """A commit time without a zone. One given with a zone is converted to UTC."""
-    parsed = datetime.fromisoformat(str(time))
-    return parsed.astimezone(timezone.utc).replace(tzinfo=None) if parsed.tzinfo else parsed
-
-
-def _heading(
-    last: Commit | None,
-    at: datetime | str | None = None,
-    batch: int | None = None,
-    label: str | None = None,
-) -> dict:
-    """The fields of the commit after ``last`` that are settled before any data is written."""
-    earliest = _as_time(last.committed_at) + timedelta(microseconds=1) if last else datetime.min
-    time = max(_as_time(datetime.now(timezone.utc)), earliest) if at is None else _as_time(at)
-    if time < earliest:
-        raise ValueError(f"commit time {time} is not later than the last, {last.committed_at}")
-    return {
-        "version": last.version + 1 if last else 0,
-        "committed_at": time.isoformat(),
-        "batch": last.batch if last and batch is None else batch,
-        "label": label,
-    }
+        output.write.parquet(f"{self.path}/{folder}", partitionBy=levels)
+        live = [f for f in self._leaves(folder, len(levels)) if not _is_in(f, ACTION, DELETE)]
+        touched = counts.get
+        return replace(
+            draft,
+            operation=change.operation,
+            num_rows=draft.num_rows + touched["rows_inserted"] - touched["rows_deleted"],
+            schema=result.schema.jsonValue(),
+            folders=draft.folders + live,
+            actions_folder=folder if keep_actions else None,
+            **touched,
+        )
+
+    def _leaves(self, folder: str, depth: int) -> list[str]:
+        if depth == 0:
+            return [folder]
+        children = [name for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
+        return [leaf for name in children for leaf in self._leaves(f"{folder}/{name}", depth - 1)]
+
+
+def _is_in(folder: str, column: str, value: int | str) -> bool:
+    return f"{column}={value}" in map(unquote, folder.split("/"))
+
+
+def _folders_of(commit: Commit, partition: int | str | None) -> list[str]:
+    if partition is None:
+        return commit.folders
+    if commit.partition_by is None:
+        raise ValueError("the table has no partitions")
+    return [folder for folder in commit.folders if _is_in(folder, _PARTITION, partition)]

@@ -156,7 +156,7 @@ class _LoggedChanges(StreamJob):
         """Log a micro-batch, and return it together with all earlier changes of its orders."""
         if not self.log.has_batch(batch):
             self.log.append(rows, batch=batch)
-        version = self.log.describe().version
+        version = self.log.newest_version()
         if version == 0:
             return rows
         return rows.unionByName(_of_same_orders(self.log.read(version - 1), rows))

@@ -7,6 +7,7 @@ import pytest
 
 from orderloom.operators.timeline import BUSY_KEY_ROWS_SETTING
 from orderloom.session import build_session
+from tests.awkward import awkward_tables, write_tables
 from tests.support import settings
 
 
@@ -31,6 +32,18 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    """A data folder of small tables full of nulls, ties, repeats and broken values."""
+    return write_tables(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    """A data folder whose tables have no rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
 @pytest.fixture(params=["whole", "sliced"])
 def slicing(request, spark):
     """Run a test with every key in one piece, and again with all but tiny keys cut into slices."""

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from orderloom.functions.text import csv_field_count, whole_number
+from orderloom.functions.text import whole_number
 from orderloom.sources.csv_files import QUOTING
 
 _UNPARSED = "_unparsed"
@@ -22,8 +22,8 @@ def split_records(records: DataFrame, schema: StructType) -> DataFrame:
         ", ".join(f"`{name}` string" for name in [*schema.names, _UNPARSED]),
         {**QUOTING, "columnNameOfCorruptRecord": _UNPARSED},
     )
-    miscounted = F.format_string(f"%d fields instead of {len(schema)}", csv_field_count(text))
-    reason = F.when(text == "", "blank record").when(F.col(_UNPARSED).isNotNull(), miscounted)
+    is_misshapen = F.col(_UNPARSED).isNotNull()
+    reason = F.when(text == "", "blank record").when(is_misshapen, f"not {len(schema)} fields")
     # Behind a generator the record is parsed once; as a projection, every later filter on a field
     # would be pushed below it with a parse of its own.
     return (

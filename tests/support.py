@@ -1,15 +1,21 @@
 """Building small tables, comparing results with SQL and looking at plans."""
 
 import math
+import re
 from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.sources.history import TableHistory
+
 SQL_TYPES = {
     "string": "VARCHAR",
     "bigint": "BIGINT",
@@ -21,6 +27,11 @@ SQL_TYPES = {
 }
 
 
+def day(number: int) -> datetime:
+    """Midnight on a day of January 2022."""
+    return datetime(2022, 1, number)
+
+
 def arrow_table(schema: StructType, rows: list) -> pa.Table:
     """Rows as tuples, or as dicts in which absent columns are null."""
     dicts = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -72,7 +83,23 @@ def _alike(a, b) -> bool:
 def final_plan(frame: DataFrame) -> str:
     """Run the frame and return the physical plan that it ended up with."""
     frame.collect()
-    return frame._jdf.queryExecution().executedPlan().executedPlan().toString()
+    plan = frame._jdf.queryExecution().executedPlan().toString()
+    return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
+
+
+@contextmanager
+def crash_before_commit(table_name: str, version: int | None = None):
+    """Expect the block to die when a table has written its data and is about to commit it."""
+    publish = TableHistory.publish
+
+    def publish_or_crash(history, commit):
+        if Path(history.path).name == table_name and version in (None, commit.version):
+            raise OSError("staged crash")
+        return publish(history, commit)
+
+    with patch.object(TableHistory, "publish", publish_or_crash):
+        with pytest.raises(Exception, match="staged crash"):
+            yield
 
 
 @contextmanager

@@ -1,3 +1 @@
 """Order analytics on Spark: clean marketplace exports, report on them and keep their history."""
-
-__version__ = "0.1.0"

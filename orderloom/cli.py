@@ -73,7 +73,7 @@ def _parser() -> argparse.ArgumentParser:
     def command(name: str, run) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.add_argument("--master", help="the Spark master, if not the configured one")
-        sub.add_argument("--save", metavar="PATH", help="write the result here instead of showing it")
+        sub.add_argument("--save", metavar="PATH", help="write the result here as Parquet")
         sub.add_argument("--rows", type=int, default=20, help="how many rows to show")
         sub.set_defaults(run=run)
         return sub

@@ -17,27 +17,34 @@ def unify_customers(orders: DataFrame) -> DataFrame:
     phones. Orders are never paired: a mail address ties each of its phones to its smallest one, and
     only that much smaller graph of phones is searched.
     """
-    contacts = orders.select(
-        ORDER_KEY, F.col(CUSTOMER_KEY).alias("phone"), comparable_email(F.col("email")).alias("email")
+    contact = ["phone", "email"]
+    keyed = orders.select(ORDER_KEY, CUSTOMER_KEY, comparable_email(F.col("email")))
+    keyed = keyed.toDF(ORDER_KEY, *contact)
+    contacts = (
+        keyed.dropna(how="all", subset=contact)
+        .groupBy(*contact)
+        .agg(F.min(ORDER_KEY).alias("first_order"), F.count("*").alias("n_orders"))
     )
-    anchors = contacts.dropna().groupBy("email").agg(F.min("phone").alias("anchor"))
-    anchored = materialize(lookup(contacts, anchors, ["email"]), "contacts")
-    components = connected_components(anchored.select("phone", "anchor"))
+    anchors = keyed.dropna(subset=contact).groupBy("email").agg(F.min("phone").alias("anchor"))
+    contacts = materialize(lookup(contacts, anchors, ["email"]), "contacts")
+    components = connected_components(contacts.select("phone", "anchor"))
 
-    # Orders that no phone reaches are grouped by their mail address, or else stand alone.
-    nodes = anchored.withColumn("node", F.coalesce("phone", "anchor"))
-    phoneless = F.col("node").isNull()
-    members = lookup(nodes, components, ["node"]).select(
-        ORDER_KEY,
-        "phone",
-        F.coalesce("component", "node").alias("by_phone"),
-        F.when(phoneless, F.col("email")).alias("by_email"),
-        F.when(phoneless & F.col("email").isNull(), F.col(ORDER_KEY)).alias("by_itself"),
-    )
-    group = ["by_phone", "by_email", "by_itself"]
+    # A mail address that never came with a phone is a group by itself.
+    group = {
+        "by_phone": F.coalesce("component", "node"),
+        "by_email": F.when(F.col("node").isNull(), F.col("email")),
+    }
+    nodes = contacts.withColumn("node", F.coalesce("phone", "anchor"))
+    members = lookup(nodes, components, ["node"]).withColumns(group)
     groups = members.groupBy(*group).agg(
-        F.min(ORDER_KEY).alias("group_id"),
-        F.count("*").alias("group_orders"),
+        F.min("first_order").alias("group_id"),
+        F.sum("n_orders").alias("group_orders"),
         F.count_distinct("phone").alias("group_phones"),
     )
-    return lookup(members.drop("phone"), groups, group).drop(*group)
+    # So is an order that has neither.
+    return lookup(keyed, lookup(members, groups, [*group]), contact).select(
+        ORDER_KEY,
+        F.coalesce("group_id", ORDER_KEY).alias("group_id"),
+        F.coalesce("group_orders", F.lit(1)).alias("group_orders"),
+        F.coalesce("group_phones", F.lit(0)).alias("group_phones"),
+    )

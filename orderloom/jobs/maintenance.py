@@ -79,6 +79,7 @@ def upsert_export(orders: DataFrame, raw_lines: DataFrame) -> Change:
         on_insert=from_source(incoming.columns),
         condition=source_is_later(["updated_at"]),
         source_is_keyed=True,
+        target_keys_repeat=True,
     )
 
 

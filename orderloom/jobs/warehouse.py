@@ -60,7 +60,9 @@ def _stages(raw: DataFrame, folder: str) -> dict[str, _Stage]:
             lambda name: lines.create(clean_lines(raw), label=name),
             amount="unit_price + shipping_fee",
         ),
-        "orders": _Stage(orders, lambda name: orders.create(build_orders(lines.read(0)), label=name)),
+        "orders": _Stage(
+            orders, lambda name: orders.create(build_orders(lines.read(0)), label=name)
+        ),
         "city_report": _Stage(
             report,
             lambda name: report.create(revenue_by_city(orders.read(0)), label=name),

@@ -87,7 +87,7 @@ def backtest(orders: DataFrame, start: date, months: int) -> DataFrame:
     counts = materialize(monthly_counts(orders, start), "monthly-orders")
     month = F.col("month")
     actual = counts.withColumnRenamed("n_orders", "actual")
-    last_year = counts.select("city", (month + 12).alias("month"), F.col("n_orders").alias("last_year"))
+    last_year = counts.withColumnRenamed("n_orders", "last_year").withColumn("month", month + 12)
     return (
         forecast_orders(counts.where(month < 0), months)
         .join(actual, ["city", "month"], "left")

@@ -45,8 +45,7 @@ class PriceModel:
         yearly = materialize(
             lines.where(F.col("unit_price") > 0)
             .groupBy("seller_sku", F.year(sold_at()).alias("year"))
-            .agg(F.log(_median("unit_price")).alias("level"))
-            .dropna(subset=["year"]),
+            .agg(F.log(_median("unit_price")).alias("level")),
             "yearly-prices",
         )
         slopes = yearly.groupBy("seller_sku").agg(

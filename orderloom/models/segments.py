@@ -11,7 +11,7 @@ from orderloom.sources.workspace import materialize
 
 
 def buying_habits(orders: DataFrame) -> DataFrame:
-    """Per customer: days from their last order to the table's last, their orders and their total."""
+    """Per customer: days from their last order to the table's last, orders and total payments."""
     customers = materialize(
         orders.where(F.col(CUSTOMER_KEY).isNotNull() & F.col("date_key").isNotNull())
         .groupBy(CUSTOMER_KEY)
@@ -29,7 +29,7 @@ def buying_habits(orders: DataFrame) -> DataFrame:
 def segment_customers(orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
     """``buying_habits`` with a ``segment`` from k-means, numbered by ascending mean total.
 
-    Orders and totals enter as logarithms, so a reseller doesn't claim a segment alone, and all three
+    Orders and totals enter as logarithms, so a reseller doesn't claim a segment alone. All three
     measures are standardised to weigh the same.
     """
     customers = buying_habits(orders)

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import all_of
+from orderloom.operators.joins import lookup
 
 ACTION = "_action"
 
@@ -89,6 +90,7 @@ def merge(
     *,
     delete_unmatched: bool = False,
     source_is_keyed: bool = False,
+    target_keys_repeat: bool = False,
 ) -> Change:
     """Merge a source into a target, matching on equal keys.
 
@@ -99,9 +101,12 @@ def merge(
     Identical source rows of one key count once, and differing ones fail the job. Rows with a null
     key match nothing and each count on their own. ``source_is_keyed`` skips these precautions for a
     source that was just grouped by its non-null keys.
+
+    Target rows that share a key are each treated on their own. Set ``target_keys_repeat`` if they
+    may be very many: at the price of a second join, they can then be split between tasks.
     """
     _require_columns(target, {**on_match, **on_insert})
-    pairs = _pair_up(target, source, keys, source_is_keyed)
+    pairs = _pair_up(target, source, list(keys), source_is_keyed, target_keys_repeat)
     old = F.col("target")
     is_new, is_gone = old.isNull(), F.col("source").isNull()
     assigned = ~is_gone if condition is None else ~is_gone & condition
@@ -147,7 +152,7 @@ def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _pair_up(
-    target: DataFrame, source: DataFrame, keys: Sequence[str], source_is_keyed: bool
+    target: DataFrame, source: DataFrame, keys: list[str], source_is_keyed: bool, keys_repeat: bool
 ) -> DataFrame:
     """Rows of both sides as the structs ``target`` and ``source``; null where a side has none."""
 
@@ -161,7 +166,13 @@ def _pair_up(
         strays = packed(source.where(~keyed), "source")
         unkeyed = unkeyed.unionByName(strays, allowMissingColumns=True)
         source = one_row_per_key(source.where(keyed), keys)
-    pairs = packed(target.where(keyed), "target").join(packed(source, "source"), [*keys], "full")
+
+    old, new = packed(target.where(keyed), "target"), packed(source, "source")
+    if keys_repeat:
+        unmatched = new.join(old.select(*keys).distinct(), keys, "left_anti")
+        pairs = lookup(old, new, keys).unionByName(unmatched, allowMissingColumns=True)
+    else:
+        pairs = old.join(new, keys, "full")
     return pairs.unionByName(unkeyed, allowMissingColumns=True).drop(*keys)
 
 

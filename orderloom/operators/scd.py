@@ -184,20 +184,21 @@ def scd2_apply_snapshot(
     Current rows that began earlier and differ from the extract are closed. Every key of the extract
     that is then left without a current row gets one. Keys that the extract lacks stay as they are.
     """
-    snapshot = one_row_per_key(snapshot.dropna(subset=list(keys)), keys)
+    snapshot = snapshot.dropna(subset=list(keys))
     state, is_current = F.struct(*tracked), F.col(IS_CURRENT) == 1
 
-    extracted = snapshot.select(*keys, state.alias("_now"))
+    extracted = one_row_per_key(snapshot.select(*keys, state.alias("_now")), keys)
     compared = lookup(dimension.where(is_current), extracted, keys)
     outdated = (F.col(EFFECTIVE) < local_time(at)) & (state != F.col("_now"))
     closing = {IS_CURRENT: F.lit(0), EXPIRY: local_time(at)}
     checked = update_where(compared, outdated, closing).rows.drop("_now")
 
     still_current = checked.where(is_current).select(*keys).distinct()
-    opened = scd2_init(snapshot.join(still_current, list(keys), "left_anti"), at)
-    opened = add_placeholder_columns(opened, dimension.schema).select(*dimension.columns)
+    opened = one_row_per_key(snapshot, keys).join(still_current, list(keys), "left_anti")
+    opened = add_placeholder_columns(scd2_init(opened, at), dimension.schema)
+    inserted = opened.select(F.lit(INSERT).alias(ACTION), *dimension.columns)
     stored = checked.unionByName(_closed_rows(dimension))
-    return Change("MERGE", stored.unionByName(opened.withColumn(ACTION, F.lit(INSERT))))
+    return Change("MERGE", stored.unionByName(inserted))
 
 
 def scd3_apply(

@@ -90,8 +90,8 @@ def exact_summary(
     """The figures of ``summary_stats`` for each group with values, with exact percentiles.
 
     ``p50`` is the smallest value that at least 50 percent of the values don't exceed. No task holds
-    a group's values: they are counted per distinct value and per range of values, and running counts
-    over a group's ranges and within each range give the ranks.
+    a group's values: they are counted per distinct value and per range of values. Running counts
+    over a group's ranges and within each range then give the ranks.
     """
     value, count = F.col(column), F.col("count")
     counts = (
@@ -129,8 +129,8 @@ def exact_summary(
 def frequent_values(rows: DataFrame, column: str, share: float) -> DataFrame:
     """The non-null values that fill more than ``share`` of the rows, with their ``number``.
 
-    One pass with a frequent-items sketch, whose size depends on ``share`` alone. No value under half
-    that share is reported, and no number is off by more than a quarter of it.
+    One pass with a frequent-items sketch, whose size depends on ``share`` alone. No value under
+    half that share is reported, and no number is off by more than a quarter of it.
     """
     # The sketch is off by at most 3.5 rows in `tracked`.
     tracked, reported = int(16 / share), int(2 / share)

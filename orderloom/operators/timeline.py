@@ -101,9 +101,7 @@ class Timeline:
     def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
         self.keys = list(keys)
         self.order_by = list(order_by)
-        self._key_hash = F.xxhash64(*keys)
-        self._position = F.struct(*order_by)
-        self._cuts = _find_cuts(rows.select(self._key_hash.alias("_key_hash"), *order_by))
+        self._slicing = _plan_slices(rows, self.keys, self.order_by)
 
     def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
         """Aggregate the rows that share a key and a position, which no cut could separate."""
@@ -118,84 +116,74 @@ class Timeline:
 
         A helper column may stay on the result, so that further scans need no new shuffle.
         """
-        if not self._cuts:
+        if self._slicing is None:
             window = Window.partitionBy(*self.keys).orderBy(*self.order_by)
             return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
 
         if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slice_number())
-        slice_keys = [*self.keys, _SLICE]
-        within = Window.partitionBy(*slice_keys).orderBy(*self.order_by)
-        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
-        carries = (
-            rows.where(self._is_busy())
+            rows = rows.withColumn(_SLICE, self._slicing.slice_number)
+        slice_keys, position = [*self.keys, _SLICE], F.struct(*self.order_by)
+        summaries = (
+            rows.where(self._slicing.is_busy)
             .groupBy(*slice_keys)
-            .agg(*[s.summary(s.value, self._position).alias(name) for name, s in scans.items()])
-            .select(
-                *slice_keys,
-                F.struct(*[s.over(F.col(n), across).alias(n) for n, s in scans.items()]).alias(
-                    "_carry"
-                ),
-            )
+            .agg(*[s.summary(s.value, position).alias(name) for name, s in scans.items()])
         )
+        across = Window.partitionBy(*self.keys).orderBy(_SLICE)
+        carry = F.struct(*[s.over(F.col(name), across).alias(name) for name, s in scans.items()])
+        # One row per slice of a busy key, so no more than there are cuts and busy keys.
+        carries = F.broadcast(summaries.select(*slice_keys, carry.alias("_carry")))
+
+        within = Window.partitionBy(*slice_keys).orderBy(*self.order_by)
         scanned = rows.withColumns({name: s.over(s.value, within) for name, s in scans.items()})
-        return (
-            lookup(scanned, F.broadcast(carries), slice_keys)
-            .withColumns({n: s.combine(F.col(n), F.col("_carry")[n]) for n, s in scans.items()})
-            .drop("_carry")
-        )
+        whole = {name: s.combine(F.col(name), F.col("_carry")[name]) for name, s in scans.items()}
+        return lookup(scanned, carries, slice_keys).withColumns(whole).drop("_carry")
 
     def _gather(self, rows: DataFrame) -> DataFrame:
         """Without busy keys, one shuffle by key serves a grouping and all windows after it."""
-        return rows if self._cuts else rows.repartition(*self.keys)
+        return rows.repartition(*self.keys) if self._slicing is None else rows
 
-    def _is_busy(self) -> Column:
-        return self._key_hash.isin(*self._cuts)
 
-    def _slice_number(self) -> Column:
-        """How many of its key's cuts a row has reached, by binary search."""
-        by_key = F.create_map(*[c for key, cuts in self._cuts.items() for c in (F.lit(key), cuts)])
-        cuts = by_key[self._key_hash]
-
-        def advance(reached: Column, step: Column) -> Column:
-            further = reached + step
-            return F.when(F.get(cuts, further - 1) <= self._position, further).otherwise(reached)
-
-        steps = F.lit([2**power for power in reversed(range(MAX_CUTS.bit_length()))])
-        return F.when(self._is_busy(), F.aggregate(steps, F.lit(0), advance)).otherwise(0)
+@dataclass(frozen=True)
+class _Slicing:
+    is_busy: Column
+    slice_number: Column
 
 
-def _find_cuts(positions: DataFrame) -> dict[int, Column]:
-    """For the hash of each busy key, a constant sorted array of positions drawn from its rows."""
-    conf = positions.sparkSession.conf
-    busy_rows = int(conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
-    rate = min(1.0, _SAMPLES_PER_BUSY_KEY / busy_rows)
-    sample = positions.sample(rate, seed=0)
-    busy = dict(
+def _plan_slices(rows: DataFrame, keys: list[str], order_by: list[str]) -> _Slicing | None:
+    """Find the busy keys in a sample, and draw their cuts from it. None if there are none."""
+    busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    rate, key_hash = min(1.0, _SAMPLES_PER_BUSY_KEY / busy_rows), F.xxhash64(*keys)
+    sample = rows.select(key_hash.alias("_key_hash"), *order_by).sample(rate, seed=0)
+    sampled_rows = dict(
         sample.groupBy("_key_hash")
         .count()
         .where(F.col("count") > busy_rows * rate)
         .orderBy(F.desc("count"))
         .take(MAX_BUSY_KEYS)
     )
-    if not busy:
-        return {}
-
-    position = positions.drop("_key_hash").schema.toNullable()
-    thinning = min(1 / _SAMPLES_PER_SLICE, MAX_CUTS / 2 / sum(busy.values()))
-    drawn = (
-        sample.where(F.col("_key_hash").isin(*busy))
-        .dropna()
-        .sample(thinning, seed=1)
-        .limit(MAX_CUTS)
-        .groupBy("_key_hash")
-        .agg(F.sort_array(F.collect_set(F.struct(*position.names))).alias("cuts"))
-    )
-    # Cuts come back as one text per column, which Spark folds into a constant array again.
-    texts = [F.array_join(F.col("cuts")[name].cast("array<string>"), ",") for name in position.names]
-    return {
-        key_hash: F.arrays_zip(*[F.split(F.lit(text), ",") for text in columns]).cast(
-            ArrayType(position)
-        )
-        for key_hash, *columns in drawn.select("_key_hash", *texts).collect()
-    }
+    if not sampled_rows:
+        return None
+
+    thinning = min(1 / _SAMPLES_PER_SLICE, MAX_CUTS / 2 / sum(sampled_rows.values()))
+    drawn = sample.where(F.col("_key_hash").isin(*sampled_rows)).dropna().sample(thinning, seed=1)
+    as_text = [F.col(column).cast("string") for column in sample.columns]
+    cuts = drawn.orderBy(*sample.columns).select(*as_text).take(MAX_CUTS)
+    # Each column of the cuts goes back as one text, which Spark folds into a constant array.
+    arrays = [
+        F.split(F.lit(",".join(values)), ",").cast(ArrayType(field.dataType))
+        for field, values in zip(sample.schema, zip(*cuts))
+    ]
+    is_busy = key_hash.isin(*sampled_rows)
+    reached = _cuts_reached(arrays, len(cuts), F.struct(key_hash, *order_by)) if cuts else 0
+    return _Slicing(is_busy, F.when(is_busy, reached).otherwise(0))
+
+
+def _cuts_reached(arrays: list[Column], size: int, place: Column) -> Column:
+    """How many of the sorted cuts lie at or before a place, by binary search."""
+
+    def advance(reached: Column, step: Column) -> Column:
+        cut = F.struct(*[F.get(array, reached + step - 1) for array in arrays])
+        return F.when((reached + step <= size) & (cut <= place), reached + step).otherwise(reached)
+
+    steps = [2**power for power in reversed(range(size.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), advance)

@@ -150,7 +150,8 @@ def unify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 UNIFY_CUSTOMERS_SQL = """
     WITH RECURSIVE contacts AS (
-        SELECT purchase_order_id, customer_unified_key, 'phone ' || customer_unified_key AS by_phone,
+        SELECT purchase_order_id, customer_unified_key,
+               'phone ' || customer_unified_key AS by_phone,
                CASE WHEN contains(email, '@') THEN 'email ' || translate(trim(email, ' '),
                     'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS by_email,
                coalesce(by_phone, by_email, 'order ' || purchase_order_id) AS node
@@ -195,4 +196,5 @@ DAILY_STATUS_BACKLOG_SQL = f"""
                                       INTERVAL 1 DAY)) AS midnight FROM order_history)
     SELECT midnight::DATE AS backlog_date, status, count(*) AS n_orders,
            {sql.total("total_payment")} AS total
-    FROM days JOIN order_history ON effective_ts <= midnight AND midnight < expiry_ts GROUP BY ALL"""
+    FROM days JOIN order_history ON effective_ts <= midnight AND midnight < expiry_ts
+    GROUP BY ALL"""

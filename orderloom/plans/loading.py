@@ -34,9 +34,8 @@ def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load raw CSV records into a new order table, setting the bad ones aside."""
     records = load_table(spark, data_dir, "export_records")
     orders = load_records(records, new_folder(spark, "loaded-orders")).read()
-    return orders.select(
-        "source_order_id", "status", "city", "phone", "created_at", "total_payment", "total_discount"
-    )
+    amounts = ["total_payment", "total_discount"]
+    return orders.select("source_order_id", "status", "city", "phone", "created_at", *amounts)
 
 
 LOAD_EXPORT_FILES_SQL = f"""

@@ -134,7 +134,8 @@ def validate_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set aside stored orders that break a rule, and list every rule that each breaks."""
     orders = load_table(spark, data_dir, "purchase_orders")
     failed = quarantine_orders(orders, new_folder(spark, "validated-orders"))
-    return failed.select(rules.ORDER_KEY, F.explode("broken_rules").alias("rule"), "source_order_id")
+    rule = F.explode("broken_rules").alias("rule")
+    return failed.select(rules.ORDER_KEY, rule, "source_order_id")
 
 
 VALIDATE_STORED_ORDERS_SQL = f"""

@@ -35,16 +35,15 @@ def cached_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cleaned lines by status and by delivery type, cleaning them only once."""
     columns = ["status", "delivery_type"]
     with views.cached_scan(clean_lines(_lines(spark, data_dir)).select(*columns)) as lines:
-        by_status, by_type = (
-            statistics.count_by(lines, column, "num").select(F.lit(column), "*") for column in columns
-        )
+        by_status, by_type = (lines.groupBy(c).count().select(F.lit(c), "*") for c in columns)
         counts = by_status.union(by_type).toDF("column_name", "value", "num")
         return materialize(counts, "line-counts")
 
 
 CACHED_SCAN_SQL = f"""
     SELECT column_name, value, count(*) AS num
-    FROM {sql.CLEAN_LINES} UNPIVOT (value FOR column_name IN (status, delivery_type)) GROUP BY ALL"""
+    FROM {sql.CLEAN_LINES} UNPIVOT (value FOR column_name IN (status, delivery_type))
+    GROUP BY ALL"""
 
 
 def sql_view_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,7 +213,7 @@ CONFORM_SCHEMA_SQL = "SELECT * EXCLUDE (is_current, effective_ts, expiry_ts) FRO
 
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the delivery notes: the rows that the update would write."""
+    """Show the rows that setting the delivery notes would write, without committing them."""
     return _touched(maintenance.note_deliveries(_orders(spark, data_dir)))
 
 
@@ -223,7 +222,7 @@ UPDATE_WHERE_SQL = f"""
 
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the pruning: the rows that the delete would remove."""
+    """Show the rows that pruning would delete, without committing it."""
     return _touched(maintenance.prune_orders(_orders(spark, data_dir)))
 
 
@@ -233,7 +232,7 @@ DELETE_WHERE_SQL = f"""
 
 
 def merge_assign(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the refund marks: how many orders the merge would update, insert and leave."""
+    """Count the orders that marking refunds would update, insert and leave alone."""
     extract = load_table(spark, data_dir, "order_extract")
     change = maintenance.mark_refunds(_orders(spark, data_dir), extract)
     return statistics.count_by(change.report(), "action", "n_orders")
@@ -259,7 +258,7 @@ MERGE_SYNC_SQL_SQL = f"SELECT * FROM {sql.EXTRACT}"
 
 
 def scd2_init(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the initial load of the type 2 order dimension."""
+    """Show the initial load of the type 2 order dimension, without storing it."""
     return periods_as_text(initial_history(_orders(spark, data_dir)))
 
 

@@ -60,9 +60,11 @@ def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 CSV_FILE_VALIDATION_SQL = f"""
     WITH files AS (
         SELECT file_name,
-               bool_or(record_no = 0 AND record_text = '{",".join(ORDER_LINES.names)}') AS header_ok,
+               bool_or(record_no = 0 AND record_text = '{",".join(ORDER_LINES.names)}')
+                   AS header_ok,
                count(*) FILTER (record_no > 0 AND record_text = '') AS n_blank,
-               count(*) FILTER (record_no > 0 AND record_text <> '' AND len(fields) < 24) AS n_short,
+               count(*) FILTER (record_no > 0 AND record_text <> '' AND len(fields) < 24)
+                   AS n_short,
                count(*) FILTER (record_no > 0 AND len(fields) = 24) AS n_good,
                count(*) FILTER (record_no > 0 AND len(fields) > 24) AS n_long,
                list(record_text ORDER BY record_no, record_id) FILTER (record_no > 0) AS content

@@ -50,7 +50,8 @@ def monthly_revenue_growth(orders: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_orders"), sum_or_zero("total_payment").alias("total"))
         .withColumn("until", F.add_months(F.lead("month_start").over(by_month), -1))
     )
-    stretch = F.sequence("month_start", F.coalesce("until", "month_start"), F.expr("INTERVAL 1 MONTH"))
+    until = F.coalesce("until", "month_start")
+    stretch = F.sequence("month_start", until, F.expr("INTERVAL 1 MONTH"))
     is_active = F.col("offset") == 0
     months = active.select("*", F.posexplode(stretch).alias("offset", "month")).select(
         "city",

@@ -1,7 +1,8 @@
-"""A Spark session for the command line, and a way to run independent jobs side by side."""
+"""The Spark session: starting one, adjusting it for a while, and running jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -26,6 +27,22 @@ def build_session(
     return builder.config(map=dict(settings or {})).getOrCreate()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Settings that hold for the length of a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
     """Submit independent Spark jobs at once and return their results in order.
 

@@ -59,9 +59,9 @@ class VersionedTable(TableHistory):
         commit = self.describe(version)
         if commit.actions_folder is None:
             raise LookupError(f"version {commit.version} of {self.path} did not keep its actions")
-        schema = StructType([*StructType().add(ACTION, "string"), *StructType.fromJson(commit.schema)])
+        schema = StructType.fromJson(commit.schema).add(ACTION, "string")
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{commit.actions_folder}")
-        return Change(commit.operation, rows.select(*schema.names))
+        return Change(commit.operation, rows.select(ACTION, *schema.names[:-1]))
 
     def uncommitted_folders(self) -> list[str]:
         """Data folders that belong to no version: staged, or left by an interrupted write."""
@@ -184,8 +184,9 @@ class VersionedTable(TableHistory):
     def _leaves(self, folder: str, depth: int) -> list[str]:
         if depth == 0:
             return [folder]
-        children = [name for name in Folder(self.spark, f"{self.path}/{folder}").names() if "=" in name]
-        return [leaf for name in children for leaf in self._leaves(f"{folder}/{name}", depth - 1)]
+        names = Folder(self.spark, f"{self.path}/{folder}").names()
+        children = [f"{folder}/{name}" for name in names if "=" in name]
+        return [leaf for child in children for leaf in self._leaves(child, depth - 1)]
 
 
 def _is_in(folder: str, column: str, value: int | str) -> bool:

@@ -34,8 +34,9 @@ def _usable(stream: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def _of_same_orders(stored: DataFrame, changes: DataFrame) -> DataFrame:
-    return lookup(stored, changes.select(ORDER_KEY).distinct(), [ORDER_KEY], "left_semi")
+def _touched(stored: DataFrame, rows: DataFrame, key: str = ORDER_KEY) -> DataFrame:
+    """The stored rows that a micro-batch concerns. For a small batch, that takes no shuffle."""
+    return lookup(stored, rows.select(key).distinct(), [key], "left_semi")
 
 
 def _added_up(report: VersionedTable, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -64,8 +65,10 @@ class CityRevenue(StreamJob):
         if self.orders.has_batch(batch):
             return
         arrived = latest_per_key(rows, [ORDER_KEY], CHANGE_ORDER)
-        stored = self.orders.read_or_empty(arrived).select(ORDER_KEY, F.struct("*").alias("old"))
+        known = _touched(self.orders.read_or_empty(arrived), rows)
+        stored = known.select(ORDER_KEY, F.struct("*").alias("old"))
         old = F.col("old")
+        # Nulls sort first, so any change is newer than an order that isn't stored.
         is_newer = F.struct(*CHANGE_ORDER) > F.struct(*[old[c].alias(c) for c in CHANGE_ORDER])
         with cached_scan(lookup(arrived, stored, [ORDER_KEY]).where(is_newer)) as moves:
             # The report goes first: what it takes back is gone once the orders are committed.
@@ -111,7 +114,7 @@ class HourlyChanges(StreamJob):
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
         if self.seen.has_batch(batch):
             return
-        seen = self.seen.read_or_empty(rows.select("change_id"))
+        seen = _touched(self.seen.read_or_empty(rows.select("change_id")), rows, "change_id")
         with cached_scan(rows.distinct().join(seen, "change_id", "left_anti")) as fresh:
             # The figures go first: once the messages are noted as seen, none is fresh any more.
             if not self.figures.has_batch(batch):
@@ -134,8 +137,8 @@ class OrderUpserts(StreamJob):
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
         if not self.orders.has_batch(batch):
-            touched = _of_same_orders(self.orders.read(), rows)
-            self.orders.upsert(apply_change_batch(touched, rows).written(), batch)
+            change = apply_change_batch(_touched(self.orders.read(), rows), rows)
+            self.orders.upsert(change.written(), batch)
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -159,7 +162,7 @@ class _LoggedChanges(StreamJob):
         version = self.log.newest_version()
         if version == 0:
             return rows
-        return rows.unionByName(_of_same_orders(self.log.read(version - 1), rows))
+        return rows.unionByName(_touched(self.log.read(version - 1), rows))
 
 
 class StatusHistory(_LoggedChanges):

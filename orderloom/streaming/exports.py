@@ -49,10 +49,17 @@ class OrderRollup(StreamJob):
     """Keeps ``orders`` at one row per order while its lines arrive at different times.
 
     Sums and maxima live in Spark's state store, so a micro-batch touches only its own orders. The
-    state holds every order, in just the ``columns`` asked for.
+    state holds every order, in just the ``columns`` asked for, and is therefore kept on disk.
     """
 
     output_mode = "update"
+    settings = {
+        "spark.sql.streaming.stateStore.providerClass": (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        ),
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    }
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = ("*",)):
         super().__init__(spark, folder)

@@ -1,11 +1,14 @@
 """Reading files as a stream, and what all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from orderloom.session import session_settings
+
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
 
@@ -32,6 +35,9 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # Session settings that the job prefers, used where the session has none of its own.
+    settings: Mapping[str, str] = {}
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -56,7 +62,10 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.commit_batch)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        unset = {k: v for k, v in self.settings.items() if self.spark.conf.get(k, None) is None}
+        # A query copies the settings when it starts.
+        with session_settings(self.spark, unset):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process everything that has arrived since the last run, stop, and return the result."""

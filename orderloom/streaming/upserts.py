@@ -15,8 +15,8 @@ MAX_PATCHES = 24
 class UpsertTable:
     """A versioned table in which the newest rows of a key replace its earlier ones.
 
-    An upsert appends its rows as a patch, and reading lays the patches over the base. Once there are
-    ``max_patches`` of them, the next upsert writes a new base instead.
+    An upsert appends its rows as a patch, and reading lays the patches over the base. Once there
+    are ``max_patches`` of them, the next upsert writes a new base instead.
     """
 
     def __init__(

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from orderloom.operators.timeline import BUSY_KEY_ROWS_SETTING
-from orderloom.session import build_session
+from orderloom.session import build_session, session_settings
 from tests.awkward import awkward_tables, write_tables
-from tests.support import settings
 
 
 @pytest.fixture(scope="session")
@@ -48,5 +47,6 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture(params=["whole", "sliced"])
 def slicing(request, spark):
     """Run a test with every key in one piece, and again with all but tiny keys cut into slices."""
-    with settings(spark, {BUSY_KEY_ROWS_SETTING: "8"} if request.param == "sliced" else {}):
+    settings = {BUSY_KEY_ROWS_SETTING: "8"} if request.param == "sliced" else {}
+    with session_settings(spark, settings):
         yield

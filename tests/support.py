@@ -100,19 +100,3 @@ def crash_before_commit(table_name: str, version: int | None = None):
     with patch.object(TableHistory, "publish", publish_or_crash):
         with pytest.raises(Exception, match="staged crash"):
             yield
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Session settings that hold for the length of a ``with`` block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -236,6 +236,7 @@ def test_segments_are_compact_and_numbered_by_value(spark, sample_dir):
 def test_models_cope_with_next_to_nothing_to_learn_from(spark, tmp_path, query):
     order = dict(purchase_order_id="a", city="A", customer_unified_key=1, date_key=date(2022, 5, 5))
     line = dict(delivery_type="standard", create_time="unreadable", order_number=1)
-    tables = {"purchase_orders": [order | {"created_at": datetime(2023, 5, 5)}], "order_lines": [line]}
+    order["created_at"] = datetime(2023, 5, 5)
+    tables = {"purchase_orders": [order], "order_lines": [line]}
     rows = query(spark, write_tables(tmp_path, tables)).collect()
     assert rows and all(math.isfinite(row[-1]) and row[-1] >= 0 for row in rows)

@@ -1,5 +1,7 @@
 """The named queries against their SQL."""
 
+import inspect
+
 import pytest
 
 from orderloom.plans import reports, steps, streams
@@ -10,7 +12,7 @@ QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 
 # Single steps are parts of these jobs, and the streams meet the awkward tables in their own tests.
-JOBS = [name for name in STATED if QUERIES[name].__module__ not in (steps.__name__, streams.__name__)]
+JOBS = [name for name in STATED if inspect.getmodule(QUERIES[name]) not in (steps, streams)]
 
 
 def check(name, spark, data_dir):

@@ -14,9 +14,10 @@ from orderloom.operators import timeline
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.plans import analytics, quality, reports
+from orderloom.session import session_settings
 from orderloom.sources import workspace
 from orderloom.sources.parquet import load_table
-from tests.support import final_plan, rows_of, settings, table
+from tests.support import final_plan, rows_of, table
 
 
 def shuffles(plan: str) -> int:
@@ -29,7 +30,7 @@ def with_a_busy_key(spark, rows: int):
 
 
 def test_building_orders_takes_one_shuffle_and_reads_only_what_it_needs(spark, awkward_dir):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = final_plan(build_orders(load_table(spark, awkward_dir, "order_lines")))
     assert shuffles(plan) == 1
     assert "IsNotNull(order_number)" in plan
@@ -72,7 +73,7 @@ def test_a_lookup_splits_a_busy_key_even_between_groupings_on_that_key(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "200k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "200k",
     }
-    with settings(spark, small_partitions):
+    with session_settings(spark, small_partitions):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         regrouped = joined.groupBy("key").agg(F.max("padding"), F.max("count").alias("n"))
         assert "skew=true" in final_plan(regrouped.where("n > 1"))
@@ -81,7 +82,7 @@ def test_a_lookup_splits_a_busy_key_even_between_groupings_on_that_key(spark):
 def test_a_timeline_spreads_a_busy_key_however_its_times_cluster(spark):
     burst = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.col("id") * 10**9)
     rows = with_a_busy_key(spark, 90_000).withColumn("time", burst)
-    with settings(spark, {timeline.BUSY_KEY_ROWS_SETTING: "4000"}):
+    with session_settings(spark, {timeline.BUSY_KEY_ROWS_SETTING: "4000"}):
         line = timeline.Timeline(rows, ["key"], ["time"])
     scanned = line.scan(rows, place=timeline.sum_before(F.lit(1)))
     assert scanned.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 4000
@@ -90,7 +91,7 @@ def test_a_timeline_spreads_a_busy_key_however_its_times_cluster(spark):
 
 def test_timeline_scans_equal_a_plain_walk(spark, slicing):
     draw = random.Random(0)
-    series = {key: [draw.randrange(-50, 50) for _ in range(size)] for key, size in enumerate([400, 90, 2, 1])}
+    series = {size: draw.choices(range(-50, 50), k=size) for size in (1, 2, 90, 400)}
     rows = [(k, *divmod(n, 50), v) for k, values in series.items() for n, v in enumerate(values)]
     frame = table(spark, "key int, page int, line int, value long", draw.sample(rows, len(rows)))
 
@@ -121,7 +122,7 @@ def test_components_are_found_when_no_task_sees_more_than_a_few_edges(spark):
     nodes = random.Random(0).sample(range(-10**6, 10**6), 1200)
     chain, star, pair = nodes[:800], nodes[800:1198], nodes[1198:]
     edges = [*zip(chain, chain[1:]), *[(star[0], leaf) for leaf in star], pair, pair[::-1]]
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "100"}):
         labels = connected_components(table(spark, "a long, b long", edges), edges_per_portion=100)
     found = labels.groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in found.collect()) == sorted(map(sorted, [chain, star, pair]))

@@ -114,7 +114,8 @@ def test_point_in_time_on_long_overlapping_history_equals_brute_force(spark, sli
     for _ in range(900):
         start = day(1) + spread()
         end = draw.choice([OPEN_END, start, *[start + spread()] * 12])
-        history.append((draw.choice([1, 1, 2, draw.randrange(99), None]), start, end, draw.random()))
+        key = draw.choice([1, 1, 2, draw.randrange(99), None])
+        history.append((key, start, end, draw.random()))
     edges = [time for _, start, end, _ in history for time in (start, end)]
     requests = [
         (n, draw.choice([1, 1, 2, 3, None]), draw.choice([draw.choice(edges), day(1) + spread()]))
@@ -125,9 +126,10 @@ def test_point_in_time_on_long_overlapping_history_equals_brute_force(spark, sli
     for number, key, time in requests:
         hits = [(s, v) for k, s, e, v in history if key is not None and k == key and s <= time < e]
         expected.append((number, len(hits), *max(hits, default=(None, None))))
+    schema = "key int, effective_ts timestamp_ntz, expiry_ts timestamp_ntz, v double"
     answers = periods.point_in_time(
         table(spark, "number int, key int, time timestamp_ntz", requests),
-        table(spark, "key int, effective_ts timestamp_ntz, expiry_ts timestamp_ntz, v double", history),
+        table(spark, schema, history),
         ["key"],
         "number",
         "time",

@@ -77,9 +77,11 @@ def test_line_ingestion(feed, awkward_dir):
     assert_holds(both, awkward_dir, "SELECT record_id FROM export_records WHERE record_no > 0")
 
 
-def test_order_rollup(feed, awkward_dir):
+def test_order_rollup(spark, feed, awkward_dir):
     job = feed(exports.OrderRollup, "order_lines", "orders")
     assert_holds(job.read(), awkward_dir, streams.STREAM_ORDER_ROLLUP_SQL)
+    assert "RocksDBStateStoreProvider" in Path(job.folder, "checkpoint/offsets/0").read_text()
+    assert not any(spark.conf.get(setting, None) for setting in job.settings)
 
 
 def test_city_revenue(feed, awkward_dir):

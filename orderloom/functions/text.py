@@ -11,6 +11,8 @@ from orderloom.functions.times import time_text
 # 18 digits always fit a bigint.
 _INTEGER = r"\A-?[0-9]{1,18}"
 
+_CSV_FIELD = '"(?:[^"]++|"")*+"(?![^,])|[^,]++'
+
 
 def is_integer(text: Column) -> Column:
     """Whether text is an optional minus and up to 18 digits."""
@@ -51,8 +53,8 @@ def null_if_empty(text: Column) -> Column:
 
 
 def csv_field_count(record: Column) -> Column:
-    """The number of fields in a CSV record; commas inside double quotes are data."""
-    return F.length(F.regexp_replace(record, '"[^"]*"?|[^,"]+', "")) + 1
+    """The number of fields in a CSV record. Only a properly quoted field can hold commas."""
+    return F.length(F.regexp_replace(record, _CSV_FIELD, "")) + 1
 
 
 def value_text(value: Column, kind: DataType) -> Column:

@@ -9,20 +9,40 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.rules import EXPORT_TIME_FORMAT
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_HOUR = 60 * MICROS_PER_MINUTE
 
+_MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
+_EXPORT_TIME_SHAPE = r"\A\d\d [A-Za-z]{3} (?!0000)\d{4} \d\d:\d\d\z"
+
 
 def local_time(value: datetime | date | str) -> Column:
     """A constant local time. A bare date means midnight."""
     return F.lit(str(value)).cast("timestamp_ntz")
 
 
-def parse_time(text: Column, pattern: str, strict: bool = False) -> Column:
+def parse_time(text: Column, pattern: str = EXPORT_TIME_FORMAT, strict: bool = False) -> Column:
     """Read text as a local time. Unreadable text gives null, or fails the job if ``strict``."""
-    # Spark has no lenient parser for local times, so the text is read as UTC, which has no gaps.
-    parser = "to_timestamp" if strict else "try_to_timestamp"
-    instant = F.call_function(parser, F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    time = _export_time(text) if pattern == EXPORT_TIME_FORMAT else _any_time(text, pattern)
+    if not strict:
+        return time
+    complaint = F.concat(F.lit(f"not a time of the form {pattern}: "), text)
+    return F.when(text.isNotNull(), F.coalesce(time, F.raise_error(complaint)))
+
+
+def _export_time(text: Column) -> Column:
+    """Rearranged into ISO form, export times are read alike under every ``timeParserPolicy``."""
+    month = F.find_in_set(F.upper(text.substr(4, 3)), F.lit(_MONTHS)).cast("string")
+    day_and_time = F.concat(text.substr(1, 3), text.substr(13, 5))
+    iso = F.concat_ws("-", text.substr(8, 4), month, day_and_time)
+    return F.when(text.rlike(_EXPORT_TIME_SHAPE), iso.try_cast("timestamp_ntz"))
+
+
+def _any_time(text: Column, pattern: str) -> Column:
+    """Spark has no lenient parser for local times, so they are read as UTC, which has no gaps."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), local_time("1970-01-01"))
 
 

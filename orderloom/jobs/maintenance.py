@@ -24,6 +24,7 @@ from orderloom.rules import ORDER_KEY
 from orderloom.session import run_together
 from orderloom.sources.history import Commit
 from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.views import Relation, rows_from
 from orderloom.sources.workspace import materialize
 
 # Added to a table that takes the feed in portions: it decides between changes at one instant.
@@ -42,9 +43,9 @@ def prune_orders(orders: DataFrame) -> Change:
     return delete_where(orders, too_old | (F.col("status") != rules.DELIVERED))
 
 
-def synchronise(orders: DataFrame, extract: DataFrame) -> Change:
-    """Make the table equal to a full extract."""
-    return merge_sync(orders, extract, [ORDER_KEY])
+def synchronise(orders: Relation, extract: Relation) -> Change:
+    """Make the orders equal to a full extract. Each is a DataFrame, a table or a view's name."""
+    return merge_sync(rows_from(orders), rows_from(extract), [ORDER_KEY])
 
 
 def mark_refunds(orders: DataFrame, extract: DataFrame) -> Change:

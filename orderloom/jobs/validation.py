@@ -120,6 +120,12 @@ def check_files(records: DataFrame) -> DataFrame:
     )
 
 
+def without_resent_files(records: DataFrame) -> DataFrame:
+    """The records of all files but those that ``check_files`` finds to be copies of another."""
+    resent = check_files(records).where(F.col("copy_of").isNotNull()).select("file_name")
+    return lookup(records, materialize(resent, "resent-files"), ["file_name"], "left_anti")
+
+
 def _sequence_fingerprint(digest: Column, place: Column) -> Column:
     """A 240-bit aggregate of which digest stands at which place, that tasks can sum in parts."""
     placed = F.sha2(F.concat(digest, place.cast("string").cast("binary")), 256)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.times import parse_time
 from orderloom.operators.joins import lookup
-from orderloom.rules import EXPORT_TIME_FORMAT, LINE_DEFAULTS
+from orderloom.rules import LINE_DEFAULTS
 from orderloom.sources.workspace import materialize
 
 _MEDIAN_ACCURACY = 1000
@@ -15,7 +15,7 @@ _MEDIAN_ACCURACY = 1000
 
 def sold_at() -> Column:
     """When a line was ordered; null if its time cannot be read."""
-    return parse_time(F.col("create_time"), EXPORT_TIME_FORMAT)
+    return parse_time(F.col("create_time"))
 
 
 def _family() -> Column:

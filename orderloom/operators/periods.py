@@ -1,4 +1,4 @@
-"""Questions about type 2 history. None assumes that the history is sound."""
+"""Querying, auditing and repairing type 2 history. Nothing here assumes that it is sound."""
 
 from collections.abc import Sequence
 
@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from orderloom.functions.logic import sum_or_zero
 from orderloom.functions.times import local_time, micros_between
 from orderloom.operators.joins import lookup
-from orderloom.operators.scd import EFFECTIVE, EXPIRY, IS_CURRENT
-from orderloom.operators.timeline import Timeline, max_before, sum_before
+from orderloom.operators.mutations import ACTION, INSERT, Change, delete_where
+from orderloom.operators.scd import EFFECTIVE, EXPIRY, IS_CURRENT, PERIOD_COLUMNS, period_columns
+from orderloom.operators.timeline import Timeline, following, max_before, sum_before
 from orderloom.rules import OPEN_END
 from orderloom.sources.workspace import materialize
 
@@ -144,6 +145,28 @@ def audit_periods(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where((F.col("n_current") != 1) | (worst > 0))
 
 
+def repair_history(history: DataFrame, keys: Sequence[str]) -> Change:
+    """Replace the rows of keys that fail ``audit_periods``, trusting only their start times.
+
+    Empty periods are dropped. Of periods that start together the longest stays, and of equally long
+    ones the one with the greatest values. Each then lasts until the next begins, and a key's last
+    period is its current one.
+    """
+    faulty = materialize(audit_periods(history, keys).select(*keys, "n_rows"), "faulty-keys")
+    marked = lookup(history, faulty.withColumnRenamed("n_rows", "_faulty"), keys)
+    is_faulty = F.col("_faulty").isNotNull()
+
+    others = [column for column in history.columns if column not in PERIOD_COLUMNS]
+    lasting = marked.where(is_faulty & (F.col(EXPIRY) > F.col(EFFECTIVE)))
+    timeline = Timeline(history, keys, [EFFECTIVE])
+    starts = timeline.break_ties(lasting, [EXPIRY, *others])
+    mended = timeline.scan(starts, _end=following(F.col(EFFECTIVE))).select(
+        F.lit(INSERT).alias(ACTION), *others, *period_columns(F.col(EFFECTIVE), F.col("_end"))
+    )
+    cleared = delete_where(marked, is_faulty).rows.drop("_faulty")
+    return Change("REPAIR", cleared.unionByName(mended))
+
+
 def daily_balance(history: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:
     """Per ``day`` and group, ``n_rows`` valid at 00:00 and the ``total`` of their amounts.
 

@@ -112,7 +112,7 @@ def scd2_build(
         *tracked,
         (F.col("_to_come") - F.coalesce("_next._to_come", F.lit(-1))).alias("n_changes"),
         *[F.col("_next")[column].alias(f"next_{column}") for column in tracked],
-        *_period(F.col(time), F.col("_next")[time]),
+        *period_columns(F.col(time), F.col("_next")[time]),
     )
 
 
@@ -157,7 +157,7 @@ def scd2_apply(
         *keys,
         *fed,
         *[F.coalesce(column, F.col("_heritage")[column]).alias(column) for column in inherited],
-        *_period(F.col(EFFECTIVE), F.col("_end")),
+        *period_columns(F.col(EFFECTIVE), F.col("_end")),
     )
     return Change("MERGE", _closed_rows(dimension).unionByName(periods))
 
@@ -243,6 +243,15 @@ def scd3_apply(
     return result.select(*dimension.columns)
 
 
+def period_columns(start: Column, end: Column) -> list[Column]:
+    """The three type 2 columns of a period. One without an end is current."""
+    return [
+        end.isNull().cast("int").alias(IS_CURRENT),
+        start.alias(EFFECTIVE),
+        F.coalesce(end, local_time(OPEN_END)).alias(EXPIRY),
+    ]
+
+
 def periods_as_text(dimension: DataFrame) -> DataFrame:
     """Show both ends of each period as text, since year 9999 is beyond what pandas can hold."""
     return dimension.withColumns({c: time_text(F.col(c)) for c in (EFFECTIVE, EXPIRY)})
@@ -257,11 +266,3 @@ def _with_stored(stored: DataFrame, feed: DataFrame) -> DataFrame:
     return stored.withColumn(_STORED, F.lit(True)).unionByName(
         feed.withColumn(_STORED, F.lit(False)), allowMissingColumns=True
     )
-
-
-def _period(start: Column, end: Column) -> list[Column]:
-    return [
-        end.isNull().cast("int").alias(IS_CURRENT),
-        start.alias(EFFECTIVE),
-        F.coalesce(end, local_time(OPEN_END)).alias(EXPIRY),
-    ]

@@ -218,6 +218,23 @@ SCD2_INTERVAL_AUDIT_SQL = f"""
     HAVING n_current <> 1 OR n_empty + n_bad_flags + n_gaps + n_overlaps > 0"""
 
 
+def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mend the gaps, overlaps and wrong flags of stored type 2 history, as a new version."""
+    history = adopted_table(spark, data_dir, "order_history")
+    history.apply(partial(periods.repair_history, keys=[ORDER_KEY]))
+    return periods_as_text(history.read())
+
+
+SCD2_REPAIR_SQL = f"""
+    WITH starts AS (
+        SELECT DISTINCT ON (purchase_order_id, effective_ts) *, effective_ts AS start
+        FROM order_history WHERE expiry_ts > effective_ts
+        ORDER BY expiry_ts DESC, COLUMNS(* EXCLUDE (is_current)) DESC NULLS LAST)
+    SELECT * EXCLUDE (is_current, effective_ts, expiry_ts, start),
+           {sql.period("start", "purchase_order_id")}
+    FROM starts"""
+
+
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive customers from orders, with their latest contact details and previous city."""
     customers = dimensions.customer_dimension(load_table(spark, data_dir, "purchase_orders"))

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs.lines import store_clean_lines
 from orderloom.jobs.orders import LEGACY_RULES, build_orders, load_orders, load_records
 from orderloom.jobs.report_pack import pack_overview, write_report_pack
+from orderloom.jobs.validation import without_resent_files
 from orderloom.jobs.warehouse import run_warehouse
 from orderloom.plans import shared_sql as sql
 from orderloom.sources.parquet import load_table
@@ -30,21 +31,42 @@ def build_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 BUILD_PURCHASE_ORDERS_SQL = f"SELECT * FROM {sql.BUILT_ORDERS}"
 
 
-def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw CSV records into a new order table, setting the bad ones aside."""
-    records = load_table(spark, data_dir, "export_records")
-    orders = load_records(records, new_folder(spark, "loaded-orders")).read()
+def _loaded_orders(records: DataFrame) -> DataFrame:
+    orders = load_records(records, new_folder(records.sparkSession, "loaded-orders")).read()
     amounts = ["total_payment", "total_discount"]
     return orders.select("source_order_id", "status", "city", "phone", "created_at", *amounts)
 
 
-LOAD_EXPORT_FILES_SQL = f"""
+_LOADED_ORDERS = f"""
     SELECT order_number AS source_order_id, max(status) AS status, max(shipping_address3) AS city,
            {sql.padded("max(billing_phone)")} AS phone,
            max({sql.parsed("create_time")}) AS created_at,
            {sql.total("unit_price + shipping_fee")} AS total_payment,
            {sql.total("seller_discount_total")} AS total_discount
-    FROM {sql.CLEAN_RECORD_LINES} GROUP BY order_number"""
+    FROM {sql.CLEAN_RECORD_LINES}"""
+
+
+def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw CSV records into a new order table, setting the bad ones aside."""
+    return _loaded_orders(load_table(spark, data_dir, "export_records"))
+
+
+LOAD_EXPORT_FILES_SQL = f"{_LOADED_ORDERS} GROUP BY order_number"
+
+
+def load_distinct_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load raw CSV records, leaving out resent files, which would double their orders' amounts."""
+    return _loaded_orders(without_resent_files(load_table(spark, data_dir, "export_records")))
+
+
+LOAD_DISTINCT_EXPORT_FILES_SQL = f"""
+    {_LOADED_ORDERS}
+    WHERE file_name IN (
+        SELECT min(file_name)
+        FROM (SELECT file_name, list(record_text ORDER BY record_no, record_id) AS content
+              FROM export_records WHERE record_no > 0 GROUP BY file_name)
+        GROUP BY content)
+    GROUP BY order_number"""
 
 
 def build_orders_as_written(spark: SparkSession, data_dir: str) -> DataFrame:

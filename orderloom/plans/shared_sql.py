@@ -13,7 +13,7 @@ def present(column: str) -> str:
 def parsed(text: str) -> str:
     """Export time text as a timestamp, or null."""
     shape = r"\d\d [A-Za-z]{3} \d{4} \d\d:\d\d"
-    return f"""CASE WHEN regexp_full_match({text}, '{shape}')
+    return f"""CASE WHEN regexp_full_match({text}, '{shape}') AND {text} NOT LIKE '% 0000 %'
                THEN try_strptime({text}, '%d %b %Y %H:%M') END"""
 
 

@@ -123,7 +123,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
     text, number = F.col("text"), F.col("number")
     present = F.when(~text.isin("", *rules.NULL_TOKENS), text)
     is_time = F.col("column_name").isin(*rules.LINE_TIMES)
-    unreadable = F.when(is_time, parse_time(present, rules.EXPORT_TIME_FORMAT).isNull())
+    unreadable = F.when(is_time, parse_time(present).isNull())
 
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))
@@ -175,7 +175,7 @@ def default_fill_impact(raw: DataFrame) -> DataFrame:
 
     from_defaults = filled("unit_price") + filled("shipping_fee")
     total = sum_or_zero("unit_price") + sum_or_zero("shipping_fee") + from_defaults
-    created = parse_time(F.col("create_time"), rules.EXPORT_TIME_FORMAT)
+    created = parse_time(F.col("create_time"))
     return (
         usable_lines(raw)
         .groupBy(month_start(created).alias("order_month"))

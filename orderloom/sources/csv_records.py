@@ -4,11 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from orderloom.functions.text import whole_number
+from orderloom.functions.text import csv_field_count, whole_number
 from orderloom.sources.csv_files import QUOTING
 
 _UNPARSED = "_unparsed"
 
+# On a record with more fields than this, Spark's parser fails the job even in permissive mode.
+_PARSER_FIELD_LIMIT = 20_480
+
 
 def split_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Split each data record into text columns named by the schema, by position.
@@ -17,18 +20,20 @@ def split_records(records: DataFrame, schema: StructType) -> DataFrame:
     otherwise says what is wrong with it. Each record is parsed alone, so one cannot spoil another.
     """
     text = F.col("record_text")
-    fields = F.from_csv(
-        text,
-        ", ".join(f"`{name}` string" for name in [*schema.names, _UNPARSED]),
-        {**QUOTING, "columnNameOfCorruptRecord": _UNPARSED},
-    )
+    is_safe = (F.octet_length(text) < _PARSER_FIELD_LIMIT) | (csv_field_count(text) == len(schema))
+    one_field_too_many = "," * len(schema)
+    parsable = F.when(is_safe, text).otherwise(one_field_too_many)
+    as_text = ", ".join(f"`{name}` string" for name in [*schema.names, _UNPARSED])
+    options = {**QUOTING, "columnNameOfCorruptRecord": _UNPARSED}
+    # Unpacked from a one-element array, the record is parsed once. As a plain column, every later
+    # filter on a field would be pushed below it with a parse of its own.
+    fields = F.transform(F.array(parsable), lambda record: F.from_csv(record, as_text, options))
+
     is_misshapen = F.col(_UNPARSED).isNotNull()
     reason = F.when(text == "", "blank record").when(is_misshapen, f"not {len(schema)} fields")
-    # Behind a generator the record is parsed once; as a projection, every later filter on a field
-    # would be pushed below it with a parse of its own.
     return (
         records.where(F.col("record_no") > 0)
-        .select("*", F.inline(F.array(fields)))
+        .select("*", F.inline(fields))
         .withColumn("reason", reason)
         .drop(_UNPARSED)
     )

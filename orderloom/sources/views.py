@@ -3,7 +3,18 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from orderloom.sources.versioned import VersionedTable
+
+Relation = DataFrame | VersionedTable | str
+
+
+def rows_from(relation: Relation) -> DataFrame:
+    """The rows of a DataFrame, of a table's newest version, or of the active session's view."""
+    if isinstance(relation, str):
+        return SparkSession.active().table(relation)
+    return relation.read() if isinstance(relation, VersionedTable) else relation
 
 
 @contextmanager

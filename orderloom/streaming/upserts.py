@@ -22,7 +22,8 @@ class UpsertTable:
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], max_patches: int = MAX_PATCHES
     ):
-        self.versions = VersionedTable(spark, path)
+        # Not at the path itself, where a plain read would mistake replaced rows for live ones.
+        self.versions = VersionedTable(spark, f"{path}/layers")
         self.keys = list(keys)
         self.max_patches = max_patches
 

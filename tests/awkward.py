@@ -54,6 +54,7 @@ PHONES = [None, 7, 912345678, 912345678, 912345678, 1234567890, 84912345678]
 TIME_TEXTS = [None, "", "NaT", "31 Jan 2021 10:00", "01 Feb 2021 09:00", "14 Mar 2021 02:30"]
 TIME_TEXTS += ["29 FEB 2020 23:59", "05 jun 2022 00:00", "31 Feb 2019 10:15", "7 Mar 2019 10:15"]
 TIME_TEXTS += ["07 March 2019 10:15", "07 Mar 2019 24:00", "07 Mar 2019 10:15 ", "07 Mar 2019"]
+TIME_TEXTS += ["07 Mar 2019 10:60", "00 Mar 2019 10:15", "07 Xyz 2019 10:15", "01 Jan 0000 00:00"]
 TIMES = [None, NO_DELIVERY, *SKIPPED_HOURS, datetime(2020, 2, 29), datetime(2021, 1, 31, 23, 59)]
 TIMES += [DIMENSION_START - TICK, DIMENSION_START, DIMENSION_START + TICK, datetime(2023, 10, 1)]
 TIMES += [datetime(2022, 3, 10) + timedelta(hours=12 * step) for step in range(16)]

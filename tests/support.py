@@ -93,7 +93,7 @@ def crash_before_commit(table_name: str, version: int | None = None):
     publish = TableHistory.publish
 
     def publish_or_crash(history, commit):
-        if Path(history.path).name == table_name and version in (None, commit.version):
+        if table_name in Path(history.path).parts[-2:] and version in (None, commit.version):
             raise OSError("staged crash")
         return publish(history, commit)
 

@@ -5,8 +5,10 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.text import csv_field_count
 from orderloom.jobs.lines import read_line_files
 from orderloom.rules import OPEN_END
 from orderloom.schemas import EXPORT_RECORDS
@@ -54,17 +56,18 @@ def test_an_export_has_headers_and_never_replaces_another(spark, tmp_path, expor
 
 
 def test_records_split_into_the_fields_they_were_made_from(spark):
-    texts = mangled_texts(6000)
+    texts = ["x", '",' * 50_000, "y", *mangled_texts(6000)]
     fields = list(zip(texts[0::3], texts[1::3], texts[2::3]))
     records = as_records(spark, map(csv_record, fields))
     split = csv_records.split_records(records, StructType.fromDDL("a string, b string, c string"))
+    assert set(rows_of(records.select(csv_field_count(F.col("record_text"))))) == {(3,)}
     assert rows_of(split, "record_id", "a", "b", "c", "reason") == [
         (n, *[field or None for field in row], None) for n, row in enumerate(fields)
     ]
 
 
 def test_a_broken_record_is_set_aside_and_spoils_no_other(spark):
-    texts = ['"open,1', "x,155000.0", "", "x,1,2", "x,free", "x", '"",-007']
+    texts = ['"open,1', "x,155000.0", "", "x,1,2", "x,free", "x", '"",-007', 'a"' + "," * 30_000]
     schema = StructType.fromDDL("name string, amount long")
     parsed = csv_records.parse_records(as_records(spark, texts), schema)
     assert rows_of(csv_records.accepted(parsed), "record_id", "name", "amount") == [
@@ -73,7 +76,7 @@ def test_a_broken_record_is_set_aside_and_spoils_no_other(spark):
         (6, None, -7),
     ]
     assert rows_of(csv_records.quarantined(parsed), "record_id", "file_name", "record_text") == [
-        (n, "f.csv", texts[n]) for n in (0, 2, 3, 5)
+        (n, "f.csv", texts[n]) for n in (0, 2, 3, 5, 7)
     ]
 
 

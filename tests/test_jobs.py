@@ -86,6 +86,14 @@ def test_maintenance_commits_one_version_per_change(load, tmp_path):
     assert copy.read().count() == copy.describe().num_rows
 
 
+def test_synchronising_takes_stored_tables_and_view_names(spark, load, tmp_path):
+    stored, extract = VersionedTable(spark, str(tmp_path)), load("order_extract").distinct()
+    stored.create(load("purchase_orders"))
+    extract.createOrReplaceTempView("extract")
+    assert rows_of(maintenance.synchronise(stored, "extract").result()) == rows_of(extract)
+    assert rows_of(maintenance.synchronise("extract", stored).result()) == rows_of(stored.read())
+
+
 def test_loading_an_export_twice_changes_nothing_and_keys_stay_unique(spark, load, tmp_path):
     table = VersionedTable(spark, str(tmp_path))
     table.create(load("purchase_orders"))

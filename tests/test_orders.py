@@ -3,13 +3,14 @@
 from datetime import date, datetime
 
 import pytest
-from pyspark.errors import DateTimeException
+from pyspark.errors import SparkRuntimeException
 
 from orderloom import rules
 from orderloom.jobs.lines import clean_lines, store_clean_lines
 from orderloom.jobs.orders import LEGACY_RULES, BuildRules, build_orders, load_orders, load_records
 from orderloom.operators import cleaning, rollup
 from orderloom.schemas import ORDER_LINES, PURCHASE_ORDERS
+from orderloom.session import session_settings
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.parquet import load_table
 from tests.support import rows_of, table
@@ -54,7 +55,8 @@ def test_input_without_a_needed_column_is_refused(spark):
         build_orders(lines(spark, {}).drop("status", "pay_method", "item_name"))
 
 
-def test_times_are_read_exactly_and_without_a_zone(spark):
+@pytest.mark.parametrize("policy", ["CORRECTED", "EXCEPTION", "LEGACY"])
+def test_times_are_read_exactly_and_without_a_zone(spark, policy):
     expected = {
         "14 Mar 2021 02:30": datetime(2021, 3, 14, 2, 30),
         "29 FEB 2020 23:59": datetime(2020, 2, 29, 23, 59),
@@ -66,8 +68,9 @@ def test_times_are_read_exactly_and_without_a_zone(spark):
     }
     texts = table(spark, "text string, time string", [(text, text) for text in expected])
     parsed = cleaning.parse_timestamps(texts, ["time"], rules.EXPORT_TIME_FORMAT)
-    assert dict(parsed.collect()) == expected
-    with pytest.raises(DateTimeException):
+    with session_settings(spark, {"spark.sql.legacy.timeParserPolicy": policy}):
+        assert dict(parsed.collect()) == expected
+    with pytest.raises(SparkRuntimeException, match="not a time of the form"):
         cleaning.parse_timestamps(texts, ["time"], rules.EXPORT_TIME_FORMAT, strict=True).collect()
 
 

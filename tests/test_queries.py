@@ -40,6 +40,7 @@ def test_awkward_tables(name, spark, awkward_dir):
         "scd2_apply_batches",
         "scd2_interval_audit",
         "scd2_point_in_time",
+        "scd2_repair",
         "scd3_apply",
         "status_transitions",
         "stream_stalled_orders",

@@ -5,6 +5,7 @@ from datetime import timedelta
 
 from orderloom.operators import periods, scd
 from orderloom.rules import OPEN_END
+from orderloom.sources.parquet import load_table
 from tests.support import day, in_order, rows_of, table
 
 CHANGES = "key int, at timestamp_ntz, number int, colour string, size int"
@@ -104,6 +105,12 @@ def test_type_3_remembers_each_column_apart_across_batches(spark):
     ]
 
 
+def test_repaired_history_passes_the_audit(spark, awkward_dir):
+    history, keys = load_table(spark, awkward_dir, "order_history"), ["purchase_order_id"]
+    assert not periods.audit_periods(history, keys).isEmpty()
+    assert periods.audit_periods(periods.repair_history(history, keys).result(), keys).isEmpty()
+
+
 def test_point_in_time_on_long_overlapping_history_equals_brute_force(spark, slicing):
     draw = random.Random(0)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
 from orderloom.functions.text import null_if_empty
-from orderloom.jobs.maintenance import pending_batches
+from orderloom.jobs.feed import pending_batches
 from orderloom.operators import scd
 from orderloom.operators.mutations import Change
 from orderloom.operators.ranking import top_per_group
@@ -85,7 +85,7 @@ class BatchedHistory:
             staged, _ = run_together(
                 changes.sparkSession,
                 [
-                    partial(self.dimension.stage, extend, partition=1, batch=number),
+                    partial(self.dimension.stage_change, extend, partition=1, batch=number),
                     partial(self._set_late_aside, batch, number),
                 ],
             )

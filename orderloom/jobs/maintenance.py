@@ -1,6 +1,5 @@
 """Changes to the stored order table. Pass any of them to ``VersionedTable.apply``."""
 
-from collections.abc import Iterator
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -19,17 +18,13 @@ from orderloom.operators.mutations import (
     merge_sync_views,
     update_where,
 )
-from orderloom.operators.scd import scd1_apply, source_is_later
+from orderloom.operators.scd import source_is_later
 from orderloom.rules import ORDER_KEY
 from orderloom.session import run_together
-from orderloom.sources.history import Commit
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.views import Relation, rows_from
 from orderloom.sources.workspace import materialize
 
-# Added to a table that takes the feed in portions: it decides between changes at one instant.
-LAST_CHANGE = "last_change_id"
-
 
 def note_deliveries(orders: DataFrame) -> Change:
     """Set the success note on every delivered order."""
@@ -84,19 +79,6 @@ def upsert_export(orders: DataFrame, raw_lines: DataFrame) -> Change:
     )
 
 
-def apply_changes(orders: DataFrame, changes: DataFrame) -> Change:
-    """Overwrite each order with its latest change, if that is later than the stored row."""
-    feed = changes.withColumnsRenamed({"changed_at": "updated_at", "change_id": LAST_CHANGE})
-    return scd1_apply(orders, feed, [ORDER_KEY], ["updated_at", LAST_CHANGE])
-
-
-def apply_change_batch(orders: DataFrame, changes: DataFrame) -> Change:
-    """``apply_changes`` for one portion of the feed. The order of portions doesn't matter."""
-    if LAST_CHANGE not in orders.columns:
-        orders = orders.withColumn(LAST_CHANGE, F.lit(None).cast("long"))
-    return apply_changes(orders, changes)
-
-
 def double_loads(orders: DataFrame) -> DataFrame:
     """The order numbers stored more than once, with their ``copies`` and the ``survivor``.
 
@@ -118,25 +100,6 @@ def remove_double_loads(orders: DataFrame, found: DataFrame) -> Change:
     return Change(change.operation, change.rows.drop("copies", "survivor"))
 
 
-def pending_batches(table: VersionedTable, changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
-    """The number and the changes of each batch that the table lacks, in ascending order."""
-    for (number,) in sorted(changes.select("batch_no").distinct().collect()):
-        if not table.has_batch(number):
-            yield number, changes.where(F.col("batch_no") == number)
-
-
-def stage_batches(table: VersionedTable, changes: DataFrame) -> Iterator[Commit]:
-    """Write the data of each batch that the table lacks. Publish one before asking for the next."""
-    for number, batch in pending_batches(table, changes):
-        yield table.stage(partial(apply_change_batch, changes=batch), batch=number)
-
-
-def commit_batches(table: VersionedTable, changes: DataFrame) -> None:
-    """Commit each batch of the feed as one version, exactly once however often this is run."""
-    for staged in stage_batches(table, changes):
-        table.publish(staged)
-
-
 def maintain_tables(
     orders: DataFrame, extract: DataFrame, folder: str
 ) -> tuple[VersionedTable, VersionedTable]:

@@ -1,4 +1,4 @@
-"""The join for a large table in which one key may hold much of the data."""
+"""Joins for a large table in which one key may hold much of the data."""
 
 from collections.abc import Sequence
 
@@ -27,3 +27,8 @@ def lookup(
     if condition is not None:
         matches &= condition
     return rows.join(other.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``other``. They need no shuffle if that is small."""
+    return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

@@ -29,8 +29,8 @@ Assignments = Mapping[str, Column | str]
 class Change:
     """Every row of a table, old or new, with what an operation does to it in ``_action``.
 
-    ``keep`` marks a row that the operation passed over, and ``same`` one that it assigned the
-    values it had already. Deleted rows show their old values and all others their new ones.
+    ``keep`` marks a row that the operation passed over, and ``same`` one that a synchronisation
+    found up to date. Deleted rows show their old values and all others their new ones.
     """
 
     operation: str
@@ -41,7 +41,7 @@ class Change:
         return self.rows.where(F.col(ACTION) != DELETE).drop(ACTION)
 
     def written(self) -> DataFrame:
-        """Only the rows that are new or have new values."""
+        """Only the inserted and the updated rows."""
         return self.rows.where(F.col(ACTION).isin(INSERT, UPDATE)).drop(ACTION)
 
     def report(self) -> DataFrame:
@@ -123,7 +123,7 @@ def merge(
     action = (
         F.when(is_new, INSERT)
         .when(is_gone, DELETE if delete_unmatched else KEEP)
-        .when(assigned, F.when(F.col("new") == old, SAME).otherwise(UPDATE))
+        .when(assigned, UPDATE)
         .otherwise(KEEP)
     )
     return Change("MERGE", pairs.withColumn("new", new).select(action.alias(ACTION), "new.*"))
@@ -132,7 +132,9 @@ def merge(
 def merge_sync(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Change:
     """Make the target equal to the source: overwrite, insert and delete in one merge."""
     everything = from_source(target.columns)
-    return merge(target, source, keys, everything, everything, delete_unmatched=True)
+    source, differs = source.select(target.columns), F.col("source") != F.col("target")
+    change = merge(target, source, keys, everything, everything, differs, delete_unmatched=True)
+    return Change(change.operation, change.rows.replace(KEEP, SAME, subset=[ACTION]))
 
 
 def merge_sync_views(

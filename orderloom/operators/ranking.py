@@ -28,15 +28,15 @@ def latest_per_key(
 
 
 def top_per_group(
-    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column], n: int, name: str = "place"
 ) -> DataFrame:
-    """The first ``n`` rows of each group, numbered from 1 in ``place``.
+    """The first ``n`` rows of each group, numbered from 1 in a column of the given name.
 
     For ``n`` up to 1000, Spark applies the cut in every task before the shuffle, so a large group
     sends ``n`` rows per task and not all of them.
     """
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
-    return rows.withColumn("place", place).where(F.col("place") <= n)
+    return rows.withColumn(name, place).where(F.col(name) <= n)
 
 
 def sample_rows(

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import dimensions
-from orderloom.jobs.maintenance import apply_changes, note_deliveries
+from orderloom.jobs.feed import apply_changes
+from orderloom.jobs.maintenance import note_deliveries
 from orderloom.operators import periods, scd
 from orderloom.operators.scd import PERIOD_COLUMNS, periods_as_text
 from orderloom.plans import shared_sql as sql

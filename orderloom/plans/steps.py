@@ -240,8 +240,7 @@ def merge_assign(spark: SparkSession, data_dir: str) -> DataFrame:
 
 MERGE_ASSIGN_SQL = f"""
     SELECT CASE WHEN o.purchase_order_id IS NULL THEN 'insert'
-                WHEN e.purchase_order_id IS NULL THEN 'keep'
-                WHEN o.refund_status = 'No refund' THEN 'same' ELSE 'update' END AS action,
+                WHEN e.purchase_order_id IS NULL THEN 'keep' ELSE 'update' END AS action,
            count(*) AS n_orders
     FROM purchase_orders o FULL JOIN {sql.EXTRACT} e USING (purchase_order_id) GROUP BY ALL"""
 

@@ -7,12 +7,14 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
 from orderloom.jobs import maintenance
+from orderloom.jobs.feed import FedOrders, pending_batches
 from orderloom.operators.differences import column_differences, restatement
 from orderloom.plans import shared_sql as sql
 from orderloom.plans.tables import adopted_table, created_table
 from orderloom.rules import DELIVERED, ORDER_KEY
-from orderloom.sources.parquet import load_table
+from orderloom.sources.parquet import load_table, table_path
 from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.workspace import new_folder
 
 
 def _maintained_orders(spark: SparkSession, data_dir: str) -> VersionedTable:
@@ -144,14 +146,18 @@ REVENUE_ACROSS_VERSIONS_SQL = f"""
 def resume_batch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commit the feed batch by batch across a stop before the last commit; measure each version."""
     changes = load_table(spark, data_dir, "order_changes")
-    interrupted = adopted_table(spark, data_dir)
-    last_batch = changes.agg(F.max("batch_no")).first()[0]
-    for staged in maintenance.stage_batches(interrupted, changes):
-        if staged.batch != last_batch:
-            interrupted.publish(staged)
-
-    table = VersionedTable(spark, interrupted.path)
-    maintenance.commit_batches(table, changes)
+    open_table = partial(
+        FedOrders, spark, new_folder(spark, "fed-orders"), table_path(data_dir, "purchase_orders")
+    )
+    interrupted = open_table()
+    batches = dict(pending_batches(interrupted.versions, changes))
+    for number, batch in batches.items():
+        staged = interrupted.stage_batch(batch, number)
+        if number < max(batches):
+            interrupted.versions.publish(staged)
+
+    table = open_table()
+    table.catch_up(changes)
     measures = [
         table.read(commit.version).agg(
             F.lit(commit.version).cast("long").alias("version"),
@@ -160,7 +166,7 @@ def resume_batch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_if(F.col("status") == DELIVERED).alias("delivered"),
             sum_or_zero("total_payment").alias("total"),
         )
-        for commit in table.commits()
+        for commit in table.versions.commits()
     ]
     return reduce(DataFrame.union, measures)
 

@@ -54,19 +54,22 @@ class TableHistory:
 
     def exists(self) -> bool:
         """Whether any version has been committed."""
-        return self.version_count() > 0
+        return self._versions_seen > 0 or self.version_count() > 0
 
     def require_absent(self) -> None:
         """Fail if the table exists."""
         if self.exists():
             raise FileExistsError(f"there is a table at {self.path} already")
 
-    def newest_version(self) -> int:
-        """The number of the newest version. Fails if the table doesn't exist."""
-        count = self.version_count()
-        if count == 0:
+    def require_present(self) -> None:
+        """Fail if the table doesn't exist."""
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.path}")
-        return count - 1
+
+    def newest_version(self) -> int:
+        """The number of the newest version."""
+        self.require_present()
+        return self.version_count() - 1
 
     def describe(self, version: int | None = None) -> Commit:
         """The record of a version, by default the newest."""

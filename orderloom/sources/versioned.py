@@ -98,44 +98,28 @@ class VersionedTable(TableHistory):
 
     def overwrite(self, rows: DataFrame, operation: str = "WRITE", **details) -> Commit:
         """Commit rows as the table's whole new content, creating the table if need be."""
-        draft = self._draft(**details)
-        written = self._write(replace(draft, num_rows=0, folders=[]), insert_all(rows, operation))
-        return self.publish(replace(written, rows_deleted=draft.num_rows))
+        return self.publish(self.stage_overwrite(rows, operation, **details))
 
     def append(self, rows: DataFrame, **details) -> Commit:
         """Add rows without rewriting the stored ones, creating the table if need be.
 
         The rows need all stored columns. They may bring new ones, which are null in older rows.
         """
-        draft = self._draft(**details)
-        stored = StructType.fromJson(draft.schema) if draft.schema else []
-        absent = {f.simpleString() for f in stored} - {f.simpleString() for f in rows.schema}
-        if absent:
-            raise ValueError(f"rows for {self.path} lack {', '.join(sorted(absent))}")
-        return self.publish(self._write(draft, insert_all(rows, "APPEND")))
+        return self.publish(self.stage_append(rows, **details))
 
-    def apply(self, make_change: MakeChange, **options) -> Commit:
-        """Commit an update, delete or merge. The arguments are those of ``stage``."""
-        return self.publish(self.stage(make_change, **options))
-
-    def stage(
+    def apply(
         self,
         make_change: MakeChange,
         partition: int | str | None = None,
         keep_actions: bool = False,
         **details,
     ) -> Commit:
-        """Write the data of the next version, but leave it invisible until ``publish``.
+        """Commit an update, delete or merge.
 
         ``make_change`` gets the newest rows, or only those of one ``partition``. With
         ``keep_actions``, what happened to each row is stored for ``read_change`` in the same pass.
         """
-        self.newest_version()
-        draft = self._draft(**details)
-        affected = _folders_of(draft, partition)
-        change = make_change(self.read_folders(draft, affected))
-        untouched = [folder for folder in draft.folders if folder not in affected]
-        return self._write(replace(draft, folders=untouched), change, keep_actions)
+        return self.publish(self.stage_change(make_change, partition, keep_actions, **details))
 
     def restore(self, version: int, **details) -> Commit:
         """Make an earlier version the newest again. No data is copied and no history is lost."""
@@ -152,6 +136,36 @@ class VersionedTable(TableHistory):
             )
         )
 
+    def stage_overwrite(self, rows: DataFrame, operation: str = "WRITE", **details) -> Commit:
+        """Write the data of ``overwrite``, but leave it invisible until ``publish``."""
+        draft = self._draft(**details)
+        written = self._write(replace(draft, num_rows=0, folders=[]), insert_all(rows, operation))
+        return replace(written, rows_deleted=draft.num_rows)
+
+    def stage_append(self, rows: DataFrame, **details) -> Commit:
+        """Write the data of ``append``, but leave it invisible until ``publish``."""
+        draft = self._draft(**details)
+        stored = StructType.fromJson(draft.schema) if draft.schema else []
+        absent = {f.simpleString() for f in stored} - {f.simpleString() for f in rows.schema}
+        if absent:
+            raise ValueError(f"rows for {self.path} lack {', '.join(sorted(absent))}")
+        return self._write(draft, insert_all(rows, "APPEND"))
+
+    def stage_change(
+        self,
+        make_change: MakeChange,
+        partition: int | str | None = None,
+        keep_actions: bool = False,
+        **details,
+    ) -> Commit:
+        """Write the data of ``apply``, but leave it invisible until ``publish``."""
+        self.require_present()
+        draft = self._draft(**details)
+        affected = _folders_of(draft, partition)
+        change = make_change(self.read_folders(draft, affected))
+        untouched = [folder for folder in draft.folders if folder not in affected]
+        return self._write(replace(draft, folders=untouched), change, keep_actions)
+
     def _write(self, draft: Commit, change: Change, keep_actions: bool = False) -> Commit:
         """Add a change's rows to a draft in a new folder, counting its actions in the same pass."""
         action, counts = F.col(ACTION), Observation()

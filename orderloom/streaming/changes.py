@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
 from orderloom.functions.times import hour_start
-from orderloom.jobs.maintenance import apply_change_batch
-from orderloom.operators.joins import lookup
+from orderloom.jobs.feed import FedOrders
+from orderloom.operators.joins import lookup, with_keys_in
 from orderloom.operators.ranking import latest_per_key
 from orderloom.operators.scd import PERIOD_COLUMNS, usable_changes
 from orderloom.operators.timeline import Timeline, previous
 from orderloom.reports.lifecycle import status_runs
 from orderloom.rules import CANCELED, CHANGE_ORDER, OPEN_STATUSES, ORDER_KEY
+from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.views import cached_scan
 from orderloom.streaming.runner import StreamJob
-from orderloom.streaming.upserts import UpsertTable
 
 LATE_AFTER = timedelta(hours=24)
 STALLED_AFTER = timedelta(hours=72)
@@ -34,11 +34,6 @@ def _usable(stream: DataFrame, *values: str) -> DataFrame:
     )
 
 
-def _touched(stored: DataFrame, rows: DataFrame, key: str = ORDER_KEY) -> DataFrame:
-    """The stored rows that a micro-batch concerns. For a small batch, that takes no shuffle."""
-    return lookup(stored, rows.select(key).distinct(), [key], "left_semi")
-
-
 def _added_up(report: VersionedTable, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stored report of counts and sums, with further contributions added to it."""
     figures = [column for column in additions.columns if column not in keys]
@@ -65,7 +60,7 @@ class CityRevenue(StreamJob):
         if self.orders.has_batch(batch):
             return
         arrived = latest_per_key(rows, [ORDER_KEY], CHANGE_ORDER)
-        known = _touched(self.orders.read_or_empty(arrived), rows)
+        known = self.orders.fetch(rows) if self.orders.versions.exists() else arrived.limit(0)
         stored = known.select(ORDER_KEY, F.struct("*").alias("old"))
         old = F.col("old")
         # Nulls sort first, so any change is newer than an order that isn't stored.
@@ -114,7 +109,7 @@ class HourlyChanges(StreamJob):
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
         if self.seen.has_batch(batch):
             return
-        seen = _touched(self.seen.read_or_empty(rows.select("change_id")), rows, "change_id")
+        seen = with_keys_in(self.seen.read_or_empty(rows.select("change_id")), rows, ["change_id"])
         with cached_scan(rows.distinct().join(seen, "change_id", "left_anti")) as fresh:
             # The figures go first: once the messages are noted as seen, none is fresh any more.
             if not self.figures.has_batch(batch):
@@ -131,14 +126,11 @@ class OrderUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial_orders: str):
         super().__init__(spark, folder)
-        self.orders = UpsertTable(spark, f"{folder}/orders", [ORDER_KEY])
-        if not self.orders.versions.exists():
-            self.orders.versions.adopt(initial_orders)
+        self.orders = FedOrders(spark, f"{folder}/orders", initial_orders)
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
         if not self.orders.has_batch(batch):
-            change = apply_change_batch(_touched(self.orders.read(), rows), rows)
-            self.orders.upsert(change.written(), batch)
+            self.orders.versions.publish(self.orders.stage_batch(rows, batch))
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -162,7 +154,7 @@ class _LoggedChanges(StreamJob):
         version = self.log.newest_version()
         if version == 0:
             return rows
-        return rows.unionByName(_touched(self.log.read(version - 1), rows))
+        return rows.unionByName(with_keys_in(self.log.read(version - 1), rows, [ORDER_KEY]))
 
 
 class StatusHistory(_LoggedChanges):

@@ -9,10 +9,10 @@ from orderloom.jobs.lines import clean_lines, screen_records
 from orderloom.jobs.orders import export_orders
 from orderloom.session import run_together
 from orderloom.sources.csv_records import accepted, quarantined
+from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.views import cached_scan
 from orderloom.streaming.runner import StreamJob
-from orderloom.streaming.upserts import UpsertTable
 
 
 class LineIngestion(StreamJob):

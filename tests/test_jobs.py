@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.jobs import dimensions, maintenance, report_pack, validation
+from orderloom.jobs import dimensions, feed, maintenance, report_pack, validation
 from orderloom.jobs.warehouse import run_warehouse
 from orderloom.operators import scd
 from orderloom.plans.dimensions import SCD2_APPLY_BATCHES_SQL
@@ -14,7 +14,7 @@ from orderloom.plans.loading import ORDER_WAREHOUSE_RUN_SQL
 from orderloom.reports import quality
 from orderloom.rules import ORDER_KEY, TRACKED_COLUMNS
 from orderloom.schemas import PURCHASE_ORDERS
-from orderloom.sources.parquet import load_table
+from orderloom.sources.parquet import load_table, table_path
 from orderloom.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql, crash_before_commit, rows_of
 
@@ -104,19 +104,20 @@ def test_loading_an_export_twice_changes_nothing_and_keys_stay_unique(spark, loa
     assert len(set(rows_of(table.read(), ORDER_KEY)) - {(None,)}) == second.num_rows
 
 
-def test_batches_are_committed_once_and_end_where_the_whole_feed_does(spark, load, tmp_path):
-    orders, changes = load("purchase_orders"), load("order_changes")
-    table = VersionedTable(spark, f"{tmp_path}/orders")
-    table.create(orders)
+def test_batches_are_committed_once_and_end_where_the_whole_feed_does(
+    spark, load, awkward_dir, tmp_path
+):
+    changes = load("order_changes")
+    orders = feed.FedOrders(spark, f"{tmp_path}/orders", table_path(awkward_dir, "purchase_orders"))
     with crash_before_commit("orders", version=2):
-        maintenance.commit_batches(table, changes)
-    assert (table.version_count(), len(table.uncommitted_folders())) == (2, 1)
-
-    maintenance.commit_batches(table, changes)
-    maintenance.commit_batches(table, changes)
-    assert [commit.batch for commit in table.commits()] == [None, 0, 2, 7]
-    at_once = maintenance.apply_changes(orders, changes).result()
-    assert rows_of(table.read().drop(maintenance.LAST_CHANGE)) == rows_of(at_once)
+        orders.catch_up(changes)
+    assert (orders.versions.version_count(), len(orders.versions.uncommitted_folders())) == (2, 1)
+
+    orders.catch_up(changes)
+    orders.catch_up(changes)
+    assert [commit.batch for commit in orders.versions.commits()] == [None, 0, 2, 7]
+    at_once = feed.apply_changes(load("purchase_orders"), changes).result()
+    assert rows_of(orders.read().drop(feed.LAST_CHANGE)) == rows_of(at_once)
 
 
 def test_the_dimension_is_published_twice_and_loaded_once(spark, load, tmp_path):

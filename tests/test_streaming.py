@@ -13,7 +13,6 @@ from orderloom.schemas import ORDER_CHANGES
 from orderloom.sources.parquet import table_path
 from orderloom.streaming import changes, exports
 from orderloom.streaming.runner import stream_files
-from orderloom.streaming.upserts import UpsertTable
 from tests.awkward import SCHEMAS
 from tests.support import (
     arrow_table,
@@ -22,7 +21,6 @@ from tests.support import (
     day,
     rows_of,
     run_sql,
-    table,
 )
 
 
@@ -129,13 +127,3 @@ def test_an_order_stalls_as_others_move_the_clock_and_leaves_when_it_moves_on(sp
     assert stalled_after(2, "b", day(4), "pending") == []
     assert stalled_after(3, "b", day(5), "shipped") == [("a", day(1))]
     assert stalled_after(4, "a", day(2), "delivered") == []
-
-
-def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
-    target = UpsertTable(spark, str(tmp_path), ["key"], max_patches=2)
-    batches = [[(1, 0), (1, 1), (2, 0), (None, 0)], [(1, 2)], [(1, 3), (1, 4), (3, 0)], [(None, 1)]]
-    for number, rows in enumerate(batches):
-        target.upsert(table(spark, "key int, value int", rows), number)
-    assert rows_of(target.read(2)) == [(None, 0), (1, 3), (1, 4), (2, 0), (3, 0)]
-    assert rows_of(target.read()) == [(None, 1), (1, 3), (1, 4), (2, 0), (3, 0)]
-    assert [len(commit.folders) for commit in target.versions.commits()] == [1, 2, 3, 1]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.operators.mutations import delete_where, merge_sync, update_where
+from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
 from tests.support import rows_of, table
 
@@ -83,7 +84,7 @@ def test_a_write_that_fails_changes_nothing(spark, stored):
 
 
 def test_staged_data_is_invisible_and_loses_to_an_earlier_commit(spark, stored):
-    staged = stored.stage(finish)
+    staged = stored.stage_change(finish)
     assert rows_of(stored.read()) == ROWS
     VersionedTable(spark, stored.path).apply(drop_new)
     with pytest.raises(FileExistsError):
@@ -134,3 +135,13 @@ def test_kept_actions_show_deleted_rows_but_the_table_does_not(stored):
     assert rows_of(stored.read_change().report()) == [("delete", *row) for row in ROWS]
     assert stored.read().isEmpty()
     assert stored.uncommitted_folders() == []
+
+
+def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tmp_path):
+    target = UpsertTable(spark, str(tmp_path), ["key"], max_patches=2)
+    batches = [[(1, 0), (1, 1), (2, 0), (None, 0)], [(1, 2)], [(1, 3), (1, 4), (3, 0)], [(None, 1)]]
+    for number, rows in enumerate(batches):
+        target.upsert(table(spark, "key int, value int", rows), number)
+    assert rows_of(target.read(2)) == [(None, 0), (1, 3), (1, 4), (2, 0), (3, 0)]
+    assert rows_of(target.read()) == [(None, 1), (1, 3), (1, 4), (2, 0), (3, 0)]
+    assert [len(commit.folders) for commit in target.versions.commits()] == [1, 2, 3, 1]

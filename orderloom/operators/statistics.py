@@ -2,20 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from orderloom.operators.joins import lookup
+from orderloom.operators.timeline import Timeline, sum_before, sum_of_all
+from orderloom.sources.workspace import materialize
 
 QUARTILES = (25, 50, 75)
 
 # An approximate quantile is off by at most one row in this many.
 QUANTILE_ACCURACY = 4000
 
-# Exact quantiles look at ranges of this width first, and only then at single values.
-_RANGE_WIDTH = 4096
-
 # Sketches of frequent values are merged in this many tasks before they meet in one.
 _SKETCH_MERGERS = 256
 
@@ -90,35 +88,21 @@ def exact_summary(
     """The figures of ``summary_stats`` for each group with values, with exact percentiles.
 
     ``p50`` is the smallest value that at least 50 percent of the values don't exceed. No task holds
-    a group's values: they are counted per distinct value and per range of values. Running counts
-    over a group's ranges and within each range then give the ranks.
+    a group's values: they are counted per distinct value, and running counts give the ranks.
     """
     value, count = F.col(column), F.col("count")
-    counts = (
-        rows.where(value.isNotNull())
-        .groupBy(*groups, column)
-        .count()
-        .withColumn("range", F.floor(value / _RANGE_WIDTH))
-    )
-    group = Window.partitionBy(*groups)
-    ranges = (
-        counts.groupBy(*groups, "range")
-        .agg(F.sum(count).alias("size"), F.sum(value.cast("double") * count).alias("sum"))
-        .select(
-            *groups,
-            "range",
-            (F.sum("size").over(group.orderBy("range")) - F.col("size")).alias("below"),
-            F.sum("size").over(group).alias("n"),
-            (F.sum("sum").over(group) / F.sum("size").over(group)).alias("mean"),
-        )
+    counts = materialize(rows.where(value.isNotNull()).groupBy(*groups, column).count(), "counts")
+    ranked = Timeline(counts, groups, [column]).scan(
+        counts,
+        below=sum_before(count),
+        n=sum_of_all(count),
+        sum=sum_of_all(value.cast("double") * count),
     )
-    within = F.sum(count).over(Window.partitionBy(*groups, "range").orderBy(column))
-    ranked = lookup(counts.withColumn("within", within), ranges, [*groups, "range"])
-    reached = (F.col("below") + F.col("within")) * 100
-    squares = F.sum(F.pow(value - F.col("mean"), 2) * count)
+    reached, mean = (F.col("below") + count) * 100, F.col("sum") / F.col("n")
+    squares = F.sum(F.pow(value - mean, 2) * count)
     return ranked.groupBy(*groups).agg(
         F.sum(count).alias("n"),
-        F.max("mean").alias("mean"),
+        F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("stddev"),
         F.min(value).alias("min_value"),
         *[F.min(F.when(reached >= F.col("n") * p, value)).alias(f"p{p}") for p in percents],

@@ -21,9 +21,9 @@ from orderloom.operators.ranking import latest_per_key
 BUSY_KEY_ROWS_SETTING = "spark.orderloom.busyKeyRows"
 DEFAULT_BUSY_KEY_ROWS = 200_000
 
-# These bound what is collected and broadcast. A key left out holds under 1/256 of the rows, and is
+# These bound what is collected and broadcast. A key left out holds under 1/4096 of the rows, and is
 # processed as one slice.
-MAX_BUSY_KEYS = 256
+MAX_BUSY_KEYS = 4096
 MAX_CUTS = 8192
 
 _SAMPLES_PER_BUSY_KEY = 32
@@ -78,11 +78,20 @@ def sum_after(value: Column) -> Scan:
 
     # Spark adds up a frame that is open towards the end anew for every row.
     def over(v: Column, window: WindowSpec) -> Column:
-        return F.sum(v).over(window.rowsBetween(*_ALL_ROWS)) - _sum_before(v, window) - v
+        return _sum_of_all(v, window) - _sum_before(v, window) - v
 
     return Scan(value, over, lambda v, _: F.sum(v), _add)
 
 
+def sum_of_all(value: Column) -> Scan:
+    """The sum of a non-null value over all rows of the key."""
+    return Scan(value, _sum_of_all, lambda v, _: F.sum(v), lambda own, whole: F.nvl(whole, own))
+
+
+def _sum_of_all(value: Column, window: WindowSpec) -> Column:
+    return F.sum(value).over(window.rowsBetween(*_ALL_ROWS))
+
+
 def _sum_before(value: Column, window: WindowSpec) -> Column:
     return F.coalesce(F.sum(value).over(window.rowsBetween(*_EARLIER_ROWS)), F.lit(0))
 
@@ -173,7 +182,7 @@ def _plan_slices(rows: DataFrame, keys: list[str], order_by: list[str]) -> _Slic
         F.split(F.lit(",".join(values)), ",").cast(ArrayType(field.dataType))
         for field, values in zip(sample.schema, zip(*cuts))
     ]
-    is_busy = key_hash.isin(*sampled_rows)
+    is_busy = key_hash.isin(sorted({int(cut[0]) for cut in cuts}))
     reached = _cuts_reached(arrays, len(cuts), F.struct(key_hash, *order_by)) if cuts else 0
     return _Slicing(is_busy, F.when(is_busy, reached).otherwise(0))
 

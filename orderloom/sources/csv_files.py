@@ -32,15 +32,16 @@ def csv_scan(
 ) -> DataFrame:
     """Read comma-separated files with a header.
 
-    Without a schema, types are inferred at the cost of a second pass, or all columns are text if
-    ``infer_types`` is off. Turn ``multi_line`` off when no value holds a line break: large files
-    can then be split between tasks.
+    A schema applies by position. Without one, all files must have the same header, and types are
+    inferred at the cost of a second pass, or are text if ``infer_types`` is off. Turn
+    ``multi_line`` off when no value holds a line break: large files can then be split.
     """
     return spark.read.options(**QUOTING).csv(
         path,
         schema=schema,
         header=True,
         inferSchema=schema is None and infer_types,
+        enforceSchema=schema is not None,
         multiLine=multi_line,
     )
 

@@ -17,6 +17,9 @@ def spark():
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            # On tiny tables, compiling takes longer than running.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
+            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",

@@ -90,3 +90,10 @@ def test_delivered_files_are_scanned_with_inferred_or_declared_types(spark, tmp_
     lines = read_line_files(spark, str(file))
     assert lines.columns == ["order_number", "unit_price", "shipping_address3"]
     assert rows_of(lines) == [(7, None, 'A "B",\nC\\'), (8, 5, "D")]
+
+
+def test_files_whose_columns_differ_are_not_mixed(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("orderNumber,unitPrice\n1,500\n")
+    (tmp_path / "b.csv").write_text("unitPrice,orderNumber\n500,2\n")
+    with pytest.raises(Exception, match="header"):
+        read_line_files(spark, str(tmp_path)).collect()

@@ -53,6 +53,14 @@ def test_approximate_quartiles_are_close_in_rank(spark):
         assert bisect_left(values, estimate) - 100 <= rank <= bisect_right(values, estimate) + 100
 
 
+def test_the_exact_summary_of_many_distinct_values(spark, slicing):
+    draw = random.Random(0)
+    values = [10**12 + int(draw.gauss(0, 1000)) for _ in range(2001)]
+    summary = summary_stats(table(spark, "value long", [(v,) for v in values]), exact=True).first()
+    assert summary[1:4] == pytest.approx((2001, np.mean(values), np.std(values, ddof=1)), rel=1e-9)
+    assert summary[4:] == tuple(sorted(values)[::500])
+
+
 def test_the_approximate_summary_is_exact_but_for_its_quartiles(spark, awkward_dir, empty_dir):
     exact = f"SELECT * EXCLUDE (p25, p50, p75) FROM ({steps.SUMMARY_STATS_SQL})"
     for folder in (awkward_dir, empty_dir):

@@ -36,6 +36,7 @@ def test_awkward_tables(name, spark, awkward_dir):
     [
         "csv_file_validation",
         "customer_address_history",
+        "delivery_time_by_city",
         "scd2_apply",
         "scd2_apply_batches",
         "scd2_interval_audit",

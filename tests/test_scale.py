@@ -51,6 +51,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
 @pytest.mark.parametrize(
     "query",
     [
+        analytics.cancellation_rates,
         analytics.delivery_time_by_city,
         analytics.revenue_by_area_levels,
         quality.cleaning_row_counts,
@@ -102,6 +103,7 @@ def test_timeline_scans_equal_a_plain_walk(spark, slicing):
         "max_before": timeline.max_before(value),
         "sum_before": timeline.sum_before(value),
         "sum_after": timeline.sum_after(value),
+        "sum_of_all": timeline.sum_of_all(value),
     }
     expected = [
         row
@@ -112,6 +114,7 @@ def test_timeline_scans_equal_a_plain_walk(spark, slicing):
             [None, *accumulate(values, max)],
             [0, *accumulate(values)],
             [sum(values) - so_far for so_far in accumulate(values)],
+            [sum(values)] * len(values),
         )
     ]
     scanned = timeline.Timeline(frame, ["key"], ["page", "line"]).scan(frame, **scans)

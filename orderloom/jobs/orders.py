@@ -21,7 +21,6 @@ from orderloom.operators.rollup import (
     total_payment,
 )
 from orderloom.schemas import PURCHASE_ORDERS
-from orderloom.session import run_together
 from orderloom.sources.csv_files import csv_export_delimited
 from orderloom.sources.csv_records import accepted, quarantined
 from orderloom.sources.versioned import VersionedTable
@@ -91,15 +90,12 @@ def load_orders(raw: DataFrame, folder: str, build: BuildRules = STANDARD_RULES)
 
 
 def load_records(records: DataFrame, folder: str) -> VersionedTable:
-    """``load_orders`` from raw CSV records. Those that give no line go to ``quarantine``."""
+    """``load_orders`` from raw CSV records. Those that give no line go to ``quarantine``.
+
+    A load that stops before the orders are committed can simply be run again.
+    """
     spark = records.sparkSession
     VersionedTable(spark, f"{folder}/orders").require_absent()
     screened = screen_records(records)
-    table, _ = run_together(
-        spark,
-        [
-            lambda: load_orders(accepted(screened), folder),
-            lambda: quarantined(screened).write.parquet(f"{folder}/quarantine"),
-        ],
-    )
-    return table
+    VersionedTable(spark, f"{folder}/quarantine").overwrite(quarantined(screened))
+    return load_orders(accepted(screened), folder)

@@ -51,14 +51,12 @@ class CityRevenue(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.report = VersionedTable(spark, f"{folder}/report")
-        self.orders = UpsertTable(spark, f"{folder}/latest_changes", [ORDER_KEY])
+        self.orders = self.last_table = UpsertTable(spark, f"{folder}/latest_changes", [ORDER_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _usable(stream, "city", "status", "total_payment")
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.orders.has_batch(batch):
-            return
         arrived = latest_per_key(rows, [ORDER_KEY], CHANGE_ORDER)
         known = self.orders.fetch(rows) if self.orders.versions.exists() else arrived.limit(0)
         stored = known.select(ORDER_KEY, F.struct("*").alias("old"))
@@ -93,7 +91,7 @@ class HourlyChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.figures = VersionedTable(spark, f"{folder}/figures")
-        self.seen = VersionedTable(spark, f"{folder}/seen_changes")
+        self.seen = self.last_table = VersionedTable(spark, f"{folder}/seen_changes")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changed = F.col("changed_at")
@@ -107,8 +105,6 @@ class HourlyChanges(StreamJob):
         )
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.seen.has_batch(batch):
-            return
         seen = with_keys_in(self.seen.read_or_empty(rows.select("change_id")), rows, ["change_id"])
         with cached_scan(rows.distinct().join(seen, "change_id", "left_anti")) as fresh:
             # The figures go first: once the messages are noted as seen, none is fresh any more.
@@ -126,11 +122,10 @@ class OrderUpserts(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, initial_orders: str):
         super().__init__(spark, folder)
-        self.orders = FedOrders(spark, f"{folder}/orders", initial_orders)
+        self.orders = self.last_table = FedOrders(spark, f"{folder}/orders", initial_orders)
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self.orders.has_batch(batch):
-            self.orders.versions.publish(self.orders.stage_batch(rows, batch))
+        self.orders.versions.publish(self.orders.stage_batch(rows, batch))
 
     def read(self) -> DataFrame:
         return self.orders.read()
@@ -166,15 +161,14 @@ class StatusHistory(_LoggedChanges):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = UpsertTable(spark, f"{folder}/history", [ORDER_KEY])
+        self.history = self.last_table = UpsertTable(spark, f"{folder}/history", [ORDER_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _usable(stream, "status")
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self.history.has_batch(batch):
-            runs = status_runs(self._log_and_recall(rows, batch))
-            self.history.upsert(runs.select(ORDER_KEY, "status", *PERIOD_COLUMNS), batch)
+        runs = status_runs(self._log_and_recall(rows, batch))
+        self.history.upsert(runs.select(ORDER_KEY, "status", *PERIOD_COLUMNS), batch)
 
     def read(self) -> DataFrame:
         return self.history.read()
@@ -190,7 +184,7 @@ class StalledOrders(_LoggedChanges):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.open_orders = VersionedTable(spark, f"{folder}/open_orders")
-        self.stalled = VersionedTable(spark, f"{folder}/stalled")
+        self.stalled = self.last_table = VersionedTable(spark, f"{folder}/stalled")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _usable(stream, "status", "total_payment")
@@ -202,10 +196,9 @@ class StalledOrders(_LoggedChanges):
             others = self.open_orders.read_or_empty(standing).join(touched, ORDER_KEY, "left_anti")
             still_open = standing.where(F.col("status").isin(*OPEN_STATUSES))
             self.open_orders.overwrite(others.unionByName(still_open), batch=batch)
-        if not self.stalled.has_batch(batch):
-            now = self.log.read().agg(F.max("changed_at")).scalar()
-            overdue = now - F.col("since_ts") > F.lit(STALLED_AFTER)
-            self.stalled.overwrite(self.open_orders.read().where(overdue), batch=batch)
+        now = self.log.read().agg(F.max("changed_at")).scalar()
+        overdue = now - F.col("since_ts") > F.lit(STALLED_AFTER)
+        self.stalled.overwrite(self.open_orders.read().where(overdue), batch=batch)
 
     def read(self) -> DataFrame:
         return self.stalled.read()

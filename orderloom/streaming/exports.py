@@ -1,13 +1,11 @@
 """Streaming jobs on the marketplace export."""
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs.lines import clean_lines, screen_records
 from orderloom.jobs.orders import export_orders
-from orderloom.session import run_together
 from orderloom.sources.csv_records import accepted, quarantined
 from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
@@ -20,7 +18,7 @@ class LineIngestion(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = VersionedTable(spark, f"{folder}/lines")
+        self.lines = self.last_table = VersionedTable(spark, f"{folder}/lines")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -28,18 +26,10 @@ class LineIngestion(StreamJob):
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
         with cached_scan(rows) as screened:
-            additions = [
-                (self.lines, clean_lines(accepted(screened), also_keep=["record_id", "file_name"])),
-                (self.quarantine, quarantined(screened)),
-            ]
-            run_together(
-                self.spark,
-                [
-                    partial(table.append, added, batch=batch)
-                    for table, added in additions
-                    if not table.has_batch(batch)
-                ],
-            )
+            if not self.quarantine.has_batch(batch):
+                self.quarantine.append(quarantined(screened), batch=batch)
+            lines = clean_lines(accepted(screened), also_keep=["record_id", "file_name"])
+            self.lines.append(lines, batch=batch)
 
     def read(self) -> DataFrame:
         return self.lines.read()
@@ -64,17 +54,13 @@ class OrderRollup(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = ("*",)):
         super().__init__(spark, folder)
         self.columns = columns
-        self.orders = UpsertTable(spark, f"{folder}/orders", ["source_order_id"])
+        self.orders = self.last_table = UpsertTable(spark, f"{folder}/orders", ["source_order_id"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return export_orders(stream).select(*self.columns)
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        if self.orders.has_batch(batch):
-            # The state store only moves on if the batch is computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.orders.upsert(rows, batch)
+        self.orders.upsert(rows, batch)
 
     def read(self) -> DataFrame:
         return self.orders.read()

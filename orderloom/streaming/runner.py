@@ -8,6 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from orderloom.session import session_settings
+from orderloom.sources.files import Folder
+from orderloom.sources.upserts import UpsertTable
+from orderloom.sources.versioned import VersionedTable
 
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
@@ -28,11 +31,13 @@ class StreamJob(ABC):
 
     After a failure Spark repeats the last micro-batch with the same rows and the same number. Each
     table records that number in the commit that holds the batch's effect, and a job skips tables
-    that have it. So every row counts once, wherever the job was stopped.
+    that have it. So every row counts once, wherever the job was stopped. A batch is done when
+    ``last_table``, the one that the job commits last, has it.
 
     No row is too late: there are no watermarks.
     """
 
+    last_table: VersionedTable | UpsertTable
     output_mode = "append"
 
     # Session settings that the job prefers, used where the session has none of its own.
@@ -48,7 +53,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        """Bring the stored tables up to date with one micro-batch of prepared rows."""
+        """Bring the stored tables up to date with a micro-batch that isn't done yet."""
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -56,11 +61,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
+        checkpoint = Folder(self.spark, f"{self.folder}/checkpoint")
+        if self.last_table.has_batch(0) and not checkpoint.exists():
+            # Batches would be numbered from 0 again, and new rows be taken for repeated ones.
+            raise FileNotFoundError(f"{self.folder} has results but has lost its checkpoint")
         writer = (
             self.prepare(stream)
             .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.folder}/checkpoint")
-            .foreachBatch(self.commit_batch)
+            .option("checkpointLocation", checkpoint.path)
+            .foreachBatch(self._on_batch)
         )
         unset = {k: v for k, v in self.settings.items() if self.spark.conf.get(k, None) is None}
         # A query copies the settings when it starts.
@@ -71,3 +80,10 @@ class StreamJob(ABC):
         """Process everything that has arrived since the last run, stop, and return the result."""
         self.start(stream, availableNow=True).awaitTermination()
         return self.read()
+
+    def _on_batch(self, rows: DataFrame, batch: int) -> None:
+        if self.last_table.has_batch(batch):
+            # Spark's own state only moves on if the batch is computed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.commit_batch(rows, batch)

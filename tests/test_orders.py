@@ -13,7 +13,8 @@ from orderloom.schemas import ORDER_LINES, PURCHASE_ORDERS
 from orderloom.session import session_settings
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.parquet import load_table
-from tests.support import rows_of, table
+from orderloom.sources.versioned import VersionedTable
+from tests.support import crash_before_commit, rows_of, table
 
 USABLE = {"delivery_type": "standard", "create_time": "31 Jan 2021 10:00", "order_number": 1}
 
@@ -133,9 +134,12 @@ def test_table_and_text_share_even_random_keys(spark, awkward_dir, tmp_path):
 
 def test_loading_records_gives_reasons_and_never_loads_over_a_table(spark, awkward_dir, tmp_path):
     records = load_table(spark, awkward_dir, "export_records")
+    with crash_before_commit("orders"):
+        load_records(records, str(tmp_path))
     stored = load_records(records, str(tmp_path))
-    reasons = {row.reason for row in spark.read.parquet(f"{tmp_path}/quarantine").collect()}
-    assert reasons >= {
+    quarantine = VersionedTable(spark, f"{tmp_path}/quarantine").read().collect()
+    assert len(set(quarantine)) == len(quarantine)
+    assert {row.reason for row in quarantine} >= {
         "blank record",
         "not 24 fields",
         "missing delivery_type",

@@ -69,7 +69,7 @@ def assert_holds(result, data_dir, statement):
 
 
 def test_line_ingestion(feed, awkward_dir):
-    job = feed(exports.LineIngestion, "export_records", "quarantine")
+    job = feed(exports.LineIngestion, "export_records", "lines")
     assert_holds(job.read(), awkward_dir, streams.STREAM_CLEAN_LINES_SQL)
     both = job.read().select("record_id").union(job.quarantine.read().select("record_id"))
     assert_holds(both, awkward_dir, "SELECT record_id FROM export_records WHERE record_no > 0")
@@ -127,3 +127,10 @@ def test_an_order_stalls_as_others_move_the_clock_and_leaves_when_it_moves_on(sp
     assert stalled_after(2, "b", day(4), "pending") == []
     assert stalled_after(3, "b", day(5), "shipped") == [("a", day(1))]
     assert stalled_after(4, "a", day(2), "delivered") == []
+
+
+def test_a_job_that_has_results_but_no_checkpoint_refuses_to_start(spark, awkward_dir, tmp_path):
+    job = changes.HourlyChanges(spark, str(tmp_path))
+    job.seen.append(spark.range(1).toDF("change_id"), batch=0)
+    with pytest.raises(FileNotFoundError, match="checkpoint"):
+        job.start(stream_files(spark, table_path(awkward_dir, "order_changes"), ORDER_CHANGES))

@@ -3,21 +3,50 @@
 import argparse
 import inspect
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.jobs import maintenance
+from orderloom.jobs.feed import apply_changes
 from orderloom.jobs.lines import read_line_files
 from orderloom.jobs.orders import load_orders
 from orderloom.jobs.report_pack import pack_overview, write_report_pack
 from orderloom.jobs.warehouse import run_warehouse
 from orderloom.plans.catalog import all_queries
+from orderloom.schemas import EXPORT_RECORDS, ORDER_CHANGES, ORDER_LINES
 from orderloom.session import build_session
 from orderloom.sources.versioned import VersionedTable
+from orderloom.streaming import changes, exports
+from orderloom.streaming.runner import stream_files
+
+UPDATES = {"note-deliveries": maintenance.note_deliveries, "prune": maintenance.prune_orders}
+
+MERGES = {
+    "sync": maintenance.synchronise,
+    "refunds": maintenance.mark_refunds,
+    "delivered": maintenance.upsert_delivered,
+    "export": maintenance.upsert_export,
+    "changes": apply_changes,
+}
+
+STREAMS = {
+    "lines": (exports.LineIngestion, EXPORT_RECORDS),
+    "rollup": (exports.OrderRollup, ORDER_LINES),
+    "upserts": (changes.OrderUpserts, ORDER_CHANGES),
+    "revenue": (changes.CityRevenue, ORDER_CHANGES),
+    "hourly": (changes.HourlyChanges, ORDER_CHANGES),
+    "history": (changes.StatusHistory, ORDER_CHANGES),
+    "stalled": (changes.StalledOrders, ORDER_CHANGES),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and show its result or save it as Parquet."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "stream" and (args.job == "upserts") != bool(args.initial_orders):
+        parser.error("--initial-orders goes with the upserts job, which needs it")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
@@ -61,6 +90,39 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.read_as_of(args.as_of) if args.as_of else table.read(args.version)
 
 
+def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Set the delivery notes in a stored order table, or prune its old and undelivered orders."""
+    table = VersionedTable(spark, args.table)
+    table.apply(UPDATES[args.rule])
+    return table.history()
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Merge an extract, a further export or a feed of changes into a stored order table."""
+    table, source = VersionedTable(spark, args.table), spark.read.parquet(args.source)
+    table.apply(lambda orders: MERGES[args.rule](orders, source))
+    return table.history()
+
+
+def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Make an earlier version of a stored table the newest again."""
+    table = VersionedTable(spark, args.table)
+    table.restore(args.version)
+    return table.history()
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Run a streaming job on the files that have arrived in a folder since its last run."""
+    make_job, schema = STREAMS[args.job]
+    if args.initial_orders:
+        make_job = partial(make_job, initial_orders=args.initial_orders)
+    job, files = make_job(spark, args.output), stream_files(spark, args.inbox, schema)
+    if not args.every:
+        return job.catch_up(files)
+    job.start(files, processingTime=args.every).awaitTermination()
+    return job.read()
+
+
 def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return read_line_files(spark, args.lines) if args.csv else spark.read.parquet(args.lines)
 
@@ -85,6 +147,11 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("--csv", action="store_true", help="the export is CSV with a header")
         return sub
 
+    def table_command(name: str, run) -> argparse.ArgumentParser:
+        sub = command(name, run)
+        sub.add_argument("table", help="the table's path")
+        return sub
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the input tables")
@@ -93,10 +160,20 @@ def _parser() -> argparse.ArgumentParser:
     export_command("reports", _reports)
     export_command("warehouse", _warehouse).add_argument("--stop-after", metavar="STAGE")
 
-    command("history", _history).add_argument("table", help="the table's path")
-    read = command("read", _read)
-    read.add_argument("table", help="the table's path")
-    moment = read.add_mutually_exclusive_group()
+    table_command("history", _history)
+    moment = table_command("read", _read).add_mutually_exclusive_group()
     moment.add_argument("--version", type=int)
     moment.add_argument("--as-of", metavar="TIME")
+    table_command("update", _update).add_argument("rule", choices=UPDATES)
+    merge = table_command("merge", _merge)
+    merge.add_argument("rule", choices=MERGES)
+    merge.add_argument("source", help="the rows to merge, as Parquet")
+    table_command("restore", _restore).add_argument("version", type=int)
+
+    stream = command("stream", _stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("output", help="the folder for the job's tables and checkpoint")
+    stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    stream.add_argument("--initial-orders", metavar="PATH", help="what the upserts start from")
     return parser

@@ -1,9 +1,13 @@
 """The command line."""
 
+import pytest
+
 from orderloom.cli import main
 from orderloom.plans.catalog import all_queries
 from orderloom.plans.loading import BUILD_PURCHASE_ORDERS_SQL
+from orderloom.plans.streams import STREAM_SCD1_UPSERT_SQL
 from orderloom.sources.parquet import table_path
+from orderloom.sources.versioned import VersionedTable
 from tests.support import assert_matches_sql
 
 
@@ -28,3 +32,24 @@ def test_a_warehouse_run_can_be_read_back_by_version(spark, awkward_dir, tmp_pat
     main(["read", f"{output}/orders", "--version", "0", "--save", f"{tmp_path}/first"])
     first = spark.read.parquet(f"{tmp_path}/first")
     assert_matches_sql(first, awkward_dir, BUILD_PURCHASE_ORDERS_SQL)
+
+
+def test_a_stored_table_is_pruned_restored_and_synchronised(spark, awkward_dir, tmp_path):
+    table = VersionedTable(spark, str(tmp_path))
+    table.adopt(table_path(awkward_dir, "purchase_orders"))
+    main(["update", table.path, "prune"])
+    main(["restore", table.path, "0"])
+    main(["merge", table.path, "sync", table_path(awkward_dir, "order_extract")])
+    assert [commit.operation for commit in table.commits()[1:]] == ["DELETE", "RESTORE", "MERGE"]
+    assert_matches_sql(table.read(), awkward_dir, "SELECT DISTINCT * FROM order_extract")
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path):
+    command = ["stream", "upserts", table_path(awkward_dir, "order_changes"), f"{tmp_path}/job"]
+    with pytest.raises(SystemExit):
+        main(command)
+    initial = table_path(awkward_dir, "purchase_orders")
+    main([*command, "--initial-orders", initial, "--save", f"{tmp_path}/orders"])
+    saved = spark.read.parquet(f"{tmp_path}/orders").select("purchase_order_id", "status")
+    expected = f"SELECT purchase_order_id, status FROM ({STREAM_SCD1_UPSERT_SQL})"
+    assert_matches_sql(saved, awkward_dir, expected)

@@ -1,76 +1,81 @@
 """The named queries against their SQL."""
 
-import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from orderloom.plans import reports, steps, streams
+from orderloom.plans import reports
 from orderloom.plans.catalog import all_queries, sql_for
 from tests.support import assert_matches_sql, run_sql
 
 QUERIES = all_queries()
 STATED = [name for name, query in QUERIES.items() if sql_for(query)]
 
-# Single steps are parts of these jobs, and the streams meet the awkward tables in their own tests.
-JOBS = [name for name in STATED if inspect.getmodule(QUERIES[name]) not in (steps, streams)]
+WITH_TIMELINES = [
+    "csv_file_validation",
+    "customer_address_history",
+    "delivery_time_by_city",
+    "scd2_apply",
+    "scd2_apply_batches",
+    "scd2_interval_audit",
+    "scd2_point_in_time",
+    "scd2_repair",
+    "scd3_apply",
+    "status_transitions",
+    "stream_scd2_history",
+    "stream_stalled_orders",
+]
 
 
-def check(name, spark, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, str(data_dir)), data_dir, sql_for(query))
+@pytest.fixture(scope="module")
+def comparisons():
+    """Finished comparisons, by test function and query name."""
+    return {}
+
+
+@pytest.fixture
+def check(request, spark, comparisons):
+    """Compare the test's query with its SQL on a data folder.
+
+    On small tables Spark mostly waits, so the first case of a test runs all its selected cases, a
+    few at a time. Each case then reports its own outcome.
+    """
+    test = request.function
+
+    def compare(name, data_dir):
+        query = QUERIES[name]
+        assert_matches_sql(query(spark, str(data_dir)), data_dir, sql_for(query))
+
+    def outcome(name, data_dir):
+        if test not in comparisons:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(6) as pool:
+                comparisons[test] = {n: pool.submit(compare, n, data_dir) for n in names}
+        comparisons[test][name].result()
+
+    return outcome
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_sample_tables(name, spark, data_root):
-    check(name, spark, data_root / "sf0.001")
+def test_sample_tables(name, check, data_root):
+    check(name, data_root / "sf0.01")
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_awkward_tables(name, spark, awkward_dir):
-    check(name, spark, awkward_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_awkward_tables(name, check, awkward_dir):
+    check(name, awkward_dir)
 
 
-@pytest.mark.parametrize("slicing", ["sliced"], indirect=True)
-@pytest.mark.parametrize(
-    "name",
-    [
-        "csv_file_validation",
-        "customer_address_history",
-        "delivery_time_by_city",
-        "scd2_apply",
-        "scd2_apply_batches",
-        "scd2_interval_audit",
-        "scd2_point_in_time",
-        "scd2_repair",
-        "scd3_apply",
-        "status_transitions",
-        "stream_stalled_orders",
-    ],
-)
-def test_slicing_busy_keys_changes_no_result(name, spark, awkward_dir, slicing):
-    check(name, spark, awkward_dir)
+@pytest.mark.parametrize("name", STATED)
+def test_empty_tables(name, check, empty_dir):
+    check(name, empty_dir)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "cleaning_row_counts",
-        "csv_export_delimited",
-        "csv_infer_schema",
-        "daily_status_backlog",
-        "line_column_profile",
-        "line_summary_stats",
-        "merge_sync",
-        "order_warehouse_run",
-        "resume_batch_commits",
-        "revenue_by_area_levels",
-        "scd2_apply_batches",
-        "stream_revenue_by_city",
-        "unify_customers",
-    ],
-)
-def test_empty_tables(name, spark, empty_dir):
-    check(name, spark, empty_dir)
+@pytest.mark.parametrize("slicing", ["sliced"], indirect=True)
+@pytest.mark.parametrize("name", WITH_TIMELINES)
+def test_slicing_busy_keys_changes_no_result(name, check, awkward_dir, slicing):
+    check(name, awkward_dir)
 
 
 @pytest.mark.parametrize(

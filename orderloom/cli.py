@@ -49,7 +49,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("--initial-orders goes with the upserts job, which needs it")
     if args.command == "list":
         for name, query in all_queries().items():
-            print(f"{name}: {inspect.getdoc(query)}")
+            print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
 
     result = args.run(build_session(args.master), args)

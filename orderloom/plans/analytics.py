@@ -9,7 +9,10 @@ from orderloom.sources.parquet import load_table
 
 
 def revenue_by_area_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Drill revenue down from the grand total through city and district to ward."""
+    """Orders, customers, payments and discounts per ward, with subtotals up to the whole shop.
+
+    ``area_level`` tells a subtotal from a group whose area is really null.
+    """
     return sales.revenue_by_area_levels(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -23,7 +26,7 @@ REVENUE_BY_AREA_LEVELS_SQL = f"""
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track each city's monthly revenue, its year to date and its growth over the year before."""
+    """An unbroken monthly revenue series per city, with year-to-date and year-on-year figures."""
     return sales.monthly_revenue_growth(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -46,7 +49,7 @@ MONTHLY_REVENUE_GROWTH_SQL = f"""
 
 
 def cancellation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report cancellation rate, lost value and leading reason by month and payment method."""
+    """How many orders are canceled, at what cost and mostly why, per month and payment method."""
     return sales.cancellation_rates(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -67,7 +70,10 @@ CANCELLATION_RATES_SQL = f"""
 
 
 def delivery_time_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure the time from order to delivery by city and shipping method."""
+    """How long delivered orders took, in minutes, per city and shipping method.
+
+    Orders whose delivery date is the placeholder, or lies before their creation, are left out.
+    """
     return sales.delivery_time_by_city(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -85,7 +91,10 @@ DELIVERY_TIME_BY_CITY_SQL = """
 
 
 def payment_discount_grid(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the payment and discount scatter to a density grid."""
+    """Orders per cell of 50,000 in payment by 10,000 in discount, for a heat map.
+
+    Unlike the scatter plot, it stays drawable however many orders there are.
+    """
     return sales.payment_discount_grid(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -97,7 +106,7 @@ PAYMENT_DISCOUNT_GRID_SQL = """
 
 
 def payment_discount_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the trend line of the payment and discount scatter for each year."""
+    """How discounts grow with payments: slope, intercept and correlation for each year."""
     return sales.payment_discount_fit(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -113,7 +122,7 @@ PAYMENT_DISCOUNT_FIT_SQL = """
 
 
 def top_customers_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 customers with the most orders in every city."""
+    """Each city's 20 most frequent buyers, identified by phone and not by name."""
     return customers.top_customers_by_city(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -128,7 +137,7 @@ TOP_CUSTOMERS_BY_CITY_SQL = f"""
 
 
 def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show what share of each month's new customers orders again in later months."""
+    """Whether customers come back: per month of first order, how many buy in each month after."""
     return customers.cohort_retention(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -144,7 +153,10 @@ CUSTOMER_COHORT_RETENTION_SQL = f"""
 
 
 def unify_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give one group to all orders linked through shared phones or mail addresses."""
+    """Each order with the customer it belongs to, across changes of phone and mail address.
+
+    Orders that share either are one customer's, and so are those linked through further orders.
+    """
     return identities.unify_customers(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -170,7 +182,7 @@ UNIFY_CUSTOMERS_SQL = """
 
 
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how orders move between statuses and how long they stay in each."""
+    """Every step from one status to the next in the feed: how often, and after how many hours."""
     return lifecycle.status_transitions(load_table(spark, data_dir, "order_changes"))
 
 
@@ -186,7 +198,7 @@ STATUS_TRANSITIONS_SQL = f"""
 
 
 def daily_status_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconstruct how many orders, and how much value, stood in each status on every day."""
+    """The orders and their value in each status at every midnight, replayed from the history."""
     return lifecycle.daily_status_backlog(load_table(spark, data_dir, "order_history"))
 
 

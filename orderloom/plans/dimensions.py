@@ -20,7 +20,11 @@ EXTRACT_TAKEN_AT = "2023-10-01"
 
 
 def order_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the type 2 order dimension from version 0 of a table that has changed since."""
+    """A fresh type 2 dimension in which every order is current since 2022-01-01.
+
+    It is loaded from the order table's version 0, so later maintenance doesn't leak into its start,
+    and published as a current and a history table.
+    """
     orders = created_table(spark, data_dir)
     orders.apply(note_deliveries)
     dimension = dimensions.load_dimension(orders, new_folder(spark, "order-dimension"), version=0)
@@ -34,7 +38,10 @@ ORDER_DIMENSION_LOAD_SQL = """
 
 
 def scd1_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a type 1 dimension: each order takes its latest change, and new orders are inserted."""
+    """Type 1: every order in its latest known state, without any history.
+
+    Changes older than the stored row are ignored, and orders known only from the feed are added.
+    """
     orders = load_table(spark, data_dir, "purchase_orders")
     change = apply_changes(orders, load_table(spark, data_dir, "order_changes"))
     stored = store(change.result(), new_folder(spark, "type1-dimension"))
@@ -45,7 +52,10 @@ SCD1_APPLY_SQL = sql.ORDERS_AFTER_CHANGES
 
 
 def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build type 2 order history from the whole feed, placing late changes where they belong."""
+    """Type 2: one row per order and period in which its status, refund and city stayed the same.
+
+    The whole feed is sorted by the time of change, so late messages land in the right period.
+    """
     orders = load_table(spark, data_dir, "purchase_orders").select(ORDER_KEY, *TRACKED_COLUMNS)
     changes = load_table(spark, data_dir, "order_changes")
     history = dimensions.extend_history(dimensions.initial_history(orders), changes).result()
@@ -69,7 +79,11 @@ SCD2_APPLY_SQL = f"""
 
 
 def scd2_apply_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Maintain type 2 history batch by batch: closed rows stay, and late changes are set aside."""
+    """Type 2 history as a weekly load builds it, with one version per batch of the feed.
+
+    Unlike ``scd2_apply`` it never corrects the past: a closed period is final, and a change from
+    before the current one is set aside.
+    """
     orders = load_table(spark, data_dir, "purchase_orders").select(ORDER_KEY, *TRACKED_COLUMNS)
     history = dimensions.BatchedHistory(spark, new_folder(spark, "batched-dimension"))
     history.start(orders)
@@ -102,7 +116,10 @@ SCD2_APPLY_BATCHES_SQL = f"""
 
 
 def scd2_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend stored type 2 history from a full extract, where tracked values have changed."""
+    """The stored type 2 history brought up to date from a full extract, without a feed.
+
+    Only orders whose status, refund or city differ get a new period, from the time of the extract.
+    """
     history = adopted_table(spark, data_dir, "order_history")
     history.apply(
         partial(
@@ -136,7 +153,7 @@ SCD2_APPLY_SNAPSHOT_SQL = f"""
 
 
 def scd2_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish stored type 2 history as a current table and a history table."""
+    """The rows of a dimension's two published tables: ``current`` and the full ``history``."""
     dimension = adopted_table(spark, data_dir, "order_history")
     current, history = dimensions.publish_dimension(dimension, new_folder(spark, "published"))
     columns = [ORDER_KEY, "source_order_id", "status", "city", "total_payment", *PERIOD_COLUMNS]
@@ -156,7 +173,7 @@ SCD2_SPLIT_SQL = f"""
 
 
 def scd3_apply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a type 3 dimension: each order's status, the one before it and when it changed."""
+    """Type 3: one row per order with its status, its previous status and the time of the switch."""
     orders = load_table(spark, data_dir, "purchase_orders")
     memory = dimensions.status_memory(orders, load_table(spark, data_dir, "order_changes"))
     stored = store(memory, new_folder(spark, "type3-dimension"))
@@ -180,7 +197,10 @@ SCD3_APPLY_SQL = f"""
 
 
 def scd2_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer each request for an order's state at a past time from the type 2 table."""
+    """What an order looked like at a requested moment, with one row per request.
+
+    ``matches`` is 0 for an unknown order or a gap, and above 1 where the history overlaps.
+    """
     return periods.point_in_time(
         load_table(spark, data_dir, "order_lookups"),
         load_table(spark, data_dir, "order_history"),
@@ -201,7 +221,7 @@ SCD2_POINT_IN_TIME_SQL = """
 
 
 def scd2_interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose type 2 history has gaps, overlaps, empty periods or wrong flags."""
+    """The orders whose type 2 history cannot be trusted, with a count of each kind of fault."""
     return periods.audit_periods(load_table(spark, data_dir, "order_history"), [ORDER_KEY])
 
 
@@ -220,7 +240,10 @@ SCD2_INTERVAL_AUDIT_SQL = f"""
 
 
 def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mend the gaps, overlaps and wrong flags of stored type 2 history, as a new version."""
+    """The type 2 history after mending everything that ``scd2_interval_audit`` finds.
+
+    The repair is committed as a new version, so the faulty rows can still be looked at.
+    """
     history = adopted_table(spark, data_dir, "order_history")
     history.apply(partial(periods.repair_history, keys=[ORDER_KEY]))
     return periods_as_text(history.read())
@@ -237,7 +260,7 @@ SCD2_REPAIR_SQL = f"""
 
 
 def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive customers from orders, with their latest contact details and previous city."""
+    """One row per customer: how to reach them now, where they lived before, what they bought."""
     customers = dimensions.customer_dimension(load_table(spark, data_dir, "purchase_orders"))
     return store(customers, new_folder(spark, "customer-dimension"))
 
@@ -258,7 +281,7 @@ CUSTOMER_DIMENSION_SQL = f"""
 
 
 def customer_address_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive type 2 history of each customer's shipping address from their orders."""
+    """Where each customer had their orders sent, as type 2 periods from one move to the next."""
     history = dimensions.address_history(load_table(spark, data_dir, "purchase_orders"))
     return periods_as_text(store(history, new_folder(spark, "address-history")))
 

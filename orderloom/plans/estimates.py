@@ -22,27 +22,30 @@ HELD_OUT_FROM = date(2023, 1, 1)
 
 
 def sample_orders(spark: SparkSession, data_dir: str, n: int = 2, seed: int = 0) -> DataFrame:
-    """Draw orders at random, for inspection or as a trial merge source."""
+    """A few whole orders chosen by lot, to look at or to try a merge with; a seed repeats them."""
     return sample_rows(load_table(spark, data_dir, "purchase_orders"), n, ORDER_KEY, seed)
 
 
 def order_summary_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise the order amounts in one pass, with quartiles of bounded error."""
+    """The spread of the four order amounts, in one pass; only the quartiles are estimates."""
     return summary_stats(load_table(spark, data_dir, "purchase_orders"), ORDER_AMOUNTS)
 
 
 def distinct_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate distinct customers by city and year, by city, and overall."""
+    """About how many different customers there are per city and year, per city and in all."""
     return customers.distinct_customers(load_table(spark, data_dir, "purchase_orders"))
 
 
 def frequent_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the recipients with more than one order in 500, with counts of bounded error."""
+    """The names on more than one order in 500, such as resellers, found with a small sketch."""
     return customers.frequent_customers(load_table(spark, data_dir, "purchase_orders"))
 
 
 def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn cancellation risk from orders before 2023, and score the later ones."""
+    """Each order since 2023 with its risk of cancellation, as learned from the earlier ones.
+
+    ``canceled`` gives the real outcome, so the model can be judged.
+    """
     orders = load_table(spark, data_dir, "purchase_orders")
     is_past = F.col("created_at") < local_time(HELD_OUT_FROM)
     model = CancellationModel.fit(orders.where(is_past))
@@ -52,7 +55,11 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learned_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn prices from priced lines before 2023, and estimate the price of every other line."""
+    """An estimated price for every usable line that the price model did not learn from.
+
+    It learns from priced lines before 2023. Later lines keep their real price beside the estimate,
+    which shows how much better than the constant default it is.
+    """
     lines = usable_lines(load_table(spark, data_dir, "order_lines"))
     is_past = F.col("unit_price").isNotNull() & (sold_at() < local_time(HELD_OUT_FROM))
     predicted = PriceModel.fit(lines.where(is_past)).predict(lines.where(~is_past.eqNullSafe(True)))
@@ -62,10 +69,13 @@ def learned_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_order_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Forecast each city's orders for January to August 2023, beside what happened."""
+    """Expected orders per city for January to August 2023, using only earlier data.
+
+    The real counts and those of 2022 stand beside the forecast for comparison.
+    """
     return backtest(load_table(spark, data_dir, "purchase_orders"), HELD_OUT_FROM, months=8)
 
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group customers into five segments by how recently, how often and how much they buy."""
+    """Every customer's recency, orders and spending, and a segment from 0 (least spent) to 4."""
     return segment_customers(load_table(spark, data_dir, "purchase_orders"))

@@ -13,7 +13,11 @@ from orderloom.sources.workspace import new_folder
 
 
 def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the export's usable lines with defaults filled, and the rejected ones beside them."""
+    """Usable export lines with their gaps filled, one row per line.
+
+    Lines that cannot become part of an order are stored beside them untouched, so that whoever sent
+    the export can be told what was missing.
+    """
     raw = load_table(spark, data_dir, "order_lines")
     return store_clean_lines(raw, new_folder(spark, "clean-lines"))
 
@@ -23,7 +27,11 @@ CLEAN_ORDER_LINES_SQL = f"""
 
 
 def build_purchase_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the order table from the export, and store it as a table and as delimited text."""
+    """The order table, built from the raw lines: one typed row per order number.
+
+    It is stored as version 0 of a new table, with a pipe-separated copy for systems that cannot
+    read Parquet. Every report and dimension starts from this table.
+    """
     raw = load_table(spark, data_dir, "order_lines")
     return load_orders(raw, new_folder(spark, "built-orders")).read()
 
@@ -47,7 +55,11 @@ _LOADED_ORDERS = f"""
 
 
 def load_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw CSV records into a new order table, setting the bad ones aside."""
+    """The order table, built straight from raw CSV records; returns its main columns.
+
+    A malformed record or an unusable line never stops the load: it goes to a quarantine with its
+    reason. Files that were sent twice count twice.
+    """
     return _loaded_orders(load_table(spark, data_dir, "export_records"))
 
 
@@ -55,7 +67,10 @@ LOAD_EXPORT_FILES_SQL = f"{_LOADED_ORDERS} GROUP BY order_number"
 
 
 def load_distinct_export_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load raw CSV records, leaving out resent files, which would double their orders' amounts."""
+    """Like ``load_export_files``, but a file that was sent again under a new name counts once.
+
+    Loading both copies would double the amounts of all their orders.
+    """
     return _loaded_orders(without_resent_files(load_table(spark, data_dir, "export_records")))
 
 
@@ -70,7 +85,11 @@ LOAD_DISTINCT_EXPORT_FILES_SQL = f"""
 
 
 def build_orders_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build orders under the legacy rules, to match figures that were published under them."""
+    """Orders under the legacy rules, for checking against figures published with them.
+
+    Tokens count as text, times are compared before they are parsed, and phones are cut to ten
+    digits.
+    """
     return build_orders(load_table(spark, data_dir, "order_lines"), LEGACY_RULES).select(
         "source_order_id",
         "status",
@@ -94,7 +113,10 @@ BUILD_ORDERS_AS_WRITTEN_SQL = f"""
 
 
 def order_report_pack(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write all ten standard reports from the raw export, and return them as one table."""
+    """The ten standard reports on a raw export, with one row per report and label.
+
+    The orders are built only once, and each report is also stored as a table in its own shape.
+    """
     raw = load_table(spark, data_dir, "order_lines")
     return pack_overview(write_report_pack(raw, new_folder(spark, "report-pack")))
 
@@ -123,7 +145,11 @@ ORDER_REPORT_PACK_SQL = f"""
 
 
 def order_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the warehouse up to the delivery notes, start it again to finish, and measure it."""
+    """A full warehouse build that is stopped halfway and resumed, with each stage's size.
+
+    Every stage but the pruning must show the same amount, which proves that nothing was lost or
+    counted twice.
+    """
     raw, folder = load_table(spark, data_dir, "order_lines"), new_folder(spark, "warehouse")
     run_warehouse(raw, folder, stop_after="noted")
     return run_warehouse(raw, folder)

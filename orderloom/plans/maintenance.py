@@ -30,7 +30,7 @@ def _actions_of(spark: SparkSession, data_dir: str, make_change: MakeChange) ->
 
 
 def update_delivered_note(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the success note on every delivered order."""
+    """The order table after delivered orders got the success note; nothing else changes."""
     return _orders_after(spark, data_dir, maintenance.note_deliveries)
 
 
@@ -38,7 +38,10 @@ UPDATE_DELIVERED_NOTE_SQL = f"SELECT * FROM {sql.NOTED_ORDERS}"
 
 
 def delete_old_or_undelivered(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete the orders that date from before 2022 or were not delivered."""
+    """The order table after pruning it to delivered orders from 2022 on.
+
+    An order is not deleted merely because its date or its status is unknown.
+    """
     return _orders_after(spark, data_dir, maintenance.prune_orders)
 
 
@@ -46,7 +49,10 @@ DELETE_OLD_OR_UNDELIVERED_SQL = f"SELECT * FROM {sql.pruned('purchase_orders')}"
 
 
 def merge_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Make the order table equal to the extract, and report what happened to each order."""
+    """Synchronise the order table with the extract; returns every order with its action.
+
+    That is ``insert``, ``update``, ``same`` or ``delete``. Deleted orders show their last values.
+    """
     extract = load_table(spark, data_dir, "order_extract")
     return _actions_of(spark, data_dir, partial(maintenance.synchronise, extract=extract))
 
@@ -62,7 +68,10 @@ MERGE_SYNC_SQL = """
 
 
 def merge_refund_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark the extract's orders as not refunded, and add a placeholder for each unknown one."""
+    """The order table after orders in the extract were marked as having no refund.
+
+    Each order of the extract that the table lacks adds a row that is empty but for a waiting mark.
+    """
     extract = load_table(spark, data_dir, "order_extract")
     return _orders_after(spark, data_dir, partial(maintenance.mark_refunds, extract=extract))
 
@@ -77,7 +86,10 @@ MERGE_REFUND_STATUS_SQL = f"""
 
 
 def merge_delivered_only(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the extract, overwriting a stored order only once it shows as delivered."""
+    """The order table after taking new and delivered orders from the extract.
+
+    Other changes are held back, since only a delivered order's state is final.
+    """
     extract = load_table(spark, data_dir, "order_extract")
     return _orders_after(spark, data_dir, partial(maintenance.upsert_delivered, extract=extract))
 
@@ -93,7 +105,10 @@ MERGE_DELIVERED_ONLY_SQL = f"""
 
 
 def upsert_export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the export into the order table, keeping surrogate keys and newer stored data."""
+    """Merge a further export into the order table; returns every row with its action.
+
+    A stored row is only replaced by more recently updated data, and keeps its surrogate key.
+    """
     raw = load_table(spark, data_dir, "order_lines")
     actions = _actions_of(spark, data_dir, partial(maintenance.upsert_export, raw_lines=raw))
     return actions.select(
@@ -121,7 +136,10 @@ UPSERT_EXPORT_ORDERS_SQL = f"""
 
 
 def remove_reloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repair double loads: keep one row per order number, and say how many there were."""
+    """The order table with one row per order number again, and how many ``copies`` each had.
+
+    The most recently updated copy survives whole, so values of different loads are never mixed.
+    """
     table = adopted_table(spark, data_dir)
     found = maintenance.double_loads(table.read())
     table.apply(partial(maintenance.remove_double_loads, found=found))
@@ -138,7 +156,10 @@ REMOVE_RELOADED_ORDERS_SQL = """
 
 
 def maintain_order_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run update, merge, synchronisation and delete on two versioned tables; returns the copy."""
+    """A working copy of the orders after the whole maintenance routine, one version per step.
+
+    The main table gets delivery notes and refund marks; the copy then follows it and is pruned.
+    """
     _, copy = maintenance.maintain_tables(
         load_table(spark, data_dir, "purchase_orders"),
         load_table(spark, data_dir, "order_extract"),

@@ -14,7 +14,10 @@ from orderloom.sources.workspace import new_folder
 
 
 def lines_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the export lines that lack a required value or a failure reason."""
+    """Which line lacks which value, and the token that stood in its place.
+
+    It covers the three required columns and, for lines that have those, the failure reason.
+    """
     return quality.missing_values(load_table(spark, data_dir, "order_lines"))
 
 
@@ -37,7 +40,7 @@ LINES_MISSING_VALUES_SQL = f"""
 
 
 def cleaning_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the rows left after each cleaning filter and after the rollup to orders."""
+    """A funnel from raw lines to orders, showing how many rows each step keeps and removes."""
     return quality.cleaning_row_counts(load_table(spark, data_dir, "order_lines"))
 
 
@@ -55,7 +58,7 @@ CLEANING_ROW_COUNTS_SQL = f"""
 
 
 def lines_by_delivery_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count raw export lines by delivery type, to see what cleaning must handle."""
+    """Uncleaned lines per delivery type, where nulls, tokens and misspellings all show up."""
     return quality.lines_by_delivery_type(load_table(spark, data_dir, "order_lines"))
 
 
@@ -63,7 +66,7 @@ LINES_BY_DELIVERY_TYPE_SQL = "SELECT delivery_type, count(*) AS num FROM order_l
 
 
 def lines_by_pay_method(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count cleaned export lines by payment method."""
+    """Usable lines per payment method; those that name none count under the empty string."""
     return quality.lines_by_pay_method(load_table(spark, data_dir, "order_lines"))
 
 
@@ -71,7 +74,10 @@ LINES_BY_PAY_METHOD_SQL = f"SELECT pay_method, count(*) AS num FROM {sql.CLEAN_L
 
 
 def line_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Profile every needed export column: missing values, distinct values, range, bad times."""
+    """A data-quality profile of the raw export, with one row for each of its 21 needed columns.
+
+    Nulls, tokens and empty strings are counted apart. Distinct counts and ranges are exact.
+    """
     return quality.column_profile(load_table(spark, data_dir, "order_lines"))
 
 
@@ -91,7 +97,10 @@ LINE_COLUMN_PROFILE_SQL = " UNION ALL ".join(
 
 
 def line_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise line amounts exactly and before filling, as the basis for choosing defaults."""
+    """How prices, discounts and fees are distributed before any default is filled in.
+
+    The quartiles are exact. Use it to judge whether the defaults in ``rules`` still fit.
+    """
     lines = usable_lines(load_table(spark, data_dir, "order_lines"))
     return summary_stats(lines, rules.LINE_AMOUNTS, exact=True)
 
@@ -100,7 +109,10 @@ LINE_SUMMARY_STATS_SQL = sql.summary(sql.USABLE_LINES, rules.LINE_AMOUNTS)
 
 
 def order_line_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find orders whose lines disagree, where the rollup's maxima hide or mix values."""
+    """Each order and column in which the order's lines hold more than one value.
+
+    The rollup silently keeps the greatest of them, so these are the orders to doubt.
+    """
     return quality.line_conflicts(load_table(spark, data_dir, "order_lines"))
 
 
@@ -114,7 +126,7 @@ ORDER_LINE_CONFLICTS_SQL = f"WITH lines AS {sql.USABLE_LINES}" + " UNION ALL ".j
 
 
 def default_fill_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show by month how much reported revenue and discount comes from default values."""
+    """Per month, the part of payments and discounts that is made up of default values."""
     return quality.default_fill_impact(load_table(spark, data_dir, "order_lines"))
 
 
@@ -131,7 +143,10 @@ DEFAULT_FILL_IMPACT_SQL = f"""
 
 
 def validate_stored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set aside stored orders that break a rule, and list every rule that each breaks."""
+    """One row per stored order and rule that it breaks, such as a wrong total or a double load.
+
+    Failing orders are written to a quarantine and the others to a table that can be trusted.
+    """
     orders = load_table(spark, data_dir, "purchase_orders")
     failed = quarantine_orders(orders, new_folder(spark, "validated-orders"))
     rule = F.explode("broken_rules").alias("rule")
@@ -157,7 +172,10 @@ VALIDATE_STORED_ORDERS_SQL = f"""
 
 
 def reconcile_export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the export with the stored table to find missing, doubled and differing orders."""
+    """For every order number, whether the export and the stored table agree on its payment.
+
+    The verdict also tells orders that only one side has, or that were stored more than once.
+    """
     raw = load_table(spark, data_dir, "order_lines")
     return reconcile(raw, load_table(spark, data_dir, "purchase_orders"))
 

@@ -7,7 +7,7 @@ from orderloom.sources.parquet import load_table
 
 
 def orders_by_cancellation_reason(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders by the reason they were canceled."""
+    """Why orders fail: their number per cancellation reason, those without one included."""
     return standard.orders_by_cancellation_reason(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -16,7 +16,7 @@ ORDERS_BY_CANCELLATION_REASON_SQL = """
 
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the 20 recipients with the most orders."""
+    """The 20 recipient names that order most often, with their counts, highest first."""
     return standard.top_customers(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -26,7 +26,7 @@ TOP_CUSTOMERS_SQL = """
 
 
 def revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the number and value of orders by city or province, largest first."""
+    """Where the money comes from: each city's orders and payments, largest total first."""
     return standard.revenue_by_city(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -36,7 +36,7 @@ REVENUE_BY_CITY_SQL = """
 
 
 def orders_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders per year, newest first."""
+    """Growth at a glance: the number of orders in each year, the latest on top."""
     return standard.orders_by_year(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -46,7 +46,7 @@ ORDERS_BY_YEAR_SQL = """
 
 
 def orders_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders by the hour of the day at which they were placed."""
+    """When people shop: the number of orders in each hour of the day."""
     return standard.orders_by_hour(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -56,7 +56,7 @@ ORDERS_BY_HOUR_SQL = """
 
 
 def top_payment_methods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the ten most used payment methods."""
+    """How people pay: the ten methods with the most orders, highest first."""
     return standard.top_payment_methods(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -66,7 +66,7 @@ TOP_PAYMENT_METHODS_SQL = """
 
 
 def payment_vs_discount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Supply the points of the scatter plot of payment against discount."""
+    """Every order's payment and discount, unfiltered, for a scatter plot."""
     return standard.payment_vs_discount(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -74,7 +74,7 @@ PAYMENT_VS_DISCOUNT_SQL = "SELECT total_payment, total_discount FROM purchase_or
 
 
 def orders_by_refund_initiator(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report the number and share of orders by who started the cancellation or refund."""
+    """Who ends orders: the count for each initiator of a refund, and its share of all orders."""
     orders = load_table(spark, data_dir, "purchase_orders")
     return standard.orders_by_refund_initiator(orders, share=True)
 
@@ -85,7 +85,7 @@ ORDERS_BY_REFUND_INITIATOR_SQL = """
 
 
 def monthly_deliveries_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare deliveries per calendar month across 2020, 2021 and 2022."""
+    """Seasons side by side: deliveries per month, with a column each for 2020, 2021 and 2022."""
     return standard.monthly_deliveries_by_year(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -99,7 +99,7 @@ MONTHLY_DELIVERIES_BY_YEAR_SQL = """
 
 
 def orders_by_month_year_sum(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeat the legacy report that counts orders by the sum of their month and year."""
+    """Orders per month number plus year, a legacy key that mixes different months."""
     return standard.orders_by_month_year_sum(load_table(spark, data_dir, "purchase_orders"))
 
 
@@ -109,7 +109,7 @@ ORDERS_BY_MONTH_YEAR_SUM_SQL = """
 
 
 def orders_by_calendar_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count orders per calendar month of creation."""
+    """The order trend: how many were created in each month, oldest first."""
     return standard.orders_by_calendar_month(load_table(spark, data_dir, "purchase_orders"))
 
 

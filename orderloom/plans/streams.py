@@ -17,7 +17,7 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest export records as they arrive, appending cleaned lines and rejects exactly once."""
+    """Cleaned lines from a stream of raw CSV records, each once; the rest is quarantined."""
     records = stream_files(spark, table_path(data_dir, "export_records"), EXPORT_RECORDS)
     lines = exports.LineIngestion(spark, new_folder(spark, "line-ingestion")).catch_up(records)
     return lines.select(
@@ -40,7 +40,7 @@ STREAM_CLEAN_LINES_SQL = f"""
 
 
 def stream_order_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep one row per order up to date while its lines arrive at different times."""
+    """Order totals from a stream of lines, upserted whenever another line of an order arrives."""
     columns = [
         "source_order_id",
         "n_lines",
@@ -65,7 +65,7 @@ STREAM_ORDER_ROLLUP_SQL = f"""
 
 
 def stream_revenue_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep revenue by city live, taking back what an order contributed before it changed."""
+    """Live orders, cancellations and payments per city, each order counted in its latest state."""
     job = changes.CityRevenue(spark, new_folder(spark, "city-revenue"))
     return job.catch_up(_feed(spark, data_dir))
 
@@ -77,7 +77,10 @@ STREAM_REVENUE_BY_CITY_SQL = f"""
 
 
 def stream_hourly_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monitor changes per hour and status on a feed that repeats and delays messages."""
+    """Live counts of changes per hour and status, and of those that came over a day late.
+
+    A repeated message counts once, and a late one is added to the hour in which it happened.
+    """
     job = changes.HourlyChanges(spark, new_folder(spark, "hourly-changes"))
     return job.catch_up(_feed(spark, data_dir))
 
@@ -90,7 +93,10 @@ STREAM_HOURLY_CHANGES_SQL = f"""
 
 
 def stream_scd1_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the feed into the order table so that late or repeated messages undo nothing."""
+    """The order table kept current from the live feed, one version per micro-batch.
+
+    It ends up like ``scd1_apply``, in whatever order the messages come.
+    """
     initial = table_path(data_dir, "purchase_orders")
     job = changes.OrderUpserts(spark, new_folder(spark, "order-upserts"), initial)
     orders = job.catch_up(_feed(spark, data_dir))
@@ -101,7 +107,7 @@ STREAM_SCD1_UPSERT_SQL = sql.ORDERS_AFTER_CHANGES
 
 
 def stream_scd2_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep type 2 status history from the live feed, correcting the past for late changes."""
+    """Live type 2 periods of each order's status, which a late message may split or move."""
     job = changes.StatusHistory(spark, new_folder(spark, "status-history"))
     return periods_as_text(job.catch_up(_feed(spark, data_dir)))
 
@@ -112,7 +118,7 @@ STREAM_SCD2_HISTORY_SQL = f"""
 
 
 def stream_stalled_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a live list of open orders whose status has not moved for more than three days."""
+    """An alert list of orders stuck in an open status for over 72 hours of feed time."""
     job = changes.StalledOrders(spark, new_folder(spark, "stalled-orders"))
     return job.catch_up(_feed(spark, data_dir))
 

@@ -16,7 +16,11 @@ from orderloom.sources.workspace import new_folder
 
 
 def csv_scan_typed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read export records as typed lines; those with a wrong field count go to a quarantine."""
+    """Raw CSV records as typed lines, not yet cleaned.
+
+    Fields are taken by position, so a misspelt header does no harm. An unreadable number becomes
+    null, and a record with too few or too many fields is quarantined.
+    """
     parsed = parse_records(load_table(spark, data_dir, "export_records"), ORDER_LINES)
     quarantined(parsed).write.parquet(new_folder(spark, "quarantine"))
     return accepted(parsed).select(*ORDER_LINES.names)
@@ -26,7 +30,10 @@ CSV_SCAN_TYPED_SQL = f"SELECT * EXCLUDE (record_id, file_name) FROM {sql.RECORD_
 
 
 def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each export field's type from all its values, and count those that aren't numbers."""
+    """The type that each CSV field would be inferred to have, with the counts behind it.
+
+    One stray word makes a whole column text; ``n_other`` shows how many such values there are.
+    """
     return infer_field_types(load_table(spark, data_dir, "export_records"))
 
 
@@ -53,7 +60,11 @@ CSV_INFER_SCHEMA_SQL = rf"""
 
 
 def csv_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each export file's header and records, and whether it was sent before."""
+    """One row per delivered file, to decide whether it should be loaded.
+
+    It says whether the header is the expected one, how many records are blank, short, good or long,
+    and which other file has the very same records.
+    """
     return check_files(load_table(spark, data_dir, "export_records"))
 
 
@@ -76,7 +87,7 @@ CSV_FILE_VALIDATION_SQL = f"""
 
 
 def csv_export_delimited(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the orders as pipe-separated text with a header, and read the files back."""
+    """The orders after a trip through pipe-separated files, which must change no value."""
     folder = new_folder(spark, "delimited-export")
     csv_files.csv_export_delimited(load_table(spark, data_dir, "purchase_orders"), folder)
     return csv_files.read_export(spark, folder, PURCHASE_ORDERS, sep="|")
@@ -86,7 +97,10 @@ CSV_EXPORT_DELIMITED_SQL = "SELECT * FROM purchase_orders"
 
 
 def csv_export_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep a headerless CSV copy of a table through a reload, and read the last copy back."""
+    """What a headerless CSV mirror holds after its table was reloaded from the extract.
+
+    The mirror is written before and after the reload, and nothing of the first writing may remain.
+    """
     table, folder = adopted_table(spark, data_dir), new_folder(spark, "refreshed-export")
 
     def refresh_copy() -> None:
@@ -102,7 +116,10 @@ CSV_EXPORT_OVERWRITE_SQL = f"SELECT * FROM {sql.EXTRACT}"
 
 
 def csv_export_header(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish a table's newest version as CSV with a header, and read the files back."""
+    """The orders with their delivery notes, published as CSV with a header and read back.
+
+    The export always takes the table's newest version, and refuses a folder that exists.
+    """
     table, folder = created_table(spark, data_dir), new_folder(spark, "published-export")
     table.apply(note_deliveries)
     csv_files.csv_export_header(VersionedTable(spark, table.path).read(), folder)

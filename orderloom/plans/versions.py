@@ -37,7 +37,10 @@ def _numbered(rows: DataFrame, version: int) -> DataFrame:
 
 
 def table_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the table's versions after a load, an update, a delete and a merge, newest first."""
+    """The audit trail of an order table that was loaded, updated, pruned and synchronised.
+
+    Each version shows its time, its operation and the rows that it touched, newest first.
+    """
     table = _maintained_orders(spark, data_dir)
     extract = load_table(spark, data_dir, "order_extract")
     table.apply(partial(maintenance.synchronise, extract=extract), at="2023-10-01 08:00")
@@ -65,7 +68,7 @@ TABLE_HISTORY_SQL = f"""
 
 
 def read_as_of_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the order table as it stood at the start of 2023-09-14, before the pruning."""
+    """Time travel by date: the orders at the start of 2023-09-14, hours before they were pruned."""
     table = _maintained_orders(spark, data_dir)
     version = table.version_at("2023-09-14")
     return _numbered(table.read(version), version)
@@ -75,7 +78,7 @@ READ_AS_OF_TIMESTAMP_SQL = f"SELECT 1::BIGINT AS version, * FROM {sql.NOTED_ORDE
 
 
 def read_as_of_version(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read version 0 of the order table, and its newest version, after later changes."""
+    """Time travel by number: the orders as first loaded, together with the newest version."""
     table = _maintained_orders(spark, data_dir)
     return _numbered(table.read(0), 0).union(_numbered(table.read(), table.newest_version()))
 
@@ -86,7 +89,10 @@ READ_AS_OF_VERSION_SQL = f"""
 
 
 def restore_deleted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Undo the pruning by restoring the version before it, and flag the rows that came back."""
+    """The order table after its pruning was undone, with the rows that came back flagged.
+
+    The restore is a version of its own, so the pruned state stays readable.
+    """
     table = _maintained_orders(spark, data_dir)
     table.restore(1, at="2023-09-14 10:00")
     never_gone = table.read(2).select(ORDER_KEY, F.lit(False).alias("restored"))
@@ -100,7 +106,10 @@ RESTORE_DELETED_ORDERS_SQL = f"""
 
 
 def version_column_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show exactly which values a reload from the extract changed."""
+    """The old and the new value of every cell that a reload from the extract changed.
+
+    An order that came or went gives one row, for its key.
+    """
     table = _reloaded_orders(spark, data_dir)
     return column_differences(table.read(0), table.read(1), ORDER_KEY)
 
@@ -125,7 +134,7 @@ VERSION_COLUMN_DIFF_SQL = f"""
 
 
 def revenue_across_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain how a reload restated revenue by city: by new, removed and changed orders."""
+    """Why each city's revenue differs after a reload: orders added, removed or changed."""
     table = _reloaded_orders(spark, data_dir)
     return restatement(table.read(0), table.read(1), ORDER_KEY, ["city"], "total_payment")
 
@@ -144,7 +153,11 @@ REVENUE_ACROSS_VERSIONS_SQL = f"""
 
 
 def resume_batch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Commit the feed batch by batch across a stop before the last commit; measure each version."""
+    """Feed batches committed as versions across an interruption, with each version's figures.
+
+    The first run ends when the last batch is written but not committed. The second starts from the
+    top and must add exactly that batch.
+    """
     changes = load_table(spark, data_dir, "order_changes")
     open_table = partial(
         FedOrders, spark, new_folder(spark, "fed-orders"), table_path(data_dir, "purchase_orders")

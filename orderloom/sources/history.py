@@ -46,9 +46,13 @@ class TableHistory:
 
     def version_count(self) -> int:
         """The number of committed versions; 0 if the table doesn't exist."""
-        count = self._versions_seen
-        while self._records.has(_record_name(count)):
-            count += 1
+        # Versions have no gaps, so growing and shrinking strides find the end of a long history.
+        count, stride = self._versions_seen, 1
+        while stride:
+            if self._records.has(_record_name(count + stride - 1)):
+                count, stride = count + stride, stride * 2
+            else:
+                stride //= 2
         self._versions_seen = count
         return count
 

@@ -1,6 +1,7 @@
 """A table that takes frequent upserts without being rewritten each time."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,9 @@ from orderloom.sources.versioned import VersionedTable
 
 MAX_PATCHES = 24
 
+# The base is rewritten only once the patches hold this many rows for each of its own.
+REBASE_RATIO = 0.25
+
 # The number of the patch that a row came with; 0 or null in the base.
 _LAYER = "_layer"
 
@@ -19,8 +23,8 @@ _LAYER = "_layer"
 class UpsertTable:
     """A versioned table in which the newest rows of a key replace its earlier ones.
 
-    An upsert appends its rows as a patch, and reading lays the patches over the base. Once there
-    are ``max_patches`` of them, the next upsert writes a new base instead.
+    An upsert appends its rows as a patch, and reading lays the patches over the base. An upsert
+    beyond ``max_patches`` merges them into one, or into the base if they have grown large enough.
     """
 
     def __init__(
@@ -43,9 +47,7 @@ class UpsertTable:
         """Write the data of ``upsert``, to be made visible by ``versions.publish``."""
         layers = len(self.versions.describe().folders) if self.versions.exists() else 0
         staged = self.versions.stage_append(rows.withColumn(_LAYER, F.lit(layers)), batch=batch)
-        if layers <= self.max_patches:
-            return staged
-        return self.versions.stage_overwrite(self._overlay(staged), "COMPACT", batch=batch)
+        return staged if layers <= self.max_patches else self._compacted(staged)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
@@ -62,6 +64,24 @@ class UpsertTable:
         newest = top_per_group(candidates, self.keys, [F.desc(_LAYER)], 1, name="_place")
         return newest.drop(_LAYER, "_place")
 
+    def _compacted(self, staged: Commit) -> Commit:
+        """A staged version with the same content as the given one, in fewer folders."""
+        base, *patches = staged.folders
+        patched_rows = self.versions.read_folders(staged, patches).count()
+        base_rows = staged.num_rows - patched_rows
+        if patched_rows >= base_rows * REBASE_RATIO:
+            whole = self._overlay(staged)
+            return self.versions.stage_overwrite(whole, "COMPACT", batch=staged.batch)
+
+        patch = self._overlay(replace(staged, folders=patches)).withColumn(_LAYER, F.lit(1))
+        merged = self.versions.stage_overwrite(patch, "COMPACT", batch=staged.batch)
+        return replace(
+            merged,
+            folders=[base, *merged.folders],
+            num_rows=base_rows + merged.num_rows,
+            rows_deleted=merged.rows_deleted - base_rows,
+        )
+
     def _overlay(self, commit: Commit) -> DataFrame:
         stack = self.versions.read_folders(commit, commit.folders)
         if len(commit.folders) == 1:

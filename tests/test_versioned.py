@@ -145,3 +145,23 @@ def test_upserts_replace_all_rows_of_a_key_before_and_after_compaction(spark, tm
     assert rows_of(target.read(2)) == [(None, 0), (1, 3), (1, 4), (2, 0), (3, 0)]
     assert rows_of(target.read()) == [(None, 1), (1, 3), (1, 4), (2, 0), (3, 0)]
     assert [len(commit.folders) for commit in target.versions.commits()] == [1, 2, 3, 1]
+
+
+def test_small_patches_are_merged_without_rewriting_a_large_base(spark, tmp_path):
+    target, expected = UpsertTable(spark, str(tmp_path), ["key"], max_patches=2), {}
+    batches = [range(100), [1, 2], [2, 3], [3, 200], [1], [200, 201]]
+    for number, keys in enumerate(batches):
+        rows = table(spark, "key int, value int", [(key, number) for key in keys])
+        commit = target.upsert(rows, number)
+        expected |= dict.fromkeys(keys, number)
+        assert rows_of(target.read()) == sorted(expected.items())
+        assert commit.folders[0] == target.versions.describe(0).folders[0]
+        assert len(commit.folders) <= 3 and commit.num_rows == target.versions.read().count()
+    wanted = table(spark, "key int", [(0,), (1,), (1,), (200,), (999,)])
+    assert rows_of(target.fetch(wanted)) == [(0, 0), (1, 4), (200, 5)]
+
+
+def test_a_history_of_any_length_is_found(spark, stored):
+    for version in range(1, 20):
+        stored.restore(0)
+        assert VersionedTable(spark, stored.path).newest_version() == version

@@ -100,10 +100,9 @@ def check_files(records: DataFrame) -> DataFrame:
         F.when(is_data, F.unhex(F.sha2(text, 256))).alias("digest"),
     )
     # Record numbers may have gaps, so a record's place is counted.
-    timeline = Timeline(records, ["file_name"], ["record_no", "record_id"])
-    placed = timeline.scan(shapes, place=sum_before(is_data.cast("int")))
+    timeline = Timeline.of(shapes, ["file_name"], ["record_no", "record_id"])
     fields = F.col("fields")
-    files = placed.groupBy("file_name").agg(
+    files = timeline.scan(place=sum_before(is_data.cast("int"))).per_key(
         F.max("header_ok").alias("header_ok"),
         F.count_if(fields == 0).alias("n_blank"),
         F.count_if(fields.between(1, width - 1)).alias("n_short"),
@@ -111,6 +110,7 @@ def check_files(records: DataFrame) -> DataFrame:
         F.count_if(fields > width).alias("n_long"),
         _sequence_fingerprint(F.col("digest"), F.col("place")).alias("content"),
     )
+    files = materialize(files, "export-files")
     originals = files.groupBy("content").agg(F.min("file_name").alias("original"))
     is_copy = F.col("content")[0].isNotNull() & (F.col("original") != F.col("file_name"))
     return (

@@ -104,11 +104,11 @@ def _sweep(requests: DataFrame, periods: DataFrame, keys: Sequence[str], time: s
         ),
         "period-marks",
     )
-    walked = Timeline(marks, cell_keys, position).scan(
-        marks, matches=sum_before(F.col("entered")), state=max_before(F.col("best"))
-    )
     answers = (
-        walked.where(F.col("is_visit") == 1)
+        Timeline.of(marks, cell_keys, position)
+        .scan(matches=sum_before(F.col("entered")), state=max_before(F.col("best")))
+        .rows()
+        .where(F.col("is_visit") == 1)
         .groupBy(*keys, time)
         .agg(F.sum("matches").alias("matches"), F.max("state").alias("state"))
     )
@@ -123,17 +123,14 @@ def audit_periods(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     is_current, copies = F.col(IS_CURRENT) == 1, F.col("n_rows")
     lasts = F.col(EXPIRY) > F.col(EFFECTIVE)
-    timeline = Timeline(history, keys, [EFFECTIVE, EXPIRY])
-    periods = timeline.collapse(
-        history,
+    periods = Timeline.of(history, keys, [EFFECTIVE, EXPIRY]).collapse(
         F.count("*").alias("n_rows"),
         F.count_if(is_current).alias("n_current"),
         F.count_if(is_current != (F.col(EXPIRY) == local_time(OPEN_END))).alias("n_bad_flags"),
     )
-    periods = timeline.scan(periods, covered_to=max_before(F.when(lasts, F.col(EXPIRY))))
     # Every copy of a period after the first overlaps the first.
     overlaps = F.when(F.col(EFFECTIVE) < F.col("covered_to"), copies).otherwise(copies - 1)
-    counts = periods.groupBy(*keys).agg(
+    counts = periods.scan(covered_to=max_before(F.when(lasts, F.col(EXPIRY)))).per_key(
         F.sum(copies).alias("n_rows"),
         F.sum("n_current").alias("n_current"),
         sum_or_zero(F.when(~lasts, copies)).alias("n_empty"),
@@ -158,9 +155,12 @@ def repair_history(history: DataFrame, keys: Sequence[str]) -> Change:
 
     others = [column for column in history.columns if column not in PERIOD_COLUMNS]
     lasting = marked.where(is_faulty & (F.col(EXPIRY) > F.col(EFFECTIVE)))
-    timeline = Timeline(history, keys, [EFFECTIVE])
-    starts = timeline.break_ties(lasting, [EXPIRY, *others])
-    mended = timeline.scan(starts, _end=following(F.col(EFFECTIVE))).select(
+    chained = (
+        Timeline.of(lasting, keys, [EFFECTIVE], sample_from=history)
+        .break_ties(EXPIRY, *others)
+        .scan(_end=following(F.col(EFFECTIVE)))
+    )
+    mended = chained.rows().select(
         F.lit(INSERT).alias(ACTION), *others, *period_columns(F.col(EFFECTIVE), F.col("_end"))
     )
     cleared = delete_where(marked, is_faulty).rows.drop("_faulty")

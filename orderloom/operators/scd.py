@@ -98,15 +98,15 @@ def scd2_build(
     """
     time, *ties = order_by
     changes = usable_changes(changes, keys, time).select(*keys, *tracked, *order_by)
-    timeline = Timeline(changes, keys, [time])
     state = F.struct(*tracked)
-    steps = timeline.scan(
-        timeline.break_ties(changes, [*ties, state]),
-        _before=previous(state),
-        _to_come=sum_after(F.lit(1)),
+    runs = (
+        Timeline.of(changes, keys, [time])
+        .break_ties(*ties, state)
+        .scan(_before=previous(state), _to_come=sum_after(F.lit(1)))
+        .where(~state.eqNullSafe(F.col("_before")))
+        .scan(_next=following(F.struct(time, "_to_come", *tracked)))
+        .rows()
     )
-    starts = steps.where(~state.eqNullSafe(F.col("_before")))
-    runs = timeline.scan(starts, _next=following(F.struct(time, "_to_come", *tracked)))
     return runs.select(
         *keys,
         *tracked,
@@ -140,16 +140,18 @@ def scd2_apply(
         *keys, *fed, F.col(time).alias(EFFECTIVE), F.struct(*ties).alias("_ties")
     )
     current = dimension.where(is_current).select(*keys, *attributes, EFFECTIVE)
-    timeline = Timeline(feed, keys, [EFFECTIVE])
     state, stored = F.struct(*tracked), F.col(_STORED)
-
-    steps = timeline.break_ties(_with_stored(current, feed), [stored, "_ties", state])
-    steps = timeline.scan(steps, _before=previous(state))
-    runs = timeline.scan(
-        steps.where(stored | ~state.eqNullSafe(F.col("_before"))),
-        _end=following(F.col(EFFECTIVE)),
-        _stored_later=sum_after(stored.cast("int")),
-        _heritage=max_before(F.when(stored, F.struct(*inherited))),
+    runs = (
+        Timeline.of(_with_stored(current, feed), keys, [EFFECTIVE], sample_from=feed)
+        .break_ties(stored, "_ties", state)
+        .scan(_before=previous(state))
+        .where(stored | ~state.eqNullSafe(F.col("_before")))
+        .scan(
+            _end=following(F.col(EFFECTIVE)),
+            _stored_later=sum_after(stored.cast("int")),
+            _heritage=max_before(F.when(stored, F.struct(*inherited))),
+        )
+        .rows()
     )
     action = F.when(~stored, INSERT).when(F.col("_end").isNotNull(), UPDATE).otherwise(KEEP)
     periods = runs.where(F.col("_stored_later") == 0).select(
@@ -224,10 +226,12 @@ def scd3_apply(
         types = feed.select(F.col(column).alias(old_value), F.col(time).alias(switch_time), time)
         dimension = add_placeholder_columns(dimension, types.schema)
 
-    timeline = Timeline(feed, keys, [time])
     state, stored, position = F.struct(*tracked), F.col(_STORED), F.struct(time)
-    steps = timeline.break_ties(_with_stored(dimension, feed), [stored, "_ties", state])
-    steps = timeline.scan(steps, _before=previous(state))
+    steps = (
+        Timeline.of(_with_stored(dimension, feed), keys, [time], sample_from=feed)
+        .break_ties(stored, "_ties", state)
+        .scan(_before=previous(state))
+    )
 
     before = F.col("_before")
     values = {c: F.max_by(c, stored) for c in dimension.columns if c not in keys}
@@ -239,7 +243,7 @@ def scd3_apply(
         values[column] = F.max_by(column, position)
         for name, at_switch in ((old_value, before[column]), (switch_time, F.col(time))):
             values[name] = F.max_by(F.when(switches, at_switch).otherwise(F.col(name)), rank)
-    result = steps.groupBy(*keys).agg(*[value.alias(name) for name, value in values.items()])
+    result = steps.per_key(*[value.alias(name) for name, value in values.items()])
     return result.select(*dimension.columns)
 
 

@@ -92,15 +92,12 @@ def exact_summary(
     """
     value, count = F.col(column), F.col("count")
     counts = materialize(rows.where(value.isNotNull()).groupBy(*groups, column).count(), "counts")
-    ranked = Timeline(counts, groups, [column]).scan(
-        counts,
-        below=sum_before(count),
-        n=sum_of_all(count),
-        sum=sum_of_all(value.cast("double") * count),
+    ranked = Timeline.of(counts, groups, [column]).scan(
+        below=sum_before(count), n=sum_of_all(count), sum=sum_of_all(value.cast("double") * count)
     )
     reached, mean = (F.col("below") + count) * 100, F.col("sum") / F.col("n")
     squares = F.sum(F.pow(value - mean, 2) * count)
-    return ranked.groupBy(*groups).agg(
+    return ranked.per_key(
         F.sum(count).alias("n"),
         F.max(mean).alias("mean"),
         F.sqrt(F.try_divide(squares, F.sum(count) - 1)).alias("stddev"),

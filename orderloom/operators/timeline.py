@@ -4,11 +4,11 @@ A window partitioned by key sorts all rows of a key in one task, which fails whe
 reseller holds a large share of the table. A ``Timeline`` looks for such keys in a sample and cuts
 their rows into slices. Windows then run per slice, and what each slice has to know about the others
 travels in a small broadcast table. The cuts only decide where work happens, never its result.
-Without busy keys the plan is one shuffle and plain windows.
+All other keys take one shuffle and plain windows, however many steps follow.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from orderloom.operators.ranking import latest_per_key
 
 # A key with more rows than this is sliced.
 BUSY_KEY_ROWS_SETTING = "spark.orderloom.busyKeyRows"
-DEFAULT_BUSY_KEY_ROWS = 200_000
+DEFAULT_BUSY_KEY_ROWS = 100_000
 
 # These bound what is collected and broadcast. A key left out holds under 1/4096 of the rows, and is
 # processed as one slice.
@@ -100,69 +100,101 @@ def _add(within: Column, carried: Column) -> Column:
     return within + F.coalesce(carried, F.lit(0))
 
 
+@dataclass(frozen=True)
+class _Slicing:
+    is_busy: Column
+    slice_number: Column
+
+
+@dataclass(frozen=True)
 class Timeline:
-    """The order of each key's rows, and where the busy keys among ``rows`` are cut.
+    """Rows in order within each key. Make one with ``of``, and end with ``rows`` or ``per_key``."""
+
+    keys: list[str]
+    order_by: list[str]
+    ordinary: DataFrame
+    busy: DataFrame | None = None
+    slice_number: Column | None = None
+
+    @classmethod
+    def of(
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order_by: Sequence[str],
+        sample_from: DataFrame | None = None,
+    ) -> "Timeline":
+        """Order rows by numbers, dates or times, ascending with nulls first.
+
+        This runs a sampling job, on ``sample_from`` if that shows the busy keys more cheaply.
+        """
+        keys, order_by = list(keys), list(order_by)
+        slicing = _plan_slices(rows if sample_from is None else sample_from, keys, order_by)
+        if slicing is None:
+            return cls(keys, order_by, rows.repartition(*keys))
+        ordinary, busy = rows.where(~slicing.is_busy), rows.where(slicing.is_busy)
+        return cls(keys, order_by, ordinary.repartition(*keys), busy, slicing.slice_number)
+
+    def collapse(self, *aggregates: Column) -> "Timeline":
+        """Aggregate the rows that share a key and a position, which no cut could separate."""
+        return self._map(lambda rows: rows.groupBy(*self.keys, *self.order_by).agg(*aggregates))
 
-    Making one runs a sampling job on ``rows``, so pass the cheapest form of the data that has the
-    columns. The columns of ``order_by`` are numbers, dates or times, taken ascending, nulls first.
-    """
+    def break_ties(self, *ranking: str | Column) -> "Timeline":
+        """Of the rows that share a key and a position, keep the one that ranks highest."""
+        return self._map(lambda rows: latest_per_key(rows, self.keys + self.order_by, ranking))
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]):
-        self.keys = list(keys)
-        self.order_by = list(order_by)
-        self._slicing = _plan_slices(rows, self.keys, self.order_by)
+    def where(self, condition: Column) -> "Timeline":
+        """Keep the rows that meet a condition."""
+        return self._map(lambda rows: rows.where(condition))
 
-    def collapse(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate the rows that share a key and a position, which no cut could separate."""
-        return self._gather(rows).groupBy(*self.keys, *self.order_by).agg(*aggregates)
+    def scan(self, **scans: Scan) -> "Timeline":
+        """Add one column per scan. Positions must be unique within a key by now."""
+        ordinary = self._scan_within(self.ordinary, self.keys, scans)
+        busy = None if self.busy is None else self._scan_slices(self.busy, scans)
+        return replace(self, ordinary=ordinary, busy=busy)
 
-    def break_ties(self, rows: DataFrame, order_by: Sequence[str | Column]) -> DataFrame:
-        """Of the rows that share a key and a position, keep the last by ``order_by``."""
-        return latest_per_key(self._gather(rows), self.keys + self.order_by, order_by)
+    def rows(self) -> DataFrame:
+        """The rows of all keys."""
+        if self.busy is None:
+            return self.ordinary
+        return self.ordinary.unionByName(self.busy.drop(_SLICE))
 
-    def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
-        """Add one column per scan to rows whose positions are unique within a key.
+    def per_key(self, *aggregates: Column) -> DataFrame:
+        """One row of aggregates per key, without another shuffle of the ordinary keys."""
+        return self._map(lambda rows: rows.groupBy(*self.keys).agg(*aggregates)).rows()
 
-        A helper column may stay on the result, so that further scans need no new shuffle.
-        """
-        if self._slicing is None:
-            window = Window.partitionBy(*self.keys).orderBy(*self.order_by)
-            return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
+    def _map(self, step: Callable[[DataFrame], DataFrame]) -> "Timeline":
+        busy = None if self.busy is None else step(self.busy)
+        return replace(self, ordinary=step(self.ordinary), busy=busy)
 
-        if _SLICE not in rows.columns:
-            rows = rows.withColumn(_SLICE, self._slicing.slice_number)
+    def _scan_within(self, rows: DataFrame, group: list[str], scans: dict[str, Scan]) -> DataFrame:
+        window = Window.partitionBy(*group).orderBy(*self.order_by)
+        return rows.withColumns({name: s.over(s.value, window) for name, s in scans.items()})
+
+    def _scan_slices(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
         slice_keys, position = [*self.keys, _SLICE], F.struct(*self.order_by)
-        summaries = (
-            rows.where(self._slicing.is_busy)
-            .groupBy(*slice_keys)
-            .agg(*[s.summary(s.value, position).alias(name) for name, s in scans.items()])
+        if _SLICE not in rows.columns:
+            # Rows of one key compress so well that Spark would merge their slices into few tasks.
+            tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            rows = rows.withColumn(_SLICE, self.slice_number).repartition(tasks, *slice_keys)
+        summaries = rows.groupBy(*slice_keys).agg(
+            *[s.summary(s.value, position).alias(name) for name, s in scans.items()]
         )
         across = Window.partitionBy(*self.keys).orderBy(_SLICE)
         carry = F.struct(*[s.over(F.col(name), across).alias(name) for name, s in scans.items()])
-        # One row per slice of a busy key, so no more than there are cuts and busy keys.
+        # One row per slice, so no more than there are cuts and busy keys.
         carries = F.broadcast(summaries.select(*slice_keys, carry.alias("_carry")))
 
-        within = Window.partitionBy(*slice_keys).orderBy(*self.order_by)
-        scanned = rows.withColumns({name: s.over(s.value, within) for name, s in scans.items()})
         whole = {name: s.combine(F.col(name), F.col("_carry")[name]) for name, s in scans.items()}
+        scanned = self._scan_within(rows, slice_keys, scans)
         return lookup(scanned, carries, slice_keys).withColumns(whole).drop("_carry")
 
-    def _gather(self, rows: DataFrame) -> DataFrame:
-        """Without busy keys, one shuffle by key serves a grouping and all windows after it."""
-        return rows.repartition(*self.keys) if self._slicing is None else rows
-
-
-@dataclass(frozen=True)
-class _Slicing:
-    is_busy: Column
-    slice_number: Column
-
 
 def _plan_slices(rows: DataFrame, keys: list[str], order_by: list[str]) -> _Slicing | None:
     """Find the busy keys in a sample, and draw their cuts from it. None if there are none."""
     busy_rows = int(rows.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
     rate, key_hash = min(1.0, _SAMPLES_PER_BUSY_KEY / busy_rows), F.xxhash64(*keys)
-    sample = rows.select(key_hash.alias("_key_hash"), *order_by).sample(rate, seed=0)
+    sample = rows.select(key_hash.alias("_key_hash"), *order_by).sample(fraction=rate, seed=0)
     sampled_rows = dict(
         sample.groupBy("_key_hash")
         .count()
@@ -174,7 +206,8 @@ def _plan_slices(rows: DataFrame, keys: list[str], order_by: list[str]) -> _Slic
         return None
 
     thinning = min(1 / _SAMPLES_PER_SLICE, MAX_CUTS / 2 / sum(sampled_rows.values()))
-    drawn = sample.where(F.col("_key_hash").isin(*sampled_rows)).dropna().sample(thinning, seed=1)
+    candidates = sample.where(F.col("_key_hash").isin(*sampled_rows)).dropna()
+    drawn = candidates.sample(fraction=thinning, seed=2**32)
     as_text = [F.col(column).cast("string") for column in sample.columns]
     cuts = drawn.orderBy(*sample.columns).select(*as_text).take(MAX_CUTS)
     # Each column of the cuts goes back as one text, which Spark folds into a constant array.

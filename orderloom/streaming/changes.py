@@ -207,9 +207,8 @@ class StalledOrders(_LoggedChanges):
     def _standing(changes: DataFrame) -> DataFrame:
         """Each order's latest status and payment, and since when it has had that status."""
         status, time = F.struct("status"), F.col("changed_at")
-        timeline = Timeline(changes, [ORDER_KEY], ["changed_at"])
-        steps = timeline.scan(timeline.break_ties(changes, ["change_id"]), before=previous(status))
-        return steps.groupBy(ORDER_KEY).agg(
+        steps = Timeline.of(changes, [ORDER_KEY], ["changed_at"]).break_ties("change_id")
+        return steps.scan(before=previous(status)).per_key(
             F.max_by("status", time).alias("status"),
             F.max(F.when(~status.eqNullSafe(F.col("before")), time)).alias("since_ts"),
             F.max_by("total_payment", time).alias("total_payment"),

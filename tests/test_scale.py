@@ -84,10 +84,11 @@ def test_a_timeline_spreads_a_busy_key_however_its_times_cluster(spark):
     burst = F.when(F.col("id") % 2 == 0, F.col("id")).otherwise(F.col("id") * 10**9)
     rows = with_a_busy_key(spark, 90_000).withColumn("time", burst)
     with session_settings(spark, {timeline.BUSY_KEY_ROWS_SETTING: "4000"}):
-        line = timeline.Timeline(rows, ["key"], ["time"])
-    scanned = line.scan(rows, place=timeline.sum_before(F.lit(1)))
-    assert scanned.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] < 4000
-    assert rows_of(scanned.where("key IS NULL"), "place") == [(n,) for n in range(30_000)]
+        line = timeline.Timeline.of(rows, ["key"], ["time"])
+    scanned = line.scan(place=timeline.sum_before(F.lit(1)))
+    assert scanned.busy.groupBy("_slice").count().agg(F.max("count")).first()[0] < 4000
+    assert scanned.ordinary.where("key IS NULL").isEmpty()
+    assert rows_of(scanned.rows().where("key IS NULL"), "place") == [(n,) for n in range(30_000)]
 
 
 def test_timeline_scans_equal_a_plain_walk(spark, slicing):
@@ -117,7 +118,7 @@ def test_timeline_scans_equal_a_plain_walk(spark, slicing):
             [sum(values)] * len(values),
         )
     ]
-    scanned = timeline.Timeline(frame, ["key"], ["page", "line"]).scan(frame, **scans)
+    scanned = timeline.Timeline.of(frame, ["key"], ["page", "line"]).scan(**scans).rows()
     assert [row[3:] for row in rows_of(scanned, "key", "page", "line", *scans)] == expected
 
 

@@ -34,6 +34,11 @@ def _usable(stream: DataFrame, *values: str) -> DataFrame:
     )
 
 
+def _in_full_files(cached: DataFrame) -> DataFrame:
+    """Cached rows keep all shuffle partitions, which would each become a file however small."""
+    return cached.hint("rebalance")
+
+
 def _added_up(report: VersionedTable, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A stored report of counts and sums, with further contributions added to it."""
     figures = [column for column in additions.columns if column not in keys]
@@ -70,7 +75,7 @@ class CityRevenue(StreamJob):
                 additions = self._contribution(moves, 1).union(taken_back)
                 report = _added_up(self.report, additions, ["city"])
                 self.report.overwrite(report.where(F.col("n_orders") > 0), batch=batch)
-            self.orders.upsert(moves.drop("old"), batch)
+            self.orders.upsert(_in_full_files(moves.drop("old")), batch)
 
     def read(self) -> DataFrame:
         return self.report.read()
@@ -111,7 +116,7 @@ class HourlyChanges(StreamJob):
             if not self.figures.has_batch(batch):
                 figures = _added_up(self.figures, fresh.drop("change_id"), ["hour_start", "status"])
                 self.figures.overwrite(figures, batch=batch)
-            self.seen.append(fresh.select("change_id"), batch=batch)
+            self.seen.append(_in_full_files(fresh.select("change_id")), batch=batch)
 
     def read(self) -> DataFrame:
         return self.figures.read()

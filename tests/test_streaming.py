@@ -85,11 +85,13 @@ def test_order_rollup(spark, feed, awkward_dir):
 def test_city_revenue(feed, awkward_dir):
     job = feed(changes.CityRevenue, "order_changes", "latest_changes")
     assert_holds(job.read(), awkward_dir, streams.STREAM_REVENUE_BY_CITY_SQL)
+    assert len(job.orders.versions.read().inputFiles()) == 3
 
 
 def test_hourly_changes(feed, awkward_dir):
     job = feed(changes.HourlyChanges, "order_changes", "seen_changes")
     assert_holds(job.read(), awkward_dir, streams.STREAM_HOURLY_CHANGES_SQL)
+    assert len(job.seen.read().inputFiles()) == 3
 
 
 def test_order_upserts(feed, awkward_dir):

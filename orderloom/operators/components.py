@@ -31,15 +31,17 @@ def connected_components(edges: DataFrame, edges_per_portion: int = EDGES_PER_PO
     after one of its nodes.
     """
     passes = []
-    edges = _simplify(edges.toDF("a", "b"))
+    edges = edges.toDF("a", "b")
     for seed in count():
-        leaders = materialize(_choose_leaders(edges, seed, edges_per_portion), "leaders")
-        passes.append(leaders)
-        for end in ("a", "b"):
-            edges = _follow(edges, end, leaders)
         edges = materialize(_simplify(edges), "edges")
-        if edges.isEmpty():
+        # The fuller the portions, the further a task sees. The last one sees all that is left.
+        portions = max(1, -(-edges.count() // edges_per_portion))
+        leaders = _choose_leaders(edges.coalesce(portions), seed, edges_per_portion)
+        passes.append(materialize(leaders, "leaders"))
+        if portions == 1:
             break
+        for end in ("a", "b"):
+            edges = _follow(edges, end, passes[-1])
 
     labels = passes.pop()
     for leaders in reversed(passes):

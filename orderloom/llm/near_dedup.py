@@ -35,6 +35,7 @@ from orderloom.llm.shingles import (
     parity_sketch,
 )
 from orderloom.operators.components import connected_components
+from orderloom.operators.ranking import top_per_group
 from orderloom.sources.workspace import materialize
 
 SHINGLE_WORDS = 5
@@ -45,7 +46,11 @@ MAX_DEPTH = 12
 # A task is given at most about two blocks of a node's members at a time.
 BLOCK_SIZE = 2_000
 
+# In the first sweep a document visits so many of its nodes, and tries so many of the pairs there.
+_FIRST_NODES = 6
 _FIRST_LINKS = 2
+# Pairs whose sketches differ by less than this share of what a link allows are equally promising.
+_CLEAR_MARGIN = 0.85
 # How similar unrelated documents are taken to be. It sets how deep the top levels go, not recall.
 _BACKGROUND_SIMILARITY = 0.02
 _MEMBERS_PER_TASK = 200_000
@@ -133,7 +138,7 @@ class _SimilarityJoin:
         fetched = self._fetch(texts, members)
 
         # Random leaves of the large nodes offer every member some partners at a linear cost.
-        leaves = members.select(
+        leaves = top_per_group(members, ["id"], [F.col("node")], _FIRST_NODES).select(
             F.xxhash64("node", _block_of(F.col("members"), self._forest.leaf_size)).alias("node"),
             F.lit(self._forest.max_depth).alias("depth"),
             F.col("id").alias("component"),
@@ -238,17 +243,18 @@ class _SimilarityJoin:
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _whole_nodes(batches):
-                for a, b in _plausible_pairs(batch, forest):
-                    if per_document:
-                        a, b = _random_partners(np.r_[a, b], np.r_[b, a], per_document)
-                    yield pa.record_batch({"a": a, "b": b})
+                for found in _plausible_pairs(batch, forest):
+                    chosen = _promising_partners(*found, per_document) if per_document else found
+                    yield pa.record_batch(list(chosen), ["a", "b", "doubt"])
 
         tasks = tasks_for(members.sparkSession, members.count(), _MEMBERS_PER_TASK)
         sketched = members.join(fetched.drop("text"), "id").repartition(tasks, "node")
-        pairs = sketched.sortWithinPartitions("node").mapInArrow(compare, "a long, b long")
+        by_node = sketched.sortWithinPartitions("node")
+        pairs = by_node.mapInArrow(compare, "a long, b long, doubt double")
         if per_document:
-            place = F.dense_rank().over(Window.partitionBy("a").orderBy(F.xxhash64("a", "b")))
-            pairs = pairs.withColumn("place", place).where(F.col("place") <= per_document)
+            best_first = Window.partitionBy("a").orderBy("doubt", F.xxhash64("a", "b"))
+            ranked = pairs.withColumn("place", F.dense_rank().over(best_first))
+            pairs = ranked.where(F.col("place") <= per_document)
         ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         return materialize(ordered.distinct(), "candidates")
 
@@ -323,10 +329,11 @@ def _whole_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from held
 
 
-def _plausible_pairs(
-    members: pa.RecordBatch, forest: Forest
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The ids that meet in a leaf, unless their sizes or sketches prove them too different."""
+def _plausible_pairs(members: pa.RecordBatch, forest: Forest) -> Iterator[tuple[np.ndarray, ...]]:
+    """The ids that meet in a leaf, unless their sizes or sketches prove them too different.
+
+    Each pair comes with its *doubt*: how much of the allowed difference the sketches show.
+    """
     nodes, depths, components, ids, sizes = (
         members[name].to_numpy() for name in ("node", "depth", "component", "id", "size")
     )
@@ -337,13 +344,17 @@ def _plausible_pairs(
     ):
         allowed = share * (sizes[left] + sizes[right])
         close = np.flatnonzero(np.abs(sizes[left] - sizes[right]) <= allowed)
-        close = close[sketches.least_difference(left[close], right[close]) <= allowed[close]]
-        yield ids[left[close]], ids[right[close]]
+        left, right = left[close], right[close]
+        doubt = sketches.least_difference(left, right) / allowed[close]
+        yield ids[left[doubt <= 1]], ids[right[doubt <= 1]], doubt[doubt <= 1]
 
 
-def _random_partners(a: np.ndarray, b: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """For each ``a``, at most ``count`` of its pairs."""
-    order = np.lexsort((scramble(scramble(a) + b.astype(np.uint64)), a))
+def _promising_partners(
+    a: np.ndarray, b: np.ndarray, doubt: np.ndarray, count: int
+) -> tuple[np.ndarray, ...]:
+    """For each document, ``count`` of its clear pairs at random, or else its least doubtful."""
+    a, b, doubt = np.r_[a, b], np.r_[b, a], np.tile(np.maximum(doubt, _CLEAR_MARGIN), 2)
+    order = np.lexsort((scramble(scramble(a) + b.astype(np.uint64)), doubt, a))
     runs = run_bounds(a[order])
     chosen = order[ranges(runs[:-1], np.minimum(np.diff(runs), count))]
-    return a[chosen], b[chosen]
+    return a[chosen], b[chosen], doubt[chosen]

@@ -12,7 +12,7 @@ from orderloom.llm.words import ALL_BUT_SPACE, Words, split_words
 
 MINWISE_TOKENS = 128
 _PERMUTATIONS = scramble(np.arange(1, MINWISE_TOKENS + 1)).astype(np.uint32) | np.uint32(1)
-_PARITY_BITS_PER_SHINGLE = 4
+_PARITY_BITS_PER_SHINGLE = 8
 
 
 class ShingleSets(NamedTuple):

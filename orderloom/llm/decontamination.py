@@ -117,7 +117,7 @@ class _Phrases:
         hits = self._search(words)
         for text in np.flatnonzero(earlier.is_valid()):
             for hit in earlier[text].as_py():
-                edges = [[span[edge] for span in hit["spans"]] for edge in ("first_word", "end_word")]
+                edges = zip(*((span["first_word"], span["end_word"]) for span in hit["spans"]))
                 hits.setdefault(text, []).append((*edges, hit["item_ids"]))
 
         n_hit, item_ids, spans = [0] * len(texts), [[]] * len(texts), [[]] * len(texts)

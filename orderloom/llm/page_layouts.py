@@ -153,7 +153,8 @@ class PageComposer:
         return self._tagged(tags, MAIN_MARK + self._text(shortest, longest) + link)
 
     def _bare_text(self) -> str:
-        return self._main("span p div", 1, 140) + self._several(0, 3, lambda: self._main("p", 1, 99))
+        opening = self._main("span p div", 1, 140)
+        return opening + self._several(0, 3, lambda: self._main("p", 1, 99))
 
     def _article(self) -> str:
         tag, main = self._random.choice(["p"] * 6 + ["div"]), self._main

@@ -1,11 +1,12 @@
 """How likely a new order is to be canceled."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import FeatureHasher
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,8 @@ from orderloom.sources.workspace import materialize
 # methods near the average, and fades as the orders grow in number.
 PRIOR_PRECISION = 4.0
 
-# The most common trait values get a weight each. Rarer and unseen ones count as average.
-WEIGHTED_VALUES = 64
+# Every trait value is hashed to one of so many weights. An unseen one counts as average.
+HASHED_WEIGHTS = 1 << 16
 
 
 def is_canceled() -> Column:
@@ -27,7 +28,7 @@ def is_canceled() -> Column:
 
 
 def _traits() -> Column:
-    """What is known when an order is placed, as an array of texts such as ``payment=cod``."""
+    """What is known when an order is placed: its size, and texts such as its payment method."""
     traits = {
         "payment": F.trim("payment_method"),
         "shipping": F.trim("shipping_method"),
@@ -36,9 +37,15 @@ def _traits() -> Column:
         "night": F.hour("created_at") < 5,
         "discounted": F.col("total_discount") != 0,
     }
-    return F.array(
-        *[F.concat_ws("=", F.lit(name), F.lower(v.cast("string"))) for name, v in traits.items()]
-    )
+    texts = {name: F.concat_ws("", F.lower(v.cast("string"))) for name, v in traits.items()}
+    return F.struct(_size().alias("size"), *[text.alias(name) for name, text in texts.items()])
+
+
+def _with_features(rows: DataFrame) -> DataFrame:
+    """Turn the column ``_traits`` into the sparse vector ``_features``."""
+    traits = {f"_{name}": F.col("_traits")[name] for name in rows.schema["_traits"].dataType.names}
+    hasher = FeatureHasher(numFeatures=HASHED_WEIGHTS, inputCols=[*traits], outputCol="_features")
+    return hasher.transform(rows.withColumns(traits)).drop("_traits", *traits)
 
 
 def _size() -> Column:
@@ -50,11 +57,10 @@ def _size() -> Column:
 
 @dataclass(frozen=True)
 class CancellationModel:
-    """A logistic regression on an order's size and traits, with its weights as log odds."""
+    """A logistic regression on an order's hashed traits, with its weights as log odds."""
 
     intercept: float
-    size_weight: float
-    trait_weights: Mapping[str, float]
+    weights: Sequence[float] = (0.0,)
 
     @classmethod
     def fit(cls, orders: DataFrame) -> "CancellationModel":
@@ -63,41 +69,30 @@ class CancellationModel:
         They are read once and counted per combination of size and traits. The regression then
         iterates over those weighted combinations, whose number hardly grows with the table.
         """
-        cells = materialize(
-            orders.groupBy(
-                _traits().alias("traits"), _size().alias("size"), is_canceled().alias("label")
-            ).count(),
-            "order-traits",
-        )
+        cells = orders.groupBy(_traits().alias("_traits"), is_canceled().alias("label")).count()
+        cells = materialize(cells, "order-traits")
         total, canceled = cells.agg(
             sum_or_zero("count"), sum_or_zero(F.col("count") * F.col("label"))
         ).first()
         if canceled in (0, total):
-            return cls(math.log((canceled + 1) / (total - canceled + 1)), 0.0, {})
+            return cls(math.log((canceled + 1) / (total - canceled + 1)))
 
-        common = (
-            cells.select(F.explode("traits").alias("trait"), "count")
-            .groupBy("trait")
-            .agg(F.sum("count").alias("n"))
-            .orderBy(F.desc("n"), "trait")
-        )
-        values = [row.trait for row in common.take(WEIGHTED_VALUES)]
-        flags = F.transform(F.lit(values), lambda v: F.array_contains("traits", v).cast("double"))
-        features = array_to_vector(F.array_prepend(flags, F.col("size")))
         regression = LogisticRegression(
-            weightCol="count", regParam=PRIOR_PRECISION / total, standardization=False, tol=1e-5
-        ).fit(cells.withColumn("features", features))
-        size_weight, *weights = regression.coefficients.toArray().tolist()
-        return cls(regression.intercept, size_weight, dict(zip(values, weights)))
-
-    def risk(self) -> Column:
-        """The probability that an order will be canceled. It is never null."""
-        log_odds = self.intercept + self.size_weight * _size()
-        if self.trait_weights:
-            weights = F.map_from_arrays(
-                F.lit([*self.trait_weights]), F.lit([*self.trait_weights.values()])
-            )
-            log_odds = F.aggregate(
-                _traits(), log_odds, lambda so_far, v: so_far + F.coalesce(weights[v], F.lit(0.0))
-            )
-        return 1 / (1 + F.exp(-log_odds))
+            featuresCol="_features",
+            weightCol="count",
+            regParam=PRIOR_PRECISION / total,
+            standardization=False,
+            tol=1e-5,
+        ).fit(_with_features(cells))
+        return cls(regression.intercept, regression.coefficients.toArray().tolist())
+
+    def score(self, orders: DataFrame) -> DataFrame:
+        """Add ``risk``, the probability that an order will be canceled. It is never null."""
+        weights = orders.sparkSession.createDataFrame(pa.table({"all": [self.weights]})).scalar()
+        described, features = orders.withColumn("_traits", _traits()), F.unwrap_udt("_features")
+        log_odds = self.intercept + sum(
+            F.zeroifnull(F.get(weights, F.get(features.indices, at)) * F.get(features.values, at))
+            for at in range(len(described.schema["_traits"].dataType))
+        )
+        scored = _with_features(described).withColumn("risk", 1 / (1 + F.exp(-log_odds)))
+        return scored.drop("_features")

@@ -1,10 +1,11 @@
 """Monthly orders per city, as level times growth times season.
 
 Most cities have too few orders to show a trend or a season of their own. Both are therefore learned
-from all cities together, and a city departs from them only as far as its own orders bear out.
+from all cities together, and a city departs from them only as far as its own orders bear out. Every
+month counts, the less the longer ago it was.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,12 @@ from orderloom.functions.logic import sum_or_zero
 from orderloom.functions.times import month_number
 from orderloom.sources.workspace import materialize
 
-HISTORY_MONTHS = 36
+# A month counts half as much as the one this many months after it.
+HALF_LIFE_MONTHS = 12
+
+# Months without any order count as such only in a gap up to this long. A longer one is taken for a
+# time without trade, or for the distance to a mistyped date.
+LONGEST_LULL_MONTHS = 12
 
 # A city's own pattern gets half the weight once it rests on this many orders.
 PRIOR_ORDERS = 500
@@ -36,50 +42,69 @@ def monthly_counts(orders: DataFrame, start: date) -> DataFrame:
 def forecast_orders(history: DataFrame, months: int) -> DataFrame:
     """A ``forecast`` per city for each ``month`` from 0 on, from counts of the months before 0."""
     month = F.col("month")
-    recent = month >= -HISTORY_MONTHS
-    totals = dict(history.where(recent).groupBy("month").agg(F.sum("n_orders")).collect())
-    observed = range(min(totals, default=0), 0)
+    totals = dict(history.groupBy("month").agg(F.sum("n_orders")).collect())
+    observed = _trading_months(totals)
     common = _common_forecast({m: totals.get(m, 0) for m in observed}, months)
 
     def city_orders(chosen: list[int]) -> Column:
-        return sum_or_zero(F.when(month.isin(chosen), F.col("n_orders")))
+        return sum_or_zero(F.when(month.isin(chosen), _weight(month) * F.col("n_orders")))
+
+    def all_orders(chosen: list[int]) -> float:
+        return sum(_weight(m) * totals.get(m, 0) for m in chosen)
 
-    share = city_orders([*observed]) / max(sum(totals.values()), 1)
+    share = city_orders(observed) / (all_orders(observed) or 1)
 
     def departure(chosen: list[int]) -> Column:
         """How far the city's orders in some months exceed its usual share of them."""
-        expected = share * sum(totals.get(m, 0) for m in chosen)
-        return (city_orders(chosen) + PRIOR_ORDERS) / (expected + PRIOR_ORDERS)
+        return (city_orders(chosen) + PRIOR_ORDERS) / (share * all_orders(chosen) + PRIOR_ORDERS)
 
-    level = share * departure([*observed[-12:]])
+    level = share * departure(observed[-12:])
     forecasts = [
-        level * departure([m for m in observed if m % 12 == ahead % 12]) * expected
+        F.round(level * departure([m for m in observed if m % 12 == ahead % 12]) * expected, 6)
         for ahead, expected in enumerate(common)
     ]
     per_city = history.groupBy("city").agg(F.array(*forecasts).alias("forecasts"))
     return per_city.select("city", F.posexplode("forecasts").alias("month", "forecast"))
 
 
+def _weight(month: int | Column) -> float | Column:
+    return 2.0 ** (month / HALF_LIFE_MONTHS)
+
+
+def _trading_months(totals: Mapping[int, int]) -> list[int]:
+    """The months with orders and the lulls after them, in order."""
+    busy = sorted(totals)
+    return [
+        month
+        for start, end in zip(busy, [*busy[1:], 0])
+        for month in range(start, end if end - start <= LONGEST_LULL_MONTHS + 1 else start + 1)
+    ]
+
+
 def _common_forecast(totals: Mapping[int, int], months: int) -> list[float]:
-    """Expected orders of all cities together, from at most three years of monthly totals."""
-    if not totals:
-        return [0.0] * months
+    """Expected orders of all cities together, from their monthly totals."""
+
+    def weighted(values: Callable[[int], float], chosen: Iterable[int]) -> float:
+        return sum(_weight(month) * values(month) for month in chosen)
+
+    def ratio(expected: Callable[[int], float], chosen: list[int]) -> float:
+        found = weighted(totals.get, chosen)
+        return (found + SEASON_PRIOR_ORDERS) / (weighted(expected, chosen) + SEASON_PRIOR_ORDERS)
+
     repeated = [month for month in totals if month - 12 in totals]
-    growth = (sum(totals[m] for m in repeated) + SEASON_PRIOR_ORDERS) / (
-        sum(totals[m - 12] for m in repeated) + SEASON_PRIOR_ORDERS
-    )
-    level = sum(totals.values()) / sum(growth ** (month / 12) for month in totals)
+    growth = ratio(lambda month: totals[month - 12], repeated)
+    # Growth is not carried back beyond the months that showed it.
+    first = min(repeated, default=0) - 12
+
+    def grown(month: int) -> float:
+        return growth ** (max(month, first) / 12)
 
-    def trend(month: int) -> float:
-        return level * growth ** (month / 12)
+    level = weighted(totals.get, totals) / (weighted(grown, totals) or 1)
 
     def season(month: int) -> float:
-        alike = [m for m in totals if m % 12 == month % 12]
-        return (sum(totals[m] for m in alike) + SEASON_PRIOR_ORDERS) / (
-            sum(map(trend, alike)) + SEASON_PRIOR_ORDERS
-        )
+        return ratio(lambda m: level * grown(m), [m for m in totals if m % 12 == month % 12])
 
-    return [trend(month) * season(month) for month in range(months)]
+    return [level * grown(month) * season(month) for month in range(months)]
 
 
 def backtest(orders: DataFrame, start: date, months: int) -> DataFrame:

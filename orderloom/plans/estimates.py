@@ -49,9 +49,8 @@ def cancellation_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = load_table(spark, data_dir, "purchase_orders")
     is_past = F.col("created_at") < local_time(HELD_OUT_FROM)
     model = CancellationModel.fit(orders.where(is_past))
-    return orders.where(~is_past).select(
-        ORDER_KEY, is_canceled().alias("canceled"), model.risk().alias("risk")
-    )
+    scored = model.score(orders.where(~is_past))
+    return scored.select(ORDER_KEY, is_canceled().alias("canceled"), "risk")
 
 
 def learned_price_fill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.models.cancellation import CancellationModel
 from orderloom.models.forecast import backtest
 from orderloom.models.prices import PriceModel
 from orderloom.operators.ranking import sample_rows
@@ -17,6 +18,7 @@ from orderloom.operators.statistics import frequent_values, summary_stats
 from orderloom.plans import estimates, steps
 from orderloom.plans import shared_sql as sql
 from orderloom.reports.customers import distinct_customers
+from orderloom.schemas import PURCHASE_ORDERS
 from orderloom.sources.parquet import load_table
 from tests.awkward import awkward_tables, write_tables
 from tests.support import assert_matches_sql, rows_of, run_sql, table
@@ -136,6 +138,20 @@ def test_cancellation_risk_beats_the_rate_per_payment_method(spark, sample_dir):
     assert np.mean((risks - labels) ** 2) < np.mean((overall - labels) ** 2)
 
 
+def test_rare_payment_methods_get_their_own_risks_among_many_districts(spark):
+    rows = [
+        dict(district=f"D{n % 80}", payment_method="COD", status="canceled" if n % 3 else "shipped")
+        for n in range(24_000)
+    ]
+    for method, status in (("doomed", "canceled"), ("safe", "delivered")):
+        rows += [row | dict(payment_method=method, status=status) for row in rows[:200]]
+    orders = table(spark, PURCHASE_ORDERS, rows)
+    scored = CancellationModel.fit(orders).score(orders)
+    risks = dict(scored.groupBy("payment_method").avg("risk").collect())
+    assert risks["safe"] < 0.15 and risks["doomed"] > 0.85
+    assert scored.columns == [*orders.columns, "risk"]
+
+
 def test_held_out_outcomes_have_no_effect_on_estimates(spark, awkward_dir, tmp_path):
     tables = awkward_tables()
     for order in tables["purchase_orders"]:
@@ -212,6 +228,17 @@ def test_the_forecast_continues_growth_and_season(spark):
         assert row.forecast == pytest.approx(expected, rel=0.03)
 
 
+def test_even_the_oldest_orders_move_the_forecast_but_a_stray_date_hardly_does(spark, sample_dir):
+    orders = load_table(spark, sample_dir, "purchase_orders").select("city", "date_key")
+    stray = table(spark, orders.schema, [("Typo", date(1, 1, 1)), ("Typo", date(2012, 1, 1))])
+    whole, recent, with_stray = (
+        backtest(rows, date(2023, 1, 1), 8).agg(F.sum("forecast")).first()[0]
+        for rows in (orders, orders.where("year(date_key) > 2019"), orders.union(stray))
+    )
+    assert recent != pytest.approx(whole, rel=1e-3)
+    assert with_stray == pytest.approx(whole, rel=1e-3)
+
+
 def test_segments_are_compact_and_numbered_by_value(spark, sample_dir):
     result = estimates.customer_segments(spark, sample_dir)
     habits = f"""

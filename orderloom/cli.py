@@ -10,15 +10,19 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.jobs import maintenance
 from orderloom.jobs.feed import apply_changes
 from orderloom.jobs.lines import read_line_files
-from orderloom.jobs.orders import load_orders
+from orderloom.jobs.orders import has_decimals, load_orders
 from orderloom.jobs.report_pack import pack_overview, write_report_pack
+from orderloom.jobs.requests import Delete, Query, Update, run_requests
 from orderloom.jobs.warehouse import run_warehouse
+from orderloom.operators.statistics import table_summary
 from orderloom.plans.catalog import all_queries
+from orderloom.rules import ORDER_MONTH
 from orderloom.schemas import EXPORT_RECORDS, ORDER_CHANGES, ORDER_LINES
 from orderloom.session import build_session
+from orderloom.sources.csv_files import csv_export_delimited, read_export
 from orderloom.sources.versioned import VersionedTable
 from orderloom.streaming import changes, exports
-from orderloom.streaming.runner import stream_files
+from orderloom.streaming.runner import stream_files, stream_paths
 
 UPDATES = {"note-deliveries": maintenance.note_deliveries, "prune": maintenance.prune_orders}
 
@@ -47,6 +51,12 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     if args.command == "stream" and (args.job == "upserts") != bool(args.initial_orders):
         parser.error("--initial-orders goes with the upserts job, which needs it")
+    if args.command == "update" and {bool(args.where), bool(args.set)} != {not args.rule}:
+        parser.error("give either a rule, or --where and --set")
+    if getattr(args, "csv", False) and getattr(args, "rule", "export") != "export":
+        parser.error("only an export can be merged from CSV")
+    if getattr(args, "csv", False) and getattr(args, "job", "lines") != "lines":
+        parser.error("only the lines job reads CSV")
     if args.command == "list":
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
@@ -66,7 +76,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Build a new order table from an export."""
-    return load_orders(_raw_lines(spark, args), args.output).history()
+    return load_orders(_raw_lines(spark, args), args.output, partition_by=ORDER_MONTH).history()
 
 
 def _reports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -91,15 +101,45 @@ def _read(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _update(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Set the delivery notes in a stored order table, or prune its old and undelivered orders."""
+    """Update the rows of a stored table that meet a condition, or apply a standard rule."""
+    if not args.rule:
+        return run_requests(spark, args.table, [Update(args.where, args.set)])
     table = VersionedTable(spark, args.table)
     table.apply(UPDATES[args.rule])
     return table.history()
 
 
+def _delete(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Delete the rows of a stored table that meet a condition."""
+    return run_requests(spark, args.table, [Delete(args.where)])
+
+
+def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Query a stored table: its newest version is the view orders, and --view opens others."""
+    views = {"orders": None} | {name: int(version) for name, version in args.view}
+    return run_requests(spark, args.table, [Query(args.statement, views, args.export)])
+
+
+def _summary(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Summarise every column of a stored table."""
+    return table_summary(_read(spark, args))
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Write a version of a stored table as CSV files with a header, into a new folder."""
+    rows = _read(spark, args)
+    csv_export_delimited(rows, args.folder, args.sep)
+    return read_export(spark, args.folder, rows.schema, sep=args.sep)
+
+
 def _merge(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge an extract, a further export or a feed of changes into a stored order table."""
-    table, source = VersionedTable(spark, args.table), spark.read.parquet(args.source)
+    table = VersionedTable(spark, args.table)
+    if args.csv:
+        quarantine = f"{table.path}/quarantine"
+        source = read_line_files(spark, args.source, quarantine, has_decimals(table.read()))
+    else:
+        source = spark.read.parquet(args.source)
     table.apply(lambda orders: MERGES[args.rule](orders, source))
     return table.history()
 
@@ -116,7 +156,10 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     make_job, schema = STREAMS[args.job]
     if args.initial_orders:
         make_job = partial(make_job, initial_orders=args.initial_orders)
-    job, files = make_job(spark, args.output), stream_files(spark, args.inbox, schema)
+    if args.csv:
+        job, files = exports.FileIngestion(spark, args.output), stream_paths(spark, args.inbox)
+    else:
+        job, files = make_job(spark, args.output), stream_files(spark, args.inbox, schema)
     if not args.every:
         return job.catch_up(files)
     job.start(files, processingTime=args.every).awaitTermination()
@@ -124,7 +167,9 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _raw_lines(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return read_line_files(spark, args.lines) if args.csv else spark.read.parquet(args.lines)
+    if args.csv:
+        return read_line_files(spark, args.lines, f"{args.output}/quarantine", args.decimals)
+    return spark.read.parquet(args.lines)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -145,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("lines", help="the order-line export, as Parquet")
         sub.add_argument("output", help="the folder to write to")
         sub.add_argument("--csv", action="store_true", help="the export is CSV with a header")
+        sub.add_argument("--decimals", action="store_true", help="its amounts have decimals")
         return sub
 
     def table_command(name: str, run) -> argparse.ArgumentParser:
@@ -152,6 +198,13 @@ def _parser() -> argparse.ArgumentParser:
         sub.add_argument("table", help="the table's path")
         return sub
 
+    def version_command(name: str, run) -> argparse.ArgumentParser:
+        sub = table_command(name, run)
+        moment = sub.add_mutually_exclusive_group()
+        moment.add_argument("--version", type=int)
+        moment.add_argument("--as-of", metavar="TIME")
+        return sub
+
     query = command("query", _query)
     query.add_argument("name", choices=all_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="the folder that holds the input tables")
@@ -161,19 +214,32 @@ def _parser() -> argparse.ArgumentParser:
     export_command("warehouse", _warehouse).add_argument("--stop-after", metavar="STAGE")
 
     table_command("history", _history)
-    moment = table_command("read", _read).add_mutually_exclusive_group()
-    moment.add_argument("--version", type=int)
-    moment.add_argument("--as-of", metavar="TIME")
-    table_command("update", _update).add_argument("rule", choices=UPDATES)
+    version_command("read", _read)
+    version_command("summary", _summary).set_defaults(rows=100)
+    export = version_command("export", _export)
+    export.add_argument("folder")
+    export.add_argument("--sep", default=",", help="the character between fields")
+    sql = table_command("sql", _sql)
+    sql.add_argument("statement", help="a SELECT in Spark's SQL")
+    sql.add_argument("--view", nargs=2, action="append", default=[], metavar=("NAME", "VERSION"))
+    sql.add_argument("--export", metavar="FOLDER", help="write the answer here as CSV")
+
+    update = table_command("update", _update)
+    update.add_argument("rule", nargs="?", choices=UPDATES)
+    update.add_argument("--where", metavar="CONDITION")
+    update.add_argument("--set", action="append", metavar="'COLUMN = EXPRESSION'")
+    table_command("delete", _delete).add_argument("--where", metavar="CONDITION", required=True)
     merge = table_command("merge", _merge)
     merge.add_argument("rule", choices=MERGES)
     merge.add_argument("source", help="the rows to merge, as Parquet")
+    merge.add_argument("--csv", action="store_true", help="the export is CSV with a header")
     table_command("restore", _restore).add_argument("version", type=int)
 
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="the folder in which Parquet files arrive")
     stream.add_argument("output", help="the folder for the job's tables and checkpoint")
+    stream.add_argument("--csv", action="store_true", help="the files are CSV exports")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
     stream.add_argument("--initial-orders", metavar="PATH", help="what the upserts start from")
     return parser

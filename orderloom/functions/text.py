@@ -11,7 +11,9 @@ from orderloom.functions.times import time_text
 # 18 digits always fit a bigint.
 _INTEGER = r"\A-?[0-9]{1,18}"
 
-_CSV_FIELD = '"(?:[^"]++|"")*+"(?![^,])|[^,]++'
+# One grammar for all CSV text: a field has no quote, or stands in quotes with inner ones doubled.
+_OPEN_FIELD = '"(?:[^"]++|"")*+'
+_CSV_FIELD = f'(?:{_OPEN_FIELD}"|[^",]*+)'
 
 
 def is_integer(text: Column) -> Column:
@@ -29,6 +31,11 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER + r"(\.0)?\z"), F.substring_index(text, ".", 1).cast("long"))
 
 
+def exact_amount(text: Column) -> Column:
+    """Read an integer with up to six decimals, without rounding. Anything else gives null."""
+    return F.when(text.rlike(_INTEGER + r"(\.[0-9]{1,6})?\z"), text.cast("decimal(24,6)"))
+
+
 def padded_phone(phone: Column, width: int, truncate: bool = False) -> Column:
     """Give a phone back the leading zeros that it lost as a number.
 
@@ -52,9 +59,40 @@ def null_if_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def is_csv_record(text: Column) -> Column:
+    """Whether text is a CSV record whose quoting is sound."""
+    return text.rlike(rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z")
+
+
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether text is the start of a CSV record that breaks off within a quoted field."""
+    return text.rlike(rf"\A(?:{_CSV_FIELD},)*+{_OPEN_FIELD}\z")
+
+
+def csv_tokens(record: Column) -> Column:
+    """A record's fields as written, each with a comma, as far as its quoting is sound.
+
+    If that is to its end, an empty token follows.
+    """
+    pattern = F.lit(rf"\G(?:{_CSV_FIELD},|\z)")
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 0)
+
+
+def csv_value(token: Column) -> Column:
+    """The value of one of the ``csv_tokens``. An empty field, quoted or not, is null."""
+    field = F.btrim(token, F.lit(","))
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(token.isin(",", '"",'), None).when(token.startswith('"'), inner).otherwise(field)
+
+
+def csv_token_count(tokens: Column) -> Column:
+    """The number of fields behind ``csv_tokens``; null if the quoting is broken."""
+    return F.when(F.try_element_at(tokens, F.lit(-1)) == "", F.size(tokens) - 1)
+
+
 def csv_field_count(record: Column) -> Column:
-    """The number of fields in a CSV record. Only a properly quoted field can hold commas."""
-    return F.length(F.regexp_replace(record, _CSV_FIELD, "")) + 1
+    """The number of fields in a CSV record; null if its quoting is broken."""
+    return F.transform(F.array(csv_tokens(record)), csv_token_count)[0]
 
 
 def value_text(value: Column, kind: DataType) -> Column:

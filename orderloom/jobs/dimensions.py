@@ -13,11 +13,13 @@ from orderloom.operators.mutations import Change
 from orderloom.operators.ranking import top_per_group
 from orderloom.rules import CHANGE_ORDER, CUSTOMER_KEY, DIMENSION_START, ORDER_KEY, TRACKED_COLUMNS
 from orderloom.session import run_together
-from orderloom.sources.parquet import store
+from orderloom.sources.files import Folder
 from orderloom.sources.versioned import VersionedTable
 
 ADDRESS = ("street", "ward", "district", "city")
 
+_PUBLISHED = ("current", "history")
+
 
 def initial_history(orders: DataFrame) -> DataFrame:
     """The type 2 initial load: every order is current from the dimension's first day."""
@@ -40,24 +42,33 @@ def status_memory(orders: DataFrame, changes: DataFrame) -> DataFrame:
     )
 
 
-def publish_dimension(dimension: VersionedTable, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write ``current`` and ``history`` under a folder, both from one version of the dimension."""
-    current, history = scd.scd2_split(dimension.read())
-    current, history = run_together(
-        dimension.spark,
-        [lambda: store(current, f"{folder}/current"), lambda: store(history, f"{folder}/history")],
-    )
-    return current, history
+def publish_dimension(
+    dimension: VersionedTable, folder: str, version: int | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """Write ``current`` and ``history`` under a folder, both from one version of the dimension.
+
+    If a stopped run has left one of them, the other is added. If both are there, it fails.
+    """
+    spark, target = dimension.spark, Folder(dimension.spark, folder)
+    tables = dict(zip(_PUBLISHED, scd.scd2_split(dimension.read(version))))
+    if all(map(target.has, tables)):
+        raise FileExistsError(f"a dimension is published at {folder} already")
+    jobs = [partial(target.publish_folder, n, rows.write.parquet) for n, rows in tables.items()]
+    current, history = run_together(spark, jobs)
+    reader = spark.read.schema(tables["history"].schema)
+    return reader.parquet(current), reader.parquet(history)
 
 
 def load_dimension(orders: VersionedTable, folder: str, version: int = 0) -> VersionedTable:
     """Create the table ``dimension`` from one version of the orders and publish it.
 
-    An existing dimension is refused, since loading over it would lose its history.
+    A load that was stopped is finished by running it again. A completed one is refused, since
+    loading over a dimension would lose its history.
     """
     dimension = VersionedTable(orders.spark, f"{folder}/dimension")
-    dimension.create(initial_history(orders.read(version)))
-    publish_dimension(dimension, folder)
+    if dimension.version_count() != 1:
+        dimension.create(initial_history(orders.read(version)), partition_by=scd.IS_CURRENT)
+    publish_dimension(dimension, folder, version=0)
     return dimension
 
 

@@ -1,13 +1,17 @@
 """Applying the feed of order changes to the order table, at once or batch by batch."""
 
 from collections.abc import Iterator
+from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.logic import names_that_hold
+from orderloom.functions.times import local_time
 from orderloom.operators.mutations import Change
 from orderloom.operators.scd import scd1_apply
-from orderloom.rules import ORDER_KEY
+from orderloom.rules import CHANGED_COLUMNS, ORDER_KEY
 from orderloom.sources.history import Commit, TableHistory
 from orderloom.sources.upserts import UpsertTable
 
@@ -21,6 +25,45 @@ def apply_changes(orders: DataFrame, changes: DataFrame) -> Change:
     return scd1_apply(orders, feed, [ORDER_KEY], ["updated_at", LAST_CHANGE])
 
 
+def audit_feed(
+    orders: DataFrame, changes: DataFrame, extract: DataFrame, at: datetime | str
+) -> DataFrame:
+    """The orders on which the replayed feed and a full extract, taken ``at`` a time, disagree.
+
+    The ``verdict`` is ``late`` if changes that arrived after the extract explain the difference.
+    Otherwise it names the insert, delete or update that the feed never reported.
+    """
+    columns, taken = [ORDER_KEY, *CHANGED_COLUMNS], local_time(at)
+    happened = changes.where(F.col("changed_at") <= taken)
+    stored = orders.select(*columns, "updated_at")
+    tables = {
+        "complete": apply_changes(stored, happened).result(),
+        "live": apply_changes(stored, happened.where(F.col("received_at") <= taken)).result(),
+        "extract": extract,
+    }
+    # One grouping in place of two full joins. It also reduces the extract's repeated rows.
+    state = F.struct(*CHANGED_COLUMNS)
+    sides = [rows.select(ORDER_KEY, state.alias(name)) for name, rows in tables.items()]
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), sides)
+    states = together.groupBy(ORDER_KEY).agg(*[F.max(name).alias(name) for name in tables])
+
+    complete, live, extracted = map(F.col, tables)
+    differing = names_that_hold({c: ~complete[c].eqNullSafe(extracted[c]) for c in CHANGED_COLUMNS})
+    verdict = (
+        F.when(complete.eqNullSafe(extracted), "late")
+        .when(complete.isNull(), "unreported_insert")
+        .when(extracted.isNull(), "unreported_delete")
+        .otherwise("unreported_update")
+    )
+    return states.where(~(complete.eqNullSafe(extracted) & live.eqNullSafe(extracted))).select(
+        ORDER_KEY,
+        verdict.alias("verdict"),
+        F.when(complete != extracted, F.array_join(differing, ",")).alias("differing_columns"),
+        complete["total_payment"].alias("feed_total"),
+        extracted["total_payment"].alias("extract_total"),
+    )
+
+
 def pending_batches(table: TableHistory, changes: DataFrame) -> Iterator[tuple[int, DataFrame]]:
     """The number and the changes of each batch that the table lacks, in ascending order."""
     for (number,) in sorted(changes.select("batch_no").distinct().collect()):
@@ -31,14 +74,15 @@ def pending_batches(table: TableHistory, changes: DataFrame) -> Iterator[tuple[i
 class FedOrders(UpsertTable):
     """An order table that follows the feed, with one version per batch of changes.
 
-    It starts as the Parquet table at ``initial_orders``. A batch writes only the orders that it
-    changes, and the outcome doesn't depend on how the changes are spread over batches.
+    It starts as a copy of the Parquet table at ``initial_orders``, sorted by key. A batch reads and
+    writes only the orders that it changes, and the outcome doesn't depend on how the changes are
+    spread over batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, initial_orders: str):
         super().__init__(spark, path, [ORDER_KEY])
-        if not self.versions.exists():
-            self.versions.adopt(initial_orders)
+        if not self.exists():
+            self.versions.create(spark.read.parquet(initial_orders).repartitionByRange(ORDER_KEY))
 
     def stage_batch(self, changes: DataFrame, batch: int) -> Commit:
         """Write one batch's effect, to be made visible by ``versions.publish``."""

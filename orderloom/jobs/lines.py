@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderloom.functions.logic import any_of, names_that_hold
+from orderloom.functions.text import exact_amount
 from orderloom.operators.cleaning import (
     drop_missing_required,
     fill_defaults,
@@ -13,21 +15,46 @@ from orderloom.operators.cleaning import (
     normalize_null_tokens,
     select_columns,
 )
-from orderloom.rules import LINE_COLUMNS, LINE_DEFAULTS, NULL_TOKENS, REQUIRED_COLUMNS
+from orderloom.rules import LINE_AMOUNTS, LINE_COLUMNS, LINE_DEFAULTS, NULL_TOKENS, REQUIRED_COLUMNS
 from orderloom.schemas import ORDER_LINES
 from orderloom.session import run_together
-from orderloom.sources.csv_files import csv_scan, snake_case_columns
-from orderloom.sources.csv_records import parse_records, read_numbers
+from orderloom.sources.csv_files import snake_case_columns
+from orderloom.sources.csv_lines import read_records
+from orderloom.sources.csv_records import (
+    header_schema,
+    parse_records,
+    read_numbers,
+    sound_fields,
+    split_records,
+)
 from orderloom.sources.parquet import store
 
+_WITHOUT_AMOUNTS = StructType([f for f in ORDER_LINES if f.name not in LINE_AMOUNTS])
+
 
-def read_line_files(spark: SparkSession, path: str) -> DataFrame:
+def read_line_files(
+    spark: SparkSession, path: str, quarantine: str | None = None, decimals: bool = False
+) -> DataFrame:
     """Raw lines from CSV files as the marketplace delivers them, with camel-case headers.
 
     Columns are found by name. Numbers are converted by rule, because a single ``nan`` would make
-    type inference call a whole column text.
+    type inference call a whole column text. Amounts are whole numbers unless ``decimals`` is set.
+
+    A malformed record, or one with an amount that can't be kept exactly, is an error. Given the
+    table ``quarantine``, it goes there instead, as do the lines that cleaning would drop.
     """
-    return read_numbers(snake_case_columns(csv_scan(spark, path, infer_types=False)), ORDER_LINES)
+    records = read_records(spark, path)
+    fields = snake_case_columns(split_records(records, header_schema(records)))
+    amounts = {c: exact_amount(F.col(c)) for c in LINE_AMOUNTS if c in fields.columns}
+    if not decimals:
+        amounts = {c: F.when(value % 1 == 0, value.cast("long")) for c, value in amounts.items()}
+    unfit = [
+        F.when(value.isNull() & ~is_missing(fields, c, NULL_TOKENS), f"unreadable {c}")
+        for c, value in amounts.items()
+    ]
+    fields = fields.withColumns({**amounts, "reason": F.coalesce("reason", *unfit)})
+    parsed = read_numbers(fields, _WITHOUT_AMOUNTS)
+    return sound_fields(_screen(parsed) if quarantine else parsed, quarantine)
 
 
 def usable_lines(raw: DataFrame, tokens: Sequence[str] = NULL_TOKENS) -> DataFrame:
@@ -61,7 +88,36 @@ def rejected_lines(raw: DataFrame) -> DataFrame:
 
 def screen_records(records: DataFrame) -> DataFrame:
     """Parse export records into raw lines, giving each malformed or unusable one a ``reason``."""
-    parsed = parse_records(records, ORDER_LINES)
+    return _screen(parse_records(records, ORDER_LINES))
+
+
+def screen_exact_records(records: DataFrame) -> DataFrame:
+    """``screen_records`` for exports whose amounts have decimals.
+
+    An amount that is neither a number nor missing counts as 0, never as its default, and is listed
+    in ``unreadable``. ``n_defaulted`` counts the missing ones.
+    """
+    fields = split_records(records, ORDER_LINES)
+    missing = {c: is_missing(fields, c, NULL_TOKENS) for c in LINE_AMOUNTS}
+    values = {c: exact_amount(F.col(c)) for c in LINE_AMOUNTS}
+    notes = {c: F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_text")) for c in values}
+    unreadable = [F.when(~missing[c] & values[c].isNull(), notes[c]) for c in values]
+    fields = fields.withColumns(
+        {
+            **{c: F.when(~missing[c], F.coalesce(values[c], F.lit(0))) for c in values},
+            "n_defaulted": sum(lacks.cast("int") for lacks in missing.values()),
+            "unreadable": F.array_compact(F.array(unreadable)),
+        }
+    )
+    return _screen(read_numbers(fields, _WITHOUT_AMOUNTS))
+
+
+def unreadable_amounts(lines: DataFrame) -> DataFrame:
+    """A row for each amount that ``screen_exact_records`` could not read, and where it stood."""
+    return lines.select("file_name", "record_id", "record_no", F.inline("unreadable"))
+
+
+def _screen(parsed: DataFrame) -> DataFrame:
     missing = missing_required(parsed)
     names = F.concat_ws(", ", *[F.when(lacks, column) for column, lacks in missing.items()])
     unusable = F.when(any_of(missing.values()), F.concat(F.lit("missing "), names))

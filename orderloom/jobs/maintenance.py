@@ -95,9 +95,9 @@ def double_loads(orders: DataFrame) -> DataFrame:
 
 def remove_double_loads(orders: DataFrame, found: DataFrame) -> Change:
     """Delete all rows but the survivor of each order that ``double_loads`` has found."""
-    marked = lookup(orders, found, ["source_order_id"])
-    change = delete_where(marked, F.col(ORDER_KEY) != F.col("survivor"))
-    return Change(change.operation, change.rows.drop("copies", "survivor"))
+    keys, is_surplus = ["source_order_id"], F.col(ORDER_KEY) != F.col("survivor")
+    rows = delete_where(lookup(orders, found, keys), is_surplus).rows.drop("copies", "survivor")
+    return Change("DELETE", rows, lambda part: lookup(part, found, keys, "left_semi", is_surplus))
 
 
 def maintain_tables(

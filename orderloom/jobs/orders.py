@@ -2,17 +2,28 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import partial
+from operator import add
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from orderloom import rules
-from orderloom.jobs.lines import clean_lines, screen_records
+from orderloom.functions.text import padded_phone
+from orderloom.jobs.lines import (
+    clean_lines,
+    screen_exact_records,
+    screen_records,
+    unreadable_amounts,
+)
 from orderloom.operators.cleaning import (
     add_placeholder_columns,
     conform_schema,
     parse_timestamps,
     rename_columns,
 )
+from orderloom.operators.mutations import Change, from_source, merge
 from orderloom.operators.rollup import (
     date_key,
     normalize_phone,
@@ -20,11 +31,14 @@ from orderloom.operators.rollup import (
     surrogate_key,
     total_payment,
 )
-from orderloom.schemas import PURCHASE_ORDERS
+from orderloom.schemas import EXACT_ORDERS, PURCHASE_ORDERS
 from orderloom.sources.csv_files import csv_export_delimited
 from orderloom.sources.csv_records import accepted, quarantined
+from orderloom.sources.files import Folder
 from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.workspace import materialize
 
+_TEXT_COPY = "orders_text"
 _LINE_KEY = "order_number"
 _LINE_MAXIMA = [c for c in rules.LINE_COLUMNS if c not in (_LINE_KEY, *rules.LINE_AMOUNTS)]
 
@@ -73,29 +87,84 @@ def export_orders(raw: DataFrame, build: BuildRules = STANDARD_RULES) -> DataFra
 
 
 def build_orders(raw: DataFrame, build: BuildRules = STANDARD_RULES) -> DataFrame:
-    """Raw lines to the 36-column order table, in one lazy plan with one shuffle."""
-    orders = add_placeholder_columns(export_orders(raw, build), PURCHASE_ORDERS)
-    return conform_schema(orders, PURCHASE_ORDERS)
+    """Raw lines to the 36-column order table, in one lazy plan with one shuffle.
+
+    The amounts keep their decimals if those of the lines have any.
+    """
+    orders = export_orders(raw, build)
+    schema = EXACT_ORDERS if has_decimals(orders) else PURCHASE_ORDERS
+    return conform_schema(add_placeholder_columns(orders, schema), schema)
+
+
+def has_decimals(orders: DataFrame) -> bool:
+    """Whether the orders' amounts can hold fractions."""
+    return any(isinstance(orders.schema[c].dataType, FractionalType) for c in rules.ORDER_AMOUNTS)
+
 
+def complete_orders(orders: DataFrame, raw: DataFrame) -> Change:
+    """Add further lines to built orders, as if all lines had come at once."""
 
-def load_orders(raw: DataFrame, folder: str, build: BuildRules = STANDARD_RULES) -> VersionedTable:
+    def both(column: str) -> tuple[Column, Column]:
+        return F.col(f"target.{column}"), F.col(f"source.{column}")
+
+    merged = {column: F.greatest(*both(column)) for column in orders.columns}
+    merged |= {column: add(*both(column)) for column in rules.ORDER_AMOUNTS}
+    merged["phone"] = padded_phone(merged[rules.CUSTOMER_KEY], rules.PHONE_WIDTH)
+    new, keys = from_source(orders.columns), ["source_order_id"]
+    return merge(orders, build_orders(raw), keys, merged, new, source_is_keyed=True)
+
+
+def load_orders(
+    raw: DataFrame, folder: str, build: BuildRules = STANDARD_RULES, partition_by: str | None = None
+) -> VersionedTable:
     """Create the table ``orders`` under a folder, and a pipe-separated copy in ``orders_text``.
 
-    The text is written from the stored table, so both hold the same surrogate keys.
+    The text is written from the stored table, so both hold the same surrogate keys. A load that was
+    stopped is finished by running it again, and a completed one is refused.
     """
-    table = VersionedTable(raw.sparkSession, f"{folder}/orders")
-    table.create(build_orders(raw, build))
-    csv_export_delimited(table.read(), f"{folder}/orders_text")
+    table = _unfinished_table(raw.sparkSession, folder)
+    if not table.exists():
+        orders = build_orders(raw, build)
+        if partition_by:
+            # Otherwise every task would write a small file into every partition.
+            orders = orders.repartitionByRange(F.expr(partition_by), "source_order_id")
+        table.create(orders, partition_by)
+    write_text = partial(csv_export_delimited, table.read(0))
+    Folder(table.spark, folder).publish_folder(_TEXT_COPY, write_text)
     return table
 
 
 def load_records(records: DataFrame, folder: str) -> VersionedTable:
-    """``load_orders`` from raw CSV records. Those that give no line go to ``quarantine``.
-
-    A load that stops before the orders are committed can simply be run again.
-    """
-    spark = records.sparkSession
-    VersionedTable(spark, f"{folder}/orders").require_absent()
+    """``load_orders`` from raw CSV records. Those that give no line go to ``quarantine``."""
     screened = screen_records(records)
-    VersionedTable(spark, f"{folder}/quarantine").overwrite(quarantined(screened))
+    _set_aside(quarantined(screened), folder, "quarantine")
     return load_orders(accepted(screened), folder)
+
+
+def load_exact_records(records: DataFrame, folder: str) -> tuple[VersionedTable, DataFrame]:
+    """``load_records`` for amounts with decimals. Unreadable ones go to ``unreadable_amounts``.
+
+    Also returns ``n_defaulted`` and ``n_unreadable`` for the orders that have any such amount.
+    """
+    screened = materialize(screen_exact_records(records), "screened-records")
+    lines = accepted(screened)
+    _set_aside(quarantined(screened), folder, "quarantine")
+    _set_aside(unreadable_amounts(lines), folder, "unreadable_amounts")
+    doubtful = lines.where(F.col("n_defaulted") + F.size("unreadable") > 0)
+    doubts = doubtful.groupBy(F.col(_LINE_KEY).alias("source_order_id")).agg(
+        F.sum("n_defaulted").alias("n_defaulted"), F.sum(F.size("unreadable")).alias("n_unreadable")
+    )
+    return load_orders(lines, folder), doubts
+
+
+def _unfinished_table(spark: SparkSession, folder: str) -> VersionedTable:
+    table = VersionedTable(spark, f"{folder}/orders")
+    if table.version_count() > 1 or Folder(spark, folder).has(_TEXT_COPY):
+        raise FileExistsError(f"orders have been loaded into {folder} already")
+    return table
+
+
+def _set_aside(rows: DataFrame, folder: str, name: str) -> None:
+    """Store a side table before the orders, so that it is complete once they exist."""
+    if not _unfinished_table(rows.sparkSession, folder).exists():
+        VersionedTable(rows.sparkSession, f"{folder}/{name}").overwrite(rows)

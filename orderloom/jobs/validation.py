@@ -88,7 +88,10 @@ def reconcile(raw_lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def check_files(records: DataFrame) -> DataFrame:
-    """Per export file: whether its header is right, its records by shape, and whose copy it is."""
+    """Per export file: whether its header is right, its records by shape, and whose copy it is.
+
+    A record with broken quoting counts as short.
+    """
     text, width = F.col("record_text"), len(ORDER_LINES)
     is_data = F.col("record_no") > 0
     shapes = records.select(
@@ -105,7 +108,7 @@ def check_files(records: DataFrame) -> DataFrame:
     files = timeline.scan(place=sum_before(is_data.cast("int"))).per_key(
         F.max("header_ok").alias("header_ok"),
         F.count_if(fields == 0).alias("n_blank"),
-        F.count_if(fields.between(1, width - 1)).alias("n_short"),
+        F.count_if(F.coalesce(fields.between(1, width - 1), is_data)).alias("n_short"),
         F.count_if(fields == width).alias("n_good"),
         F.count_if(fields > width).alias("n_long"),
         _sequence_fingerprint(F.col("digest"), F.col("place")).alias("content"),

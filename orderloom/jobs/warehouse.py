@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
 from orderloom.jobs.dimensions import initial_history
-from orderloom.jobs.lines import clean_lines
+from orderloom.jobs.lines import clean_lines, rejected_lines
 from orderloom.jobs.maintenance import note_deliveries, prune_orders
 from orderloom.jobs.orders import build_orders
 from orderloom.reports.standard import revenue_by_city
+from orderloom.rules import ORDER_YEAR
 from orderloom.sources.history import Commit
 from orderloom.sources.versioned import VersionedTable
 
@@ -28,7 +29,8 @@ def run_warehouse(raw: DataFrame, folder: str, stop_after: str | None = None) ->
 
     The stages are ``lines``, ``orders``, ``city_report``, ``noted``, ``pruned`` and ``dimension``.
     Each is one commit that carries its name, so its output and the record of its completion appear
-    together or not at all. Starting a finished run again changes nothing.
+    together or not at all. Starting a finished run again changes nothing. The lines that cleaning
+    drops are kept in the table ``rejected``.
     """
     stages = _stages(raw, folder)
     if stop_after not in (None, *stages):
@@ -50,18 +52,19 @@ def run_warehouse(raw: DataFrame, folder: str, stop_after: str | None = None) ->
 
 
 def _stages(raw: DataFrame, folder: str) -> dict[str, _Stage]:
-    lines, orders, report, dimension = (
+    lines, rejected, orders, report, dimension = (
         VersionedTable(raw.sparkSession, f"{folder}/{name}")
-        for name in ("lines", "orders", "city_report", "dimension")
+        for name in ("lines", "rejected", "orders", "city_report", "dimension")
     )
+
+    def store_lines(name: str) -> Commit:
+        rejected.overwrite(rejected_lines(raw))
+        return lines.create(clean_lines(raw), label=name)
+
     return {
-        "lines": _Stage(
-            lines,
-            lambda name: lines.create(clean_lines(raw), label=name),
-            amount="unit_price + shipping_fee",
-        ),
+        "lines": _Stage(lines, store_lines, amount="unit_price + shipping_fee"),
         "orders": _Stage(
-            orders, lambda name: orders.create(build_orders(lines.read(0)), label=name)
+            orders, lambda name: orders.create(build_orders(lines.read(0)), ORDER_YEAR, label=name)
         ),
         "city_report": _Stage(
             report,

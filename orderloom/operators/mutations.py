@@ -4,14 +4,14 @@ Each returns a ``Change``. It can be inspected row by row, turned into the table
 committed to a versioned table.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import all_of
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, with_keys_in
 
 ACTION = "_action"
 
@@ -24,6 +24,9 @@ DELETE = "delete"
 # For each column to set, an expression or the name of the column to take the value from.
 Assignments = Mapping[str, Column | str]
 
+# Picks some of a table's rows, and leaves them all their columns.
+Selection = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Change:
@@ -31,10 +34,21 @@ class Change:
 
     ``keep`` marks a row that the operation passed over, and ``same`` one that a synchronisation
     found up to date. Deleted rows show their old values and all others their new ones.
+
+    ``reach``, if known, picks the stored rows that the operation has to see. Made from any part of
+    the table that holds them all, the change is the same but for its kept rows. ``preview`` is a
+    cheaper way to the rows that aren't kept.
     """
 
     operation: str
     rows: DataFrame
+    reach: Selection | None = None
+    preview: DataFrame | None = None
+
+    @property
+    def may_insert(self) -> bool:
+        """Whether the operation can have an effect without reaching any stored row."""
+        return self.operation not in ("UPDATE", "DELETE")
 
     def result(self) -> DataFrame:
         """The table after the change."""
@@ -48,6 +62,11 @@ class Change:
         """All rows, led by an ``action`` column."""
         return self.rows.withColumnRenamed(ACTION, "action")
 
+    def touched(self) -> DataFrame:
+        """The ``report`` without the rows that are kept."""
+        rows = self.rows.where(F.col(ACTION) != KEEP) if self.preview is None else self.preview
+        return rows.withColumnRenamed(ACTION, "action")
+
 
 def insert_all(rows: DataFrame, operation: str) -> Change:
     """The change that fills an empty table."""
@@ -65,14 +84,12 @@ def update_where(rows: DataFrame, condition: Column, assignments: Mapping[str, C
         else field.name
         for field in rows.schema
     ]
-    action = F.when(condition, UPDATE).otherwise(KEEP)
-    return Change("UPDATE", rows.select(action.alias(ACTION), *columns))
+    return _change_where(rows, condition, UPDATE, columns)
 
 
 def delete_where(rows: DataFrame, condition: Column) -> Change:
     """Delete the rows for which the condition is true, not null."""
-    action = F.when(condition, DELETE).otherwise(KEEP)
-    return Change("DELETE", rows.select(action.alias(ACTION), "*"))
+    return _change_where(rows, condition, DELETE, ["*"])
 
 
 def from_source(columns: Sequence[str]) -> Assignments:
@@ -103,10 +120,13 @@ def merge(
     source that was just grouped by its non-null keys.
 
     Target rows that share a key are each treated on their own. Set ``target_keys_repeat`` if they
-    may be very many: at the price of a second join, they can then be split between tasks.
+    may be very many: at the price of shuffling the source again, they can be split between tasks.
+
+    Unless unmatched rows are deleted, the target's rows stay in place when the source is small.
     """
     _require_columns(target, {**on_match, **on_insert})
-    pairs = _pair_up(target, source, list(keys), source_is_keyed, target_keys_repeat)
+    keys = list(keys)
+    pairs = _pair_up(target, source, keys, source_is_keyed, target_keys_repeat, delete_unmatched)
     old = F.col("target")
     is_new, is_gone = old.isNull(), F.col("source").isNull()
     assigned = ~is_gone if condition is None else ~is_gone & condition
@@ -126,7 +146,10 @@ def merge(
         .when(assigned, UPDATE)
         .otherwise(KEEP)
     )
-    return Change("MERGE", pairs.withColumn("new", new).select(action.alias(ACTION), "new.*"))
+    rows = pairs.withColumn("new", new).select(action.alias(ACTION), "new.*")
+    if delete_unmatched:
+        return Change("MERGE", rows)
+    return Change("MERGE", rows, lambda stored: with_keys_in(stored, source, keys))
 
 
 def merge_sync(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> Change:
@@ -146,15 +169,35 @@ def merge_sync_views(
 
 def one_row_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Reduce copies of a row to one. The job fails if rows with the same key differ."""
-    row = F.struct(*[column for column in rows.columns if column not in keys])
-    ends = rows.groupBy(*keys).agg(F.min(row).alias("_least"), F.max(row).alias("_greatest"))
+    values = [column for column in rows.columns if column not in keys]
+    # The hash skips nulls, so it is also told where they are.
+    digest = F.xxhash64(*values, F.array(*[F.col(column).isNull() for column in values]))
+    single = rows.groupBy(*keys).agg(
+        *[F.max(column).alias(column) for column in values],
+        F.min(digest).alias("_least"),
+        F.max(digest).alias("_greatest"),
+    )
     complaint = F.concat(F.lit("source rows differ for key "), F.to_json(F.struct(*keys)))
     agree = F.assert_true(F.col("_least") == F.col("_greatest"), complaint).isNull()
-    return ends.where(agree).select(*keys, "_least.*").select(*rows.columns)
+    return single.where(agree).select(*rows.columns)
+
+
+def _change_where(
+    rows: DataFrame, condition: Column, action: str, columns: Sequence[Column | str]
+) -> Change:
+    """The condition also stands as a plain filter, which a file scan can use."""
+    marked = [F.when(condition, action).otherwise(KEEP).alias(ACTION), *columns]
+    preview = rows.where(condition).select(marked)
+    return Change(action.upper(), rows.select(marked), lambda part: part.where(condition), preview)
 
 
 def _pair_up(
-    target: DataFrame, source: DataFrame, keys: list[str], source_is_keyed: bool, keys_repeat: bool
+    target: DataFrame,
+    source: DataFrame,
+    keys: list[str],
+    source_is_keyed: bool,
+    keys_repeat: bool,
+    source_is_whole: bool,
 ) -> DataFrame:
     """Rows of both sides as the structs ``target`` and ``source``; null where a side has none."""
 
@@ -170,11 +213,13 @@ def _pair_up(
         source = one_row_per_key(source.where(keyed), keys)
 
     old, new = packed(target.where(keyed), "target"), packed(source, "source")
-    if keys_repeat:
-        unmatched = new.join(old.select(*keys).distinct(), keys, "left_anti")
-        pairs = lookup(old, new, keys).unionByName(unmatched, allowMissingColumns=True)
-    else:
+    if source_is_whole and not keys_repeat:
         pairs = old.join(new, keys, "full")
+    else:
+        # Spark can broadcast the source of a left join, but not of a full one.
+        pairs = lookup(old, new, keys) if keys_repeat else old.join(new, keys, "left")
+        known = old.select(*keys).distinct() if keys_repeat else old.select(*keys)
+        pairs = pairs.unionByName(new.join(known, keys, "left_anti"), allowMissingColumns=True)
     return pairs.unionByName(unkeyed, allowMissingColumns=True).drop(*keys)
 
 

@@ -1,13 +1,14 @@
 """Querying, auditing and repairing type 2 history. Nothing here assumes that it is sound."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
 from orderloom.functions.times import local_time, micros_between
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, with_keys_in
 from orderloom.operators.mutations import ACTION, INSERT, Change, delete_where
 from orderloom.operators.scd import EFFECTIVE, EXPIRY, IS_CURRENT, PERIOD_COLUMNS, period_columns
 from orderloom.operators.timeline import Timeline, following, max_before, sum_before
@@ -142,29 +143,37 @@ def audit_periods(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counts.where((F.col("n_current") != 1) | (worst > 0))
 
 
-def repair_history(history: DataFrame, keys: Sequence[str]) -> Change:
+def repair_history(
+    history: DataFrame, keys: Sequence[str], faults: DataFrame | None = None
+) -> Change:
     """Replace the rows of keys that fail ``audit_periods``, trusting only their start times.
 
-    Empty periods are dropped. Of periods that start together the longest stays, and of equally long
-    ones the one with the greatest values. Each then lasts until the next begins, and a key's last
-    period is its current one.
+    Empty periods are dropped, but a key that has no other keeps its latest, so no key is lost. Of
+    periods that start together the longest stays, and of equally long ones the one with the
+    greatest values. Each then lasts until the next begins, and a key's last period is current.
+
+    Given the stored ``faults`` of the whole history, the change reaches only the faulty keys.
     """
-    faulty = materialize(audit_periods(history, keys).select(*keys, "n_rows"), "faulty-keys")
-    marked = lookup(history, faulty.withColumnRenamed("n_rows", "_faulty"), keys)
-    is_faulty = F.col("_faulty").isNotNull()
+    reach = None if faults is None else partial(with_keys_in, other=faults, keys=keys)
+    if faults is None:
+        faults = materialize(audit_periods(history, keys), "faulty-keys")
+    all_empty = (F.col("n_rows") == F.col("n_empty")).alias("_all_empty")
+    marked = lookup(history, faults.select(*keys, all_empty), keys)
+    is_faulty, lasts = F.col("_all_empty").isNotNull(), F.col(EXPIRY) > F.col(EFFECTIVE)
 
     others = [column for column in history.columns if column not in PERIOD_COLUMNS]
-    lasting = marked.where(is_faulty & (F.col(EXPIRY) > F.col(EFFECTIVE)))
+    usable = marked.where(is_faulty & (lasts | F.col("_all_empty")))
     chained = (
-        Timeline.of(lasting, keys, [EFFECTIVE], sample_from=history)
+        Timeline.of(usable, keys, [EFFECTIVE], sample_from=history)
         .break_ties(EXPIRY, *others)
         .scan(_end=following(F.col(EFFECTIVE)))
+        .where(lasts | F.col("_end").isNull())
     )
     mended = chained.rows().select(
         F.lit(INSERT).alias(ACTION), *others, *period_columns(F.col(EFFECTIVE), F.col("_end"))
     )
-    cleared = delete_where(marked, is_faulty).rows.drop("_faulty")
-    return Change("REPAIR", cleared.unionByName(mended))
+    cleared = delete_where(marked, is_faulty).rows.drop("_all_empty")
+    return Change("REPAIR", cleared.unionByName(mended), reach)
 
 
 def daily_balance(history: DataFrame, groups: Sequence[str], amount: str) -> DataFrame:

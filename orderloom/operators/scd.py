@@ -31,6 +31,7 @@ from orderloom.operators.mutations import (
 from orderloom.operators.ranking import latest_per_key
 from orderloom.operators.timeline import Timeline, following, max_before, previous, sum_after
 from orderloom.rules import OPEN_END
+from orderloom.sources.workspace import materialize
 
 IS_CURRENT = "is_current"
 EFFECTIVE = "effective_ts"
@@ -185,22 +186,31 @@ def scd2_apply_snapshot(
 
     Current rows that began earlier and differ from the extract are closed. Every key of the extract
     that is then left without a current row gets one. Keys that the extract lacks stay as they are.
+    A stored dimension that is partitioned by ``is_current`` keeps the files of its closed rows.
     """
     snapshot = snapshot.dropna(subset=list(keys))
     state, is_current = F.struct(*tracked), F.col(IS_CURRENT) == 1
+    outdated = is_current & (F.col(EFFECTIVE) < local_time(at)) & (state != F.col("_now"))
+
+    # The tracked columns alone say which keys change. Written out, that list has a known size, and
+    # neither table's whole rows need a shuffle when it is short.
+    extracted = one_row_per_key(snapshot.select(*keys, *tracked), keys)
+    extracted = extracted.select(*keys, state.alias("_now"))
+    current = dimension.where(is_current).groupBy(*keys, *tracked, IS_CURRENT)
+    current = current.agg(F.min(EFFECTIVE).alias(EFFECTIVE), F.max(EFFECTIVE).alias("_latest"))
+    stays = (F.col("_latest") >= local_time(at)) | (is_current & (state == F.col("_now")))
+    verdicts = lookup(extracted, current, keys).groupBy(*keys, "_now")
+    verdicts = verdicts.agg(F.count_if(outdated).alias("_closed"), F.count_if(stays).alias("_left"))
+    opens = F.col("_left") == 0
+    changing = materialize(verdicts.where(opens | (F.col("_closed") > 0)), "changing-keys")
 
-    extracted = one_row_per_key(snapshot.select(*keys, state.alias("_now")), keys)
-    compared = lookup(dimension.where(is_current), extracted, keys)
-    outdated = (F.col(EFFECTIVE) < local_time(at)) & (state != F.col("_now"))
     closing = {IS_CURRENT: F.lit(0), EXPIRY: local_time(at)}
-    checked = update_where(compared, outdated, closing).rows.drop("_now")
-
-    still_current = checked.where(is_current).select(*keys).distinct()
-    opened = one_row_per_key(snapshot, keys).join(still_current, list(keys), "left_anti")
+    compared = lookup(dimension, changing.select(*keys, "_now"), keys)
+    stored = update_where(compared, outdated, closing).rows.drop("_now")
+    opened = one_row_per_key(lookup(snapshot, changing.where(opens), keys, "left_semi"), keys)
     opened = add_placeholder_columns(scd2_init(opened, at), dimension.schema)
     inserted = opened.select(F.lit(INSERT).alias(ACTION), *dimension.columns)
-    stored = checked.unionByName(_closed_rows(dimension))
-    return Change("MERGE", stored.unionByName(inserted))
+    return Change("MERGE", stored.unionByName(inserted), lambda rows: rows.where(is_current))
 
 
 def scd3_apply(

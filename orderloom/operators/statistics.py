@@ -4,8 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import NumericType, StructField
 
+from orderloom.functions.logic import any_of, sum_or_zero
+from orderloom.functions.text import value_text
 from orderloom.operators.timeline import Timeline, sum_before, sum_of_all
 from orderloom.sources.workspace import materialize
 
@@ -82,6 +84,40 @@ def summary_stats(
     )
 
 
+def table_summary(rows: DataFrame) -> DataFrame:
+    """For each column of any orderable type: counts, extremes and the commonest value, as text.
+
+    One pass counts every distinct value of every column. Of equally common values the least wins.
+    """
+    kinds = list(dict.fromkeys(field.dataType for field in rows.schema))
+
+    def cell(field: StructField) -> Column:
+        """A value keeps its type, in one slot of a struct that has a slot per type."""
+        slots = [F.col(field.name) if k == field.dataType else F.lit(None).cast(k) for k in kinds]
+        named = [slot.alias(f"slot{number}") for number, slot in enumerate(slots)]
+        return F.struct(F.lit(field.name).alias("column_name"), *named)
+
+    def as_text(value: Column) -> Column:
+        return F.coalesce(*[value_text(value[f"slot{n}"], kind) for n, kind in enumerate(kinds)])
+
+    cells = rows.select(F.inline(F.array(*map(cell, rows.schema))))
+    counts = cells.groupBy(*cells.columns).count()
+    counts = counts.unionByName(column_names(rows.sparkSession, rows.columns), True)
+    slots, count = F.struct(*cells.columns[1:]), F.col("count")
+    value = F.when(any_of(F.col(slot).isNotNull() for slot in cells.columns[1:]), slots)
+    top = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rank"), slots.alias("value"))))
+    return counts.groupBy("column_name").agg(
+        sum_or_zero(F.when(value.isNotNull(), count)).alias("n"),
+        sum_or_zero(F.when(value.isNull(), count)).alias("n_null"),
+        sum_or_zero(F.when(as_text(slots) == "", count)).alias("n_empty"),
+        F.count(value).alias("n_distinct"),
+        as_text(F.min(value)).alias("min_value"),
+        as_text(F.max(value)).alias("max_value"),
+        as_text(top["value"]).alias("top_value"),
+        F.coalesce(-top["rank"], F.lit(0)).alias("top_count"),
+    )
+
+
 def exact_summary(
     rows: DataFrame, groups: Sequence[str], column: str, percents: Sequence[int]
 ) -> DataFrame:

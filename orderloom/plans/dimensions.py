@@ -8,13 +8,22 @@ from pyspark.sql import functions as F
 from orderloom.jobs import dimensions
 from orderloom.jobs.feed import apply_changes
 from orderloom.jobs.maintenance import note_deliveries
+from orderloom.jobs.star import publish_star
 from orderloom.operators import periods, scd
+from orderloom.operators.joins import lookup
 from orderloom.operators.scd import PERIOD_COLUMNS, periods_as_text
 from orderloom.plans import shared_sql as sql
 from orderloom.plans.tables import adopted_table, created_table
-from orderloom.rules import CHANGED_COLUMNS, ORDER_KEY, TRACKED_COLUMNS
+from orderloom.rules import (
+    CHANGED_COLUMNS,
+    CUSTOMER_KEY,
+    ORDER_AMOUNTS,
+    ORDER_KEY,
+    ORDER_YEAR,
+    TRACKED_COLUMNS,
+)
 from orderloom.sources.parquet import load_table, store
-from orderloom.sources.workspace import new_folder
+from orderloom.sources.workspace import materialize, new_folder
 
 EXTRACT_TAKEN_AT = "2023-10-01"
 
@@ -120,7 +129,7 @@ def scd2_apply_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Only orders whose status, refund or city differ get a new period, from the time of the extract.
     """
-    history = adopted_table(spark, data_dir, "order_history")
+    history = adopted_table(spark, data_dir, "order_history", partition_by=scd.IS_CURRENT)
     history.apply(
         partial(
             scd.scd2_apply_snapshot,
@@ -244,15 +253,19 @@ def scd2_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The repair is committed as a new version, so the faulty rows can still be looked at.
     """
-    history = adopted_table(spark, data_dir, "order_history")
-    history.apply(partial(periods.repair_history, keys=[ORDER_KEY]))
+    history = adopted_table(spark, data_dir, "order_history", partition_by=ORDER_YEAR)
+    faults = materialize(periods.audit_periods(history.read(), [ORDER_KEY]), "faulty-keys")
+    history.apply(partial(periods.repair_history, keys=[ORDER_KEY], faults=faults))
     return periods_as_text(history.read())
 
 
 SCD2_REPAIR_SQL = f"""
     WITH starts AS (
         SELECT DISTINCT ON (purchase_order_id, effective_ts) *, effective_ts AS start
-        FROM order_history WHERE expiry_ts > effective_ts
+        FROM order_history
+        WINDOW own AS (PARTITION BY purchase_order_id)
+        QUALIFY if(bool_or(expiry_ts > effective_ts) OVER own, expiry_ts > effective_ts,
+                   effective_ts = max(effective_ts) OVER own)
         ORDER BY expiry_ts DESC, COLUMNS(* EXCLUDE (is_current)) DESC NULLS LAST)
     SELECT * EXCLUDE (is_current, effective_ts, expiry_ts, start),
            {sql.period("start", "purchase_order_id")}
@@ -301,3 +314,33 @@ CUSTOMER_ADDRESS_HISTORY_SQL = f"""
                min(created_at) AS start
         FROM islands GROUP BY customer_unified_key, street, ward, district, city, island)
     SELECT * EXCLUDE (start), {sql.period("start", "customer_unified_key")} FROM runs"""
+
+
+def publish_order_star(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every order as a fact of a star schema, beside values from its three dimensions.
+
+    ``current_city`` is where its customer is now, and ``address_city`` where they were then.
+    """
+    star = publish_star(adopted_table(spark, data_dir), new_folder(spark, "order-star"))
+    current_city = F.col("city").alias("current_city")
+    customers = star.customers.select("customer_id", CUSTOMER_KEY, current_city)
+    addresses = star.addresses.select("address_id", "city", scd.EFFECTIVE)
+    addresses = addresses.toDF("address_id", "address_city", "address_since")
+    facts = star.facts
+    for dimension in (star.calendar, customers, addresses):
+        facts = lookup(facts, dimension, dimension.columns[:1])
+    return facts.select(*facts.drop(*ORDER_AMOUNTS).columns, *ORDER_AMOUNTS)
+
+
+PUBLISH_ORDER_STAR_SQL = f"""
+    SELECT purchase_order_id, coalesce(date_key::VARCHAR, 'unknown') AS day_id,
+           coalesce(c.customer_unified_key::VARCHAR, 'unknown') AS customer_id,
+           coalesce(a.customer_unified_key || ' ' || effective_ts, 'unknown') AS address_id,
+           date_key AS calendar_date, quarter(date_key)::INT AS quarter,
+           isodow(date_key)::INT AS weekday, c.customer_unified_key, c.city AS current_city,
+           a.city AS address_city, effective_ts::TIMESTAMP AS address_since,
+           total_unit_price, shipping_fee, total_payment, total_discount
+    FROM purchase_orders o
+    LEFT JOIN ({CUSTOMER_DIMENSION_SQL}) c ON c.customer_unified_key = o.customer_unified_key
+    LEFT JOIN ({CUSTOMER_ADDRESS_HISTORY_SQL}) a ON a.customer_unified_key = o.customer_unified_key
+     AND effective_ts::TIMESTAMP <= created_at AND created_at < expiry_ts::TIMESTAMP"""

@@ -3,11 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs.lines import store_clean_lines
-from orderloom.jobs.orders import LEGACY_RULES, build_orders, load_orders, load_records
+from orderloom.jobs.orders import (
+    LEGACY_RULES,
+    build_orders,
+    load_exact_records,
+    load_orders,
+    load_records,
+)
 from orderloom.jobs.report_pack import pack_overview, write_report_pack
 from orderloom.jobs.validation import without_resent_files
 from orderloom.jobs.warehouse import run_warehouse
 from orderloom.plans import shared_sql as sql
+from orderloom.rules import ORDER_AMOUNTS
 from orderloom.sources.parquet import load_table
 from orderloom.sources.workspace import new_folder
 
@@ -84,6 +91,36 @@ LOAD_DISTINCT_EXPORT_FILES_SQL = f"""
     GROUP BY order_number"""
 
 
+def load_decimal_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order amounts summed exactly from an export with decimals, and how many were doubtful.
+
+    A missing amount takes its default. An unreadable one adds nothing and is written aside.
+    """
+    records = load_table(spark, data_dir, "export_records")
+    table, doubts = load_exact_records(records, new_folder(spark, "exact-orders"))
+    amounts = table.read().select("source_order_id", *ORDER_AMOUNTS)
+    return amounts.join(doubts, "source_order_id", "left").fillna(0, doubts.columns[1:])
+
+
+LOAD_DECIMAL_AMOUNTS_SQL = rf"""
+    WITH cells AS (
+        SELECT order_number, unnest(['price', 'discount', 'fee']) AS kind,
+               unnest(fields[16:18]) AS text, unnest([155000, -28000, 3500]) AS standard
+        FROM {sql.CLEAN_RECORD_LINES} JOIN {sql.RECORD_FIELDS} USING (record_id)),
+    amounts AS (
+        SELECT *, {sql.present("text")} IS NULL AS is_missing,
+               regexp_full_match(text, '-?[0-9]{{1,18}}(\.[0-9]{{1,6}})?') AS is_number,
+               CASE WHEN is_missing THEN standard WHEN is_number THEN text::DECIMAL(38, 6)
+                    ELSE 0 END AS amount FROM cells)
+    SELECT order_number AS source_order_id, sum(amount) FILTER (kind = 'price') AS total_unit_price,
+           sum(amount) FILTER (kind = 'fee') AS shipping_fee,
+           sum(amount) FILTER (kind <> 'discount') AS total_payment,
+           sum(amount) FILTER (kind = 'discount') AS total_discount,
+           count(*) FILTER (is_missing) AS n_defaulted,
+           count(*) FILTER (NOT is_missing AND NOT is_number) AS n_unreadable
+    FROM amounts GROUP BY order_number"""
+
+
 def build_orders_as_written(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders under the legacy rules, for checking against figures published with them.
 

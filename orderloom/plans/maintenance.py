@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import maintenance
+from orderloom.jobs.requests import Delete, Query, Update, run_requests
 from orderloom.operators.mutations import INSERT
+from orderloom.operators.spellings import Spellings
 from orderloom.plans import shared_sql as sql
-from orderloom.plans.tables import adopted_table
-from orderloom.rules import ORDER_KEY
+from orderloom.plans.tables import adopted_table, created_table
+from orderloom.rules import ORDER_KEY, ORDER_YEAR, SPELLED_COLUMNS
 from orderloom.sources.parquet import load_table
 from orderloom.sources.versioned import MakeChange
 from orderloom.sources.workspace import new_folder
@@ -17,14 +19,14 @@ from orderloom.sources.workspace import new_folder
 
 def _orders_after(spark: SparkSession, data_dir: str, make_change: MakeChange) -> DataFrame:
     """Commit a change to the order table and return the new version."""
-    table = adopted_table(spark, data_dir)
+    table = adopted_table(spark, data_dir, partition_by=ORDER_YEAR)
     table.apply(make_change)
     return table.read()
 
 
-def _actions_of(spark: SparkSession, data_dir: str, make_change: MakeChange) -> DataFrame:
+def _actions_of(spark: SparkSession, data_dir: str, make_change: MakeChange, **layout) -> DataFrame:
     """Commit a change to the order table and return what it did to each row."""
-    table = adopted_table(spark, data_dir)
+    table = adopted_table(spark, data_dir, **layout)
     table.apply(make_change, keep_actions=True)
     return table.read_change().report()
 
@@ -110,8 +112,8 @@ def upsert_export_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     A stored row is only replaced by more recently updated data, and keeps its surrogate key.
     """
     raw = load_table(spark, data_dir, "order_lines")
-    actions = _actions_of(spark, data_dir, partial(maintenance.upsert_export, raw_lines=raw))
-    return actions.select(
+    upsert = partial(maintenance.upsert_export, raw_lines=raw)
+    return _actions_of(spark, data_dir, upsert, partition_by=ORDER_YEAR).select(
         "source_order_id",
         F.when(F.col("action") != INSERT, F.col(ORDER_KEY)).alias("stored_order_id"),
         "action",
@@ -140,7 +142,7 @@ def remove_reloaded_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The most recently updated copy survives whole, so values of different loads are never mixed.
     """
-    table = adopted_table(spark, data_dir)
+    table = adopted_table(spark, data_dir, partition_by=ORDER_YEAR)
     found = maintenance.double_loads(table.read())
     table.apply(partial(maintenance.remove_double_loads, found=found))
     survivors = table.read()
@@ -174,3 +176,68 @@ MAINTAIN_ORDER_TABLES_SQL = f"""
     SELECT purchase_order_id, source_order_id, status, refund_status,
            if(status = 'delivered', 'Giao hàng thành công', note) AS note, total_payment, date_key
     FROM {sql.pruned(f"({MERGE_REFUND_STATUS_SQL})")}"""
+
+
+def user_sql_session(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A user's own update, delete and SQL on the order table, with the answer exported as CSV.
+
+    Large express orders ship free, canceled and wrongly discounted ones go, and the query compares
+    the table before and after by payment method and year.
+    """
+    free_shipping = Update(
+        "shipping_method = 'express' AND total_unit_price >= 300000",
+        ["shipping_fee = 0", "total_payment = total_payment - shipping_fee"],
+    )
+    removal = Delete("status = 'canceled' OR total_discount > 0")
+    views, folder = {"old_orders": 0, "new_orders": None}, new_folder(spark, "answer")
+    requests = [free_shipping, removal, Query(_BEFORE_AND_AFTER, views, folder)]
+    table = created_table(spark, data_dir, partition_by=ORDER_YEAR)
+    return run_requests(spark, table.path, requests)
+
+
+_BEFORE_AND_AFTER = """
+    SELECT payment_method, CAST(year(date_key) AS INT) AS order_year,
+           count(*) FILTER (WHERE is_old) AS orders_before,
+           count(*) FILTER (WHERE NOT is_old) AS orders_after,
+           CAST(coalesce(sum(total_payment) FILTER (WHERE is_old), 0) AS BIGINT) AS total_before,
+           CAST(coalesce(sum(total_payment) FILTER (WHERE NOT is_old), 0) AS BIGINT) AS total_after
+    FROM (SELECT true AS is_old, * FROM old_orders UNION ALL SELECT false, * FROM new_orders)
+    GROUP BY ALL"""
+
+USER_SQL_SESSION_SQL = f"""
+    WITH old_orders AS (FROM purchase_orders),
+    new_orders AS (
+        SELECT * REPLACE (if(shipping_method = 'express' AND total_unit_price >= 300000,
+                             total_payment - shipping_fee, total_payment) AS total_payment)
+        FROM purchase_orders WHERE (status = 'canceled' OR total_discount > 0) IS NOT TRUE)
+    {_BEFORE_AND_AFTER}"""
+
+
+def standardize_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order table's names, places and categories after each got its commonest spelling.
+
+    Reports then stop splitting a city by case, outer spaces or Unicode form.
+    """
+    table = adopted_table(spark, data_dir, partition_by=ORDER_YEAR)
+    spellings = Spellings(table.read(), SPELLED_COLUMNS)
+    changed = spellings.count_changes(table.read(), ORDER_KEY)
+    table.apply(spellings.standardize)
+    orders = table.read().select(ORDER_KEY, *SPELLED_COLUMNS)
+    return orders.join(changed, ORDER_KEY, "left").fillna({"n_changed": 0})
+
+
+_USUAL_SPELLING = """first({0}) OVER (
+    PARTITION BY nfc_normalize(lower(trim({0}, ' '))) ORDER BY {0}_rows DESC, {0}) AS usual_{0}"""
+
+
+def _per_spelled_column(template: str, separator: str = ", ") -> str:
+    return separator.join(map(template.format, SPELLED_COLUMNS))
+
+
+STANDARDIZE_SPELLINGS_SQL = f"""
+    WITH counted AS (
+        SELECT *, {_per_spelled_column("count(*) OVER (PARTITION BY {0}) AS {0}_rows")}
+        FROM purchase_orders)
+    SELECT purchase_order_id, {_per_spelled_column("usual_{0} AS {0}")},
+           {_per_spelled_column("(usual_{0} IS DISTINCT FROM o.{0})::INT", " + ")} AS n_changed
+    FROM (SELECT *, {_per_spelled_column(_USUAL_SPELLING)} FROM counted) o"""

@@ -2,13 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from orderloom import rules
+from orderloom.jobs.feed import audit_feed
 from orderloom.jobs.lines import usable_lines
 from orderloom.jobs.validation import quarantine_orders, reconcile
-from orderloom.operators.statistics import summary_stats
+from orderloom.operators.statistics import summary_stats, table_summary
 from orderloom.plans import shared_sql as sql
+from orderloom.plans.dimensions import EXTRACT_TAKEN_AT
 from orderloom.reports import quality
+from orderloom.schemas import PURCHASE_ORDERS, TIME
 from orderloom.sources.parquet import load_table
 from orderloom.sources.workspace import new_folder
 
@@ -190,3 +194,54 @@ RECONCILE_EXPORT_ORDERS_SQL = f"""
                 WHEN total_payment IS NULL THEN 'stored_only'
                 WHEN total_payment = stored_total THEN 'equal' ELSE 'differs' END AS verdict
     FROM {sql.BUILT_ORDERS} FULL JOIN stored USING (source_order_id)"""
+
+
+def order_table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every column of the order table in a row: counts, gaps, range and commonest value."""
+    return table_summary(load_table(spark, data_dir, "purchase_orders"))
+
+
+def _column_summary(field: StructField) -> str:
+    def text(value: str) -> str:
+        return sql.time_text(value) if field.dataType == TIME else f"({value})::VARCHAR"
+
+    return f"""
+        SELECT '{field.name}' AS column_name, {sql.total("if(v IS NULL, 0, times)")} AS n,
+               {sql.total("if(v IS NULL, times, 0)")} AS n_null,
+               {sql.total("if(v::VARCHAR = '', times, 0)")} AS n_empty, count(v) AS n_distinct,
+               {text("min(v)")} AS min_value, {text("max(v)")} AS max_value,
+               {text("first(v ORDER BY times DESC, v) FILTER (v IS NOT NULL)")} AS top_value,
+               coalesce(max(times) FILTER (v IS NOT NULL), 0) AS top_count
+        FROM (SELECT "{field.name}" AS v, count(*) AS times FROM purchase_orders GROUP BY v)"""
+
+
+ORDER_TABLE_SUMMARY_SQL = " UNION ALL ".join(map(_column_summary, PURCHASE_ORDERS))
+
+
+def audit_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders whose changes the feed delivered late or never, as a full extract shows it."""
+    names = "purchase_orders", "order_changes", "order_extract"
+    return audit_feed(*(load_table(spark, data_dir, name) for name in names), EXTRACT_TAKEN_AT)
+
+
+def _states(orders: str, name: str, latest: str = "changed_at") -> str:
+    """Each order's fed columns as a struct, with only the changes up to the extract's time."""
+    feed = f"(FROM order_changes WHERE {latest} <= '{EXTRACT_TAKEN_AT}')"
+    return f"""(SELECT purchase_order_id, struct_pack({", ".join(rules.CHANGED_COLUMNS)}) AS {name}
+                FROM ({orders.replace("order_changes", feed)}))"""
+
+
+_DIFFERING = [f"if(c.{c} IS DISTINCT FROM e.{c}, '{c}', NULL)" for c in rules.CHANGED_COLUMNS]
+
+AUDIT_CHANGE_FEED_SQL = f"""
+    SELECT purchase_order_id,
+           CASE WHEN c IS NOT DISTINCT FROM e THEN 'late' WHEN c IS NULL THEN 'unreported_insert'
+                WHEN e IS NULL THEN 'unreported_delete' ELSE 'unreported_update' END AS verdict,
+           if(verdict = 'unreported_update', concat_ws(',', {", ".join(_DIFFERING)}), NULL)
+               AS differing_columns,
+           c.total_payment AS feed_total, e.total_payment AS extract_total
+    FROM {_states(sql.ORDERS_AFTER_CHANGES, "c")}
+    FULL JOIN {_states(sql.ORDERS_AFTER_CHANGES, "l", "greatest(changed_at, received_at)")}
+         USING (purchase_order_id)
+    FULL JOIN {_states(sql.EXTRACT, "e")} USING (purchase_order_id)
+    WHERE c IS DISTINCT FROM e OR l IS DISTINCT FROM e"""

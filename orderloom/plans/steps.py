@@ -8,7 +8,7 @@ from orderloom.jobs import maintenance
 from orderloom.jobs.dimensions import initial_history
 from orderloom.jobs.lines import clean_lines
 from orderloom.jobs.orders import export_orders, roll_up_lines
-from orderloom.operators import cleaning, mutations, ranking, rollup, statistics
+from orderloom.operators import cleaning, ranking, rollup, statistics
 from orderloom.operators.scd import periods_as_text
 from orderloom.plans import shared_sql as sql
 from orderloom.plans.tables import adopted_table, created_table
@@ -27,10 +27,6 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "purchase_orders")
 
 
-def _touched(change: mutations.Change) -> DataFrame:
-    return change.report().where(F.col("action") != mutations.KEEP)
-
-
 def cached_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count cleaned lines by status and by delivery type, cleaning them only once."""
     columns = ["status", "delivery_type"]
@@ -214,7 +210,7 @@ CONFORM_SCHEMA_SQL = "SELECT * EXCLUDE (is_current, effective_ts, expiry_ts) FRO
 
 def update_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows that setting the delivery notes would write, without committing them."""
-    return _touched(maintenance.note_deliveries(_orders(spark, data_dir)))
+    return maintenance.note_deliveries(_orders(spark, data_dir)).touched()
 
 
 UPDATE_WHERE_SQL = f"""
@@ -223,7 +219,7 @@ UPDATE_WHERE_SQL = f"""
 
 def delete_where(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the rows that pruning would delete, without committing it."""
-    return _touched(maintenance.prune_orders(_orders(spark, data_dir)))
+    return maintenance.prune_orders(_orders(spark, data_dir)).touched()
 
 
 DELETE_WHERE_SQL = f"""
@@ -249,8 +245,7 @@ def merge_sync_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Synchronise the view ``stored_orders`` with the view ``extracted_orders``."""
     _orders(spark, data_dir).createOrReplaceTempView("stored_orders")
     load_table(spark, data_dir, "order_extract").createOrReplaceTempView("extracted_orders")
-    keys = [rules.ORDER_KEY]
-    return mutations.merge_sync_views(spark, "stored_orders", "extracted_orders", keys).result()
+    return views.synchronise_view(spark, "stored_orders", "extracted_orders", [rules.ORDER_KEY])
 
 
 MERGE_SYNC_SQL_SQL = f"SELECT * FROM {sql.EXTRACT}"

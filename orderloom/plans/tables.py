@@ -17,9 +17,9 @@ def created_table(
 
 
 def adopted_table(
-    spark: SparkSession, data_dir: str, name: str = "purchase_orders"
+    spark: SparkSession, data_dir: str, name: str = "purchase_orders", **details
 ) -> VersionedTable:
     """A new table whose version 0 is the named one, read where it lies."""
     table = VersionedTable(spark, new_folder(spark, name))
-    table.adopt(table_path(data_dir, name))
+    table.adopt(table_path(data_dir, name), **details)
     return table

@@ -63,6 +63,21 @@ CUSTOMER_KEY = "customer_unified_key"
 ORDER_AMOUNTS = ("total_unit_price", "shipping_fee", "total_payment", "total_discount")
 PHONE_WIDTH = 10
 
+# Ways to partition a stored order table. Most changes concern recent orders only.
+ORDER_YEAR = "year(date_key)"
+ORDER_MONTH = "trunc(date_key, 'month')"
+
+# Names, places and categories that reports group by, and that should have one spelling each.
+SPELLED_COLUMNS = (
+    "status",
+    "shipping_method",
+    "payment_method",
+    "city",
+    "district",
+    "ward",
+    "customer_name",
+)
+
 # Order statuses with a rule attached.
 DELIVERED = "delivered"
 CANCELED = "canceled"

@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     DataType,
     DateType,
+    DecimalType,
     IntegerType,
     LongType,
     StringType,
@@ -93,6 +94,13 @@ PURCHASE_ORDERS = _schema(
     date_key=DATE,
 )
 
+# The same for a shop whose amounts have decimals.
+_AMOUNTS = ("total_unit_price", "shipping_fee", "total_payment", "total_discount")
+EXACT_ORDERS = _schema(
+    **{field.name: field.dataType for field in PURCHASE_ORDERS}
+    | dict.fromkeys(_AMOUNTS, DecimalType(38, 6))
+)
+
 # One row per message of the change feed: the order's state after the change.
 ORDER_CHANGES = _schema(
     change_id=LONG,

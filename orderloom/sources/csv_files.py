@@ -3,9 +3,13 @@
 import re
 import uuid
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.sources.csv_lines import read_records
+from orderloom.sources.csv_records import header_schema, sound_fields, split_records
+
 # Quoting as in RFC 4180: a quote is doubled and a backslash is data. Without the second option the
 # parser swallows NUL characters inside quotes.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -18,9 +22,19 @@ _LOSSLESS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# A file whose values may hold line breaks is read by one task, so no export file grows beyond this.
+# Most readers give a file that may hold quoted line breaks to one task, so none grows beyond this.
 ROWS_PER_FILE = 500_000
 
+_TYPE_SHAPES = {
+    "int": r"-?\d+",
+    "bigint": r"-?\d+",
+    "decimal(38,0)": r"-?\d+",
+    "double": r"-?\d+(\.\d+)?([eE][-+]?\d+)?",
+    "boolean": "(?i:true|false)",
+    "date": r"\d{4}-\d\d-\d\d",
+    "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?",
+}
+
 
 def csv_scan(
     spark: SparkSession,
@@ -28,22 +42,40 @@ def csv_scan(
     schema: StructType | None = None,
     *,
     infer_types: bool = True,
-    multi_line: bool = True,
+    quarantine: str | None = None,
 ) -> DataFrame:
-    """Read comma-separated files with a header.
+    """Read comma-separated files with a header. Large files are split, line breaks or not.
 
-    A schema applies by position. Without one, all files must have the same header, and types are
-    inferred at the cost of a second pass, or are text if ``infer_types`` is off. Turn
-    ``multi_line`` off when no value holds a line break: large files can then be split.
+    A schema applies by position, and a value that doesn't fit it is null. Without one, all files
+    must have the same header, and types are inferred from all values at the cost of a further
+    pass, or are text if ``infer_types`` is off. Records with broken quoting or the wrong number of
+    fields go to the table ``quarantine``, or are an error without one.
     """
-    return spark.read.options(**QUOTING).csv(
-        path,
-        schema=schema,
-        header=True,
-        inferSchema=schema is None and infer_types,
-        enforceSchema=schema is not None,
-        multiLine=multi_line,
-    )
+    records = read_records(spark, path)
+    rows = sound_fields(split_records(records, schema or header_schema(records)), quarantine)
+    # Headers may hold dots, so the columns go by number here.
+    fields = rows.toDF(*map(str, range(len(rows.columns))))
+    if schema:
+        types = [field.dataType for field in schema]
+    else:
+        types = _inferred_types(fields) if infer_types else ["string"] * len(rows.columns)
+    typed = [F.col(name).try_cast(kind) for name, kind in zip(fields.columns, types)]
+    return fields.select(typed).toDF(*rows.columns)
+
+
+def _inferred_types(fields: DataFrame) -> list[str]:
+    """For each text column, the first type that all its values have the shape and range of."""
+
+    def verdict(text: Column) -> Column:
+        choices = [
+            F.when(F.every(text.rlike(rf"\A{shape}\z") & text.try_cast(kind).isNotNull()), kind)
+            for kind, shape in _TYPE_SHAPES.items()
+        ]
+        return F.coalesce(*choices, F.lit("string"))
+
+    values = fields.unpivot([], fields.columns, "name", "text").dropna()
+    found = dict(values.groupBy("name").agg(verdict(F.col("text"))).collect())
+    return [found.get(name, "string") for name in fields.columns]
 
 
 def snake_case_columns(rows: DataFrame) -> DataFrame:

@@ -2,40 +2,49 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from orderloom.functions.text import csv_field_count, whole_number
-from orderloom.sources.csv_files import QUOTING
+from orderloom.functions.text import csv_token_count, csv_tokens, csv_value, whole_number
+from orderloom.schemas import TEXT
+from orderloom.sources.versioned import VersionedTable
 
-_UNPARSED = "_unparsed"
+BROKEN_QUOTING = "broken quoting"
 
-# On a record with more fields than this, Spark's parser fails the job even in permissive mode.
-_PARSER_FIELD_LIMIT = 20_480
+# Where a record came from, as far as that is known.
+_ORIGIN = ("record_id", "file_name", "record_no", "line_no")
+
+
+def header_schema(records: DataFrame) -> StructType:
+    """Text columns as the headers name them. Files whose headers differ are refused."""
+    tokens = csv_tokens(F.col("record_text"))
+    names = F.slice(F.transform(tokens, csv_value), 1, csv_token_count(tokens))
+    headers = records.where(F.col("record_no") == 0).select(names).distinct().take(2)
+    if len(headers) != 1 or not all(headers[0][0] or [None]):
+        raise ValueError(f"need one header that names each column, not {[h[0] for h in headers]}")
+    return StructType([StructField(name, TEXT) for name in headers[0][0]])
 
 
 def split_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Split each data record into text columns named by the schema, by position.
 
-    Header records are dropped. ``reason`` is null for a record with the right number of fields and
-    otherwise says what is wrong with it. Each record is parsed alone, so one cannot spoil another.
+    Header records are dropped. ``reason`` is null for a well-quoted record with the right number of
+    fields and otherwise says what is wrong with it. Each record is parsed alone, so one cannot
+    spoil another, and by the same grammar whatever its length.
     """
-    text = F.col("record_text")
-    is_safe = (F.octet_length(text) < _PARSER_FIELD_LIMIT) | (csv_field_count(text) == len(schema))
-    one_field_too_many = "," * len(schema)
-    parsable = F.when(is_safe, text).otherwise(one_field_too_many)
-    as_text = ", ".join(f"`{name}` string" for name in [*schema.names, _UNPARSED])
-    options = {**QUOTING, "columnNameOfCorruptRecord": _UNPARSED}
+    text, tokens = F.col("record_text"), F.col("_tokens")
+    count = csv_token_count(tokens)
+    reason = (
+        F.when(text == "", "blank record")
+        .when(count.isNull(), BROKEN_QUOTING)
+        .when(count != len(schema), f"not {len(schema)} fields")
+    )
+    fields = [csv_value(F.get(tokens, at)).alias(name) for at, name in enumerate(schema.names)]
     # Unpacked from a one-element array, the record is parsed once. As a plain column, every later
     # filter on a field would be pushed below it with a parse of its own.
-    fields = F.transform(F.array(parsable), lambda record: F.from_csv(record, as_text, options))
-
-    is_misshapen = F.col(_UNPARSED).isNotNull()
-    reason = F.when(text == "", "blank record").when(is_misshapen, f"not {len(schema)} fields")
     return (
         records.where(F.col("record_no") > 0)
-        .select("*", F.inline(fields))
-        .withColumn("reason", reason)
-        .drop(_UNPARSED)
+        .withColumn("_tokens", F.explode(F.array(csv_tokens(text))))
+        .select(*records.columns, *fields, reason.alias("reason"))
     )
 
 
@@ -57,6 +66,18 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def quarantined(parsed: DataFrame) -> DataFrame:
     """The other records: where each came from, its raw text and why it was set aside."""
-    return parsed.where(F.col("reason").isNotNull()).select(
-        "record_id", "file_name", "record_no", "record_text", "reason"
-    )
+    origin = [column for column in _ORIGIN if column in parsed.columns]
+    return parsed.where(F.col("reason").isNotNull()).select(*origin, "record_text", "reason")
+
+
+def sound_fields(parsed: DataFrame, quarantine: str | None = None) -> DataFrame:
+    """The fields of the accepted records.
+
+    The others become the next version of the table at ``quarantine``. Without one, any of them is
+    an error, so no record is ever dropped unnoticed.
+    """
+    if quarantine:
+        VersionedTable(parsed.sparkSession, quarantine).overwrite(quarantined(parsed))
+    elif faulty := quarantined(parsed).drop("record_id", "record_text").first():
+        raise ValueError(f"a malformed record, and no quarantine to put it in: {faulty.asDict()}")
+    return accepted(parsed).drop(*_ORIGIN)

@@ -1,6 +1,7 @@
-"""Small control files on whichever file system Spark writes to."""
+"""Folders and small control files on whichever file system Spark writes to."""
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -53,3 +54,15 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name} exists already")
+
+    def publish_folder(self, name: str, write: Callable[[str], None]) -> str:
+        """Make a subfolder appear whole, unless it is there already, and return its path.
+
+        ``write`` fills a hidden folder, which is then renamed. A stop halfway leaves the name free.
+        """
+        if not self.has(name):
+            draft = f"_{name}.{uuid.uuid4().hex}"
+            write(f"{self.path}/{draft}")
+            if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
+                raise FileExistsError(f"{self.path}/{name} exists already")
+        return f"{self.path}/{name}"

@@ -33,6 +33,7 @@ class Commit:
     partition_by: str | None = None
     folders: list[str] = field(default_factory=list)
     actions_folder: str | None = None
+    unreached_folders: list[str] = field(default_factory=list)
 
 
 class TableHistory:
@@ -140,6 +141,7 @@ class TableHistory:
             batch=last.batch if batch is None else batch,
             label=label,
             actions_folder=None,
+            unreached_folders=[],
         )
 
 

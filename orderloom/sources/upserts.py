@@ -1,92 +1,130 @@
-"""A table that takes frequent upserts without being rewritten each time."""
+"""A table whose upserts and lookups cost in proportion to their own size, not the table's."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup, with_keys_in
 from orderloom.operators.ranking import top_per_group
 from orderloom.sources.history import Commit
-from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.versioned import MAX_FOLDERS, VersionedTable
 
-MAX_PATCHES = 24
+MAX_PATCHES = MAX_FOLDERS - 1
 
-# The base is rewritten only once the patches hold this many rows for each of its own.
-REBASE_RATIO = 0.25
+# Files are sorted by key in pages of so many rows, which is what looking up one key reads of each.
+ROWS_PER_PAGE = 256
+
+# Up to so many keys are handed to the file scan. More are found by a join alone.
+MAX_SCAN_KEYS = 1_000
 
 # The number of the patch that a row came with; 0 or null in the base.
 _LAYER = "_layer"
+# True in a row that only says that its key has no rows any more.
+_GONE = "_gone"
 
 
 class UpsertTable:
     """A versioned table in which the newest rows of a key replace its earlier ones.
 
     An upsert appends its rows as a patch, and reading lays the patches over the base. An upsert
-    beyond ``max_patches`` merges them into one, or into the base if they have grown large enough.
+    beyond ``max_patches`` merges the newest patches, and older ones or the base once those have
+    been outgrown.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, keys: Sequence[str], max_patches: int = MAX_PATCHES
     ):
-        # Not at the path itself, where a plain read would mistake replaced rows for live ones.
-        self.versions = VersionedTable(spark, f"{path}/layers")
         self.keys = list(keys)
-        self.max_patches = max_patches
+        # Not at the path itself, where a plain read would mistake replaced rows for live ones.
+        self.versions = _Layers(spark, f"{path}/layers", self.keys, max_patches + 1)
+
+    def exists(self) -> bool:
+        """Whether any version has been committed."""
+        return self.versions.exists()
 
     def has_batch(self, batch: int) -> bool:
         """Whether this batch is committed."""
         return self.versions.has_batch(batch)
 
-    def upsert(self, rows: DataFrame, batch: int) -> Commit:
-        """Replace all stored rows of the keys in ``rows``, as one version."""
-        return self.versions.publish(self.stage_upsert(rows, batch))
+    def upsert(self, rows: DataFrame, batch: int, gone: Column | bool = False) -> Commit:
+        """Replace all stored rows of the keys in ``rows``, as one version.
 
-    def stage_upsert(self, rows: DataFrame, batch: int) -> Commit:
+        A row for which ``gone`` is true only removes its key.
+        """
+        return self.versions.publish(self.stage_upsert(rows, batch, gone))
+
+    def stage_upsert(self, rows: DataFrame, batch: int, gone: Column | bool = False) -> Commit:
         """Write the data of ``upsert``, to be made visible by ``versions.publish``."""
-        layers = len(self.versions.describe().folders) if self.versions.exists() else 0
-        staged = self.versions.stage_append(rows.withColumn(_LAYER, F.lit(layers)), batch=batch)
-        return staged if layers <= self.max_patches else self._compacted(staged)
+        layers = len(self.versions.describe().folders) if self.exists() else 0
+        marks = {_GONE: F.when(F.lit(gone), True), _LAYER: F.lit(layers)}
+        return self.versions.stage_append(rows.withColumns(marks), batch=batch)
 
     def read(self, version: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        return self._overlay(self.versions.describe(version))
+        return _live(self.versions.overlay(self.versions.describe(version)))
+
+    def read_or_empty(self, like: DataFrame) -> DataFrame:
+        """The newest rows, or no rows with the columns of ``like`` before the first commit."""
+        return self.read() if self.exists() else like.limit(0)
 
     def fetch(self, wanted: DataFrame) -> DataFrame:
-        """The stored row of each key that occurs in ``wanted``, for tables with one row per key.
+        """The rows whose first key, a number or text, occurs in ``wanted``.
 
-        The keys are picked out before the layers are resolved, which is cheaper than ``read``.
+        This and ``fetch_range`` are for tables with one row per key. They read only the pages that
+        can hold the rows. Before the first commit there are none, in the columns of ``wanted``.
         """
-        candidates = with_keys_in(self.versions.read(), wanted, self.keys)
+        if not self.exists():
+            return wanted.limit(0)
+        leading, stored = self.keys[0], self.versions.read()
+        values = [value for (value,) in wanted.select(leading).distinct().take(MAX_SCAN_KEYS + 1)]
+        if len(values) > MAX_SCAN_KEYS:
+            return self._newest(with_keys_in(stored, wanted, [leading]))
+        matches = F.col(leading).isin([value for value in values if value is not None])
+        if None in values:
+            matches |= F.col(leading).isNull()
+        return self._newest(stored.where(matches))
+
+    def fetch_range(self, start: int, end: int) -> DataFrame:
+        """The rows whose first key is at least ``start`` and less than ``end``."""
+        leading = F.col(self.keys[0])
+        return self._newest(self.versions.read().where((leading >= start) & (leading < end)))
+
+    def _newest(self, candidates: DataFrame) -> DataFrame:
         if _LAYER not in candidates.columns:
             return candidates
         newest = top_per_group(candidates, self.keys, [F.desc(_LAYER)], 1, name="_place")
-        return newest.drop(_LAYER, "_place")
-
-    def _compacted(self, staged: Commit) -> Commit:
-        """A staged version with the same content as the given one, in fewer folders."""
-        base, *patches = staged.folders
-        patched_rows = self.versions.read_folders(staged, patches).count()
-        base_rows = staged.num_rows - patched_rows
-        if patched_rows >= base_rows * REBASE_RATIO:
-            whole = self._overlay(staged)
-            return self.versions.stage_overwrite(whole, "COMPACT", batch=staged.batch)
-
-        patch = self._overlay(replace(staged, folders=patches)).withColumn(_LAYER, F.lit(1))
-        merged = self.versions.stage_overwrite(patch, "COMPACT", batch=staged.batch)
-        return replace(
-            merged,
-            folders=[base, *merged.folders],
-            num_rows=base_rows + merged.num_rows,
-            rows_deleted=merged.rows_deleted - base_rows,
-        )
-
-    def _overlay(self, commit: Commit) -> DataFrame:
-        stack = self.versions.read_folders(commit, commit.folders)
-        if len(commit.folders) == 1:
-            return stack.drop(_LAYER)
-        patches = self.versions.read_folders(commit, commit.folders[1:])
-        newest = patches.groupBy(*self.keys).agg(F.max(_LAYER).alias("_newest"))
-        is_live = F.col("_newest").isNull() | (F.col("_newest") == F.col(_LAYER))
-        return lookup(stack, newest, self.keys).where(is_live).drop(_LAYER, "_newest")
+        return _live(newest.drop("_place"))
+
+
+class _Layers(VersionedTable):
+    """The base and the patches of an upsert table, one folder each."""
+
+    def __init__(self, spark: SparkSession, path: str, keys: list[str], max_folders: int):
+        super().__init__(spark, path)
+        self.keys, self.max_folders = keys, max_folders
+
+    def overlay(self, commit: Commit, first: int = 0) -> DataFrame:
+        """Of the layers from number ``first`` on, each key's rows in the newest that has it."""
+        base, *patches = commit.folders[first:]
+        stack = self.read_folders(commit, [base, *patches])
+        if not patches:
+            return stack
+        patched = self.read_folders(commit, patches).groupBy(*self.keys)
+        newest = patched.agg(F.max(_LAYER).alias("_newest"))
+        is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(_LAYER))
+        return lookup(stack, newest, self.keys).where(is_newest).drop("_newest")
+
+    def _merged_rows(self, commit: Commit, first: int) -> DataFrame:
+        rows = self.overlay(commit, first).withColumn(_LAYER, F.lit(first))
+        # Above the base, a key must still be marked as gone. Ranges put each key into one file.
+        return (rows if first else rows.where(F.col(_GONE).isNull())).repartitionByRange(*self.keys)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        writer = rows.sortWithinPartitions(*self.keys).write
+        return writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
+
+
+def _live(rows: DataFrame) -> DataFrame:
+    present = rows.where(F.col(_GONE).isNull()) if _GONE in rows.columns else rows
+    return present.drop(_LAYER, _GONE)

@@ -7,21 +7,39 @@ A table has one writer at a time. Nothing is ever deleted.
 """
 
 import uuid
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.operators.mutations import ACTION, DELETE, INSERT, SAME, UPDATE, Change, insert_all
+from orderloom.operators.mutations import (
+    ACTION,
+    DELETE,
+    INSERT,
+    KEEP,
+    SAME,
+    UPDATE,
+    Change,
+    Selection,
+    insert_all,
+)
 from orderloom.sources.files import Folder
 from orderloom.sources.history import Commit, TableHistory
 
 MakeChange = Callable[[DataFrame], Change]
 
+# An append that would leave more folders than this merges the newest ones.
+MAX_FOLDERS = 25
+
+# An older folder is merged too once the newer ones hold this many rows for each of its own. Sizes
+# then grow in steps, and a row is rewritten only a few times however long the table lives.
+MERGE_RATIO = 0.25
+
 _DATA = "data"
 _PARTITION = "_partition"
 
@@ -36,6 +54,8 @@ class VersionedTable(TableHistory):
     - ``label``: a name by which ``find`` returns the version.
     """
 
+    max_folders = MAX_FOLDERS
+
     def read(self, version: int | None = None, partition: int | str | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits don't affect the result."""
         commit = self.describe(version)
@@ -51,7 +71,7 @@ class VersionedTable(TableHistory):
 
     def read_folders(self, commit: Commit, folders: Sequence[str]) -> DataFrame:
         """The part of a version that lies in some of its folders."""
-        paths = [f"{self.path}/{f}" if f.startswith(f"{_DATA}/") else f for f in folders]
+        paths = [f"{self.path}/{f}" if _is_own(f) else f for f in folders]
         return self.spark.read.schema(StructType.fromJson(commit.schema)).parquet(*paths)
 
     def read_change(self, version: int | None = None) -> Change:
@@ -61,6 +81,9 @@ class VersionedTable(TableHistory):
             raise LookupError(f"version {commit.version} of {self.path} did not keep its actions")
         schema = StructType.fromJson(commit.schema).add(ACTION, "string")
         rows = self.spark.read.schema(schema).parquet(f"{self.path}/{commit.actions_folder}")
+        if commit.unreached_folders:
+            unreached = self.read_folders(commit, commit.unreached_folders)
+            rows = rows.drop(_PARTITION).unionByName(unreached.withColumn(ACTION, F.lit(KEEP)))
         return Change(commit.operation, rows.select(ACTION, *schema.names[:-1]))
 
     def uncommitted_folders(self) -> list[str]:
@@ -73,15 +96,18 @@ class VersionedTable(TableHistory):
     def create(self, rows: DataFrame, partition_by: str | None = None, **details) -> Commit:
         """Store rows as version 0. Fails if the table exists.
 
-        ``partition_by`` names an integer or text column with few values. A change that concerns one
-        of them then rewrites only those rows.
+        ``partition_by`` is a column or SQL expression with few values, such as the month. A change
+        then rewrites only the partitions that it reaches.
         """
         self.require_absent()
         draft = replace(self._draft(**details), partition_by=partition_by)
         return self.publish(self._write(draft, insert_all(rows, "WRITE")))
 
-    def adopt(self, parquet_path: str, **details) -> Commit:
-        """Make existing Parquet data version 0 without copying it. It must not change later."""
+    def adopt(self, parquet_path: str, partition_by: str | None = None, **details) -> Commit:
+        """Make existing Parquet data version 0 without copying it. It must not change later.
+
+        The first change that reaches the data lays it out by ``partition_by``.
+        """
         self.require_absent()
         rows = self.spark.read.parquet(parquet_path)
         count = rows.count()
@@ -92,6 +118,7 @@ class VersionedTable(TableHistory):
                 num_rows=count,
                 rows_inserted=count,
                 schema=rows.schema.jsonValue(),
+                partition_by=partition_by,
                 folders=[Folder(self.spark, parquet_path).full_path()],
             )
         )
@@ -116,13 +143,18 @@ class VersionedTable(TableHistory):
     ) -> Commit:
         """Commit an update, delete or merge.
 
-        ``make_change`` gets the newest rows, or only those of one ``partition``. With
-        ``keep_actions``, what happened to each row is stored for ``read_change`` in the same pass.
+        ``make_change`` gets the newest rows, or only those of one ``partition``. If the change
+        knows its reach, a narrow scan finds the folders concerned, ``make_change`` is called again
+        with just those, and the others are reused. With ``keep_actions``, what happened to each row
+        is stored for ``read_change`` in the same pass.
         """
         return self.publish(self.stage_change(make_change, partition, keep_actions, **details))
 
     def restore(self, version: int, **details) -> Commit:
-        """Make an earlier version the newest again. No data is copied and no history is lost."""
+        """Make an earlier version the newest again. No data is copied and no history is lost.
+
+        Batches that were committed since then count as missing again.
+        """
         earlier, draft = self.describe(version), self._draft(**details)
         return self.publish(
             replace(
@@ -131,6 +163,7 @@ class VersionedTable(TableHistory):
                 num_rows=earlier.num_rows,
                 rows_inserted=earlier.num_rows,
                 rows_deleted=draft.num_rows,
+                batch=earlier.batch,
                 schema=earlier.schema,
                 folders=earlier.folders,
             )
@@ -149,7 +182,9 @@ class VersionedTable(TableHistory):
         absent = {f.simpleString() for f in stored} - {f.simpleString() for f in rows.schema}
         if absent:
             raise ValueError(f"rows for {self.path} lack {', '.join(sorted(absent))}")
-        return self._write(draft, insert_all(rows, "APPEND"))
+        staged = self._write(draft, insert_all(rows, "APPEND"))
+        is_crowded = len(staged.folders) > self.max_folders and not staged.partition_by
+        return self._merge_newest_folders(staged) if is_crowded else staged
 
     def stage_change(
         self,
@@ -161,10 +196,53 @@ class VersionedTable(TableHistory):
         """Write the data of ``apply``, but leave it invisible until ``publish``."""
         self.require_present()
         draft = self._draft(**details)
-        affected = _folders_of(draft, partition)
-        change = make_change(self.read_folders(draft, affected))
-        untouched = [folder for folder in draft.folders if folder not in affected]
-        return self._write(replace(draft, folders=untouched), change, keep_actions)
+        offered = reached = _folders_of(draft, partition)
+        change = make_change(self.read_folders(draft, offered))
+        if change.reach:
+            reached = self._folders_reached(draft, offered, change.reach)
+            if not (reached or change.may_insert or keep_actions):
+                return replace(draft, operation=change.operation)
+            if reached != offered:
+                change = make_change(self.read_folders(draft, reached))
+        reused = [folder for folder in draft.folders if folder not in reached]
+        unreached = [folder for folder in offered if keep_actions and folder not in reached]
+        draft = replace(draft, folders=reused, unreached_folders=unreached)
+        return self._write(draft, change, keep_actions)
+
+    def _folders_reached(self, commit: Commit, folders: list[str], reach: Selection) -> list[str]:
+        if len(folders) <= 1:
+            return [] if reach(self.read_folders(commit, folders)).isEmpty() else folders
+        counts = self._rows_per_folder(commit, folders, reach)
+        return [folder for folder in folders if counts[folder]]
+
+    def _rows_per_folder(self, commit: Commit, folders: list[str], pick: Selection) -> Counter:
+        """How many rows are picked in each folder. Only the columns that decide it are read."""
+        rows = self.read_folders(commit, folders).withColumn("_file", F.col("_metadata.file_path"))
+        per_file = pick(rows).groupBy("_file").count()
+        per_folder = per_file.groupBy(F.regexp_replace("_file", "/[^/]*$", "")).sum("count")
+        adopted = next((folder for folder in folders if not _is_own(folder)), None)
+        counts = Counter()
+        for path, count in per_folder.collect():
+            own = f"{_DATA}/{unquote(path).rpartition(f'/{_DATA}/')[2]}"
+            counts[own if own in folders else adopted] += count
+        return counts
+
+    def _merge_newest_folders(self, staged: Commit) -> Commit:
+        """The same version with at least its last two folders rewritten as one."""
+        counts = self._rows_per_folder(staged, staged.folders, lambda rows: rows)
+        sizes = [counts[folder] for folder in staged.folders]
+        outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= size * MERGE_RATIO)
+        first = min(next(outgrown, len(sizes)), len(sizes) - 2)
+        older = replace(staged, folders=staged.folders[:first], num_rows=sum(sizes[:first]))
+        merged = self._write(older, insert_all(self._merged_rows(staged, first), staged.operation))
+        return replace(staged, folders=merged.folders, num_rows=merged.num_rows)
+
+    def _merged_rows(self, commit: Commit, first: int) -> DataFrame:
+        """What stands for a version's folders from number ``first`` on."""
+        return self.read_folders(commit, commit.folders[first:]).hint("rebalance")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write
 
     def _write(self, draft: Commit, change: Change, keep_actions: bool = False) -> Commit:
         """Add a change's rows to a draft in a new folder, counting its actions in the same pass."""
@@ -178,11 +256,11 @@ class VersionedTable(TableHistory):
         result = Change(change.operation, rows).result()
         output, levels = (rows, [ACTION]) if keep_actions else (result, [])
         if draft.partition_by:
-            output = output.withColumn(_PARTITION, F.col(draft.partition_by))
+            output = output.withColumn(_PARTITION, F.expr(draft.partition_by))
             levels.append(_PARTITION)
 
         folder = f"{_DATA}/{uuid.uuid4().hex}"
-        output.write.parquet(f"{self.path}/{folder}", partitionBy=levels)
+        self._writer(output).parquet(f"{self.path}/{folder}", partitionBy=levels)
         live = [f for f in self._leaves(folder, len(levels)) if not _is_in(f, ACTION, DELETE)]
         touched = counts.get
         return replace(
@@ -203,6 +281,11 @@ class VersionedTable(TableHistory):
         return [leaf for child in children for leaf in self._leaves(child, depth - 1)]
 
 
+def _is_own(folder: str) -> bool:
+    """Whether the table wrote a folder itself, rather than adopting it."""
+    return folder.startswith(f"{_DATA}/")
+
+
 def _is_in(folder: str, column: str, value: int | str) -> bool:
     return f"{column}={value}" in map(unquote, folder.split("/"))
 
@@ -210,6 +293,6 @@ def _is_in(folder: str, column: str, value: int | str) -> bool:
 def _folders_of(commit: Commit, partition: int | str | None) -> list[str]:
     if partition is None:
         return commit.folders
-    if commit.partition_by is None:
+    if commit.partition_by is None or not all(map(_is_own, commit.folders)):
         raise ValueError("the table has no partitions")
     return [folder for folder in commit.folders if _is_in(folder, _PARTITION, partition)]

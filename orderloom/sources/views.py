@@ -1,11 +1,13 @@
 """Keeping tables ready for repeated queries, in memory and under SQL names."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderloom.operators.mutations import merge_sync_views
 from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.workspace import materialize
 
 Relation = DataFrame | VersionedTable | str
 
@@ -31,3 +33,9 @@ def sql_view_scan(rows: DataFrame, name: str) -> DataFrame:
     """Register rows as a view, replacing any of that name, and read them back through SQL."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.sql("SELECT * FROM IDENTIFIER(:name)", args={"name": name})
+
+
+def synchronise_view(spark: SparkSession, name: str, source: str, keys: Sequence[str]) -> DataFrame:
+    """Merge the view ``source`` into the view ``name``, which then shows the stored outcome."""
+    merged = merge_sync_views(spark, name, source, keys).result()
+    return sql_view_scan(materialize(merged, "merged-view"), name)

@@ -1,28 +1,29 @@
 """Streaming jobs on the feed of order changes.
 
 The feed repeats messages and delivers some years late, so what these jobs must remember has no
-bound in time. They keep it in stored tables, where each micro-batch looks up just its own keys.
+bound in time. They keep it in Spark's state store or in upsert tables, and either way a micro-batch
+reads and writes what concerns its own keys, not all that has been stored.
 """
 
-from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
-from orderloom.functions.times import hour_start
+from orderloom.functions.times import hour_start, local_time, micros_between
 from orderloom.jobs.feed import FedOrders
-from orderloom.operators.joins import lookup, with_keys_in
+from orderloom.operators.joins import lookup
 from orderloom.operators.ranking import latest_per_key
-from orderloom.operators.scd import PERIOD_COLUMNS, usable_changes
+from orderloom.operators.scd import EFFECTIVE, EXPIRY, IS_CURRENT, PERIOD_COLUMNS, usable_changes
 from orderloom.operators.timeline import Timeline, previous
 from orderloom.reports.lifecycle import status_runs
 from orderloom.rules import CANCELED, CHANGE_ORDER, OPEN_STATUSES, ORDER_KEY
+from orderloom.schemas import ORDER_CHANGES
 from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.views import cached_scan
-from orderloom.streaming.runner import StreamJob
+from orderloom.streaming.runner import STATE_ON_DISK, StreamJob
 
 LATE_AFTER = timedelta(hours=24)
 STALLED_AFTER = timedelta(hours=72)
@@ -39,11 +40,9 @@ def _in_full_files(cached: DataFrame) -> DataFrame:
     return cached.hint("rebalance")
 
 
-def _added_up(report: VersionedTable, additions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A stored report of counts and sums, with further contributions added to it."""
-    figures = [column for column in additions.columns if column not in keys]
-    together = report.read_or_empty(additions).unionByName(additions)
-    return together.groupBy(*keys).agg(*[sum_or_zero(name).alias(name) for name in figures])
+def _micros(time: Column) -> Column:
+    """A time as a number, by which files can be searched."""
+    return micros_between(local_time("0001-01-01"), time)
 
 
 class CityRevenue(StreamJob):
@@ -55,7 +54,7 @@ class CityRevenue(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.report = VersionedTable(spark, f"{folder}/report")
+        self.report = UpsertTable(spark, f"{folder}/report", ["city"])
         self.orders = self.last_table = UpsertTable(spark, f"{folder}/latest_changes", [ORDER_KEY])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -63,8 +62,7 @@ class CityRevenue(StreamJob):
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
         arrived = latest_per_key(rows, [ORDER_KEY], CHANGE_ORDER)
-        known = self.orders.fetch(rows) if self.orders.versions.exists() else arrived.limit(0)
-        stored = known.select(ORDER_KEY, F.struct("*").alias("old"))
+        stored = self.orders.fetch(rows).select(ORDER_KEY, F.struct("*").alias("old"))
         old = F.col("old")
         # Nulls sort first, so any change is newer than an order that isn't stored.
         is_newer = F.struct(*CHANGE_ORDER) > F.struct(*[old[c].alias(c) for c in CHANGE_ORDER])
@@ -73,12 +71,14 @@ class CityRevenue(StreamJob):
             if not self.report.has_batch(batch):
                 taken_back = self._contribution(moves.where(old.isNotNull()).select("old.*"), -1)
                 additions = self._contribution(moves, 1).union(taken_back)
-                report = _added_up(self.report, additions, ["city"])
-                self.report.overwrite(report.where(F.col("n_orders") > 0), batch=batch)
+                cities = self.report.fetch(additions).unionByName(additions).groupBy("city")
+                sums = [sum_or_zero(name).alias(name) for name in additions.columns[1:]]
+                self.report.upsert(cities.agg(*sums), batch, gone=F.col("n_orders") == 0)
             self.orders.upsert(_in_full_files(moves.drop("old")), batch)
 
     def read(self) -> DataFrame:
-        return self.report.read()
+        schema = "city string, n_orders long, n_canceled long, total long"
+        return self.report.read_or_empty(self._no_rows(schema))
 
     @staticmethod
     def _contribution(orders: DataFrame, sign: int) -> DataFrame:
@@ -91,35 +91,41 @@ class CityRevenue(StreamJob):
 
 
 class HourlyChanges(StreamJob):
-    """Keeps ``figures`` at the changes per hour and status, counting each message once."""
+    """Keeps ``figures`` at the changes per hour and status, counting each message once.
+
+    The messages seen and the sums live in Spark's state store; only touched hours are written.
+    """
+
+    output_mode = "update"
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.figures = VersionedTable(spark, f"{folder}/figures")
-        self.seen = self.last_table = VersionedTable(spark, f"{folder}/seen_changes")
+        keys = ["hour_start", "status"]
+        self.figures = self.last_table = UpsertTable(spark, f"{folder}/figures", keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         changed = F.col("changed_at")
-        return stream.where(changed.isNotNull()).select(
+        messages = stream.where(changed.isNotNull()).select(
             "change_id",
             hour_start(changed).alias("hour_start"),
             "status",
-            F.lit(1).alias("n_changes"),
-            (F.col("received_at") - changed > F.lit(LATE_AFTER)).cast("int").alias("n_late"),
-            F.col("total_payment").alias("total"),
+            (F.col("received_at") - changed > F.lit(LATE_AFTER)).alias("is_late"),
+            "total_payment",
+        )
+        hours = messages.dropDuplicates(["change_id"]).groupBy(*self.figures.keys)
+        return hours.agg(
+            F.count("*").alias("n_changes"),
+            F.count_if("is_late").alias("n_late"),
+            sum_or_zero("total_payment").alias("total"),
         )
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        seen = with_keys_in(self.seen.read_or_empty(rows.select("change_id")), rows, ["change_id"])
-        with cached_scan(rows.distinct().join(seen, "change_id", "left_anti")) as fresh:
-            # The figures go first: once the messages are noted as seen, none is fresh any more.
-            if not self.figures.has_batch(batch):
-                figures = _added_up(self.figures, fresh.drop("change_id"), ["hour_start", "status"])
-                self.figures.overwrite(figures, batch=batch)
-            self.seen.append(_in_full_files(fresh.select("change_id")), batch=batch)
+        # A row per touched hour and status fills no file, let alone one per partition of the state.
+        self.figures.upsert(rows.repartition(1), batch)
 
     def read(self) -> DataFrame:
-        return self.figures.read()
+        return self.figures.read_or_empty(self.prepare(self._no_rows(ORDER_CHANGES)))
 
 
 class OrderUpserts(StreamJob):
@@ -145,68 +151,100 @@ class _LoggedChanges(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.log = VersionedTable(spark, f"{folder}/change_log")
+        self.log = UpsertTable(spark, f"{folder}/change_log", [ORDER_KEY, "change_id"])
 
-    def _log_and_recall(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Log a micro-batch, and return it together with all earlier changes of its orders."""
+    def _remember(self, rows: DataFrame, batch: int) -> None:
         if not self.log.has_batch(batch):
-            self.log.append(rows, batch=batch)
-        version = self.log.newest_version()
-        if version == 0:
-            return rows
-        return rows.unionByName(with_keys_in(self.log.read(version - 1), rows, [ORDER_KEY]))
+            self.log.upsert(rows, batch)
 
 
 class StatusHistory(_LoggedChanges):
     """Keeps ``history`` at one type 2 row per order and run of one status.
 
-    All periods of a changed order are replaced in one commit, so late changes correct the past and
-    every version has exactly one current row per order.
+    An order's periods are worked out anew from its earliest new change on, and replaced in one
+    commit. So late changes correct the past, and every version has one current row per order.
     """
 
+    _SCHEMA = f"""{ORDER_KEY} string, status string, {IS_CURRENT} int, {EFFECTIVE} timestamp_ntz,
+        {EXPIRY} timestamp_ntz"""
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.history = self.last_table = UpsertTable(spark, f"{folder}/history", [ORDER_KEY])
+        keys = [ORDER_KEY, EFFECTIVE]
+        self.history = self.last_table = UpsertTable(spark, f"{folder}/history", keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _usable(stream, "status")
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        runs = status_runs(self._log_and_recall(rows, batch))
-        self.history.upsert(runs.select(ORDER_KEY, "status", *PERIOD_COLUMNS), batch)
+        self._remember(rows, batch)
+        if not self.history.exists():
+            self.history.upsert(self._periods(rows), batch)
+            return
+
+        earliest = rows.groupBy(ORDER_KEY).agg(F.min("changed_at").alias("since"))
+        since, time = F.col("since"), F.col("changed_at")
+        stored = lookup(self.history.fetch(rows), earliest, [ORDER_KEY])
+        stale = stored.where(F.col(EXPIRY) >= since)
+        # The period that was running then stands for all changes before.
+        running = stale.withColumnRenamed(EFFECTIVE, "changed_at").where(time < since)
+        recent = lookup(self.log.fetch(rows), earliest, [ORDER_KEY], "left_semi", time >= since)
+        recalled = recent.unionByName(running.select(ORDER_KEY, time, "status"), True)
+        with cached_scan(recalled), cached_scan(self._periods(recalled)) as periods:
+            keys = self.history.keys
+            vanished = stale.select(keys).join(periods, keys, "left_anti")
+            changed = _in_full_files(periods.unionByName(vanished, allowMissingColumns=True))
+            self.history.upsert(changed, batch, gone=F.col(IS_CURRENT).isNull())
 
     def read(self) -> DataFrame:
-        return self.history.read()
+        return self.history.read_or_empty(self._no_rows(self._SCHEMA))
+
+    @staticmethod
+    def _periods(changes: DataFrame) -> DataFrame:
+        return status_runs(changes).select(ORDER_KEY, "status", *PERIOD_COLUMNS)
 
 
 class StalledOrders(_LoggedChanges):
     """Keeps ``stalled`` at the open orders whose status hasn't moved for more than three days.
 
-    Time is that of the latest change in the feed, never the wall clock. ``open_orders`` holds the
-    candidates, so an order joins the list when its time runs out, without a change of its own.
+    Time is that of the latest change in the feed, never the wall clock, and is kept in ``clock``.
+    ``deadlines`` says when each open order has to be looked at again, so an order joins the list
+    when its time runs out, without a change of its own.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.open_orders = VersionedTable(spark, f"{folder}/open_orders")
-        self.stalled = self.last_table = VersionedTable(spark, f"{folder}/stalled")
+        self.deadlines = UpsertTable(spark, f"{folder}/deadlines", ["deadline", ORDER_KEY])
+        self.stalled = UpsertTable(spark, f"{folder}/stalled", [ORDER_KEY])
+        self.clock = self.last_table = VersionedTable(spark, f"{folder}/clock")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return _usable(stream, "status", "total_payment")
 
     def commit_batch(self, rows: DataFrame, batch: int) -> None:
-        if not self.open_orders.has_batch(batch):
-            standing = self._standing(self._log_and_recall(rows, batch))
-            touched = rows.select(ORDER_KEY).distinct()
-            others = self.open_orders.read_or_empty(standing).join(touched, ORDER_KEY, "left_anti")
-            still_open = standing.where(F.col("status").isin(*OPEN_STATUSES))
-            self.open_orders.overwrite(others.unionByName(still_open), batch=batch)
-        now = self.log.read().agg(F.max("changed_at")).scalar()
-        overdue = now - F.col("since_ts") > F.lit(STALLED_AFTER)
-        self.stalled.overwrite(self.open_orders.read().where(overdue), batch=batch)
+        self._remember(rows, batch)
+        before = self.clock.read().first().now if self.clock.exists() else 0
+        now = max(before, rows.agg(_micros(F.max("changed_at"))).first()[0] or 0)
+        changes = rows
+        if self.clock.exists():
+            due = self.deadlines.fetch_range(before, now)
+            changes = self.log.fetch(rows.select(ORDER_KEY).union(due.select(ORDER_KEY)))
+
+        deadline = _micros(F.col("since_ts")) + STALLED_AFTER // timedelta(microseconds=1)
+        is_open = F.col("status").isin(*OPEN_STATUSES).eqNullSafe(True)
+        with cached_scan(changes), cached_scan(self._standing(changes)) as standing:
+            if not self.deadlines.has_batch(batch):
+                waiting = standing.where(is_open & (deadline >= now))
+                waiting = waiting.select(deadline.alias("deadline"), ORDER_KEY)
+                self.deadlines.upsert(_in_full_files(waiting), batch)
+            if not self.stalled.has_batch(batch):
+                is_fine = ~is_open | (deadline >= now)
+                self.stalled.upsert(_in_full_files(standing), batch, gone=is_fine)
+        self.clock.overwrite(self.spark.range(now, now + 1, 1, 1).toDF("now"), batch=batch)
 
     def read(self) -> DataFrame:
-        return self.stalled.read()
+        schema = f"{ORDER_KEY} string, status string, since_ts timestamp_ntz, total_payment long"
+        return self.stalled.read_or_empty(self._no_rows(schema))
 
     @staticmethod
     def _standing(changes: DataFrame) -> DataFrame:

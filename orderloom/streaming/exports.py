@@ -1,16 +1,27 @@
 """Streaming jobs on the marketplace export."""
 
+import re
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-
-from orderloom.jobs.lines import clean_lines, screen_records
-from orderloom.jobs.orders import export_orders
+from pyspark.sql import functions as F
+
+from orderloom.jobs.lines import (
+    clean_lines,
+    screen_exact_records,
+    screen_records,
+    unreadable_amounts,
+)
+from orderloom.jobs.orders import build_orders, complete_orders, export_orders
+from orderloom.rules import ORDER_YEAR
+from orderloom.schemas import EXACT_ORDERS, EXPORT_RECORDS, ORDER_LINES
+from orderloom.sources.csv_lines import read_records
 from orderloom.sources.csv_records import accepted, quarantined
 from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.views import cached_scan
-from orderloom.streaming.runner import StreamJob
+from orderloom.streaming.runner import STATE_ON_DISK, StreamJob, stream_paths
 
 
 class LineIngestion(StreamJob):
@@ -28,11 +39,59 @@ class LineIngestion(StreamJob):
         with cached_scan(rows) as screened:
             if not self.quarantine.has_batch(batch):
                 self.quarantine.append(quarantined(screened), batch=batch)
-            lines = clean_lines(accepted(screened), also_keep=["record_id", "file_name"])
-            self.lines.append(lines, batch=batch)
+            self.lines.append(self._cleaned(screened), batch=batch)
+
+    def read(self) -> DataFrame:
+        if self.lines.exists():
+            return self.lines.read()
+        return self._cleaned(self.prepare(self._no_rows(EXPORT_RECORDS)))
+
+    @staticmethod
+    def _cleaned(screened: DataFrame) -> DataFrame:
+        return clean_lines(accepted(screened), also_keep=["record_id", "file_name"])
+
+
+class FileIngestion(StreamJob):
+    """Loads CSV files, given as a stream of their paths, and accounts for every record.
+
+    A record ends up in ``lines`` or in ``quarantine``, with its file and line. Fields are taken by
+    position, amounts keep their decimals, and unreadable ones are listed in ``unreadable_amounts``.
+    ``orders`` holds the orders of all files so far, even if their lines are spread over several.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        super().__init__(spark, folder)
+        self.lines = VersionedTable(spark, f"{folder}/lines")
+        self.quarantine = VersionedTable(spark, f"{folder}/quarantine")
+        self.unreadable_amounts = VersionedTable(spark, f"{folder}/unreadable_amounts")
+        self.orders = self.last_table = VersionedTable(spark, f"{folder}/orders")
+
+    def commit_batch(self, rows: DataFrame, batch: int) -> None:
+        # Spark would take these characters in a name for a pattern.
+        paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", row.path) for row in rows.collect()]
+        with cached_scan(screen_exact_records(read_records(self.spark, paths))) as screened:
+            lines = screened.where(F.col("reason").isNull()).drop("reason")
+            for table, added in (
+                (self.quarantine, quarantined(screened)),
+                (self.unreadable_amounts, unreadable_amounts(lines)),
+                (self.lines, lines.drop("unreadable")),
+            ):
+                if not table.has_batch(batch):
+                    table.append(added, batch=batch)
+            if self.orders.exists():
+                self.orders.apply(partial(complete_orders, raw=lines), batch=batch)
+            else:
+                self.orders.create(build_orders(lines), ORDER_YEAR, batch=batch)
 
     def read(self) -> DataFrame:
-        return self.lines.read()
+        return self.orders.read_or_empty(self._no_rows(EXACT_ORDERS))
+
+
+def ingest_folder(spark: SparkSession, inbox: str, folder: str) -> FileIngestion:
+    """Load the CSV files in ``inbox`` whose names are new since the last run into ``folder``."""
+    job = FileIngestion(spark, folder)
+    job.catch_up(stream_paths(spark, inbox))
+    return job
 
 
 class OrderRollup(StreamJob):
@@ -43,13 +102,7 @@ class OrderRollup(StreamJob):
     """
 
     output_mode = "update"
-    settings = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    }
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, folder: str, columns: Sequence[str] = ("*",)):
         super().__init__(spark, folder)
@@ -63,4 +116,6 @@ class OrderRollup(StreamJob):
         self.orders.upsert(rows, batch)
 
     def read(self) -> DataFrame:
-        return self.orders.read()
+        if self.orders.exists():
+            return self.orders.read()
+        return self.prepare(self._no_rows(ORDER_LINES))

@@ -14,6 +14,19 @@ from orderloom.sources.versioned import VersionedTable
 
 # A backlog is worked off in micro-batches of about this size.
 BYTES_PER_BATCH = 256 * 2**30
+FILES_PER_BATCH = 10_000
+
+# Spark skips files that are older than the newest by more than this, by default a week.
+_ANY_FILE_AGE = "36500d"
+
+# For jobs whose keyed state outgrows memory.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_files(
@@ -23,7 +36,14 @@ def stream_files(
     # The file source takes a folder or a pattern. As a pattern, the path may be a single file too.
     parent, separator, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
-    return reader.parquet(f"{parent}{separator}{{{name}}}")
+    return reader.option("maxFileAge", _ANY_FILE_AGE).parquet(f"{parent}{separator}{{{name}}}")
+
+
+def stream_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of each file in a folder, and of those that arrive later. None is opened."""
+    schema = "path string, modificationTime timestamp, length long, content binary"
+    reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=_ANY_FILE_AGE)
+    return reader.load(folder, "binaryFile", schema).select("path")
 
 
 class StreamJob(ABC):
@@ -57,7 +77,7 @@ class StreamJob(ABC):
 
     @abstractmethod
     def read(self) -> DataFrame:
-        """The job's result as last committed."""
+        """The job's result as last committed. It has no rows before the first batch."""
 
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the job. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
@@ -85,5 +105,10 @@ class StreamJob(ABC):
         if self.last_table.has_batch(batch):
             # Spark's own state only moves on if the batch is computed.
             rows.write.format("noop").mode("append").save()
+        elif batch and not self.last_table.has_batch(batch - 1):
+            raise RuntimeError(f"{self.folder} was restored to before its checkpoint")
         else:
             self.commit_batch(rows, batch)
+
+    def _no_rows(self, schema: StructType | str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet()

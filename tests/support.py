@@ -2,6 +2,8 @@
 
 import math
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom.sources.files import Folder
 from orderloom.sources.history import TableHistory
 
 SQL_TYPES = {
@@ -21,6 +24,7 @@ SQL_TYPES = {
     "bigint": "BIGINT",
     "int": "INTEGER",
     "double": "DOUBLE",
+    "decimal(38,6)": "DECIMAL(38,6)",
     "boolean": "BOOLEAN",
     "date": "DATE",
     "timestamp_ntz": "TIMESTAMP",
@@ -87,6 +91,42 @@ def final_plan(frame: DataFrame) -> str:
     return re.sub(r"(?m)^(.*)\+- == Initial Plan ==\n(\1 .*\n)*", "", plan)
 
 
+def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
+    """How many rows the Spark jobs of some work read from files, and how many they wrote."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def next_stage() -> int:
+        group = uuid.uuid4().hex
+        spark.sparkContext.setJobGroup(group, "marker")
+        spark.range(1).collect()
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        context.listenerBus().waitUntilEmpty()
+        return tracker.getJobInfo(tracker.getJobIdsForGroup(group)[0]).stageIds[0]
+
+    first = next_stage()
+    work()
+    numbers = filter(tracker.getStageInfo, range(first + 1, next_stage()))
+    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+@contextmanager
+def crash_while_publishing(name: str):
+    """Expect the block to die when it has written the folder of this name but not yet shown it."""
+    publish = Folder.publish_folder
+
+    def publish_or_crash(folder, own_name, write):
+        def write_and_crash(path):
+            write(path)
+            raise OSError("staged crash")
+
+        return publish(folder, own_name, write_and_crash if own_name == name else write)
+
+    with patch.object(Folder, "publish_folder", publish_or_crash):
+        with pytest.raises(OSError, match="staged crash"):
+            yield
+
+
 @contextmanager
 def crash_before_commit(table_name: str, version: int | None = None):
     """Expect the block to die when a table has written its data and is about to commit it."""

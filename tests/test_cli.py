@@ -6,9 +6,11 @@ from orderloom.cli import main
 from orderloom.plans.catalog import all_queries
 from orderloom.plans.loading import BUILD_PURCHASE_ORDERS_SQL
 from orderloom.plans.streams import STREAM_SCD1_UPSERT_SQL
+from orderloom.schemas import ORDER_LINES
 from orderloom.sources.parquet import table_path
 from orderloom.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql
+from tests.awkward import csv_record
+from tests.support import assert_matches_sql, rows_of, table
 
 
 def test_list_describes_every_query_in_one_line(capsys):
@@ -53,3 +55,49 @@ def test_a_stream_catches_up_with_its_inbox(spark, awkward_dir, tmp_path):
     saved = spark.read.parquet(f"{tmp_path}/orders").select("purchase_order_id", "status")
     expected = f"SELECT purchase_order_id, status FROM ({STREAM_SCD1_UPSERT_SQL})"
     assert_matches_sql(saved, awkward_dir, expected)
+
+
+def test_a_user_changes_queries_summarises_and_exports_a_table(spark, tmp_path, capsys):
+    stored = VersionedTable(spark, f"{tmp_path}/table")
+    stored.create(table(spark, "key int, name string", [(1, "a"), (2, "b"), (3, "")]))
+    main(["update", stored.path, "--where", "key = 1", "--set", "name = 'x=' || key"])
+    main(["delete", stored.path, "--where", "name = 'b'"])
+    assert rows_of(stored.read()) == [(1, "x=1"), (3, "")]
+
+    gone = "SELECT key FROM first EXCEPT SELECT key FROM orders;"
+    main(["sql", stored.path, gone, "--view", "first", "0", "--export", f"{tmp_path}/gone"])
+    main(["export", stored.path, f"{tmp_path}/first", "--version", "0", "--sep", ";"])
+    for folder, lines in (("gone", {"key", "2"}), ("first", {"key;name", "1;a", "2;b", '3;""'})):
+        files = (tmp_path / folder).glob("part-*")
+        assert {line for file in files for line in file.read_text().splitlines()} == lines
+
+    capsys.readouterr()
+    main(["summary", stored.path])
+    assert "x=1" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["update", stored.path, "--set", "name = 'everywhere'"])
+
+
+def test_csv_exports_are_loaded_merged_and_streamed(spark, tmp_path):
+    def export(name, price, updated):
+        line = dict(order_number=1, delivery_type="standard", unit_price=price, shipping_fee=0)
+        line |= dict(create_time="01 Jan 2022 10:00", update_time=f"{updated} Jan 2022 10:00")
+        records = [ORDER_LINES.names, [line.get(name) for name in ORDER_LINES.names], ["short"]]
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "export.csv").write_text("\n".join(map(csv_record, records)))
+        return f"{tmp_path}/{name}"
+
+    def stored(path, column):
+        return [str(value) for (value,) in rows_of(VersionedTable(spark, path).read(), column)]
+
+    first, second = export("first", "12.50", 10), export("second", "13.75", 11)
+    exact_csv = ["--csv", "--decimals"]
+    main(["load", first, f"{tmp_path}/load", *exact_csv])
+    main(["warehouse", first, f"{tmp_path}/warehouse", *exact_csv, "--stop-after", "noted"])
+    main(["stream", "lines", first, f"{tmp_path}/stream", "--csv"])
+    for job in ("load", "warehouse", "stream"):
+        assert stored(tmp_path / job / "orders", "total_payment") == ["12.500000"]
+        assert stored(tmp_path / job / "quarantine", "record_text") == ["short"]
+    main(["merge", f"{tmp_path}/load/orders", "export", second, "--csv"])
+    assert stored(tmp_path / "load/orders", "total_payment") == ["13.750000"]
+    assert stored(tmp_path / "load/orders/quarantine", "record_text") == ["short"]

@@ -1,7 +1,9 @@
 """CSV in and out. The mangled texts are made up for the tests."""
 
 import random
+import re
 from datetime import date, datetime
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -10,9 +12,13 @@ from pyspark.sql.types import StructType
 
 from orderloom.functions.text import csv_field_count
 from orderloom.jobs.lines import read_line_files
+from orderloom.jobs.validation import check_files
 from orderloom.rules import OPEN_END
-from orderloom.schemas import EXPORT_RECORDS
+from orderloom.schemas import EXPORT_RECORDS, ORDER_LINES
+from orderloom.session import session_settings
 from orderloom.sources import csv_files, csv_records
+from orderloom.sources.csv_lines import read_records
+from orderloom.sources.versioned import VersionedTable
 from tests.awkward import csv_record
 from tests.support import in_order, rows_of, table
 
@@ -97,3 +103,78 @@ def test_files_whose_columns_differ_are_not_mixed(spark, tmp_path):
     (tmp_path / "b.csv").write_text("unitPrice,orderNumber\n500,2\n")
     with pytest.raises(Exception, match="header"):
         read_line_files(spark, str(tmp_path)).collect()
+
+
+def test_a_record_is_judged_alike_at_any_length_by_the_reader_and_the_file_check(spark):
+    ends = {"a\uffffb": "a\uffffb", '"a,\uffff"': "a,\uffff", '"a,b': None, 'a"b': None}
+    texts = [note + "," * 23 + end for note in ("\uffff", "x" * 30_000) for end in ends]
+    records = as_records(spark, texts)
+    good = csv_records.accepted(csv_records.split_records(records, ORDER_LINES))
+    values = [*ends.values()] * 2
+    assert rows_of(good, "record_id", "item_name") == [(n, v) for n, v in enumerate(values) if v]
+    assert rows_of(check_files(records), "n_good", "n_short", "n_long") == [(4, 4, 0)]
+
+
+def records_in(content):
+    """First line and text of each record, as found by reading a file from its start."""
+    field = '(?:"(?:[^"]|"")*"|[^",\n]*)'
+    for found in re.finditer(f"({field}(?:,{field})*)\r?\n|(.*)\n", content):
+        yield content.count("\n", 0, found.start()) + 1, found[0][:-1].removesuffix("\r")
+
+
+def test_files_split_over_many_tasks_give_the_records_of_a_plain_reading(spark, tmp_path, slicing):
+    draw = random.Random(0)
+    pieces = ['"', '",', ',"', '""', "a", "é", ",", "\n", "\n", "\r\n"]
+    files = {name: "".join(draw.choices(pieces, k=9000)) + "\n" for name in ("a b+é.csv", "c.csv")}
+    files["chain.csv"] = '"\n' * 999
+    for name, content in files.items():
+        (tmp_path / name).write_bytes(content.encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
+        records = read_records(spark, str(tmp_path))
+    assert rows_of(records, "file_name", "line_no", "record_text") == [
+        (name, *record) for name in sorted(files) for record in records_in(files[name])
+    ]
+    tasks = records.where("file_name = 'c.csv'").select(F.shiftright("record_id", 33)).distinct()
+    assert tasks.count() > 5
+
+
+def test_every_record_of_a_file_is_loaded_or_quarantined(spark, tmp_path):
+    sound = [f"{n},standard,01 Jan 2022 10:00,99000.00,fine" for n in range(1000)]
+    faulty = {
+        '1,standard,now,5,"open': "broken quoting",
+        "2,standard,now": "not 5 fields",
+        "3,standard,now,5,1, Main St": "not 5 fields",
+        "4,standard,now,12.50,": "unreadable unit_price",
+        "5,standard,now,free,": "unreadable unit_price",
+        "nan,standard,now,5,": "missing order_number",
+    }
+    header = "orderNumber,deliveryType,createTime,unitPrice,sellerNote"
+    file, quarantine = tmp_path / "orders.csv", VersionedTable(spark, f"{tmp_path}/quarantine")
+    file.write_text("\n".join([header, *faulty, *sound]))
+
+    with pytest.raises(ValueError, match="malformed record"):
+        read_line_files(spark, str(file))
+    with pytest.raises(ValueError, match="malformed record"):
+        csv_files.csv_scan(spark, str(file))
+    lines = read_line_files(spark, str(file), quarantine.path)
+    assert rows_of(lines, "order_number", "unit_price") == [(n, 99000) for n in range(1000)]
+    assert rows_of(quarantine.read(), "line_no", "record_text", "reason") == [
+        (number, *record) for number, record in enumerate(faulty.items(), start=2)
+    ]
+    exact = read_line_files(spark, str(file), quarantine.path, decimals=True)
+    assert rows_of(exact, "unit_price")[0] == (Decimal("12.5"),)
+    assert exact.count() + quarantine.read().count() == len(sound) + len(faulty)
+
+
+def test_types_are_inferred_from_all_values(spark, tmp_path):
+    columns = {
+        "int": ("1", ""),
+        "bigint": ("1", "3000000000"),
+        "double": ("1", "-2.5e3"),
+        "boolean": ("true", "FALSE"),
+        "date": ("2020-02-29", ""),
+        "timestamp_ntz": ("2020-02-29", "2021-03-14 02:30"),
+        "string": ("2021-02-29", "2020-02-29"),
+    }
+    (tmp_path / "a.csv").write_text("\n".join(map(",".join, [columns, *zip(*columns.values())])))
+    assert csv_files.csv_scan(spark, str(tmp_path)).dtypes == [(kind, kind) for kind in columns]

@@ -4,19 +4,24 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from orderloom.jobs import dimensions, feed, maintenance, report_pack, validation
+from orderloom.jobs.orders import load_orders
+from orderloom.jobs.requests import Delete, Query, Update, run_requests
 from orderloom.jobs.warehouse import run_warehouse
 from orderloom.operators import scd
 from orderloom.plans.dimensions import SCD2_APPLY_BATCHES_SQL
 from orderloom.plans.loading import ORDER_WAREHOUSE_RUN_SQL
 from orderloom.reports import quality
-from orderloom.rules import ORDER_KEY, TRACKED_COLUMNS
+from orderloom.rules import ORDER_KEY, ORDER_MONTH, TRACKED_COLUMNS
 from orderloom.schemas import PURCHASE_ORDERS
+from orderloom.sources.csv_files import read_export
 from orderloom.sources.parquet import load_table, table_path
 from orderloom.sources.versioned import VersionedTable
-from tests.support import assert_matches_sql, crash_before_commit, rows_of
+from orderloom.sources.views import synchronise_view
+from tests.support import assert_matches_sql, crash_before_commit, crash_while_publishing, rows_of
 
 
 @pytest.fixture
@@ -28,13 +33,15 @@ def files_in(folder: Path):
     return {file: file.stat().st_mtime_ns for file in folder.rglob("*") if file.is_file()}
 
 
-def test_the_warehouse_resumes_after_a_crash_and_then_rests(load, awkward_dir, tmp_path):
+def test_the_warehouse_resumes_after_a_crash_and_then_rests(spark, load, awkward_dir, tmp_path):
     run = partial(run_warehouse, load("order_lines"), str(tmp_path))
     with crash_before_commit("orders", version=2):
         run()
     before_restart = files_in(tmp_path)
 
     assert_matches_sql(run(), awkward_dir, ORDER_WAREHOUSE_RUN_SQL)
+    kept, rejected = (VersionedTable(spark, tmp_path / name) for name in ("lines", "rejected"))
+    assert 0 < rejected.read().count() == load("order_lines").count() - kept.read().count()
     finished = files_in(tmp_path)
     assert before_restart.items() < finished.items()
     run()
@@ -43,6 +50,45 @@ def test_the_warehouse_resumes_after_a_crash_and_then_rests(load, awkward_dir, t
         run(stop_after="lunch")
 
 
+def test_a_load_that_stopped_between_its_writes_is_finished_and_then_refused(spark, load, tmp_path):
+    run = partial(load_orders, load("order_lines"), str(tmp_path), partition_by=ORDER_MONTH)
+    with crash_while_publishing("orders_text"):
+        run()
+    table = run()
+    text = read_export(spark, f"{tmp_path}/orders_text", PURCHASE_ORDERS, sep="|")
+    assert rows_of(text) == rows_of(table.read()) and table.version_count() == 1
+    with pytest.raises(FileExistsError):
+        run()
+
+
+def test_a_view_shows_the_outcome_of_its_synchronisation(spark, load):
+    load("purchase_orders").createOrReplaceTempView("mine")
+    load("order_extract").createOrReplaceTempView("theirs")
+    for _ in range(2):
+        synchronise_view(spark, "mine", "theirs", [ORDER_KEY])
+        assert rows_of(spark.table("mine")) == rows_of(load("order_extract").distinct())
+
+
+@pytest.mark.parametrize(
+    "faulty",
+    [
+        Update("true", ["typo = 1"]),
+        Update("true", ["note"]),
+        Update("true", ["note = typo"]),
+        Delete("typo > 0"),
+        Query("SELECT typo FROM orders"),
+        Query("SELECT * FROM later", {"later": 2}),
+        Query("DROP VIEW orders"),
+    ],
+)
+def test_one_faulty_request_keeps_all_from_running(spark, awkward_dir, tmp_path, faulty):
+    table = VersionedTable(spark, str(tmp_path))
+    table.adopt(table_path(awkward_dir, "purchase_orders"))
+    with pytest.raises((AnalysisException, LookupError, ValueError)):
+        run_requests(spark, table.path, [Delete("true"), faulty])
+    assert table.version_count() == 1
+
+
 def test_the_report_pack_stores_ten_tables_and_opens_two_views(spark, load, tmp_path):
     raw = load("order_lines")
     reports = report_pack.write_report_pack(raw, str(tmp_path))
@@ -119,10 +165,16 @@ def test_batches_are_committed_once_and_end_where_the_whole_feed_does(
     at_once = feed.apply_changes(load("purchase_orders"), changes).result()
     assert rows_of(orders.read().drop(feed.LAST_CHANGE)) == rows_of(at_once)
 
+    orders.versions.restore(0)
+    orders.catch_up(changes)
+    assert rows_of(orders.read().drop(feed.LAST_CHANGE)) == rows_of(at_once)
+
 
 def test_the_dimension_is_published_twice_and_loaded_once(spark, load, tmp_path):
     orders = VersionedTable(spark, f"{tmp_path}/orders")
     orders.create(load("purchase_orders"))
+    with crash_while_publishing("history"):
+        dimensions.load_dimension(orders, str(tmp_path))
     stored = dimensions.load_dimension(orders, str(tmp_path)).read()
     assert dict(stored.dtypes)[scd.EXPIRY] == "timestamp_ntz"
     for name in ("current", "history"):

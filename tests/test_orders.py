@@ -4,6 +4,7 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql.types import StructType
 
 from orderloom import rules
 from orderloom.jobs.lines import clean_lines, store_clean_lines
@@ -148,3 +149,14 @@ def test_loading_records_gives_reasons_and_never_loads_over_a_table(spark, awkwa
     with pytest.raises(FileExistsError):
         load_records(records, str(tmp_path))
     assert stored.version_count() == 1
+
+
+def test_conforming_reorders_casts_and_drops_columns(spark):
+    wanted = StructType.fromDDL("number long, day date, name string")
+    found = "name int, extra int, day string, number string"
+    rows = table(spark, found, [(7, 0, "2022-01-05", "12")])
+    conformed = cleaning.conform_schema(rows, wanted)
+    assert conformed.schema == wanted
+    assert rows_of(conformed) == [(12, date(2022, 1, 5), "7")]
+    with pytest.raises(ValueError, match="day"):
+        cleaning.conform_schema(rows.drop("day"), wanted)

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from orderloom.jobs.dimensions import address_history
 from orderloom.jobs.orders import build_orders
-from orderloom.operators import timeline
+from orderloom.operators import mutations, timeline
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
-from orderloom.plans import analytics, quality, reports
+from orderloom.plans import analytics, quality, reports, steps
 from orderloom.session import session_settings
 from orderloom.sources import workspace
 from orderloom.sources.parquet import load_table
+from orderloom.sources.views import cached_scan
 from tests.support import final_plan, rows_of, table
 
 
@@ -42,6 +43,32 @@ def test_history_without_busy_keys_takes_one_shuffle(spark, awkward_dir):
     assert shuffles(final_plan(address_history(orders))) == 1
 
 
+@pytest.mark.parametrize(
+    "query, pushed",
+    [(steps.update_where, "EqualTo(status,delivered)"), (steps.delete_where, "LessThan(date_key")],
+)
+def test_the_condition_of_a_change_reaches_the_scan(spark, awkward_dir, query, pushed):
+    assert pushed in final_plan(query(spark, awkward_dir)).partition("PushedFilters")[2]
+
+
+def test_a_small_upsert_shuffles_only_the_keys_of_its_target(spark):
+    target = spark.range(100_000).select("id", F.md5(F.col("id").cast("string")).alias("heavy"))
+    source = table(spark, "id long, heavy string", [(1, "new"), (-1, "new")])
+    target, source = (workspace.materialize(rows, "side") for rows in (target, source))
+    values = mutations.from_source(target.columns)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+        plan = final_plan(mutations.merge(target, source, ["id"], values, values).written())
+    assert re.search("BroadcastHashJoin .* LeftOuter", plan) and "FullOuter" not in plan
+    assert not re.search(r"- Exchange .*\n.* AS target", plan)
+
+
+def test_a_cached_scan_caches_for_the_length_of_its_block(spark):
+    rows = spark.range(7, 70)
+    with cached_scan(rows) as cached:
+        assert "InMemoryTableScan" in final_plan(cached.where("id > 8"))
+    assert "InMemoryTableScan" not in final_plan(rows.where("id > 8"))
+
+
 def test_top_lists_are_cut_before_the_shuffle(spark, awkward_dir):
     assert "TakeOrderedAndProject" in final_plan(reports.top_customers(spark, awkward_dir))
     per_city = final_plan(analytics.top_customers_by_city(spark, awkward_dir))

@@ -108,7 +108,26 @@ def test_type_3_remembers_each_column_apart_across_batches(spark):
 def test_repaired_history_passes_the_audit(spark, awkward_dir):
     history, keys = load_table(spark, awkward_dir, "order_history"), ["purchase_order_id"]
     assert not periods.audit_periods(history, keys).isEmpty()
-    assert periods.audit_periods(periods.repair_history(history, keys).result(), keys).isEmpty()
+    repaired = periods.repair_history(history, keys).result()
+    assert periods.audit_periods(repaired, keys).isEmpty()
+    assert set(rows_of(repaired, *keys)) == set(rows_of(history, *keys))
+
+
+def test_repair_reopens_a_key_that_has_only_empty_periods(spark):
+    schema = "key int, colour string, is_current int, effective_ts timestamp_ntz"
+    rows = [
+        (1, "only", 1, day(3), day(3)),
+        (2, "earlier", 0, day(2), day(1)),
+        (2, "later", 0, day(4), day(4)),
+        (3, "lasting", 0, day(1), day(2)),
+        (3, "empty", 1, day(5), day(5)),
+    ]
+    history = table(spark, f"{schema}, expiry_ts timestamp_ntz", rows)
+    assert rows_of(periods.repair_history(history, ["key"]).result()) == [
+        (1, "only", 1, day(3), OPEN_END),
+        (2, "later", 1, day(4), OPEN_END),
+        (3, "lasting", 1, day(1), OPEN_END),
+    ]
 
 
 def test_point_in_time_on_long_overlapping_history_equals_brute_force(spark, slicing):

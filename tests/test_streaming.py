@@ -1,24 +1,28 @@
 """The streaming jobs, fed in random order and portions, and crashed on the way."""
 
 import random
+from decimal import Decimal
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.cli import STREAMS
+from orderloom.operators.cleaning import add_placeholder_columns
 from orderloom.operators.scd import periods_as_text
 from orderloom.plans import streams
-from orderloom.schemas import ORDER_CHANGES
+from orderloom.schemas import ORDER_CHANGES, ORDER_LINES
 from orderloom.sources.parquet import table_path
 from orderloom.streaming import changes, exports
 from orderloom.streaming.runner import stream_files
-from tests.awkward import SCHEMAS
+from tests.awkward import SCHEMAS, csv_record
 from tests.support import (
     arrow_table,
     assert_matches_sql,
     crash_before_commit,
     day,
+    rows_moved,
     rows_of,
     run_sql,
 )
@@ -89,9 +93,9 @@ def test_city_revenue(feed, awkward_dir):
 
 
 def test_hourly_changes(feed, awkward_dir):
-    job = feed(changes.HourlyChanges, "order_changes", "seen_changes")
+    job = feed(changes.HourlyChanges, "order_changes", "figures")
     assert_holds(job.read(), awkward_dir, streams.STREAM_HOURLY_CHANGES_SQL)
-    assert len(job.seen.read().inputFiles()) == 3
+    assert len(job.figures.versions.read().inputFiles()) == 3
 
 
 def test_order_upserts(feed, awkward_dir):
@@ -133,6 +137,87 @@ def test_an_order_stalls_as_others_move_the_clock_and_leaves_when_it_moves_on(sp
 
 def test_a_job_that_has_results_but_no_checkpoint_refuses_to_start(spark, awkward_dir, tmp_path):
     job = changes.HourlyChanges(spark, str(tmp_path))
-    job.seen.append(spark.range(1).toDF("change_id"), batch=0)
+    job.figures.upsert(job.read(), batch=0)
     with pytest.raises(FileNotFoundError, match="checkpoint"):
         job.start(stream_files(spark, table_path(awkward_dir, "order_changes"), ORDER_CHANGES))
+
+
+@pytest.mark.parametrize("name", sorted(STREAMS.keys() - {"upserts"}))
+def test_an_empty_inbox_gives_an_empty_result(spark, tmp_path, name):
+    (tmp_path / "inbox").mkdir()
+    make_job, schema = STREAMS[name]
+    inbox = stream_files(spark, f"{tmp_path}/inbox", schema)
+    result = make_job(spark, f"{tmp_path}/job").catch_up(inbox)
+    assert result.isEmpty() and len(result.columns) >= 4
+
+
+@pytest.mark.parametrize("name", ["upserts", "revenue", "hourly", "history", "stalled"])
+def test_one_message_costs_the_same_however_much_is_stored(spark, tmp_path, name):
+    def messages(first, end):
+        number = F.col("id")
+        time = F.timestamp_add("MINUTE", number, F.lit("2022-01-01").cast("timestamp_ntz"))
+        rows = spark.range(first, end, numPartitions=1).select(
+            number.alias("change_id"),
+            F.md5(F.floor(number / 3).cast("string")).alias("purchase_order_id"),
+            *[time.alias(column) for column in ("changed_at", "received_at", "updated_at")],
+            F.lit(["pending", "shipped"])[(number % 2).cast("int")].alias("status"),
+            (number % 50).cast("string").alias("city"),
+        )
+        return add_placeholder_columns(rows, ORDER_CHANGES)
+
+    def cost_after(stored):
+        inbox = f"{tmp_path}/inbox{stored}"
+        messages(0, stored).write.parquet(inbox)
+        job = STREAMS[name][0](spark, f"{tmp_path}/job{stored}", *[inbox] * (name == "upserts"))
+        job.catch_up(stream_files(spark, inbox, ORDER_CHANGES))
+        messages(stored, stored + 1).write.parquet(inbox, mode="append")
+        return rows_moved(spark, lambda: job.catch_up(stream_files(spark, inbox, ORDER_CHANGES)))
+
+    for read, written in map(cost_after, (10_000, 100_000)):
+        assert 0 < read < 2_000 and 0 < written < 10
+
+
+def test_a_stream_whose_table_was_restored_refuses_to_go_on(spark, awkward_dir, tmp_path):
+    records, inbox = pq.read_table(table_path(awkward_dir, "export_records")), tmp_path / "inbox"
+    inbox.mkdir()
+    job = exports.LineIngestion(spark, f"{tmp_path}/job")
+
+    def deliver(number):
+        pq.write_table(records[number::3], inbox / f"{number}.parquet")
+        job.catch_up(stream_files(spark, str(inbox), SCHEMAS["export_records"]))
+
+    deliver(0)
+    deliver(1)
+    job.lines.restore(0)
+    with pytest.raises(Exception, match="restored"):
+        deliver(2)
+
+
+def test_csv_files_are_ingested_once_and_complete_each_others_orders(spark, tmp_path):
+    def line(order, price, phone=None):
+        values = dict(order_number=order, unit_price=price, billing_phone=phone, shipping_fee=0)
+        values |= dict(delivery_type="standard", create_time=f"01 Jan {2019 + order} 10:00")
+        return csv_record([values.get(name) for name in ORDER_LINES.names])
+
+    def ingest():
+        return exports.ingest_folder(spark, str(inbox), f"{tmp_path}/job")
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    assert ingest().read().isEmpty()
+    (inbox / "a.csv").write_text("\n".join(["header", line(1, "12.50", 7), '"open', line(2, "")]))
+    ingest()
+    (inbox / "b[1].csv").write_text("\n".join(["", line(1, "0.25", 8), line(3, "free"), ""]))
+    with crash_before_commit("orders"):
+        ingest()
+    ingest()
+    job = ingest()
+
+    assert rows_of(job.read(), "source_order_id", "total_payment", "phone") == [
+        (1, Decimal("12.75"), "0000000008"),
+        (2, 155000, None),
+        (3, 0, None),
+    ]
+    assert job.orders.version_count() == 2 and job.lines.read().count() == 4
+    assert rows_of(job.quarantine.read(), "file_name", "line_no") == [("a.csv", 3)]
+    assert rows_of(job.unreadable_amounts.read(), "file_name", "raw_text") == [("b[1].csv", "free")]

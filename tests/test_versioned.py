@@ -6,10 +6,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from orderloom.operators.mutations import delete_where, merge_sync, update_where
+from orderloom.operators.mutations import delete_where, from_source, merge, merge_sync, update_where
+from orderloom.sources import upserts
 from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
-from tests.support import rows_of, table
+from tests.support import rows_moved, rows_of, table
 
 SCHEMA = "key int, state string"
 ROWS = [(1, "new"), (2, "new"), (3, "a/b c")]
@@ -130,6 +131,53 @@ def test_a_change_to_one_partition_leaves_the_others_alone(spark, blank):
     assert commit.num_rows == 3
 
 
+def test_a_change_that_matches_nothing_writes_no_data(spark, stored):
+    stored.apply(drop_new)
+    for change in (finish, drop_new):
+        assert rows_moved(spark, partial(stored.apply, change))[1] == 0
+    assert [commit.operation for commit in stored.commits()[2:]] == ["UPDATE", "DELETE"]
+    assert stored.describe().folders == stored.describe(1).folders
+    assert stored.describe().num_rows == 1
+
+
+def test_changes_find_the_partitions_that_they_reach(spark, blank):
+    rows = [*[(key, "new") for key in range(100)], (None, "new")]
+    blank.create(table(spark, SCHEMA, rows), partition_by="concat('a/ %+', key div 10)")
+    source, values = table(spark, SCHEMA, [(55, "merged"), (200, "merged")]), from_source(["key"])
+    changes = {
+        finish: 10,
+        lambda rows: delete_where(rows, F.col("key").isNull() | (F.col("key") == 20)): 9,
+        lambda rows: merge(rows, source, ["key"], from_source(["state"]), values): 11,
+    }
+    for change, written in changes.items():
+        apply = partial(blank.apply, change, keep_actions=written == 11)
+        assert rows_moved(spark, apply)[1] == written
+
+    expected = dict(rows[:20] + rows[21:100]) | {1: "done", 55: "merged", 200: None}
+    assert rows_of(blank.read()) == sorted(expected.items())
+    assert blank.describe().num_rows == 100
+    actions = blank.read_change().report().groupBy("action").count()
+    assert rows_of(actions) == [("insert", 1), ("keep", 98), ("update", 1)]
+
+
+def test_adopted_data_is_laid_out_by_its_first_change(spark, blank, tmp_path):
+    table(spark, SCHEMA, ROWS).write.parquet(f"{tmp_path}/data/source")
+    blank.adopt(f"{tmp_path}/data/source", partition_by="key")
+    blank.append(table(spark, SCHEMA, [(4, "new")]))
+    assert [rows_moved(spark, partial(blank.apply, finish))[1] for _ in range(2)] == [3, 1]
+    assert rows_of(blank.read(partition=1)) == [(1, "done")]
+
+
+def test_many_appends_leave_few_folders_and_the_large_one_alone(spark, blank):
+    blank.max_folders = 3
+    base = blank.append(spark.range(100)).folders[0]
+    for number in range(100, 106):
+        commit = blank.append(spark.range(number, number + 1))
+        assert commit.folders[0] == base and len(commit.folders) <= 3
+        assert (commit.num_rows, commit.rows_inserted) == (number + 1, 1)
+    assert rows_of(blank.read()) == [(number,) for number in range(106)]
+
+
 def test_kept_actions_show_deleted_rows_but_the_table_does_not(stored):
     stored.apply(lambda rows: delete_where(rows, F.lit(True)), keep_actions=True)
     assert rows_of(stored.read_change().report()) == [("delete", *row) for row in ROWS]
@@ -161,6 +209,23 @@ def test_small_patches_are_merged_without_rewriting_a_large_base(spark, tmp_path
     assert rows_of(target.fetch(wanted)) == [(0, 0), (1, 4), (200, 5)]
 
 
+@pytest.mark.parametrize("scan_keys", [0, 1000])
+def test_removed_keys_stay_away_through_every_merge(spark, tmp_path, monkeypatch, scan_keys):
+    monkeypatch.setattr(upserts, "MAX_SCAN_KEYS", scan_keys)
+    target, expected = UpsertTable(spark, str(tmp_path), ["key"], max_patches=1), {}
+    wanted = table(spark, "key int", [(None,), (1,), (2,), (3,)])
+    first, last = dict.fromkeys([None, *range(20)], 0), dict.fromkeys([1, 7, 8, 9, 30], 5)
+    for number, batch in enumerate([first, {1: None}, {2: None}, last]):
+        rows = table(spark, "key int, value int", list(batch.items()))
+        target.upsert(rows, number, gone=F.col("value").isNull())
+        expected = {key: value for key, value in (expected | batch).items() if value is not None}
+        assert dict(target.read().collect()) == expected
+        assert dict(target.fetch(wanted).collect()) == {
+            key: expected[key] for key in (None, 1, 2, 3) if key in expected
+        }
+    assert target.versions.describe().num_rows == len(expected)
+
+
 def test_a_history_of_any_length_is_found(spark, stored):
     for version in range(1, 20):
         stored.restore(0)

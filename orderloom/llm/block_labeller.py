@@ -93,7 +93,8 @@ class BlockLabeller:
     def gradients(self, pages: Sequences, labels: np.ndarray, dropout: bool = False) -> dict:
         """The gradient of the mean cross-entropy, by backpropagation through time."""
         w = self.weights
-        chances, (shares, inputs, order, cuts, trace, outputs) = self._forward(pages, dropout)
+        trace = []
+        chances, (shares, inputs, order, cuts, outputs) = self._forward(pages, dropout, trace)
         error = (np.nan_to_num(chances - labels) / len(labels)).astype(chances.dtype)
         d_block, *d_states = np.split(error[:, None] * w["output"], 3, axis=1)
         d_states = np.stack([each[rows] for each, rows in zip(d_states, order)])
@@ -119,7 +120,9 @@ class BlockLabeller:
             found[name] = np.stack([np.bincount(buckets, each, BUCKETS) for each in spread], axis=1)
         return found
 
-    def _forward(self, pages: Sequences, dropout: bool = False) -> tuple[np.ndarray, tuple]:
+    def _forward(
+        self, pages: Sequences, dropout: bool = False, trace: list | None = None
+    ) -> tuple[np.ndarray, tuple]:
         w, shares, means = self.weights, {}, []
         for name in ("paths", "words"):
             buckets, counts = getattr(pages, name)
@@ -130,15 +133,15 @@ class BlockLabeller:
         blocks = np.tanh(inputs @ w["input"] + w["input_bias"])
 
         order, cuts = _pack(pages.lengths)
-        states, trace = self._recur(blocks[order] @ w["gates"] + w["gate_bias"], cuts)
+        states = self._recur(blocks[order] @ w["gates"] + w["gate_bias"], cuts, trace)
         unpacked = [each[np.argsort(rows)] for each, rows in zip(states, order)]
         outputs = np.hstack([blocks, *unpacked])
         chances = _sigmoid(outputs @ w["output"] + w["output_bias"])
-        return chances, (shares, inputs, order, cuts, trace, outputs)
+        return chances, (shares, inputs, order, cuts, outputs)
 
-    def _recur(self, drive: np.ndarray, cuts: Sequence[int]) -> tuple[np.ndarray, list]:
-        """Run both directions over packed blocks. Returns their states, and each step's values."""
-        states, trace = np.empty_like(drive[..., :_HIDDEN]), []
+    def _recur(self, drive: np.ndarray, cuts: Sequence[int], trace: list | None) -> np.ndarray:
+        """The states of both directions over packed blocks. ``trace`` gets each step's values."""
+        states = np.empty_like(drive[..., :_HIDDEN])
         state = cell = np.zeros_like(states[:, : max(np.diff(cuts), default=0)])
         for low, high in zip(cuts, cuts[1:]):
             before, old_cell = state[:, : high - low], cell[:, : high - low]
@@ -148,8 +151,9 @@ class BlockLabeller:
             cell = keep * old_cell + admit * offer
             squashed = np.tanh(cell)
             states[:, low:high] = state = show * squashed
-            trace.append((before, old_cell, offer, admit, keep, show, squashed))
-        return states, trace
+            if trace is not None:
+                trace.append((before, old_cell, offer, admit, keep, show, squashed))
+        return states
 
     def _recur_back(
         self, d_states: np.ndarray, cuts: Sequence[int], trace: list

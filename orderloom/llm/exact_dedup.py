@@ -20,8 +20,10 @@ from orderloom.sources.workspace import materialize
 
 # A task holds about this many fingerprints at most, while building filters or merging them.
 FINGERPRINTS_PER_TASK = 1_000_000
-# The copies of one text are compared in slices of about this many.
+# The copies of one text are compared in slices of about this many. Each slice is sent the text once
+# more, so beyond the most slices that a cluster can use, they grow instead.
 COPIES_PER_SLICE = 100
+MOST_SLICES = 100_000
 
 
 def find_exact_duplicates(
@@ -102,7 +104,7 @@ def repeated_fingerprints(fingerprints: DataFrame, bits: int = MAX_KEY_BITS) ->
 
 def _compare_bytes(suspects: DataFrame) -> DataFrame:
     """Add ``keep_id`` and ``group_size`` by content. The filter's counts say how far to salt."""
-    slices = F.ceil(F.col("copies") / COPIES_PER_SLICE)
+    slices = F.least(F.ceil(F.col("copies") / COPIES_PER_SLICE), F.lit(MOST_SLICES))
     groups = suspects.groupBy("fingerprint", "copies", "content").agg(
         F.max("id").alias("keep_id"), F.count("*").alias("group_size")
     )

@@ -58,6 +58,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 # Class names that describe an element's surroundings or topic rather than the element.
 _MODIFIER = re.compile(r"(?:has|with|no|tag|category)[-_]")
+# Nine digits are out of range already, and Python refuses to read thousands.
+_ENDLESS_NUMBER = re.compile(r"&#(?=[0-9]{10})0*([0-9]{1,9})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -115,7 +117,9 @@ class _Reader:
 
     def text(self, text: str) -> None:
         if not self._top.hidden:
-            self._pieces.append(html.unescape(text))
+            if "&" in text:
+                text = html.unescape(_ENDLESS_NUMBER.sub(r"&#\1", text))
+            self._pieces.append(text)
             self._linked += len(text.strip()) if self._in_link else 0
             self._after_break = self._after_break and text.isspace()
 

@@ -36,8 +36,9 @@ def extracted(spark, labeller, sources):
         ("<p>a<span hidden>no<span>no</span>no</span><svg><text>no</text></svg><svg/>b", ["ab"]),
         ('<div style="display: none"><p>no</div>a<a href="cut', ["a"]),
         ("<div>" * 50_000 + "deep", ["deep"]),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", ["\ufffdA"]),
     ],
-    ids=range(8),
+    ids=range(9),
 )
 def test_blocks(page, blocks):
     assert [block.text for block in split_blocks(page)] == blocks

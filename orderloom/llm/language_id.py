@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import bounds_of, flat_bytes, portions, row_sums, scramble
-from orderloom.llm.frames import PORTION_BYTES, annotate, column, sample_per_label, whole_text
+from orderloom.llm.frames import PORTION_BYTES, annotate, column, whole_text
 from orderloom.llm.words import LETTERS, split_words
 from orderloom.sources.workspace import materialize
 
@@ -71,14 +71,11 @@ def train_language_model(
         column(label_col).cast("string").alias("label"),
         column(text_col).alias("text"),
     ).where(F.col("label").isNotNull())
-    sample = materialize(_draw_sample(labelled, docs_per_language), "language-sample")
-    languages = sorted(label for (label,) in sample.select("label").distinct().collect())
+    languages, sample = _draw_sample(labelled, docs_per_language)
     codewords = design_codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages, codewords, codewords, np.zeros((0, _BUCKETS), np.float32))
 
-    number = F.array_position(F.lit(languages), F.col("label")) - 1
-    sample = sample.select(number.cast("int").alias("language"), "text")
     weights = _fit_classifiers(sample, codewords)
     accuracy, typical = _assess_classifiers(sample, codewords, weights)
     weights *= _TYPICAL_MARGIN / np.maximum(typical, 1e-3)[:, None]
@@ -130,17 +127,30 @@ def design_codewords(languages: int) -> np.ndarray:
     return min(codes, key=lambda code: np.triu(code @ code.T, 1).max())
 
 
-def _draw_sample(labelled: DataFrame, size: int) -> DataFrame:
-    """Thin out common labels where the rows lie, so that only the sample is shuffled."""
-    counts = labelled.groupBy("label").count().orderBy("label").take(MAX_LANGUAGES + 1)
+def _draw_sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
+    """The languages, and the ``text`` and ``language`` number of at most ``size`` rows of each.
+
+    Common labels are thinned out where the rows lie, so that only the sample is shuffled.
+    """
+    counts = labelled.groupBy("label").count().take(MAX_LANGUAGES + 1)
     if len(counts) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} distinct language labels")
-    if counts:
-        labels, steps = zip(*((label, max(1, count // size)) for label, count in counts))
-        step = F.map_from_arrays(F.lit(list(labels)), F.lit(list(steps)))[F.col("label")]
-        labelled = labelled.where(F.xxhash64("id", "text") % step == 0)
-    texts = labelled.select("label", whole_text("text").alias("text"))
-    return sample_per_label(texts.where(F.col("text").rlike(r"\p{L}")), "label", size)
+    step = _by_label({label: max(1, count // size) for label, count in counts})
+    texts = labelled.where(F.xxhash64("id", "text") % step == 0)
+    texts = texts.select("label", whole_text("text").alias("text"))
+    texts = texts.where(F.col("text").rlike(r"\p{L}")).distinct()
+    thinned = materialize(texts.withColumn("lot", F.xxhash64("text")), "language-sample")
+
+    last_lot = F.array_max(F.slice(F.sort_array(F.collect_list("lot")), 1, size))
+    last_lots = dict(sorted(thinned.groupBy("label").agg(last_lot).collect()))
+    number = _by_label({label: number for number, label in enumerate(last_lots)}).cast("int")
+    sample = thinned.where(F.col("lot") <= _by_label(last_lots))
+    return list(last_lots), sample.select(number.alias("language"), "text")
+
+
+def _by_label(values: dict[str, int]) -> Column:
+    table = F.map_from_arrays(F.lit([*values]), F.lit([*values.values()]))
+    return table.cast("map<string, long>")[F.col("label")]
 
 
 def _ngrams(vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -199,16 +209,15 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _fit_classifiers(sample: DataFrame, codewords: np.ndarray) -> np.ndarray:
     """Per split and n-gram, the log odds of its two sides. Every language weighs the same."""
     counts = sample.mapInArrow(_count_ngrams, "language int, bucket long, n double")
-    counts = counts.groupBy("language", "bucket").agg(F.sum("n").alias("n"))
-    share = F.col("n") / F.sum("n").over(Window.partitionBy("language"))
+    counts = materialize(counts, "ngram-counts")
+    totals = np.array([n for _, n in sorted(counts.groupBy("language").sum("n").collect())])
 
     def log_chance(side: np.ndarray) -> Column:
-        part = F.get(F.lit((side / side.sum()).tolist()), "language")
-        return F.log((1 - _SMOOTHING) * F.sum(F.col("share") * part) + _SMOOTHING / _BUCKETS)
+        part = F.get(F.lit((side / side.sum() / totals).tolist()), "language")
+        return F.log((1 - _SMOOTHING) * F.sum(F.col("n") * part) + _SMOOTHING / _BUCKETS)
 
     odds = F.array([log_chance(split > 0) - log_chance(split < 0) for split in codewords.T])
-    per_bucket = counts.withColumn("share", share).groupBy("bucket")
-    table = per_bucket.agg(odds.cast("array<float>").alias("odds")).toArrow()
+    table = counts.groupBy("bucket").agg(odds.cast("array<float>").alias("odds")).toArrow()
     weights = np.zeros((codewords.shape[1], _BUCKETS), np.float32)
     values = pc.list_flatten(table["odds"]).to_numpy().reshape(-1, len(weights))
     weights[:, table["bucket"].to_numpy()] = values.T

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.automata import Automaton, learn_automaton
 from orderloom.llm.credential_formats import example_credentials
-from orderloom.llm.frames import annotate, sample_per_label, whole_text
+from orderloom.llm.frames import annotate, whole_text
+from orderloom.operators.ranking import top_per_group
 
 EXAMPLES_PER_KIND = 500
 MAX_KINDS = 1_000
@@ -111,8 +112,8 @@ def learn_formats(examples: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIN
         return pa.table({"kind": group["kind"][:1], "format": [json.dumps(learned)]})
 
     usable = F.col("kind").isNotNull() & F.length("example").between(1, LONGEST_EXAMPLE)
-    examples = examples.select("kind", "example").where(usable)
-    sample = sample_per_label(examples, "kind", examples_per_kind)
+    examples = examples.select("kind", "example").where(usable).distinct()
+    sample = top_per_group(examples, ["kind"], [F.xxhash64("example")], examples_per_kind)
     learned = sample.groupBy("kind").applyInArrow(learn, "kind string, format string")
     rows = learned.orderBy("kind").take(MAX_KINDS + 1)
     if len(rows) > MAX_KINDS:

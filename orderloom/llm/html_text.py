@@ -45,8 +45,10 @@ def train_block_labeller(
     """
     sized = pages.select(whole_text(html_col).alias("html"))
     sized = sized.where(F.octet_length("html").between(1, LARGEST_SAMPLE_PAGE))
-    sample = sized.withColumn("lot", F.xxhash64("html")).orderBy("lot").take(sample_pages)
-    real = [split_blocks(page) for page in sorted({row.html for row in sample})]
+    # Thinned out first, or every partition would send in a whole sample of its own.
+    lot, step = F.xxhash64("html"), max(1, pages.count() // (2 * sample_pages + 1))
+    sample = sized.where(lot % step == 0).distinct().orderBy(lot).take(sample_pages)
+    real = [split_blocks(row.html) for row in sample]
 
     texts = (block.text.replace(MAIN_MARK, "") for block in chain(*real))
     composer = PageComposer([word for text in texts for word in text.split() if len(word) < 40])

@@ -64,14 +64,22 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Element:
-    """A block-level element. ``path`` has the names of it and its ancestors, nearest first."""
+    """A block-level element. ``path`` has the names of it and its ancestors, nearest first.
+
+    ``n_blocks`` and ``prose`` count all that it holds. Its ``box`` is the nearest element, itself
+    included, that holds several blocks, and lies ``depth`` levels up. The page's *core* is the box
+    whose own blocks have the most prose.
+    """
+
+    n_blocks = prose = own_prose = depth = 0
+    holds_article = is_core = in_core = False
 
     def __init__(self, tag: str, parent: "Element | None", names: list[str], hidden: bool):
         self.tag, self.parent, self.cue = tag, parent, _TAG_CUES.get(tag)
         if names and tag != "main":
             named = next((cue for cue, known in _NAME_CUES.items() if known & {*names}), None)
             self.cue = named if named == FURNITURE else self.cue or named
-        self.is_header, self.holds_article = tag == "header" or "header" in names, False
+        self.is_header = tag == "header" or "header" in names
         self.hidden, self.path, self.inside = hidden, (f"<{tag}", *names), {self.cue}
         if parent:
             self.hidden |= parent.hidden
@@ -86,6 +94,11 @@ class Block(NamedTuple):
     element: Element
     linked: int
 
+    @property
+    def prose(self) -> int:
+        """The number of characters that neither links nor cues speak against."""
+        return 0 if FURNITURE in self.element.inside else max(0, len(self.text) - self.linked)
+
 
 def split_blocks(page: str) -> list[Block]:
     """The visible blocks of any text, in page order. Broken markup is read as far as it goes.
@@ -104,6 +117,7 @@ def split_blocks(page: str) -> list[Block]:
             reader.text(text)
     reader.flush()
     _settle_cues(reader.elements)
+    _weigh(reader.elements, reader.blocks)
     return reader.blocks
 
 
@@ -200,3 +214,24 @@ def _settle_cues(elements: list[Element]) -> None:
         if element.cue == FURNITURE and (element.holds_article or element.is_header and in_article):
             element.cue = ARTICLE if element.tag == "article" else None
         element.inside = element.parent.inside | {element.cue}
+
+
+def _weigh(elements: list[Element], blocks: list[Block]) -> None:
+    """Find out where the text lies. Parents come before their children."""
+    for block in blocks:
+        block.element.n_blocks += 1
+        block.element.prose += block.prose
+    for element in elements[:0:-1]:
+        element.parent.n_blocks += element.n_blocks
+        element.parent.prose += element.prose
+    for element in elements:
+        if element.n_blocks > 1 or not element.parent:
+            element.box = element
+        else:
+            element.box, element.depth = element.parent.box, element.parent.depth + 1
+    for block in blocks:
+        block.element.box.own_prose += block.prose
+    core = max(elements, key=lambda element: element.own_prose)
+    core.is_core = core.in_core = True
+    for element in elements[1:]:
+        element.in_core |= element.parent.in_core

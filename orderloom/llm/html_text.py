@@ -6,7 +6,6 @@ decides on every block of every page, whatever the markup.
 """
 
 import zlib
-from collections import Counter
 from collections.abc import Sequence
 from itertools import chain, compress
 
@@ -24,11 +23,10 @@ from orderloom.llm.words import LETTERS_AND_DIGITS, split_words
 
 SAMPLE_PAGES = 200
 LARGEST_SAMPLE_PAGE = 256 << 10
-COMPOSED_PAGES = 1_000
-TRAINING_STEPS = 400
+COMPOSED_PAGES = 1_500
+TRAINING_STEPS = 500
 
-_MEASURES = 16
-_CONTAINERS = frozenset("article aside body div footer header main nav section td".split())
+_MEASURES = 21
 
 
 def train_block_labeller(
@@ -123,34 +121,34 @@ def _buckets(names: pa.Array) -> np.ndarray:
 
 def _measure(page: list[Block]) -> list[tuple]:
     """Per block: its size and links, its cues, and how it shares containers with the others."""
-    boxes = [b.element if b.element.tag in _CONTAINERS else b.element.parent for b in page]
-    near, within = Counter(), Counter()
-    for block, box in zip(page, boxes):
-        prose = max(0, len(block.text) - block.linked) * (FURNITURE not in block.element.inside)
-        near[box] += prose
-        within[box] += prose
-        within[box.parent] += prose
-    total, most = max(1, near.total()), max(near.values(), default=0)
+    total = max(1, sum(block.prose for block in page))
     has_article = any(map(_is_marked_article, page))
     has_main = any(MAIN in block.element.inside for block in page)
+    elements = [block.element for block in page]
+    headed = {element.box for element in elements if element.tag == "h1"}
     return [
         (
             min(len(block.text), 1_000) ** 0.5 / 16,
             min(1, block.linked / max(1, len(block.text))),
             block.text.endswith((".", "!", "?")),
-            FURNITURE in block.element.inside,
-            ARTICLE in block.element.inside,
-            MAIN in block.element.inside,
-            has_article and ARTICLE not in block.element.inside,
-            has_main and MAIN not in block.element.inside,
-            block.element.tag == "h1",
-            block.element is box,
-            near[box] / total,
-            within[box.parent] / total,
-            near[box] == most,
-            box is before,
-            before is not None and box is not before and box.parent is before.parent,
-            before is not None and (box.parent is before or before.parent is box),
+            FURNITURE in element.inside,
+            ARTICLE in element.inside,
+            MAIN in element.inside,
+            has_article and ARTICLE not in element.inside,
+            has_main and MAIN not in element.inside,
+            element.tag == "h1",
+            element.tag == "p",
+            element.tag in ("div", "section", "td"),
+            element.depth > 1,
+            element.box.own_prose / total,
+            element.box.prose / total,
+            element.box.is_core,
+            element.in_core,
+            element.box in headed,
+            element.box.parent in headed,
+            element.box.n_blocks == len(page),
+            before is not None and element.box is before.box,
+            before is not None and element.path == before.path,
         )
-        for block, box, before in zip(page, boxes, [None, *boxes])
+        for block, element, before in zip(page, elements, [None, *elements])
     ]

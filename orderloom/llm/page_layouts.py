@@ -94,7 +94,7 @@ class PageComposer:
 
     def _links(self, longest: int = 3) -> str:
         if self._random.random() < 0.3:
-            gap = self._random.choice([" ", " | ", " › "])
+            gap = self._random.choice([" ", " | ", " › ", "<br>"])
             return self._tagged("div p", self._several(2, 8, lambda: self._link(longest) + gap))
         return self._tagged("ul", self._several(2, 8, lambda: f"<li>{self._link(longest)}</li>"))
 
@@ -105,6 +105,8 @@ class PageComposer:
 
     def _header(self) -> str:
         brand = self._tagged("div h1 p", self._random.choice([self._link(), self._text(1, 8), ""]))
+        if self._random.random() < 0.3:
+            return self._part("header", self._text(1, 8)) + self._menu()
         return self._part("header", brand + self._links())
 
     def _menu(self) -> str:
@@ -158,9 +160,14 @@ class PageComposer:
 
     def _article(self) -> str:
         tag, main = self._random.choice(["p"] * 6 + ["div"]), self._main
+        casing = self._random.choice([""] * 12 + ["div", "section"])
+
+        def paragraph() -> str:
+            text = main(tag, self._random.choice([2, 8, 20]), 140)
+            return self._tagged(casing, text) if casing else text
 
         def paragraphs() -> str:
-            return self._several(1, 4, lambda: main(tag, 8, 140))
+            return self._several(1, 4, paragraph)
 
         def row() -> str:
             return self._tagged("tr", self._several(2, 3, lambda: main("td", 1, 6)))
@@ -183,4 +190,5 @@ class PageComposer:
         headline = self._maybe(0.85, lambda: main("h1 h1 h1 h2", 2, 14))
         comments = self._maybe(0.25 * (self._candour == 1), self._comments)
         body = self._wrapped(self._several(1, 4, passage))
-        return self._part("article", headline + body + comments)
+        article = headline + body + comments
+        return self._part("article", article) if self._random.random() < 0.9 else article

@@ -77,8 +77,10 @@ def widespread_lines(
     spread = materialize(spread.where(F.col("n_sites") >= min_sites - margin), "spread")
 
     certain = F.col("n_sites") > min_sites + margin
-    doubtful = join_narrow(lines, spread.where(~certain), "line_hash", "left_semi")
-    counted = doubtful.groupBy("line_hash").agg(F.count_distinct("site").alias("n_sites"))
+    # Reduced first, a line that a few sites repeat endlessly burdens no task of the join.
+    sightings = lines.select("line_hash", "site").distinct()
+    doubtful = join_narrow(sightings, spread.where(~certain), "line_hash", "left_semi")
+    counted = doubtful.groupBy("line_hash").agg(F.count("site").alias("n_sites"))
     confirmed = counted.where(F.col("n_sites") >= min_sites).withColumn("exact", F.lit(True))
     return confirmed.unionByName(spread.where(certain).withColumn("exact", F.lit(False)))
 

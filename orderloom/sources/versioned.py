@@ -7,7 +7,7 @@ A table has one writer at a time. Nothing is ever deleted.
 """
 
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -33,7 +33,7 @@ from orderloom.sources.history import Commit, TableHistory
 
 MakeChange = Callable[[DataFrame], Change]
 
-# An append that would leave more folders than this merges the newest ones.
+# A write that would leave a partition with more folders than this merges its newest ones.
 MAX_FOLDERS = 25
 
 # An older folder is merged too once the newer ones hold this many rows for each of its own. Sizes
@@ -182,9 +182,7 @@ class VersionedTable(TableHistory):
         absent = {f.simpleString() for f in stored} - {f.simpleString() for f in rows.schema}
         if absent:
             raise ValueError(f"rows for {self.path} lack {', '.join(sorted(absent))}")
-        staged = self._write(draft, insert_all(rows, "APPEND"))
-        is_crowded = len(staged.folders) > self.max_folders and not staged.partition_by
-        return self._merge_newest_folders(staged) if is_crowded else staged
+        return self._tidied(self._write(draft, insert_all(rows, "APPEND")))
 
     def stage_change(
         self,
@@ -207,7 +205,7 @@ class VersionedTable(TableHistory):
         reused = [folder for folder in draft.folders if folder not in reached]
         unreached = [folder for folder in offered if keep_actions and folder not in reached]
         draft = replace(draft, folders=reused, unreached_folders=unreached)
-        return self._write(draft, change, keep_actions)
+        return self._tidied(self._write(draft, change, keep_actions))
 
     def _folders_reached(self, commit: Commit, folders: list[str], reach: Selection) -> list[str]:
         if len(folders) <= 1:
@@ -227,14 +225,26 @@ class VersionedTable(TableHistory):
             counts[own if own in folders else adopted] += count
         return counts
 
-    def _merge_newest_folders(self, staged: Commit) -> Commit:
-        """The same version with at least its last two folders rewritten as one."""
-        counts = self._rows_per_folder(staged, staged.folders, lambda rows: rows)
-        sizes = [counts[folder] for folder in staged.folders]
+    def _tidied(self, staged: Commit) -> Commit:
+        """The same version with no more than ``max_folders`` in any partition."""
+        partitions = defaultdict(list)
+        for folder in staged.folders:
+            partitions[folder.partition(f"/{_PARTITION}=")[2]].append(folder)
+        for folders in partitions.values():
+            if len(folders) > self.max_folders:
+                staged = self._merge_newest(staged, folders)
+        return staged
+
+    def _merge_newest(self, staged: Commit, folders: list[str]) -> Commit:
+        """Rewrite at least the last two of a partition's folders as one."""
+        counts = self._rows_per_folder(staged, folders, lambda rows: rows)
+        sizes = [counts[folder] for folder in folders]
         outgrown = (n for n, size in enumerate(sizes) if sum(sizes[n + 1 :]) >= size * MERGE_RATIO)
         first = min(next(outgrown, len(sizes)), len(sizes) - 2)
-        older = replace(staged, folders=staged.folders[:first], num_rows=sum(sizes[:first]))
-        merged = self._write(older, insert_all(self._merged_rows(staged, first), staged.operation))
+        rows = self._merged_rows(replace(staged, folders=folders), first)
+        others = [folder for folder in staged.folders if folder not in folders[first:]]
+        rest = replace(staged, folders=others, num_rows=staged.num_rows - sum(sizes[first:]))
+        merged = self._write(rest, insert_all(rows, staged.operation))
         return replace(staged, folders=merged.folders, num_rows=merged.num_rows)
 
     def _merged_rows(self, commit: Commit, first: int) -> DataFrame:

@@ -168,9 +168,10 @@ def test_adopted_data_is_laid_out_by_its_first_change(spark, blank, tmp_path):
     assert rows_of(blank.read(partition=1)) == [(1, "done")]
 
 
-def test_many_appends_leave_few_folders_and_the_large_one_alone(spark, blank):
+@pytest.mark.parametrize("partition_by", [None, "id div 1000"])
+def test_many_appends_leave_few_folders_and_the_large_one_alone(spark, blank, partition_by):
     blank.max_folders = 3
-    base = blank.append(spark.range(100)).folders[0]
+    base = blank.create(spark.range(100), partition_by).folders[0]
     for number in range(100, 106):
         commit = blank.append(spark.range(number, number + 1))
         assert commit.folders[0] == base and len(commit.folders) <= 3

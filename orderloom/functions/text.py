@@ -12,8 +12,8 @@ from orderloom.functions.times import time_text
 _INTEGER = r"\A-?[0-9]{1,18}"
 
 # One grammar for all CSV text: a field has no quote, or stands in quotes with inner ones doubled.
-_OPEN_FIELD = '"(?:[^"]++|"")*+'
-_CSV_FIELD = f'(?:{_OPEN_FIELD}"|[^",]*+)'
+_UNQUOTED, _IN_QUOTES = '[^",]*+', '(?:[^"]++|"")*+'
+_CSV_FIELD = f'(?:"{_IN_QUOTES}"|{_UNQUOTED})'
 
 
 def is_integer(text: Column) -> Column:
@@ -66,28 +66,26 @@ def is_csv_record(text: Column) -> Column:
 
 def ends_inside_quotes(text: Column) -> Column:
     """Whether text is the start of a CSV record that breaks off within a quoted field."""
-    return text.rlike(rf"\A(?:{_CSV_FIELD},)*+{_OPEN_FIELD}\z")
+    return text.rlike(rf'\A(?:{_CSV_FIELD},)*+"{_IN_QUOTES}\z')
 
 
 def csv_tokens(record: Column) -> Column:
-    """A record's fields as written, each with a comma, as far as its quoting is sound.
+    """A record's fields without their outer quotes, as far as its quoting is sound.
 
-    If that is to its end, an empty token follows.
+    If that is to its end, a lone quote follows, which no field can be.
     """
-    pattern = F.lit(rf"\G(?:{_CSV_FIELD},|\z)")
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), pattern, 0)
+    field = rf'(?<="){_IN_QUOTES}(?=",)|(?<!"){_UNQUOTED}(?=,)|"\z'
+    return F.regexp_extract_all(F.concat(record, F.lit(',"')), F.lit(rf'\G("?)({field})\1,?'), 2)
 
 
 def csv_value(token: Column) -> Column:
     """The value of one of the ``csv_tokens``. An empty field, quoted or not, is null."""
-    field = F.btrim(token, F.lit(","))
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(token.isin(",", '"",'), None).when(token.startswith('"'), inner).otherwise(field)
+    return F.replace(null_if_empty(token), F.lit('""'), F.lit('"'))
 
 
 def csv_token_count(tokens: Column) -> Column:
     """The number of fields behind ``csv_tokens``; null if the quoting is broken."""
-    return F.when(F.try_element_at(tokens, F.lit(-1)) == "", F.size(tokens) - 1)
+    return F.when(F.try_element_at(tokens, F.lit(-1)) == '"', F.size(tokens) - 1)
 
 
 def csv_field_count(record: Column) -> Column:

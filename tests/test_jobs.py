@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs import dimensions, feed, maintenance, report_pack, validation
 from orderloom.jobs.orders import load_orders
 from orderloom.jobs.requests import Delete, Query, Update, run_requests
+from orderloom.jobs.star import check_keys
 from orderloom.jobs.warehouse import run_warehouse
 from orderloom.operators import scd
 from orderloom.plans.dimensions import SCD2_APPLY_BATCHES_SQL
@@ -21,6 +22,7 @@ from orderloom.sources.csv_files import read_export
 from orderloom.sources.parquet import load_table, table_path
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.views import synchronise_view
+from tests import support
 from tests.support import assert_matches_sql, crash_before_commit, crash_while_publishing, rows_of
 
 
@@ -209,3 +211,11 @@ def test_batched_history_resumes_and_never_rewrites_closed_rows(spark, load, awk
             if began and change.changed_at and change.changed_at <= began:
                 late.append((change.change_id,))
     assert rows_of(history.late_changes.read(), "change_id") == sorted(late)
+
+
+@pytest.mark.parametrize("keys", [["a"], ["a", "b", "b"]])
+def test_a_fact_must_find_exactly_one_dimension_row(spark, keys):
+    facts = support.table(spark, "day_id string", [("a",), ("b",), ("b",)])
+    check_keys(facts, facts.distinct())
+    with pytest.raises(RuntimeError, match="day_id b"):
+        check_keys(facts, support.table(spark, "day_id string", [(key,) for key in keys]))

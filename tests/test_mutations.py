@@ -5,6 +5,7 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from orderloom.operators import mutations
+from orderloom.operators.spellings import Spellings
 from tests.support import rows_of, table
 
 SCHEMA = "key int, a string, b string"
@@ -73,3 +74,12 @@ def test_a_conditional_merge_with_assignments(spark):
         (1, "OLD", "kept"),
         *[(n, "old", "kept") for n in (2, 3, 4)],
     ]
+
+
+def test_variants_take_the_commonest_spelling_and_then_rest(spark):
+    respelt = {"HU\u00c9 ": "Hu\u00e9", "Hue\u0301": "Hu\u00e9", "b": "B", " ": ""}
+    names = [*respelt, *respelt.values(), "Hue", "\tB", None]
+    rows = table(spark, "key int, city string", list(enumerate(names)))
+    once = Spellings(rows, ["city"]).standardize(rows).result()
+    assert rows_of(once) == [(key, respelt.get(name, name)) for key, name in enumerate(names)]
+    assert Spellings(once, ["city"]).variants.isEmpty()

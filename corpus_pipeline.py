@@ -39,10 +39,11 @@ def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove the lines that many sources show, and the documents that had nothing else.
 
+    An article that many sources mirror keeps its own lines, and the next stage keeps one copy.
     ``n_chars`` follows a text that changed. Null and empty texts pass, a null source counts for no
     site, and repeated rows are cleaned alike.
     """
-    cleaned = remove_boilerplate_lines(_boxed(docs, "doc_id", "source"))
+    cleaned = remove_boilerplate_lines(_boxed(docs, "doc_id", "source"), spare_mirrors=True)
     changed = F.col("n_removed") > 0
     n_chars = F.when(changed, F.length("text")).otherwise(F.col("doc.n_chars"))
     kept = cleaned.where(~changed | F.col("text").rlike(r"\S"))

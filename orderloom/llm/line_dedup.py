@@ -17,6 +17,8 @@ from orderloom.sources.workspace import materialize
 
 MIN_SITES = 10
 SKETCH_BITS = 12
+# A text is a mirror if widespread lines make up more than this share of its bytes.
+MIRROR_SHARE = 0.8
 # Estimates within so many standard errors of the threshold are counted again, exactly.
 _DOUBT = 6
 _PADDING = " \t\r"
@@ -29,6 +31,7 @@ def remove_boilerplate_lines(
     id_col: str = "doc_id",
     text_col: str = "text",
     site_col: str = "source",
+    spare_mirrors: bool = False,
 ) -> DataFrame:
     """Remove from every text each line that occurs on at least ``min_sites`` distinct sites.
 
@@ -36,6 +39,11 @@ def remove_boilerplate_lines(
     replace columns of those names. Lines end at a line feed and are compared without the spaces,
     tabs and carriage returns around them; those that stay are unchanged. Blank lines always stay.
 
+    An article that many sites copy is widespread from its first line to its last, and would vanish
+    from all of them. With ``spare_mirrors``, a line stays if more than half of its occurrences are
+    in such texts (see ``MIRROR_SHARE``), so that document deduplication can keep one whole copy.
+    Footers and notices, which mostly stand beside original text, still go from the mirrors too.
+
     A null text stays null and, like an empty one, has no lines. A text of any length is handled
     whole, and becomes empty if all its lines go. A null site adds to no line's spread, but its
     documents are cleaned too. Ids only spread the work: null and repeated ones are fine, and
@@ -45,9 +53,12 @@ def remove_boilerplate_lines(
     text = column(text_col).cast("string")
     keyed = docs.withColumn(key, _row_key(column(id_col), text))
 
-    lines = materialize(_hashed_lines(keyed, key, text, column(site_col)), "lines")
+    lines = _hashed_lines(keyed, key, text, column(site_col))
+    lines = materialize(lines if spare_mirrors else lines.drop("bytes", "text_bytes"), "lines")
     boilerplate = materialize(widespread_lines(lines, min_sites, sketch_bits), "boilerplate")
     doomed = join_narrow(lines, boilerplate, "line_hash", "left_semi")
+    if spare_mirrors:
+        doomed = _without_mirrored_lines(doomed)
     per_row = doomed.groupBy("row_key").agg(F.collect_set("line_no")).toDF(key, cuts)
     marked = join_narrow(keyed, materialize(per_row, "cuts"), key, "left", 96 + 4 * F.size(cuts))
 
@@ -85,6 +96,18 @@ def widespread_lines(
     return confirmed.unionByName(spread.where(certain).withColumn("exact", F.lit(False)))
 
 
+def _without_mirrored_lines(widespread: DataFrame) -> DataFrame:
+    """The occurrences of those widespread lines that don't mostly stand in mirrors."""
+    # Repeated rows share a key, and must not add up to more than their one text.
+    found = materialize(widespread.drop("site").distinct(), "widespread")
+    share = (F.sum("bytes") / F.max("text_bytes")).alias("share")
+    mirrors = found.groupBy("row_key").agg(share).where(F.col("share") > MIRROR_SHARE)
+    placed = join_narrow(found, materialize(mirrors, "mirrors"), "row_key", "left", 96)
+    votes = placed.groupBy("line_hash").agg((2 * F.count("share") > F.count("*")).alias("mirrored"))
+    mirrored = materialize(votes.where("mirrored").select("line_hash"), "mirrored-lines")
+    return join_narrow(found, mirrored, "line_hash", "left_anti")
+
+
 def _lines(text: Column) -> Column:
     return F.split(text, "\n")
 
@@ -99,6 +122,7 @@ def _hashed_lines(docs: DataFrame, key: str, text: Column, site: Column) -> Data
     lines = docs.select(
         F.col(key).alias("row_key"),
         site.cast("string").alias("site"),
+        (F.octet_length(text) + 1).alias("text_bytes"),
         F.posexplode(_lines(text)).alias("line_no", "line"),
     )
     content = F.btrim("line", F.lit(_PADDING))
@@ -108,4 +132,6 @@ def _hashed_lines(docs: DataFrame, key: str, text: Column, site: Column) -> Data
         # Sketches skip the empty string, which is a site like any other.
         F.concat(F.lit("/"), "site").alias("site"),
         F.unhex(F.md5(content)).alias("line_hash"),
+        (F.octet_length("line") + 1).alias("bytes"),
+        "text_bytes",
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from orderloom.llm.line_dedup import remove_boilerplate_lines, widespread_lines
-from tests.llm.corpus import with_clashes
+from tests.llm.corpus import by_id, prose, with_clashes
 from tests.support import final_plan, in_order, rows_of, table
 
 SCHEMA = "doc_id long, text string, source string"
@@ -42,6 +42,25 @@ def test_odd_rows(spark, no_broadcasts):
     assert cleaned.agg(F.sum("n_removed")).first()[0] == 5 + 99_999
 
 
+def test_mirrors_can_keep_their_article_and_still_lose_their_footer(spark, draw, no_broadcasts):
+    paragraphs = [prose(draw, 40) for _ in range(10)]
+    article, edited = "\n".join(paragraphs), "\n".join([prose(draw, 40), *paragraphs[1:]])
+    bodies = [article] * 3 + [edited] + [prose(draw, 40) for _ in range(6)]
+    rows = [(n, f"{body}\nfooter", f"site{n}") for n, body in enumerate(bodies)]
+    rows += [(10, "footer", None), (11, None, "x"), (12, "", "x"), *[(13, "a b c\nfooter", "x")] * 9]
+    docs = with_clashes(table(spark, SCHEMA, rows), "share", "bytes", "text_bytes", "mirrored")
+
+    spared = remove_boilerplate_lines(docs, min_sites=3, spare_mirrors=True)
+    assert by_id(spared, "text") == [*bodies, "", None, "", *["a b c"] * 9]
+    assert by_id(remove_boilerplate_lines(docs, min_sites=3), "text")[:3] == [""] * 3
+
+
+def test_a_line_that_stands_in_mirrors_just_half_of_the_time_goes(spark):
+    rows = [(0, "notice", "x"), (1, "a text of its own\nnotice", "y")]
+    cleaned = remove_boilerplate_lines(table(spark, SCHEMA, rows), min_sites=2, spare_mirrors=True)
+    assert by_id(cleaned, "text") == ["", "a text of its own"]
+
+
 def test_lines_near_the_threshold_are_decided_exactly_even_by_coarse_sketches(spark):
     spreads = [*range(180, 221), 20, 3000]
     lines = spark.range(1).select(F.explode(F.lit(spreads)).alias("line_hash"))

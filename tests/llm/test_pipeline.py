@@ -44,6 +44,15 @@ def test_each_stage_removes_what_it_is_for_and_nothing_else(spark, draw, tmp_pat
     assert lengths.where("n_chars <> length(text)").isEmpty()
 
 
+def test_one_whole_copy_of_a_widely_mirrored_article_is_encoded(spark, draw, tmp_path):
+    article = "\n".join(prose(draw, 50) for _ in range(8))
+    copies = [article] * 12 + [f"{article} {prose(draw, 2)}" for _ in range(3)]
+    rows = [(n, text, "aa", f"site{n}", len(text)) for n, text in enumerate(copies)]
+    tokens = corpus_pipeline.run(spark, write_corpus(tmp_path, rows))
+    decoded = decode_tokens(tokens, Vocabulary.load())
+    assert rows_of(decoded, "doc_id", "decoded") == [(0, article.encode())]
+
+
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path), f"{tmp_path}/out").isEmpty()
     assert {path.name for path in (tmp_path / "out").iterdir()} == set(STAGE_NAMES)

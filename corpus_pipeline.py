@@ -8,6 +8,8 @@ Texts of any length are handled whole, and no documents give no documents.
 """
 
 import argparse
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,9 +21,13 @@ from orderloom.llm.language_id import UNDETERMINED, identify_languages, train_la
 from orderloom.llm.line_dedup import remove_boilerplate_lines
 from orderloom.llm.near_dedup import drop_near_duplicates
 from orderloom.session import build_session
-from orderloom.sources.parquet import load_table, store
+from orderloom.sources.files import Folder
+from orderloom.sources.parquet import load_table
 from orderloom.sources.workspace import new_folder
 
+# A file beside each stage's result that names the data folder. Parquet readers pass over it.
+_ORIGIN = "_origin"
+
 
 def keep_clear_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop texts that are null, have no letter, or can't be assigned to one language.
@@ -88,11 +94,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Take ``documents`` through all stages, and store each one's result in a new ``folder``."""
-    folder = folder or new_folder(spark, "corpus")
-    docs = load_table(spark, sf_dir, "documents")
+    """Take ``documents`` through all stages, and store each one's result under ``folder``.
+
+    A stage's folder appears only when it is whole. Started again after a stop, the run goes on with
+    the first stage that is missing; the input must not have changed meanwhile. Results that were
+    made from another data folder are refused.
+    """
+    output = Folder(spark, folder or new_folder(spark, "corpus"))
+    origin, docs = Folder(spark, str(sf_dir)).full_path(), load_table(spark, sf_dir, "documents")
+
+    def write(stage: Callable[..., DataFrame], docs: DataFrame, path: str) -> None:
+        stage(spark, docs, sf_dir).write.parquet(path)
+        Folder(spark, path).publish_text(_ORIGIN, origin)
+
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), f"{folder}/{name}")
+        path = output.publish_folder(name, partial(write, stage, docs))
+        if (made_from := Folder(spark, path).read_text(_ORIGIN)) != origin:
+            raise FileExistsError(f"{path} was made from {made_from}, not from {origin}")
+        docs = spark.read.parquet(path)
     return docs
 
 
@@ -110,7 +129,11 @@ def _unboxed(rows: DataFrame, docs: DataFrame) -> DataFrame:
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into token ids for training.")
     parser.add_argument("data_dir", help="holds documents.parquet and benchmark.parquet")
-    parser.add_argument("out", help="a new folder for the result of each stage")
+    parser.add_argument("out", help="gets the result of each stage; a stopped run resumes there")
     arguments = parser.parse_args()
-    tokens = run(build_session(), arguments.data_dir, arguments.out)
+    session = build_session()
+    tokens = run(session, arguments.data_dir, arguments.out)
+    for stage_name, _ in STAGES:
+        left = session.read.parquet(f"{arguments.out}/{stage_name}").count()
+        print(f"{left:,} documents after {stage_name}")
     tokens.agg(F.count("*").alias("documents"), F.sum("n_tokens").alias("tokens")).show()

@@ -1,11 +1,12 @@
 """The pipeline from raw documents to token ids."""
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from orderloom.llm.byte_bpe import Vocabulary, decode_tokens
 from tests.llm.corpus import DOCUMENTS, prose, with_clashes, write_corpus
-from tests.support import in_order, rows_of, table
+from tests.support import crash_while_publishing, in_order, rows_of, table
 
 STAGE_NAMES = [name for name, _ in corpus_pipeline.STAGES]
 
@@ -56,3 +57,25 @@ def test_one_whole_copy_of_a_widely_mirrored_article_is_encoded(spark, draw, tmp
 def test_no_documents_pass_through_every_stage(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path), f"{tmp_path}/out").isEmpty()
     assert {path.name for path in (tmp_path / "out").iterdir()} == set(STAGE_NAMES)
+
+
+def test_a_stopped_run_resumes_but_not_on_other_data(spark, tmp_path, monkeypatch):
+    ran = []
+
+    def without(number):
+        def stage(spark, docs, sf_dir):
+            ran.append(number)
+            return docs.where(F.col("doc_id") != number)
+
+        return f"without_{number}", stage
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [without(0), without(1), without(2)])
+    data, out = write_corpus(tmp_path, [(n, "text") for n in range(4)]), f"{tmp_path}/out"
+    with crash_while_publishing("without_1"):
+        corpus_pipeline.run(spark, data, out)
+    assert rows_of(corpus_pipeline.run(spark, data, out), "doc_id") == [(3,)]
+    assert ran == [0, 1, 1, 2]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(FileExistsError, match="was made from"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path / "other"), out)

@@ -8,6 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.jobs import maintenance
+from orderloom.jobs.erasure import erase_inactive
 from orderloom.jobs.feed import apply_changes
 from orderloom.jobs.lines import read_line_files
 from orderloom.jobs.orders import has_decimals, load_orders
@@ -151,6 +152,14 @@ def _restore(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return table.history()
 
 
+def _erase(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Erase inactive customers' personal data from stored tables. This cannot be undone."""
+    tables = [VersionedTable(spark, path) for path in args.tables]
+    for path in erase_inactive(tables, args.inactive_since):
+        print(f"delete to complete the erasure: {path}")
+    return tables[0].history()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that have arrived in a folder since its last run."""
     make_job, schema = STREAMS[args.job]
@@ -235,6 +244,10 @@ def _parser() -> argparse.ArgumentParser:
     merge.add_argument("--csv", action="store_true", help="the export is CSV with a header")
     table_command("restore", _restore).add_argument("version", type=int)
 
+    erase = command("erase", _erase)
+    erase.add_argument("tables", nargs="+", help="the order table and any history of it")
+    erase.add_argument("--inactive-since", metavar="TIME", required=True)
+
     stream = command("stream", _stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("inbox", help="the folder in which Parquet files arrive")

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs import maintenance
+from orderloom.jobs.erasure import erase_inactive
 from orderloom.jobs.requests import Delete, Query, Update, run_requests
 from orderloom.operators.mutations import INSERT
 from orderloom.operators.spellings import Spellings
 from orderloom.plans import shared_sql as sql
 from orderloom.plans.tables import adopted_table, created_table
-from orderloom.rules import ORDER_KEY, ORDER_YEAR, SPELLED_COLUMNS
+from orderloom.rules import ORDER_KEY, ORDER_YEAR, PERSONAL_COLUMNS, SPELLED_COLUMNS
 from orderloom.sources.parquet import load_table
 from orderloom.sources.versioned import MakeChange
 from orderloom.sources.workspace import new_folder
@@ -241,3 +242,35 @@ STANDARDIZE_SPELLINGS_SQL = f"""
     SELECT purchase_order_id, {_per_spelled_column("usual_{0} AS {0}")},
            {_per_spelled_column("(usual_{0} IS DISTINCT FROM o.{0})::INT", " + ")} AS n_changed
     FROM (SELECT *, {_per_spelled_column(_USUAL_SPELLING)} FROM counted) o"""
+
+
+_ERASURE_COLUMNS = (ORDER_KEY, "status", "city", "created_at", "total_payment", *PERSONAL_COLUMNS)
+
+
+def erase_inactive_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders and their history, without the personal data of customers inactive since 2022.
+
+    Both tables are stored, erased in one new version each, and rid of their earlier data. No row is
+    lost, so counts and amounts stay, and so do the old orders of customers who came back.
+    """
+    tables = [created_table(spark, data_dir, name) for name in ("purchase_orders", "order_history")]
+    erase_inactive(tables)
+    orders, history = (
+        table.read().select(F.lit(name).alias("table_name"), *_ERASURE_COLUMNS)
+        for name, table in zip(("orders", "history"), tables)
+    )
+    return orders.union(history)
+
+
+ERASE_INACTIVE_CUSTOMERS_SQL = f"""
+    WITH stored AS (
+        SELECT 'orders' AS table_name, {", ".join(_ERASURE_COLUMNS)} FROM purchase_orders
+        UNION ALL SELECT 'history', {", ".join(_ERASURE_COLUMNS)} FROM order_history),
+    recent AS (FROM stored WHERE created_at >= '2022-01-01'),
+    erased AS (
+        SELECT purchase_order_id AS id FROM stored WHERE created_at < '2022-01-01'
+        EXCEPT SELECT purchase_order_id FROM recent
+        EXCEPT SELECT purchase_order_id FROM stored SEMI JOIN recent USING (customer_unified_key))
+    SELECT stored.* REPLACE (
+        {", ".join(f"if(id IS NULL, {column}, NULL) AS {column}" for column in PERSONAL_COLUMNS)})
+    FROM stored LEFT JOIN erased ON id = purchase_order_id"""

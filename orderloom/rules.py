@@ -102,3 +102,18 @@ CHANGE_ORDER = ("changed_at", "change_id")
 
 # The order columns that a change carries.
 CHANGED_COLUMNS = ("status", "refund_status", "payment_method", "city", "total_payment", "note")
+
+# What identifies a customer or may quote one, and since when one must have ordered to stay known.
+PERSONAL_COLUMNS = (
+    CUSTOMER_KEY,
+    "customer_name",
+    "source_customer_id",
+    "email",
+    "phone",
+    "street",
+    "remote_ip",
+    "note",
+    "customer_note",
+    "feedback",
+)
+ACTIVE_SINCE = datetime(2022, 1, 1)

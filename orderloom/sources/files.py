@@ -66,3 +66,22 @@ class Folder:
             if self.has(name) or not self._fs.rename(self._child(draft), self._child(name)):
                 raise FileExistsError(f"{self.path}/{name} exists already")
         return f"{self.path}/{name}"
+
+
+class OwnedFolders(Folder):
+    """A folder that hands out new subfolders. It can remove those again, and nothing else."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._made: set[str] = set()
+
+    def new_name(self) -> str:
+        """A name for a subfolder that no other run uses."""
+        self._made.add(name := uuid.uuid4().hex)
+        return name
+
+    def remove_own(self, keep: set[str]) -> None:
+        """Remove the subfolders that this very object named, except those to ``keep``."""
+        for name in self._made - keep:
+            self._fs.delete(self._child(name), True)
+        self._made &= keep

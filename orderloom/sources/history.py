@@ -34,6 +34,7 @@ class Commit:
     folders: list[str] = field(default_factory=list)
     actions_folder: str | None = None
     unreached_folders: list[str] = field(default_factory=list)
+    oldest_readable: int = 0
 
 
 class TableHistory:
@@ -84,6 +85,14 @@ class TableHistory:
             raise LookupError(f"{self.path} has versions 0 to {newest}, not {version}")
         return Commit(**json.loads(self._records.read_text(_record_name(version))))
 
+    def readable(self, version: int | None = None) -> Commit:
+        """The record of a version whose rows may be read. Fails if an erasure has withdrawn it."""
+        newest = self.describe()
+        commit = newest if version is None else self.describe(version)
+        if commit.version < (oldest := newest.oldest_readable):
+            raise LookupError(f"version {version} of {self.path} was erased; oldest is {oldest}")
+        return commit
+
     def commits(self) -> list[Commit]:
         """The records of all versions, oldest first."""
         return [self.describe(version) for version in range(self.version_count())]

@@ -3,17 +3,16 @@
 Every write goes to a new folder under ``<path>/data`` and only then enters the history. So readers
 never see half-written data, a failed write changes nothing, and old versions stay as they were.
 
-A table has one writer at a time. Nothing is ever deleted.
+A table has one writer at a time. Only ``erase`` deletes data, and only what the same object wrote.
 """
 
-import uuid
 from collections import Counter, defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import datetime
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +27,7 @@ from orderloom.operators.mutations import (
     Selection,
     insert_all,
 )
-from orderloom.sources.files import Folder
+from orderloom.sources.files import Folder, OwnedFolders
 from orderloom.sources.history import Commit, TableHistory
 
 MakeChange = Callable[[DataFrame], Change]
@@ -56,9 +55,13 @@ class VersionedTable(TableHistory):
 
     max_folders = MAX_FOLDERS
 
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self._data = OwnedFolders(spark, f"{self.path}/{_DATA}")
+
     def read(self, version: int | None = None, partition: int | str | None = None) -> DataFrame:
         """The rows of a version, by default the newest. Later commits don't affect the result."""
-        commit = self.describe(version)
+        commit = self.readable(version)
         return self.read_folders(commit, _folders_of(commit, partition))
 
     def read_as_of(self, time: datetime | str) -> DataFrame:
@@ -76,7 +79,7 @@ class VersionedTable(TableHistory):
 
     def read_change(self, version: int | None = None) -> Change:
         """The change that made a version, if it was applied with ``keep_actions``."""
-        commit = self.describe(version)
+        commit = self.readable(version)
         if commit.actions_folder is None:
             raise LookupError(f"version {commit.version} of {self.path} did not keep its actions")
         schema = StructType.fromJson(commit.schema).add(ACTION, "string")
@@ -88,10 +91,11 @@ class VersionedTable(TableHistory):
 
     def uncommitted_folders(self) -> list[str]:
         """Data folders that belong to no version: staged, or left by an interrupted write."""
-        named = [f for commit in self.commits() for f in (*commit.folders, commit.actions_folder)]
-        used = {folder.split("/")[1] for folder in named if folder}
-        data = Folder(self.spark, f"{self.path}/{_DATA}")
-        return [f"{data.path}/{name}" for name in data.names() if name not in used]
+        return self._folders_outside(self.commits())
+
+    def _folders_outside(self, commits: list[Commit]) -> list[str]:
+        used = _data_names(commits)
+        return [f"{self._data.path}/{name}" for name in self._data.names() if name not in used]
 
     def create(self, rows: DataFrame, partition_by: str | None = None, **details) -> Commit:
         """Store rows as version 0. Fails if the table exists.
@@ -155,7 +159,7 @@ class VersionedTable(TableHistory):
 
         Batches that were committed since then count as missing again.
         """
-        earlier, draft = self.describe(version), self._draft(**details)
+        earlier, draft = self.readable(version), self._draft(**details)
         return self.publish(
             replace(
                 draft,
@@ -169,6 +173,28 @@ class VersionedTable(TableHistory):
             )
         )
 
+    def erase(self, make_change: MakeChange, **details) -> list[str]:
+        """Commit a change that time travel can't undo: no earlier version can be read after it.
+
+        The whole table is rewritten, unless the change touches no row and no earlier version is
+        readable. The other data folders that this object wrote are then removed. Returns the paths
+        that may still hold old rows, which their owner has to delete: what other runs wrote, and
+        adopted data.
+        """
+
+        def everywhere(rows: DataFrame) -> Change:
+            return replace(make_change(rows), operation="ERASE", reach=None)
+
+        newest = self.describe()
+        has_past = newest.oldest_readable < newest.version
+        if has_past or not make_change(self.read()).touched().isEmpty():
+            staged = self.stage_change(everywhere, **details)
+            newest = self.publish(replace(staged, oldest_readable=staged.version))
+        self._data.remove_own(keep=_data_names([newest]))
+        adopted = [f for f in self.describe(0).folders if not (_is_own(f) or f in newest.folders)]
+        present = [path for path in adopted if Folder(self.spark, path).exists()]
+        return present + self._folders_outside([newest])
+
     def stage_overwrite(self, rows: DataFrame, operation: str = "WRITE", **details) -> Commit:
         """Write the data of ``overwrite``, but leave it invisible until ``publish``."""
         draft = self._draft(**details)
@@ -269,7 +295,7 @@ class VersionedTable(TableHistory):
             output = output.withColumn(_PARTITION, F.expr(draft.partition_by))
             levels.append(_PARTITION)
 
-        folder = f"{_DATA}/{uuid.uuid4().hex}"
+        folder = f"{_DATA}/{self._data.new_name()}"
         self._writer(output).parquet(f"{self.path}/{folder}", partitionBy=levels)
         live = [f for f in self._leaves(folder, len(levels)) if not _is_in(f, ACTION, DELETE)]
         touched = counts.get
@@ -296,6 +322,12 @@ def _is_own(folder: str) -> bool:
     return folder.startswith(f"{_DATA}/")
 
 
+def _data_names(commits: list[Commit]) -> set[str]:
+    """The entries of the table's data folder that these versions use."""
+    named = [folder for commit in commits for folder in (*commit.folders, commit.actions_folder)]
+    return {folder.split("/")[1] for folder in named if folder and _is_own(folder)}
+
+
 def _is_in(folder: str, column: str, value: int | str) -> bool:
     return f"{column}={value}" in map(unquote, folder.split("/"))
 

@@ -15,6 +15,8 @@ PORTION_BYTES = 2 << 20
 
 BROADCAST_BYTES_SETTING = "spark.orderloom.broadcastBytes"
 BROADCAST_BYTES = 32 << 20
+# A hash join can't spill to disk, so a task's share of the light table must stay below this.
+HASHED_BYTES_PER_TASK = 64 << 20
 
 
 def column(name: str) -> Column:
@@ -81,11 +83,15 @@ def join_narrow(
 
     The table is measured, at ``row_bytes`` a row, and broadcast if it is within the setting
     ``spark.orderloom.broadcastBytes``; the heavy rows then stay where they are. Beyond that they
-    are shuffled once without a sort, and adaptive execution splits a busy key between tasks.
+    are shuffled once, and adaptive execution splits a busy key between tasks. They are sorted only
+    if a task's share of the table is too large to hash in memory.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
+    settings = rows.sparkSession.conf
     size = table.agg(F.sum(F.lit(row_bytes))).first()[0] or 0
-    return rows.join(table.hint("broadcast" if size < limit else "shuffle_hash"), key, how)
+    if size < int(settings.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
+        return rows.join(table.hint("broadcast"), key, how)
+    fits_tasks = size < HASHED_BYTES_PER_TASK * int(settings.get("spark.sql.shuffle.partitions"))
+    return rows.join(table.hint("shuffle_hash" if fits_tasks else "merge"), key, how)
 
 
 def tasks_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:

@@ -40,9 +40,10 @@ def remove_boilerplate_lines(
     tabs and carriage returns around them; those that stay are unchanged. Blank lines always stay.
 
     An article that many sites copy is widespread from its first line to its last, and would vanish
-    from all of them. With ``spare_mirrors``, a line stays if more than half of its occurrences are
-    in such texts (see ``MIRROR_SHARE``), so that document deduplication can keep one whole copy.
-    Footers and notices, which mostly stand beside original text, still go from the mirrors too.
+    from all of them. With ``spare_mirrors``, such texts (see ``MIRROR_SHARE``) keep the lines that
+    have more than half of their occurrences in them, so that document deduplication can keep one
+    whole copy. All other texts lose every widespread line, however many mirrors show it. Footers
+    and notices that mostly stand beside original text go from the mirrors too.
 
     A null text stays null and, like an empty one, has no lines. A text of any length is handled
     whole, and becomes empty if all its lines go. A null site adds to no line's spread, but its
@@ -97,15 +98,16 @@ def widespread_lines(
 
 
 def _without_mirrored_lines(widespread: DataFrame) -> DataFrame:
-    """The occurrences of those widespread lines that don't mostly stand in mirrors."""
+    """The occurrences of widespread lines, except in mirrors for lines that mostly stand there."""
     # Repeated rows share a key, and must not add up to more than their one text.
     found = materialize(widespread.drop("site").distinct(), "widespread")
     share = (F.sum("bytes") / F.max("text_bytes")).alias("share")
     mirrors = found.groupBy("row_key").agg(share).where(F.col("share") > MIRROR_SHARE)
     placed = join_narrow(found, materialize(mirrors, "mirrors"), "row_key", "left", 96)
     votes = placed.groupBy("line_hash").agg((2 * F.count("share") > F.count("*")).alias("mirrored"))
-    mirrored = materialize(votes.where("mirrored").select("line_hash"), "mirrored-lines")
-    return join_narrow(found, mirrored, "line_hash", "left_anti")
+    mirrored = materialize(votes.where("mirrored"), "mirrored-lines")
+    judged = join_narrow(placed, mirrored, "line_hash", "left")
+    return judged.where(F.col("share").isNull() | F.col("mirrored").isNull())
 
 
 def _lines(text: Column) -> Column:

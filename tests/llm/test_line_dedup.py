@@ -55,6 +55,17 @@ def test_mirrors_can_keep_their_article_and_still_lose_their_footer(spark, draw,
     assert by_id(remove_boilerplate_lines(docs, min_sites=3), "text")[:3] == [""] * 3
 
 
+def test_a_large_group_of_copies_saves_no_footer_in_other_texts(spark, draw):
+    article = "\n".join(prose(draw, 40) for _ in range(5))
+    copies = [article] * 10 + [f"{article}\ncopy {n}" for n in range(10)]
+    originals = [prose(draw, 40) for _ in range(40)]
+    values = [f"{body}\nfooter" for body in copies + originals[:12]] + originals[12:]
+    docs = table(spark, SCHEMA, [(n, text, f"site{n % 20}") for n, text in enumerate(values)])
+    cleaned = by_id(remove_boilerplate_lines(docs, spare_mirrors=True), "text")
+    assert cleaned[20:] == originals
+    assert all(text.startswith(copy) for text, copy in zip(cleaned, copies))
+
+
 def test_a_line_that_stands_in_mirrors_just_half_of_the_time_goes(spark):
     rows = [(0, "notice", "x"), (1, "a text of its own\nnotice", "y")]
     cleaned = remove_boilerplate_lines(table(spark, SCHEMA, rows), min_sites=2, spare_mirrors=True)

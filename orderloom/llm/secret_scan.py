@@ -1,15 +1,16 @@
 """Finding credentials in text, by three base rules and by learned formats.
 
 The base rules know a secret by its context or its plainest shapes. Beyond them, a probabilistic
-automaton is inferred for each kind of labelled credential (see ``automata``), and every long token
-of the corpus is scored by how much likelier a format makes it than chance or ordinary words do.
+automaton is inferred for each kind of labelled credential (see ``automata``), and every token that
+could fit one is scored by how much likelier a format makes it than chance or ordinary words do.
 """
 
 import json
 import math
 import re
 import string
-from collections.abc import Iterator
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -29,6 +30,9 @@ MAX_KINDS = 1_000
 MIN_SCORE = 7.0
 # The kind of examples that are no secrets. Their automaton competes with the formats.
 ORDINARY = "ordinary"
+# Words under ``LONG_WORD`` characters are a kind of their own, or they would crowd out the others.
+ORDINARY_SHORT = "ordinary_short"
+LONG_WORD = 16
 # Longer examples, such as blobs of data, teach no format.
 LONGEST_EXAMPLE = 256
 
@@ -41,9 +45,17 @@ BASE_RULES = (
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
     ("hex", r"[0-9a-f]{32,}", 0, 32),
 )
-_CANDIDATE = r"[A-Za-z0-9][A-Za-z0-9+_.-]{14,}[A-Za-z0-9+_-]"
+# A loop forgets how long its examples were, so a format fits only within these factors of them.
+_SHORTER, _LONGER = 0.75, 1.5
+# Ordinary words are learned down to the least length that a base rule's format can fit.
+_SHORTEST_WORD = math.ceil(_SHORTER * min(least for *_, least in BASE_RULES))
+_WORD = rf"[A-Za-z0-9][A-Za-z0-9+_.-]{{{_SHORTEST_WORD - 2},}}[A-Za-z0-9+_-]"
 _WORDLIKE = re.compile(r"[A-Za-z][a-z_.-]*|[A-Z_.-]+")
-_ALPHABETS = [*map(set, (string.digits, string.ascii_lowercase, string.ascii_uppercase, "+_.-"))]
+_MARKS = "+_.-"
+_ALPHABETS = [*map(set, (string.digits, string.ascii_lowercase, string.ascii_uppercase, _MARKS))]
+_PLAIN = set().union(*_ALPHABETS)
+# Any other character, such as "/" or "=", may belong to a credential or stand beside it.
+_PIECE = re.compile(r"[A-Za-z0-9+_.-]+|(.)\1*+", re.DOTALL)
 _SPAN = "struct<kind: string, start: long, end: long, base: boolean, score: double>"
 
 
@@ -54,24 +66,51 @@ class _Format(NamedTuple):
 
 
 class FormatModel(NamedTuple):
-    """An automaton per kind of credential, and one for ordinary words."""
+    """An automaton per kind of credential, and one each for long and short ordinary words."""
 
     formats: dict[str, _Format]
     ordinary: Automaton
+    ordinary_short: Automaton
 
     def best_format(self, candidate: str) -> tuple[float, str | None]:
         """The log likelihood ratio of the format that fits best, and its kind."""
         size, best, best_kind = len(candidate), -math.inf, None
         for kind, (automaton, shortest, longest) in self.formats.items():
-            # A loop forgets how long its examples were.
-            if 0.75 * shortest <= size <= 1.5 * longest:
+            if _SHORTER * shortest <= size <= _LONGER * longest:
                 if (likelihood := automaton.log_likelihood(candidate)) > best:
                     best, best_kind = likelihood, kind
         if best_kind is None:
             return best, None
         symbols = sum(len(each) for each in _ALPHABETS if not each.isdisjoint(candidate))
+        symbols += len(set(candidate) - _PLAIN)
         by_chance = -size * math.log(symbols) - math.log(math.e * size)
-        return best - max(by_chance, self.ordinary.log_likelihood(candidate)), best_kind
+        words = self.ordinary if size >= LONG_WORD else self.ordinary_short
+        return best - max(by_chance, words.log_likelihood(candidate)), best_kind
+
+
+class _Candidates:
+    """Where a model's formats could fit, going by their characters and lengths."""
+
+    def __init__(self, model: FormatModel):
+        formats = model.formats.values()
+        self.least = math.ceil(_SHORTER * min((f.shortest for f in formats), default=LONG_WORD))
+        self.most = math.floor(_LONGER * max((f.longest for f in formats), default=0))
+        self.initials = set().union(*(f.automaton.states[0] for f in formats))
+        alphabet = _PLAIN.union(*(steps for f in formats for steps in f.automaton.states))
+        self.pattern = f"[{re.escape(''.join(sorted(alphabet)))}]{{{self.least},}}"
+
+    def within(self, token: re.Match) -> Iterator[tuple[int, int]]:
+        """The spans of a token's pieces and of all runs of them, by start and longest first."""
+        starts, ends, bare_ends = set(), [], []
+        for piece in _PIECE.finditer(token.string, *token.span()):
+            starts |= {piece.start(), piece.end() - len(piece[0].lstrip(_MARKS))}
+            ends.append(piece.end())
+            bare_ends.append(piece.start() + len(piece[0].rstrip(".")))
+        for start in sorted(starts - {token.end()}):
+            if token.string[start] in self.initials:
+                first = bisect_left(ends, start + self.least)
+                for end in reversed(ends[first : bisect_right(bare_ends, start + self.most)]):
+                    yield start, end
 
 
 def public_format_examples(spark: SparkSession) -> DataFrame:
@@ -84,15 +123,18 @@ def corpus_examples(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``kind`` and ``example`` as the base rules label them in a corpus.
 
     The secrets of rule ``x`` are of kind ``like_x``, so that their format is also found where the
-    rule's context is missing. Long words outside any secret are ``ORDINARY``.
+    rule's context is missing. Words outside any secret are ``ORDINARY`` or ``ORDINARY_SHORT``; one
+    that recurs is given at least once.
     """
 
     def label(texts: pa.Array) -> dict:
-        examples = [[]] * len(texts)
-        for row, base, candidates in _search(texts):
-            words = {found[0] for found in candidates if _WORDLIKE.fullmatch(found[0])}
+        examples, seen = [[]] * len(texts), set()
+        for row, base, covered, tokens in _search(texts, _WORD):
+            words = {found[0] for found in tokens if not base or 0 in covered[slice(*found.span())]}
             examples[row] = [(f"like_{kind}", secret) for kind, _, secret in base]
-            examples[row] += [(ORDINARY, word) for word in words]
+            for word in filter(_WORDLIKE.fullmatch, words - seen):
+                examples[row].append((ORDINARY if len(word) >= LONG_WORD else ORDINARY_SHORT, word))
+            seen |= words
         return {"examples": examples}
 
     schema = "examples array<struct<kind: string, example: string>>"
@@ -123,8 +165,11 @@ def learn_formats(examples: DataFrame, examples_per_kind: int = EXAMPLES_PER_KIN
     for kind, text in rows:
         states, shortest, longest = json.loads(text)
         formats[kind] = _Format(Automaton(states), shortest, longest)
-    ordinary = formats.pop(ORDINARY).automaton if ORDINARY in formats else Automaton([{}])
-    return FormatModel(formats, ordinary)
+    words = [
+        formats.pop(kind).automaton if kind in formats else Automaton([{}])
+        for kind in (ORDINARY, ORDINARY_SHORT)
+    ]
+    return FormatModel(formats, *words)
 
 
 def scan_secrets(
@@ -134,30 +179,45 @@ def scan_secrets(
 
     A span has a ``kind``, a ``start`` and an ``end`` (code points, end excluded), ``base`` if a
     base rule found it, and otherwise the ``score`` of its format. A base span is the rule's whole
-    match; those of different rules may overlap. Candidates for the formats are the tokens of 16 or
-    more characters that lie within no base span. Spans are ordered by start, then by the order of
+    match; those of different rules may overlap. Spans are ordered by start, then by the order of
     ``BASE_RULES``, formats last; of equally likely formats, the first by name wins.
 
+    Tokens take their alphabet and least length from the formats. A token is scored whole, in its
+    pieces between characters such as "/" and "=", and in every run of those pieces, unless that
+    part lies within a span already found. Closing full stops count only if the format needs them.
+
     A null or empty text has no spans. Repeated rows get equal results, and no rows give no rows.
     """
+    candidates = _Candidates(model)
+
+    def format_spans(token: re.Match, covered: bytearray) -> Iterator[tuple]:
+        reached = 0
+        for start, end in candidates.within(token):
+            if end > reached and 0 in covered[start:end]:
+                part = token.string[start:end]
+                for candidate in dict.fromkeys([part.rstrip("."), part]):
+                    score, kind = model.best_format(candidate)
+                    if score >= min_score:
+                        yield kind, start, start + len(candidate), False, score
+                        reached = end
+                        break
 
     def scan(texts: pa.Array) -> dict:
         secrets = [[]] * len(texts)
-        for row, base, candidates in _search(texts):
+        for row, base, covered, tokens in _search(texts, candidates.pattern):
             spans = [(kind, *found.span(), True, None) for kind, found, _ in base]
-            for found in candidates:
-                score, kind = model.best_format(found[0])
-                if score >= min_score:
-                    spans.append((kind, *found.span(), False, score))
+            spans += [span for token in tokens for span in format_spans(token, covered)]
             secrets[row] = sorted(spans, key=lambda span: span[1])
         return {"secrets": secrets}
 
     return annotate(docs, [whole_text(text_col)], scan, f"secrets array<{_SPAN}>")
 
 
-def _search(texts: pa.Array) -> Iterator[tuple[int, list[tuple], list[re.Match]]]:
-    """Per text that has any: its row, its base ``(kind, match, secret)``s and its candidates."""
-    patterns = [*(rule[1] for rule in BASE_RULES), _CANDIDATE]
+def _search(
+    texts: pa.Array, token_pattern: str
+) -> Iterator[tuple[int, list[tuple], bytearray, Iterable[re.Match]]]:
+    """Per text with a match: its row, base ``(kind, match, secret)``s, their mask, its tokens."""
+    patterns = [*(rule[1] for rule in BASE_RULES), token_pattern]
     # Arrow's automaton says quickly which texts can match; Python's engine then says where.
     possible = np.stack([pc.match_substring_regex(texts, pattern) for pattern in patterns], axis=1)
     for row in np.flatnonzero(possible.any(axis=1)):
@@ -172,7 +232,7 @@ def _search(texts: pa.Array) -> Iterator[tuple[int, list[tuple], list[re.Match]]
             for found in each
             if len(found[group]) >= least
         ]
-        covered = np.zeros(len(text), bool)
+        covered = bytearray(len(text))
         for _, found, _ in base:
-            covered[slice(*found.span())] = True
-        yield row, base, [found for found in tokens if not covered[slice(*found.span())].all()]
+            covered[slice(*found.span())] = b"\1" * len(found[0])
+        yield row, base, covered, tokens

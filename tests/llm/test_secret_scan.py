@@ -64,6 +64,23 @@ def test_a_format_is_learned_from_assignments_and_found_without_them(spark, draw
     assert bare[:4] == ("like_assign", 6, 31, False)
 
 
+@pytest.mark.parametrize("shape", ["pin_####", "acme-##################==", "acme-####/######/####"])
+def test_short_padded_and_slashed_formats_are_found_whole(spark, draw, shape):
+    def key():
+        # Made up for the test.
+        return re.sub("#", lambda _: draw.choice(BASE62), shape)
+
+    places = ["Use {} now", "é {}.", "KEY={}", "https://host.example/v1/{}?x", "--{}"]
+    keys = [key() for _ in places]
+    values = [f"{prose(draw, 30)} api_key: {key()}" for _ in range(300)]
+    values += [*map(str.format, places, keys), "usr/local/share/doc pinned a=b ========"]
+    docs = texts(spark, values)
+    found = by_id(scan_secrets(docs, learn_formats(corpus_examples(docs))), "text", "secrets")
+    assert {tuple(span.kind for span in spans) for _, spans in found[:300]} == {("assign",)}
+    bare = [[text[span.start : span.end] for span in spans] for text, spans in found[300:]]
+    assert bare == [*([each] for each in keys), []]
+
+
 def base_spans(text):
     names = "password|passwd|secret|token|api_?key"
     assign = rf"""(?ai)({names})["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""

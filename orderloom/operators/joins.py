@@ -1,12 +1,17 @@
 """Joins for a large table in which one key may hold much of the data."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import all_of
 
+# A key filter has at most so many rows of 64 bits. It lets under 1% of other keys pass when it
+# holds 2 million keys, and about a quarter when it holds 10 million.
+FILTER_WORDS = 2**19
+
 
 def lookup(
     rows: DataFrame,
@@ -32,3 +37,23 @@ def lookup(
 def with_keys_in(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``. They need no shuffle if that is small."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
+
+
+def screen_by_keys(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may occur in ``other``, and those whose key certainly doesn't.
+
+    Only the first need to enter an exact join. Neither part is shuffled however large ``other`` is,
+    since its keys are broadcast as a Bloom filter of bounded size. A null key matches a null key.
+    """
+    # Equal values hash alike only if they have the same type.
+    common = rows.select(*keys).union(other.select(*keys)).schema
+    digest = F.xxhash64(*[F.col(field.name).cast(field.dataType) for field in common])
+    word, one = F.pmod(digest, F.lit(FILTER_WORDS)), F.lit(1).cast("long")
+    places = [F.shiftright(digest, shift).bitwiseAND(63).cast("int") for shift in (40, 48, 56)]
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, at) for at in places])
+
+    words = F.broadcast(other.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    passes = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(words, passes, "left_semi"), rows.join(words, passes, "left_anti")

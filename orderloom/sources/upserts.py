@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.joins import lookup, with_keys_in
+from orderloom.operators.joins import screen_by_keys, with_keys_in
 from orderloom.operators.ranking import top_per_group
 from orderloom.sources.history import Commit
 from orderloom.sources.versioned import MAX_FOLDERS, VersionedTable
@@ -15,7 +15,7 @@ MAX_PATCHES = MAX_FOLDERS - 1
 # Files are sorted by key in pages of so many rows, which is what looking up one key reads of each.
 ROWS_PER_PAGE = 256
 
-# Up to so many keys are handed to the file scan. More are found by a join alone.
+# Up to so many keys are handed to the file scan. More are found by a filter and a join.
 MAX_SCAN_KEYS = 1_000
 
 # The number of the patch that a row came with; 0 or null in the base.
@@ -79,7 +79,7 @@ class UpsertTable:
         leading, stored = self.keys[0], self.versions.read()
         values = [value for (value,) in wanted.select(leading).distinct().take(MAX_SCAN_KEYS + 1)]
         if len(values) > MAX_SCAN_KEYS:
-            return self._newest(with_keys_in(stored, wanted, [leading]))
+            return self._newest(self._with_many_keys(stored, wanted))
         matches = F.col(leading).isin([value for value in values if value is not None])
         if None in values:
             matches |= F.col(leading).isNull()
@@ -90,6 +90,18 @@ class UpsertTable:
         leading = F.col(self.keys[0])
         return self._newest(self.versions.read().where((leading >= start) & (leading < end)))
 
+    def _with_many_keys(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+        """The stored rows of the wanted first keys. Hardly any others enter a shuffle."""
+        leading = self.keys[0]
+        likely, _ = screen_by_keys(stored, wanted, [leading])
+        if len(self.keys) > 1:
+            return with_keys_in(likely, wanted, [leading])
+        # A whole key is never busy, and plain equality lets later steps reuse the join's shuffle.
+        values, is_null = wanted.select(leading).distinct(), F.col(leading).isNull()
+        marked = likely.join(values.withColumn("_wanted", F.lit(True)), leading, "left")
+        wants_null = F.lit(not wanted.where(is_null).isEmpty())
+        return marked.where(F.col("_wanted") | (is_null & wants_null)).select(stored.columns)
+
     def _newest(self, candidates: DataFrame) -> DataFrame:
         if _LAYER not in candidates.columns:
             return candidates
@@ -107,13 +119,14 @@ class _Layers(VersionedTable):
     def overlay(self, commit: Commit, first: int = 0) -> DataFrame:
         """Of the layers from number ``first`` on, each key's rows in the newest that has it."""
         base, *patches = commit.folders[first:]
-        stack = self.read_folders(commit, [base, *patches])
+        oldest = self.read_folders(commit, [base])
         if not patches:
-            return stack
-        patched = self.read_folders(commit, patches).groupBy(*self.keys)
-        newest = patched.agg(F.max(_LAYER).alias("_newest"))
-        is_newest = F.col("_newest").isNull() | (F.col("_newest") == F.col(_LAYER))
-        return lookup(stack, newest, self.keys).where(is_newest).drop("_newest")
+            return oldest
+        newer = self.read_folders(commit, patches)
+        contested, untouched = screen_by_keys(oldest, newer, self.keys)
+        place = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_LAYER)))
+        ranked = contested.union(newer).withColumn("_place", place)
+        return untouched.union(ranked.where(F.col("_place") == 1).drop("_place"))
 
     def _merged_rows(self, commit: Commit, first: int) -> DataFrame:
         rows = self.overlay(commit, first).withColumn(_LAYER, F.lit(first))

@@ -93,6 +93,16 @@ def final_plan(frame: DataFrame) -> str:
 
 def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, int]:
     """How many rows the Spark jobs of some work read from files, and how many they wrote."""
+    stages = _stages_of(spark, work)
+    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+
+
+def rows_shuffled(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many rows the Spark jobs of some work wrote to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, work))
+
+
+def _stages_of(spark: SparkSession, work: Callable[[], object]) -> list:
     context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
 
     def next_stage() -> int:
@@ -106,8 +116,7 @@ def rows_moved(spark: SparkSession, work: Callable[[], object]) -> tuple[int, in
     first = next_stage()
     work()
     numbers = filter(tracker.getStageInfo, range(first + 1, next_stage()))
-    stages = [context.statusStore().lastStageAttempt(number) for number in numbers]
-    return sum(s.inputRecords() for s in stages), sum(s.outputRecords() for s in stages)
+    return [context.statusStore().lastStageAttempt(number) for number in numbers]
 
 
 @contextmanager

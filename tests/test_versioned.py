@@ -6,11 +6,13 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from orderloom.operators import joins
 from orderloom.operators.mutations import delete_where, from_source, merge, merge_sync, update_where
+from orderloom.session import session_settings
 from orderloom.sources import upserts
 from orderloom.sources.upserts import UpsertTable
 from orderloom.sources.versioned import VersionedTable
-from tests.support import rows_moved, rows_of, table
+from tests.support import in_order, rows_moved, rows_of, rows_shuffled, table
 
 SCHEMA = "key int, state string"
 ROWS = [(1, "new"), (2, "new"), (3, "a/b c")]
@@ -227,6 +229,36 @@ def test_removed_keys_stay_away_through_every_merge(spark, tmp_path, monkeypatch
     assert target.versions.describe().num_rows == len(expected)
 
 
+@pytest.mark.parametrize("keys", [["key"], ["key", "part"]])
+def test_keys_too_many_to_broadcast_leave_the_other_rows_unshuffled(spark, tmp_path, keys):
+    def rows(step, value):
+        return spark.range(0, 100_000, step).selectExpr("id AS key", "0 AS part", f"{value} AS n")
+
+    target, patch = UpsertTable(spark, str(tmp_path), keys), rows(50, 1)
+    target.upsert(rows(1, 0), 0)
+    target.upsert(patch, 1)
+
+    def fetch_and_read():
+        assert rows_of(target.fetch(patch)) == rows_of(patch)
+        assert rows_of(target.read().groupBy("n").count()) == [(0, 98_000), (1, 2_000)]
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert rows_shuffled(spark, fetch_and_read) < 30_000
+
+
+def test_a_crowded_key_filter_changes_no_result(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    monkeypatch.setattr(upserts, "MAX_SCAN_KEYS", 0)
+    target, expected = UpsertTable(spark, str(tmp_path), ["key"]), {}
+    for number, keys in enumerate([[None, *range(300)], range(0, 400, 10)]):
+        target.upsert(table(spark, "key long, value int", [(key, number) for key in keys]), number)
+        expected |= dict.fromkeys(keys, number)
+    assert rows_of(target.read()) == in_order(expected.items())
+    for keys in (range(30), [None, *range(30)]):
+        wanted = table(spark, "key int", [(key,) for key in keys] * 2)
+        assert rows_of(target.fetch(wanted)) == [(key, expected[key]) for key in keys]
+
+
 def test_a_history_of_any_length_is_found(spark, stored):
     for version in range(1, 20):
         stored.restore(0)

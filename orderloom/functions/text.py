@@ -69,13 +69,27 @@ def ends_inside_quotes(text: Column) -> Column:
     return text.rlike(rf'\A(?:{_CSV_FIELD},)*+"{_IN_QUOTES}\z')
 
 
+def has_unpaired_quote(text: Column) -> Column:
+    """Whether text holds an odd number of quotes. Far cheaper to tell than where they stand."""
+    return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
+
+
 def csv_tokens(record: Column) -> Column:
     """A record's fields without their outer quotes, as far as its quoting is sound.
 
     If that is to its end, a lone quote follows, which no field can be.
     """
     field = rf'(?<="){_IN_QUOTES}(?=",)|(?<!"){_UNQUOTED}(?=,)|"\z'
-    return F.regexp_extract_all(F.concat(record, F.lit(',"')), F.lit(rf'\G("?)({field})\1,?'), 2)
+    head = F.substring_index(record, '"', 1)
+    tail = F.substr(record, F.length(head) + 1)
+
+    # Before the first quote every comma ends a field, so only the rest needs the pattern.
+    def tokens(pieces: Column) -> Column:
+        rest = F.concat(F.element_at(pieces, -1), tail, F.lit(',"'))
+        matched = F.regexp_extract_all(rest, F.lit(rf'\G("?)({field})\1,?'), 2)
+        return F.concat(F.slice(pieces, 1, F.size(pieces) - 1), matched)
+
+    return F.transform(F.array(F.split(head, ",")), tokens)[0]
 
 
 def csv_value(token: Column) -> Column:

@@ -5,10 +5,13 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from orderloom.functions.text import is_integer
+from orderloom.schemas import TEXT
 from orderloom.sources.csv_lines import read_records
 from orderloom.sources.csv_records import header_schema, sound_fields, split_records
+from orderloom.sources.workspace import materialize
 
 # Quoting as in RFC 4180: a quote is doubled and a backslash is data. Without the second option the
 # parser swallows NUL characters inside quotes.
@@ -34,6 +37,10 @@ _TYPE_SHAPES = {
     "date": r"\d{4}-\d\d-\d\d",
     "timestamp_ntz": r"\d{4}-\d\d-\d\d([ T]\d\d:\d\d(:\d\d(\.\d{1,6})?)?)?",
 }
+# Every character with which one of these shapes can start.
+_SHAPE_STARTS = "-0123456789TtFf"
+_TYPE_BITS = {kind: 1 << place for place, kind in enumerate(_TYPE_SHAPES)}
+_INTEGER_RANGES = {"int": (-(2**31), 2**31 - 1), "bigint": (-(2**63), 2**63 - 1)}
 
 
 def csv_scan(
@@ -47,35 +54,58 @@ def csv_scan(
     """Read comma-separated files with a header. Large files are split, line breaks or not.
 
     A schema applies by position, and a value that doesn't fit it is null. Without one, all files
-    must have the same header, and types are inferred from all values at the cost of a further
-    pass, or are text if ``infer_types`` is off. Records with broken quoting or the wrong number of
+    must have the same header, and types are inferred from all values at the cost of a working
+    copy, or are text if ``infer_types`` is off. Records with broken quoting or the wrong number of
     fields go to the table ``quarantine``, or are an error without one.
     """
     records = read_records(spark, path)
-    rows = sound_fields(split_records(records, schema or header_schema(records)), quarantine)
+    columns = schema or header_schema(records)
     # Headers may hold dots, so the columns go by number here.
-    fields = rows.toDF(*map(str, range(len(rows.columns))))
-    if schema:
-        types = [field.dataType for field in schema]
+    numbered = StructType([StructField(str(at), TEXT) for at in range(len(columns))])
+    parsed = split_records(records, numbered)
+    if infer_types and not schema:
+        # Stored, the records are parsed once for the check, the inference and the result.
+        parsed = parsed.withColumn("record_text", F.when(~F.isnull("reason"), F.col("record_text")))
+        fields = sound_fields(materialize(parsed, "csv-fields"), quarantine)
+        types = _inferred_types(fields)
     else:
-        types = _inferred_types(fields) if infer_types else ["string"] * len(rows.columns)
+        fields, types = sound_fields(parsed, quarantine), [field.dataType for field in columns]
     typed = [F.col(name).try_cast(kind) for name, kind in zip(fields.columns, types)]
-    return fields.select(typed).toDF(*rows.columns)
+    return fields.select(typed).toDF(*columns.names)
 
 
 def _inferred_types(fields: DataFrame) -> list[str]:
     """For each text column, the first type that all its values have the shape and range of."""
-
-    def verdict(text: Column) -> Column:
-        choices = [
-            F.when(F.every(text.rlike(rf"\A{shape}\z") & text.try_cast(kind).isNotNull()), kind)
-            for kind, shape in _TYPE_SHAPES.items()
-        ]
-        return F.coalesce(*choices, F.lit("string"))
-
-    values = fields.unpivot([], fields.columns, "name", "text").dropna()
-    found = dict(values.groupBy("name").agg(verdict(F.col("text"))).collect())
-    return [found.get(name, "string") for name in fields.columns]
+    values = fields.select(F.posexplode(F.array(*fields.columns)).alias("at", "text")).dropna()
+    found = dict(values.groupBy("at").agg(F.bit_and(_fitting_types(F.col("text")))).collect())
+    return [
+        next((kind for kind, bit in _TYPE_BITS.items() if found.get(at, 0) & bit), "string")
+        for at in range(len(fields.columns))
+    ]
+
+
+def _fitting_types(text: Column) -> Column:
+    """The ``_TYPE_BITS`` of all types that a text fits. Integers and words take a short way."""
+
+    def fits(kind: str) -> Column:
+        shaped = text.rlike(rf"\A{_TYPE_SHAPES[kind]}\z")
+        # A cast that overflows throws and catches an exception, at many times the cost.
+        if kind in _INTEGER_RANGES:
+            return shaped & text.try_cast("decimal(38,0)").between(*_INTEGER_RANGES[kind])
+        return shaped & text.try_cast(kind).isNotNull()
+
+    def bit(kind: str, condition: Column) -> Column:
+        return F.when(condition, _TYPE_BITS[kind]).otherwise(0)
+
+    as_int = bit("int", text.try_cast("bigint").between(*_INTEGER_RANGES["int"]))
+    wider = sum(_TYPE_BITS[kind] for kind in ("bigint", "decimal(38,0)", "double"))
+    has_shape = text.rlike(rf"\A(?:{'|'.join(dict.fromkeys(_TYPE_SHAPES.values()))})\z")
+    return (
+        F.when(~F.lit(_SHAPE_STARTS).contains(text.substr(1, 1)), 0)
+        .when(is_integer(text), as_int + wider)
+        .when(has_shape, sum(bit(kind, fits(kind)) for kind in _TYPE_SHAPES))
+        .otherwise(0)
+    )
 
 
 def snake_case_columns(rows: DataFrame) -> DataFrame:

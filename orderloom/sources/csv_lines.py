@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.text import ends_inside_quotes, is_csv_record
+from orderloom.functions.text import ends_inside_quotes, has_unpaired_quote, is_csv_record
+from orderloom.operators.joins import screen_by_keys
 from orderloom.operators.timeline import Timeline, following, max_before, previous, sum_before
 from orderloom.sources.workspace import materialize
 
+# Lines are compared with their neighbours in stretches of this length, each in one task.
+_LINES_PER_STRETCH = 10_000
+
 
 def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every record of some UTF-8 files, with the ``line_no`` on which it starts, from 1.
@@ -24,15 +28,16 @@ def read_records(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     record of its own, which ``split_records`` will set aside, and reading goes on after it.
     """
     lines = _numbered_lines(spark, paths)
-    lines = lines.join(_continued_records(lines), ["path", "line_no"], "left")
+    continued = _continued_records(lines)
+    likely, alone = screen_by_keys(lines, continued, ["path", "line_no"])
     parts = F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"]
     joined = (
-        lines.where(F.col("first_line").isNotNull())
-        .groupBy("path", "first_line")
+        likely.join(continued, ["path", "line_no"], "left")
+        .groupBy("path", F.coalesce("first_line", "line_no").alias("first_line"))
         .agg(F.min("record_id").alias("record_id"), F.array_join(parts, "\n").alias("text"))
         .withColumnRenamed("first_line", "line_no")
     )
-    records = lines.where(F.col("first_line").isNull()).select(joined.columns).union(joined)
+    records = alone.select(joined.columns).union(joined)
     escaped_name = F.replace(F.substring_index("path", "/", -1), F.lit("+"), F.lit("%2B"))
     return records.select(
         "record_id",
@@ -50,15 +55,15 @@ def _without_return(text: Column) -> Column:
 def _numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """The files' lines with their flags. They are stored, which fixes their ids for good."""
     text = _without_return(F.col("value"))
-    continued = F.concat(F.lit('"'), text)
+    continued, unpaired = F.concat(F.lit('"'), text), has_unpaired_quote(F.col("value"))
     lines = spark.read.text(paths if isinstance(paths, str) else list(paths), lineSep="\n").select(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("record_id"),
         F.col("value").alias("text"),
-        ends_inside_quotes(text).alias("opens"),
+        (unpaired & ends_inside_quotes(text)).alias("opens"),
         ends_inside_quotes(continued).alias("continues"),
-        is_csv_record(continued).alias("closes"),
+        (unpaired & is_csv_record(continued)).alias("closes"),
     )
     lines = materialize(lines, "csv-lines")
 
@@ -75,10 +80,9 @@ def _continued_records(lines: DataFrame) -> DataFrame:
     A line that opens a record pairs up with the next one that doesn't just continue it, if that
     closes it. A line may be able to do both; in a chain of such lines, every other one opens.
     """
-    marks = lines.where(~F.col("continues")).select("path", "line_no", "opens", "closes")
     chain_start = F.when(~(F.col("closes") & F.col("after_open").eqNullSafe(True)), F.col("place"))
     paired = (
-        Timeline.of(marks, ["path"], ["line_no"])
+        Timeline.of(_deciding_lines(lines), ["path"], ["line_no"])
         .scan(
             place=sum_before(F.lit(1)),
             after_open=previous(F.col("opens")),
@@ -92,3 +96,13 @@ def _continued_records(lines: DataFrame) -> DataFrame:
     members = F.explode(F.sequence("line_no", "next.line_no"))
     spans = paired.select("path", F.col("line_no").alias("first_line"), members.alias("line_no"))
     return materialize(spans, "continued-records")
+
+
+def _deciding_lines(lines: DataFrame) -> DataFrame:
+    """The flags of the lines that may open a record, and of those that such a record runs into."""
+    marks = lines.where(~F.col("continues")).select("path", "line_no", "opens", "closes")
+    stretch = Window.partitionBy(F.floor(F.col("line_no") / _LINES_PER_STRETCH), "path")
+    # The first of a stretch stays, since a record may be open from the stretch before.
+    decides = F.col("opens") | F.lag("opens", 1, True).over(stretch.orderBy("line_no"))
+    deciding = marks.withColumn("decides", decides).where("decides").drop("decides")
+    return materialize(deciding, "csv-marks")

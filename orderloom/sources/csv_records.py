@@ -1,6 +1,6 @@
 """CSV text that arrives as a table or stream with one row per record."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -31,19 +31,23 @@ def split_records(records: DataFrame, schema: StructType) -> DataFrame:
     fields and otherwise says what is wrong with it. Each record is parsed alone, so one cannot
     spoil another, and by the same grammar whatever its length.
     """
-    text, tokens = F.col("record_text"), F.col("_tokens")
-    count = csv_token_count(tokens)
+
+    def parse(tokens: Column) -> Column:
+        values = F.transform(tokens, csv_value)
+        return F.struct(values.alias("_values"), csv_token_count(tokens).alias("_count"))
+
+    text, count = F.col("record_text"), F.col("_count")
     reason = (
         F.when(text == "", "blank record")
         .when(count.isNull(), BROKEN_QUOTING)
         .when(count != len(schema), f"not {len(schema)} fields")
     )
-    fields = [csv_value(F.get(tokens, at)).alias(name) for at, name in enumerate(schema.names)]
+    fields = [F.get("_values", at).alias(name) for at, name in enumerate(schema.names)]
     # Unpacked from a one-element array, the record is parsed once. As a plain column, every later
     # filter on a field would be pushed below it with a parse of its own.
     return (
         records.where(F.col("record_no") > 0)
-        .withColumn("_tokens", F.explode(F.array(csv_tokens(text))))
+        .select("*", F.inline(F.transform(F.array(csv_tokens(text)), parse)))
         .select(*records.columns, *fields, reason.alias("reason"))
     )
 

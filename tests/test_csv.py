@@ -13,14 +13,15 @@ from pyspark.sql.types import StructType
 from orderloom.functions.text import csv_field_count
 from orderloom.jobs.lines import read_line_files
 from orderloom.jobs.validation import check_files
+from orderloom.operators import joins
 from orderloom.rules import OPEN_END
 from orderloom.schemas import EXPORT_RECORDS, ORDER_LINES
 from orderloom.session import session_settings
-from orderloom.sources import csv_files, csv_records
+from orderloom.sources import csv_files, csv_lines, csv_records
 from orderloom.sources.csv_lines import read_records
 from orderloom.sources.versioned import VersionedTable
 from tests.awkward import csv_record
-from tests.support import in_order, rows_of, table
+from tests.support import final_plan, in_order, rows_moved, rows_of, rows_shuffled, table
 
 CHARACTERS = ["a", "N", ",", "|", '"', "'", "\\", "\n", "\r", "\t", " ", "#", "\0", "é", "😀"]
 
@@ -178,3 +179,44 @@ def test_types_are_inferred_from_all_values(spark, tmp_path):
     }
     (tmp_path / "a.csv").write_text("\n".join(map(",".join, [columns, *zip(*columns.values())])))
     assert csv_files.csv_scan(spark, str(tmp_path)).dtypes == [(kind, kind) for kind in columns]
+
+
+def test_one_value_beyond_a_range_widens_the_inferred_type(spark, tmp_path):
+    cases = {
+        "int": [2**31 - 1, -(2**31), "0" * 40 + "7"],
+        "bigint": [2**31, -(2**31) - 1, 2**63 - 1, -(2**63)],
+        "decimal(38,0)": [2**63, -(2**63) - 1, 10**38 - 1],
+        "double": [10**38, "1.0"],
+        "string": ["+1", " 1", "1 Main St", "-", "True"],
+    }
+    kinds, values = zip(*[(kind, value) for kind in cases for value in cases[kind]])
+    lines = [[f"c.{at}" for at in range(len(values))], [1] * len(values), values]
+    (tmp_path / "a.csv").write_text("\n".join(",".join(map(str, line)) for line in lines))
+    assert csv_files.csv_scan(spark, str(tmp_path)).dtypes == list(zip(lines[0], kinds))
+
+
+def test_records_parsed_for_their_types_are_not_parsed_again(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("n,note\n" + "".join(f'{n},"a, b"\n' for n in range(500)))
+    scanned = csv_files.csv_scan(spark, str(tmp_path))
+    assert rows_moved(spark, scanned.collect) == (500, 0)
+    assert "regexp_extract_all" not in final_plan(scanned)
+
+
+def test_whole_lines_stay_out_of_the_join_that_completes_the_others(spark, tmp_path):
+    draw = random.Random(0)
+    texts = [f'{n},"a\nb"' if draw.random() < 0.02 else f'{n},"a,b"' for n in range(50_000)]
+    (tmp_path / "a.csv").write_text("\n".join(texts))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "5k"}):
+        records = read_records(spark, str(tmp_path))
+        assert rows_shuffled(spark, records.collect) < len(texts) / 4
+    assert rows_of(records, "record_text") == sorted(zip(texts))
+
+
+def test_records_run_on_from_one_stretch_of_lines_into_the_next(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_lines, "_LINES_PER_STRETCH", 3)
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    pieces = ['"', '",', ',"', '""', "a", ",", "\n", "\n", "\r\n"]
+    content = "".join(random.Random(1).choices(pieces, k=9000)) + "\n"
+    (tmp_path / "a.csv").write_bytes(content.encode())
+    records = read_records(spark, str(tmp_path))
+    assert rows_of(records, "line_no", "record_text") == list(records_in(content))

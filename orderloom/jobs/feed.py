resume_batch_commits: stop rereading the stored orders

Symptom: Committing six batches and measuring their versions read 23 times as many rows as the two input tables hold.
Evidence: Each batch scanned the stored orders twice and its changes five times for three joins on one key, and every later version rescanned the base and all its patches twice; 72 of 112 stages were scans.
Fix: A batch merges the Bloom-screened orders in a single join, and UpsertTable.read(since=...) gives many versions from one reading of the layers they share.
Effect: at 1 GB of input CPU 746 -> 612 s, shuffle 1.96 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 4.03 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 211 -> 105 MB; at 6 GB of input CPU 2164 -> 1595 s, shuffle 11.69 -> 8.82 GB, spill 0.00 -> 0.00 GB, read 35.59 -> 24.08 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 436 -> 281 MB; with hot keys, at 1 GB of input CPU 838 -> 564 s, shuffle 1.75 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 5.78 -> 3.83 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 211 -> 105 MB.

@@ -19,10 +19,10 @@ from orderloom.sources.upserts import UpsertTable
 LAST_CHANGE = "last_change_id"
 
 
-def apply_changes(orders: DataFrame, changes: DataFrame) -> Change:
+def apply_changes(orders: DataFrame, changes: DataFrame, mostly_matched: bool = False) -> Change:
     """Overwrite each order with its latest change, if that is later than the stored row."""
     feed = changes.withColumnsRenamed({"changed_at": "updated_at", "change_id": LAST_CHANGE})
-    return scd1_apply(orders, feed, [ORDER_KEY], ["updated_at", LAST_CHANGE])
+    return scd1_apply(orders, feed, [ORDER_KEY], ["updated_at", LAST_CHANGE], mostly_matched)
 
 
 def audit_feed(
@@ -86,10 +86,11 @@ class FedOrders(UpsertTable):
 
     def stage_batch(self, changes: DataFrame, batch: int) -> Commit:
         """Write one batch's effect, to be made visible by ``versions.publish``."""
-        orders = self.fetch(changes)
+        orders = self.fetch(changes, exact=False)
         if LAST_CHANGE not in orders.columns:
             orders = orders.withColumn(LAST_CHANGE, F.lit(None).cast("long"))
-        return self.stage_upsert(apply_changes(orders, changes).written(), batch)
+        change = apply_changes(orders, changes, mostly_matched=True)
+        return self.stage_upsert(change.written(), batch)
 
     def catch_up(self, changes: DataFrame) -> None:
         """Commit each batch of the feed exactly once, however often this is run or stopped."""

@@ -108,6 +108,7 @@ def merge(
     delete_unmatched: bool = False,
     source_is_keyed: bool = False,
     target_keys_repeat: bool = False,
+    mostly_matched: bool = False,
 ) -> Change:
     """Merge a source into a target, matching on equal keys.
 
@@ -123,10 +124,13 @@ def merge(
     may be very many: at the price of shuffling the source again, they can be split between tasks.
 
     Unless unmatched rows are deleted, the target's rows stay in place when the source is small.
+    That takes a second pass over its keys. Set ``mostly_matched`` if the source has a row for most
+    of the target anyway: a single join then finds the matched and the new rows.
     """
     _require_columns(target, {**on_match, **on_insert})
     keys = list(keys)
-    pairs = _pair_up(target, source, keys, source_is_keyed, target_keys_repeat, delete_unmatched)
+    source_is_whole = delete_unmatched or mostly_matched
+    pairs = _pair_up(target, source, keys, source_is_keyed, target_keys_repeat, source_is_whole)
     old = F.col("target")
     is_new, is_gone = old.isNull(), F.col("source").isNull()
     assigned = ~is_gone if condition is None else ~is_gone & condition

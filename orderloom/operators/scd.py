@@ -47,19 +47,32 @@ def usable_changes(changes: DataFrame, keys: Sequence[str], time: str) -> DataFr
 
 
 def scd1_apply(
-    dimension: DataFrame, changes: DataFrame, keys: Sequence[str], order_by: Sequence[str]
+    dimension: DataFrame,
+    changes: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    mostly_matched: bool = False,
 ) -> Change:
     """Overwrite each key with its latest change, insert new keys and keep the others.
 
     A change sets the columns that both tables have. If the dimension stores the ``order_by``
     columns, a change must also be later than the stored row, so late and repeated changes never
-    undo newer ones.
+    undo newer ones. ``mostly_matched`` is as in ``merge``.
     """
     latest = latest_per_key(usable_changes(changes, keys, order_by[0]), keys, order_by)
     values = from_source([column for column in dimension.columns if column in changes.columns])
     stored_order = [column for column in order_by if column in dimension.columns]
     condition = source_is_later(stored_order) if order_by[0] in stored_order else None
-    return merge(dimension, latest, keys, values, values, condition, source_is_keyed=True)
+    return merge(
+        dimension,
+        latest,
+        keys,
+        on_match=values,
+        on_insert=values,
+        condition=condition,
+        source_is_keyed=True,
+        mostly_matched=mostly_matched,
+    )
 
 
 def source_is_later(order_by: Sequence[str]) -> Column:

@@ -1,6 +1,6 @@
 """History, time travel and comparisons between versions of the order table."""
 
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from orderloom.plans import shared_sql as sql
 from orderloom.plans.tables import adopted_table, created_table
 from orderloom.rules import DELIVERED, ORDER_KEY
 from orderloom.sources.parquet import load_table, table_path
+from orderloom.sources.upserts import VERSION
 from orderloom.sources.versioned import VersionedTable
 from orderloom.sources.workspace import new_folder
 
@@ -171,17 +172,22 @@ def resume_batch_commits(spark: SparkSession, data_dir: str) -> DataFrame:
 
     table = open_table()
     table.catch_up(changes)
-    measures = [
-        table.read(commit.version).agg(
-            F.lit(commit.version).cast("long").alias("version"),
-            F.lit(commit.batch).cast("int").alias("batch_no"),
-            F.count("*").alias("num_rows"),
+    batch_of = [commit.batch for commit in table.versions.commits()]
+    stored = table.read(since=0).select(
+        F.col(VERSION).alias("version"), "status", "total_payment", F.lit(True).alias("is_order")
+    )
+    # A blank row for each version keeps those without orders in the result.
+    blanks = spark.range(len(batch_of), numPartitions=1).toDF("version")
+    return (
+        stored.unionByName(blanks, allowMissingColumns=True)
+        .groupBy("version")
+        .agg(
+            F.lit(batch_of).cast("array<int>")[F.col("version")].alias("batch_no"),
+            F.count("is_order").alias("num_rows"),
             F.count_if(F.col("status") == DELIVERED).alias("delivered"),
             sum_or_zero("total_payment").alias("total"),
         )
-        for commit in table.versions.commits()
-    ]
-    return reduce(DataFrame.union, measures)
+    )
 
 
 RESUME_BATCH_COMMITS_SQL = f"""

@@ -1,6 +1,7 @@
 """A table whose upserts and lookups cost in proportion to their own size, not the table's."""
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +19,13 @@ ROWS_PER_PAGE = 256
 # Up to so many keys are handed to the file scan. More are found by a filter and a join.
 MAX_SCAN_KEYS = 1_000
 
+# The version that a row belongs to, when several are read at once.
+VERSION = "_version"
+
 # The number of the patch that a row came with; 0 or null in the base.
 _LAYER = "_layer"
+# The number of the next patch that has the row's key; null if there is none.
+_REPLACED_BY = "_replaced_by"
 # True in a row that only says that its key has no rows any more.
 _GONE = "_gone"
 
@@ -60,26 +66,40 @@ class UpsertTable:
         marks = {_GONE: F.when(F.lit(gone), True), _LAYER: F.lit(layers)}
         return self.versions.stage_append(rows.withColumns(marks), batch=batch)
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The rows of a version, by default the newest."""
-        return _live(self.versions.overlay(self.versions.describe(version)))
+    def read(self, version: int | None = None, since: int | None = None) -> DataFrame:
+        """The rows of a version, by default the newest.
+
+        With ``since``, the rows of every version from that one up to it, numbered in ``_version``.
+        The layers that these versions share are read for all of them together.
+        """
+        last = self.versions.describe(version)
+        if since is None:
+            return _live(self.versions.overlay(last))
+        if since > last.version:
+            raise LookupError(f"there are no versions from {since} to {last.version}")
+        commits = [self.versions.describe(number) for number in range(since, last.version + 1)]
+        parts = [self.versions.overlay_each(first, end) for first, end in _stretches(commits)]
+        return _live(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts))
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The newest rows, or no rows with the columns of ``like`` before the first commit."""
         return self.read() if self.exists() else like.limit(0)
 
-    def fetch(self, wanted: DataFrame) -> DataFrame:
+    def fetch(self, wanted: DataFrame, exact: bool = True) -> DataFrame:
         """The rows whose first key, a number or text, occurs in ``wanted``.
 
         This and ``fetch_range`` are for tables with one row per key. They read only the pages that
         can hold the rows. Before the first commit there are none, in the columns of ``wanted``.
+
+        A caller that joins the rows to ``wanted`` anyway saves a join by turning ``exact`` off. It
+        still gets all of them, but may get the rows of some other keys too.
         """
         if not self.exists():
             return wanted.limit(0)
         leading, stored = self.keys[0], self.versions.read()
         values = [value for (value,) in wanted.select(leading).distinct().take(MAX_SCAN_KEYS + 1)]
         if len(values) > MAX_SCAN_KEYS:
-            return self._newest(self._with_many_keys(stored, wanted))
+            return self._newest(self._with_many_keys(stored, wanted, exact))
         matches = F.col(leading).isin([value for value in values if value is not None])
         if None in values:
             matches |= F.col(leading).isNull()
@@ -90,10 +110,13 @@ class UpsertTable:
         leading = F.col(self.keys[0])
         return self._newest(self.versions.read().where((leading >= start) & (leading < end)))
 
-    def _with_many_keys(self, stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    def _with_many_keys(self, stored: DataFrame, wanted: DataFrame, exact: bool) -> DataFrame:
         """The stored rows of the wanted first keys. Hardly any others enter a shuffle."""
         leading = self.keys[0]
         likely, _ = screen_by_keys(stored, wanted, [leading])
+        if not exact:
+            # A layer has one row per key, so ranking before the shuffle would sort for little gain.
+            return likely.repartition(*self.keys)
         if len(self.keys) > 1:
             return with_keys_in(likely, wanted, [leading])
         # A whole key is never busy, and plain equality lets later steps reuse the join's shuffle.
@@ -116,18 +139,38 @@ class _Layers(VersionedTable):
         super().__init__(spark, path)
         self.keys, self.max_folders = keys, max_folders
 
-    def overlay(self, commit: Commit, first: int = 0) -> DataFrame:
-        """Of the layers from number ``first`` on, each key's rows in the newest that has it."""
+    def overlay(self, commit: Commit, first: int = 0, keep_replaced: bool = False) -> DataFrame:
+        """Of the layers from number ``first`` on, each key's rows in the newest that has it.
+
+        With ``keep_replaced``, rows that a patch replaces stay, and name it in ``_replaced_by``.
+        """
         base, *patches = commit.folders[first:]
         oldest = self.read_folders(commit, [base])
         if not patches:
             return oldest
         newer = self.read_folders(commit, patches)
         contested, untouched = screen_by_keys(oldest, newer, self.keys)
-        place = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(_LAYER)))
-        ranked = contested.union(newer).withColumn("_place", place)
+        rivals = contested.union(newer)
+        newest_first = Window.partitionBy(*self.keys).orderBy(F.desc(_LAYER))
+        if keep_replaced:
+            above = newest_first.rangeBetween(Window.unboundedPreceding, -1)
+            marked = rivals.fillna({_LAYER: 0}).withColumn(_REPLACED_BY, F.min(_LAYER).over(above))
+            return untouched.unionByName(marked, allowMissingColumns=True)
+        ranked = rivals.withColumn("_place", F.rank().over(newest_first))
         return untouched.union(ranked.where(F.col("_place") == 1).drop("_place"))
 
+    def overlay_each(self, first: Commit, last: Commit) -> DataFrame:
+        """The rows of each version in one of the ``_stretches``, from one reading of the last."""
+        start, end = (F.lit(commit.version).cast("long") for commit in (first, last))
+        if first == last:
+            return self.overlay(last).withColumn(VERSION, end)
+        # Layers and versions are counted in step, so their numbers differ by a constant.
+        shift = last.version - (len(last.folders) - 1)
+        since = F.greatest(F.col(_LAYER) + shift, start)
+        until = F.coalesce(F.col(_REPLACED_BY) + shift - 1, end)
+        rows = self.overlay(last, keep_replaced=True).where(since <= until)
+        return rows.withColumn(VERSION, F.explode(F.sequence(since, until))).drop(_REPLACED_BY)
+
     def _merged_rows(self, commit: Commit, first: int) -> DataFrame:
         rows = self.overlay(commit, first).withColumn(_LAYER, F.lit(first))
         # Above the base, a key must still be marked as gone. Ranges put each key into one file.
@@ -138,6 +181,19 @@ class _Layers(VersionedTable):
         return writer.option("parquet.page.row.count.limit", ROWS_PER_PAGE)
 
 
+def _stretches(commits: list[Commit]) -> list[tuple[Commit, Commit]]:
+    """The first and last of each run of versions in which one only adds a patch to the one before.
+
+    A merge of layers or a restore starts a new run.
+    """
+    stretches = []
+    for commit in commits:
+        continues = stretches and stretches[-1][1].folders == commit.folders[:-1]
+        first = stretches.pop()[0] if continues else commit
+        stretches.append((first, commit))
+    return stretches
+
+
 def _live(rows: DataFrame) -> DataFrame:
     present = rows.where(F.col(_GONE).isNull()) if _GONE in rows.columns else rows
     return present.drop(_LAYER, _GONE)

@@ -12,12 +12,14 @@ from orderloom.jobs.orders import load_orders
 from orderloom.jobs.requests import Delete, Query, Update, run_requests
 from orderloom.jobs.star import check_keys
 from orderloom.jobs.warehouse import run_warehouse
-from orderloom.operators import scd
+from orderloom.operators import joins, scd
 from orderloom.plans.dimensions import SCD2_APPLY_BATCHES_SQL
 from orderloom.plans.loading import ORDER_WAREHOUSE_RUN_SQL
+from orderloom.plans.versions import resume_batch_commits
 from orderloom.reports import quality
 from orderloom.rules import ORDER_KEY, ORDER_MONTH, TRACKED_COLUMNS
-from orderloom.schemas import PURCHASE_ORDERS
+from orderloom.schemas import ORDER_CHANGES, PURCHASE_ORDERS
+from orderloom.sources import upserts
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.parquet import load_table, table_path
 from orderloom.sources.versioned import VersionedTable
@@ -172,6 +174,49 @@ def test_batches_are_committed_once_and_end_where_the_whole_feed_does(
     assert rows_of(orders.read().drop(feed.LAST_CHANGE)) == rows_of(at_once)
 
 
+def change_of(number, key, batch, day, **values):
+    time = day and support.day(day)
+    return {ORDER_KEY: key, "change_id": number, "batch_no": batch, "changed_at": time, **values}
+
+
+def write_feed(spark, folder, orders, changes):
+    path = partial(table_path, folder)
+    support.table(spark, PURCHASE_ORDERS, orders).write.parquet(path("purchase_orders"))
+    support.table(spark, ORDER_CHANGES, changes).write.parquet(path("order_changes"))
+
+
+def test_a_large_batch_reads_the_stored_orders_once(spark, tmp_path):
+    stored = [{ORDER_KEY: str(n)} for n in range(20_000)]
+    changes = [change_of(n, str(n), 1, 2) for n in range(0, 21_000, 10)]
+    write_feed(spark, tmp_path, stored, changes)
+    orders = feed.FedOrders(spark, f"{tmp_path}/orders", table_path(tmp_path, "purchase_orders"))
+    stage = partial(orders.stage_batch, load_table(spark, tmp_path, "order_changes"), 1)
+    read, written = support.rows_moved(spark, stage)
+    assert read <= len(stored) + 3 * len(changes) and written == len(changes)
+
+
+def test_orders_that_slip_through_the_key_filter_stay_as_they_are(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "FILTER_WORDS", 1)
+    monkeypatch.setattr(upserts, "MAX_SCAN_KEYS", 0)
+    keys = [None, "twice", "twice", "idle", "idle", *map(str, range(300))]
+    stored = [{ORDER_KEY: key, "updated_at": support.day(5), "total_payment": 1} for key in keys]
+    too_old = [change_of(100 + n, str(n), 1 + n % 3, 5, total_payment=9) for n in range(270)]
+    changes = [
+        change_of(1, None, 1, 6, total_payment=9),
+        change_of(2, "299", 1, None, total_payment=9),
+        change_of(3, "twice", 1, 6, status="delivered", total_payment=11),
+        *[change_of(4, "new", 2, 6, status="delivered", total_payment=1000)] * 2,
+        change_of(5, "298", 2, 6),
+    ]
+    write_feed(spark, tmp_path, stored, changes + too_old)
+    assert rows_of(resume_batch_commits(spark, str(tmp_path))) == [
+        (0, None, 305, 0, 305),
+        (1, 1, 305, 2, 325),
+        (2, 2, 306, 3, 1324),
+        (3, 3, 306, 3, 1324),
+    ]
+
+
 def test_the_dimension_is_published_twice_and_loaded_once(spark, load, tmp_path):
     orders = VersionedTable(spark, f"{tmp_path}/orders")
     orders.create(load("purchase_orders"))

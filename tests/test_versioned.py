@@ -259,6 +259,34 @@ def test_a_crowded_key_filter_changes_no_result(spark, tmp_path, monkeypatch):
         assert rows_of(target.fetch(wanted)) == [(key, expected[key]) for key in keys]
 
 
+def test_versions_read_together_equal_those_read_one_by_one(spark, tmp_path):
+    target = UpsertTable(spark, str(tmp_path), ["key"], max_patches=3)
+    base = [(None, 0), (1, 0), *[(key, 0) for key in range(100)]]
+    target.versions.create(table(spark, "key int, value int", base))
+    batches = [[(1, 1), (1, 2), (2, None)], [], [(1, 3), (None, 3)], [(2, 4), (-1, 4)], [(1, None)]]
+    for number, rows in enumerate([*batches, [(2, 6), (None, None)]]):
+        if number == len(batches):
+            target.versions.restore(1)
+        target.upsert(table(spark, "key int, value int", rows), number, F.col("value").isNull())
+    assert [len(commit.folders) for commit in target.versions.commits()] == [1, 2, 3, 4, 2, 3, 2, 3]
+
+    apart = [(version, *row) for version in range(8) for row in rows_of(target.read(version))]
+    for since, last in [(0, 7), (2, 4), (0, 0)]:
+        together = rows_of(target.read(last, since), upserts.VERSION, "key", "value")
+        assert together == [row for row in apart if since <= row[0] <= last]
+    for since in (-1, 8):
+        with pytest.raises(LookupError):
+            target.read(since=since)
+
+
+def test_all_versions_take_no_more_reading_than_the_newest(spark, tmp_path):
+    target = UpsertTable(spark, str(tmp_path), ["id"])
+    for number, step in enumerate([1, 7, 11, 13]):
+        target.upsert(spark.range(0, 1000, step), number)
+    newest, every = (rows_moved(spark, target.read(since=since).collect) for since in (None, 0))
+    assert every == newest
+
+
 def test_a_history_of_any_length_is_found(spark, stored):
     for version in range(1, 20):
         stored.restore(0)

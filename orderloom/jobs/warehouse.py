@@ -1,10 +1,11 @@
 """The whole warehouse run, from raw lines to the dimension, able to resume after a stop."""
 
 from collections.abc import Callable
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from orderloom.functions.logic import sum_or_zero
@@ -12,10 +13,11 @@ from orderloom.jobs.dimensions import initial_history
 from orderloom.jobs.lines import clean_lines, rejected_lines
 from orderloom.jobs.maintenance import note_deliveries, prune_orders
 from orderloom.jobs.orders import build_orders
+from orderloom.operators.mutations import Change
 from orderloom.reports.standard import revenue_by_city
 from orderloom.rules import ORDER_YEAR
 from orderloom.sources.history import Commit
-from orderloom.sources.versioned import VersionedTable
+from orderloom.sources.versioned import MakeChange, VersionedTable
 
 
 class _Stage(NamedTuple):
@@ -23,6 +25,9 @@ class _Stage(NamedTuple):
     commit: Callable[[str], Commit]
     amount: str = "total_payment"
 
+    def figures(self) -> list[Column]:
+        return [F.count("*").alias("row_count"), sum_or_zero(F.expr(self.amount)).alias("amount")]
+
 
 def run_warehouse(raw: DataFrame, folder: str, stop_after: str | None = None) -> DataFrame:
     """Run the stages that the output folder still lacks, and measure what each has stored.
@@ -31,37 +36,62 @@ def run_warehouse(raw: DataFrame, folder: str, stop_after: str | None = None) ->
     Each is one commit that carries its name, so its output and the record of its completion appear
     together or not at all. Starting a finished run again changes nothing. The lines that cleaning
     drops are kept in the table ``rejected``.
+
+    All figures come from reading the stored output back. Where pruning or the dimension load reads
+    a whole version anyway, it is measured in that scan.
     """
-    stages = _stages(raw, folder)
+    observed: dict[str, Observation] = {}
+    stages = _stages(raw, folder, observed)
     if stop_after not in (None, *stages):
         raise ValueError(f"stop_after must be one of {', '.join(stages)}")
 
-    measures = []
+    commits = {}
     for name, stage in stages.items():
-        commit = stage.table.find(name) or stage.commit(name)
-        measures.append(
-            stage.table.read(commit.version).agg(
-                F.lit(name).alias("stage"),
-                F.count("*").alias("row_count"),
-                sum_or_zero(F.expr(stage.amount)).alias("amount"),
-            )
-        )
+        commits[name] = stage.table.find(name) or stage.commit(name)
         if name == stop_after:
             break
-    return reduce(DataFrame.union, measures)
 
+    def measure(name: str) -> DataFrame:
+        if name in observed:
+            values = [F.lit(value).alias(column) for column, value in observed[name].get.items()]
+            figures = raw.sparkSession.range(1, numPartitions=1).select(values)
+        else:
+            stage = stages[name]
+            figures = stage.table.read(commits[name].version).agg(*stage.figures())
+        return figures.select(F.lit(name).alias("stage"), "row_count", "amount")
+
+    return reduce(DataFrame.union, map(measure, commits))
 
-def _stages(raw: DataFrame, folder: str) -> dict[str, _Stage]:
+
+def _stages(raw: DataFrame, folder: str, observed: dict[str, Observation]) -> dict[str, _Stage]:
+    """The stages in order. Running one may add the figures of an earlier one to ``observed``."""
     lines, rejected, orders, report, dimension = (
         VersionedTable(raw.sparkSession, f"{folder}/{name}")
         for name in ("lines", "rejected", "orders", "city_report", "dimension")
     )
 
+    def measured(name: str, stored: DataFrame) -> DataFrame:
+        # No shuffle may follow: a map task that has to run again would count its rows twice.
+        observed[name] = Observation()
+        return stored.observe(observed[name], *stages[name].figures())
+
     def store_lines(name: str) -> Commit:
         rejected.overwrite(rejected_lines(raw))
         return lines.create(clean_lines(raw), label=name)
 
-    return {
+    def change_orders(make_change: MakeChange, name: str) -> Commit:
+        # Changes by status concern nearly every year, so no scan is spent on finding their reach.
+        return orders.apply(lambda rows: replace(make_change(rows), reach=None), label=name)
+
+    def prune(newest: DataFrame) -> Change:
+        # The table may have been changed while the run was stopped.
+        is_noted = orders.describe() == orders.find("noted")
+        return prune_orders(measured("noted", newest) if is_noted else newest)
+
+    def store_dimension(name: str) -> Commit:
+        return dimension.create(initial_history(measured("orders", orders.read(0))), label=name)
+
+    stages = {
         "lines": _Stage(lines, store_lines, amount="unit_price + shipping_fee"),
         "orders": _Stage(
             orders, lambda name: orders.create(build_orders(lines.read(0)), ORDER_YEAR, label=name)
@@ -71,9 +101,8 @@ def _stages(raw: DataFrame, folder: str) -> dict[str, _Stage]:
             lambda name: report.create(revenue_by_city(orders.read(0)), label=name),
             amount="total",
         ),
-        "noted": _Stage(orders, lambda name: orders.apply(note_deliveries, label=name)),
-        "pruned": _Stage(orders, lambda name: orders.apply(prune_orders, label=name)),
-        "dimension": _Stage(
-            dimension, lambda name: dimension.create(initial_history(orders.read(0)), label=name)
-        ),
+        "noted": _Stage(orders, partial(change_orders, note_deliveries)),
+        "pruned": _Stage(orders, partial(change_orders, prune)),
+        "dimension": _Stage(dimension, store_dimension),
     }
+    return stages

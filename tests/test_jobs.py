@@ -18,7 +18,7 @@ from orderloom.plans.loading import ORDER_WAREHOUSE_RUN_SQL
 from orderloom.plans.versions import resume_batch_commits
 from orderloom.reports import quality
 from orderloom.rules import ORDER_KEY, ORDER_MONTH, TRACKED_COLUMNS
-from orderloom.schemas import ORDER_CHANGES, PURCHASE_ORDERS
+from orderloom.schemas import ORDER_CHANGES, ORDER_LINES, PURCHASE_ORDERS
 from orderloom.sources import upserts
 from orderloom.sources.csv_files import read_export
 from orderloom.sources.parquet import load_table, table_path
@@ -54,6 +54,50 @@ def test_the_warehouse_resumes_after_a_crash_and_then_rests(spark, load, awkward
         run(stop_after="lunch")
 
 
+def test_a_resumed_warehouse_run_reads_each_stored_output_once(spark, load, tmp_path):
+    run, figures = partial(run_warehouse, load("order_lines"), str(tmp_path)), []
+    run(stop_after="noted")
+    read, _ = support.rows_moved(spark, lambda: figures.extend(run().collect()))
+    assert read <= sum(stage.row_count for stage in figures) + len(figures)
+
+
+def test_a_change_during_a_stop_leaves_the_warehouse_figures_before_it(spark, load, tmp_path):
+    run = partial(run_warehouse, load("order_lines"), str(tmp_path))
+    so_far = rows_of(run(stop_after="noted"))
+    VersionedTable(spark, tmp_path / "orders").apply(maintenance.prune_orders)
+    assert set(so_far) < set(rows_of(run()))
+
+
+@pytest.mark.parametrize("price_type", ["long", "decimal(12,2)"])
+def test_the_warehouse_measures_odd_lines_alike_in_every_run(spark, tmp_path, price_type):
+    def line(order, **values):
+        usual = dict(delivery_type="standard", create_time="05 May 2022 10:00", status="delivered")
+        return usual | dict(order_number=order, unit_price=100, shipping_fee=1) | values
+
+    # Made-up lines with repeats, nulls, tokens and a broken time.
+    odd = [
+        *[line(1, seller_note="NaN", delivered_date="NaT")] * 2,
+        line(2, status="nan", unit_price=None, shipping_address3="nan"),
+        line(3, create_time="never"),
+        line(4, create_time="05 May 2020 10:00"),
+        line(5, delivery_type="nan"),
+        line(None),
+        {},
+    ]
+    raw = support.table(spark, ORDER_LINES, odd)
+    raw = raw.withColumn("unit_price", F.col("unit_price").cast(price_type))
+    first, again = (run_warehouse(raw, str(tmp_path)) for _ in range(2))
+    assert first.dtypes == again.dtypes and rows_of(first) == rows_of(again)
+    assert rows_of(first) == [
+        ("city_report", 1, 155_405),
+        ("dimension", 4, 155_405),
+        ("lines", 5, 155_405),
+        ("noted", 4, 155_405),
+        ("orders", 4, 155_405),
+        ("pruned", 2, 303),
+    ]
+
+
 def test_a_load_that_stopped_between_its_writes_is_finished_and_then_refused(spark, load, tmp_path):
     run = partial(load_orders, load("order_lines"), str(tmp_path), partition_by=ORDER_MONTH)
     with crash_while_publishing("orders_text"):

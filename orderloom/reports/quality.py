order_line_conflicts: shuffle the lines once, by order

Symptom: Finding conflicting lines wrote 111 MB of shuffle and read 149 MB for a 45 MB table.
Evidence: The seven checked texts were shuffled by variant (38 MB, read twice) and again by order (39 MB), and then every column of a mixed order twice more (28 MB).
Fix: One shuffle by order finds the columns that disagree, and only those are counted. Up to 4,096 busy orders go around it, so that their lines never meet in one task.
Effect: at 1 GB of input CPU 283 -> 265 s, shuffle 1.27 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.24 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 168 -> 185 MB; at 6 GB of input CPU 832 -> 639 s, shuffle 7.05 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 1.43 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 638 -> 369 MB; with hot keys, at 1 GB of input CPU 297 -> 279 s, shuffle 1.27 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.24 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 168 -> 185 MB.

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -14,6 +14,7 @@ from orderloom.jobs.lines import clean_lines, missing_required, usable_lines
 from orderloom.operators.cleaning import drop_missing_required, is_missing
 from orderloom.operators.joins import lookup
 from orderloom.operators.statistics import column_names, count_by
+from orderloom.operators.timeline import BUSY_KEY_ROWS_SETTING, DEFAULT_BUSY_KEY_ROWS, MAX_BUSY_KEYS
 from orderloom.schemas import ORDER_LINES
 from orderloom.sources.csv_records import accepted, split_records
 from orderloom.sources.views import sql_view_scan
@@ -142,18 +143,19 @@ def column_profile(raw: DataFrame) -> DataFrame:
 def line_conflicts(raw: DataFrame) -> DataFrame:
     """Orders whose lines disagree in a column, where the rollup's maximum hides a value.
 
-    Lines that agree in all checked columns are counted together first. Most orders are then down to
-    one variant, and only the others are taken apart column by column.
+    The lines are shuffled once, by order, and only the columns in which an order disagrees go on to
+    be counted. Orders too busy for one task skip that shuffle, and have all their values counted.
     """
-    variants = usable_lines(raw).groupBy("order_number", *ORDER_WIDE_COLUMNS).count()
-    # Asking in terms of the counts lets both uses of the variants share one shuffle.
-    is_mixed = (F.max("count") < F.sum("count")).alias("is_mixed")
-    mixed = variants.groupBy("order_number").agg(is_mixed).where("is_mixed")
+    keys, columns = ["order_number"], list(ORDER_WIDE_COLUMNS)
+    lines = usable_lines(raw).select(*keys, *columns)
+    busy = F.broadcast(_busy_orders(lines))
     values = (
-        lookup(variants, mixed, ["order_number"], "left_semi")
-        .unpivot(["order_number", "count"], [*ORDER_WIDE_COLUMNS], "column_name", "value")
+        _mixed_lines(lookup(lines, busy, keys, "left_anti"))
+        .unionByName(lookup(lines, busy, keys, "left_semi").withColumn("suspects", F.lit(columns)))
+        .unpivot([*keys, "suspects"], columns, "column_name", "value")
+        .where(F.array_contains("suspects", F.col("column_name")))
         .groupBy("order_number", "column_name", "value")
-        .agg(F.sum("count").alias("n_lines"))
+        .agg(F.count("*").alias("n_lines"))
     )
     return (
         values.groupBy("order_number", "column_name")
@@ -167,6 +169,26 @@ def line_conflicts(raw: DataFrame) -> DataFrame:
     )
 
 
+def _busy_orders(lines: DataFrame) -> DataFrame:
+    """The orders whose lines should not meet in one task. The choice never changes a result."""
+    most = int(lines.sparkSession.conf.get(BUSY_KEY_ROWS_SETTING, str(DEFAULT_BUSY_KEY_ROWS)))
+    busy = lines.groupBy("order_number").count().where(F.col("count") > most)
+    return busy.orderBy(F.desc("count"), "order_number").limit(MAX_BUSY_KEYS).drop("count")
+
+
+def _mixed_lines(lines: DataFrame) -> DataFrame:
+    """The lines of orders that disagree in any column, with those columns in ``suspects``."""
+    order = Window.partitionBy("order_number")
+    varying = [F.when(F.min(c).over(order) != F.max(c).over(order), c) for c in ORDER_WIDE_COLUMNS]
+    # An order's lines compress well but are sorted at full size, so tasks are kept small.
+    tasks = 2 * int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        lines.repartition(tasks, "order_number")
+        .withColumn("suspects", F.array(*varying))
+        .where(F.array_max("suspects").isNotNull())
+    )
+
+
 def default_fill_impact(raw: DataFrame) -> DataFrame:
     """Per month, how much of the reported payments and discounts comes from default values."""
 

@@ -14,11 +14,13 @@ from orderloom.operators import mutations, timeline
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
 from orderloom.plans import analytics, quality, reports, steps
+from orderloom.reports.quality import ORDER_WIDE_COLUMNS, line_conflicts
+from orderloom.schemas import ORDER_LINES
 from orderloom.session import session_settings
 from orderloom.sources import workspace
 from orderloom.sources.parquet import load_table
 from orderloom.sources.views import cached_scan
-from tests.support import final_plan, rows_of, table
+from tests.support import final_plan, rows_of, rows_shuffled, table
 
 
 def shuffles(plan: str) -> int:
@@ -93,6 +95,48 @@ def test_reports_in_several_steps_scan_their_table_once(spark, awkward_dir, quer
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
 
 
+def lines_alike(spark, count: int, order):
+    """Lines that agree in all but the status of the first."""
+    lines = spark.range(count, numPartitions=4).withColumn("order_number", order)
+    status = F.when(F.col("id") == 0, "b").otherwise("a")
+    return lines.withColumns(dict.fromkeys(ORDER_WIDE_COLUMNS, F.lit("a")) | {"status": status})
+
+
+def test_conflicts_shuffle_agreeing_lines_once(spark):
+    conflicts = line_conflicts(lines_alike(spark, 2000, F.floor(F.col("id") / 2)))
+    assert rows_shuffled(spark, conflicts.collect) < 2000 + 1000 + 10
+    assert rows_of(conflicts) == [(0, "status", 2, "a", "b", 2)]
+
+
+def test_conflicts_count_only_the_columns_that_disagree(spark):
+    lines = lines_alike(spark, 2000, F.floor(F.col("id") / 2))
+    conflicts = line_conflicts(lines.withColumn("status", F.col("id").cast("string")))
+    assert rows_shuffled(spark, conflicts.collect) <= 1000 + 3 * 2000
+    assert rows_of(conflicts, "column_name", "n_values", "n_lines") == [("status", 2, 2)] * 1000
+
+
+def test_conflicts_never_gather_the_lines_of_a_busy_order(spark):
+    with session_settings(spark, {timeline.BUSY_KEY_ROWS_SETTING: "100"}):
+        conflicts = line_conflicts(lines_alike(spark, 2000, F.col("id") % 2))
+    assert rows_shuffled(spark, conflicts.collect) < 100
+    assert rows_of(conflicts) == [(0, "status", 2, "a", "b", 1000)]
+
+
+def test_conflicts_count_repeated_lines_but_not_missing_values(spark, slicing):
+    def line(order, **values):
+        return dict(order_number=order, delivery_type="standard", create_time="noon") | values
+
+    # Made-up lines with nulls, tokens, repeats and look-alikes.
+    lines = [
+        *[line(1, status=status) for status in ("a", "A", "a ", "", None, "nan")] * 2,
+        *[line(2, status="a"), line(2, pay_method="a"), line(2, status="NaT")],
+        *[line(3, status="a"), line(3, status="b", delivery_type="NaN")],
+        *[line(None, status="a"), line(None, status="b"), {}],
+    ]
+    conflicts = line_conflicts(table(spark, ORDER_LINES, lines))
+    assert rows_of(conflicts) == [(1, "status", 4, "", "a ", 12)]
+
+
 def test_a_lookup_splits_a_busy_key_even_between_groupings_on_that_key(spark):
     rows = with_a_busy_key(spark, 90_000).withColumn("padding", F.md5(F.col("id").cast("string")))
     small_partitions = {
